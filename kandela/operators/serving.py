@@ -7,8 +7,6 @@ shuffle, and adaptive execution splits a hot symbol's partition.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -137,9 +135,10 @@ def top_picks(signals: DataFrame, universe: DataFrame, k: int = 5) -> DataFrame:
     return top.select(rank.alias("rank"), "symbol", "prediction", "confidence")
 
 
-def symbol_overview(universe: DataFrame, quotes: DataFrame, signals: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Header row per universe symbol: quote, stored call and the market state at ``as_of``."""
-    stamp = F.lit(as_of).cast("timestamp")
+def symbol_overview(universe: DataFrame, quotes: DataFrame, signals: DataFrame, as_of: str) -> DataFrame:
+    """Header row per universe symbol: quote, stored call and the market state at ``as_of``
+    (a UTC time written ``YYYY-MM-DD HH:MM:SS``)."""
+    stamp = F.to_timestamp(F.lit(as_of))
     local_ts, is_open = session_columns(stamp)
     q = quotes.select("symbol", "price", F.col("delta").alias("change"))
     s = signals.select("symbol", "prediction", "confidence")

@@ -21,7 +21,7 @@ DEFAULT_INDEX_SYMBOL = "^SYNX50"
 PRICE_COLUMNS = ["open", "high", "low", "close"]
 
 
-def adjust_prices(raw: DataFrame) -> DataFrame:
+def adjust_prices(raw: DataFrame, keep: list[str] = ()) -> DataFrame:
     """Scale open, high, low and close by ``adj_close/close`` row by row.
 
     One output row per input row. Where the ratio is undefined (close or adj_close
@@ -36,6 +36,7 @@ def adjust_prices(raw: DataFrame) -> DataFrame:
         "fetched_at",
         *[finite(F.col(c) * ratio).alias(c) for c in PRICE_COLUMNS],
         "volume",
+        *keep,
     )
 
 
@@ -56,12 +57,17 @@ def _valid(df: DataFrame) -> DataFrame:
     return df.filter(ok)
 
 
-def clean_daily_bars(raw: DataFrame, start: dt.date = HISTORY_START, partition_by_symbol: bool = True) -> DataFrame:
+def clean_daily_bars(
+    raw: DataFrame, start: dt.date = HISTORY_START, partition_by_symbol: bool = True, with_raw_count: bool = False
+) -> DataFrame:
     """Clean, split-adjusted bars: one row per (symbol, date) from ``start`` on.
 
     Keeps the latest fetch of each bar, adjusts prices, and drops bars with a missing,
     NaN or infinite adjusted price or volume. Symbols are kept exactly as stored and
     weekend sessions stay. The result is hash-partitioned by ``symbol``.
+
+    ``with_raw_count`` adds ``raw_bars``: the symbol's distinct dates before invalid bars
+    are dropped, the history gate's measure, counted in the same pass.
     """
     require_columns(raw, ["symbol", "date", "fetched_at", "adj_close", "volume", *PRICE_COLUMNS], "daily bars")
     recent = raw.filter(F.col("date") >= F.lit(start))
@@ -69,7 +75,12 @@ def clean_daily_bars(raw: DataFrame, start: dt.date = HISTORY_START, partition_b
         # One shuffle on symbol serves the de-duplication below and every per-symbol window later.
         recent = recent.repartition("symbol")
     latest = _latest_fetch(recent, ["symbol", "date"])
-    return _valid(adjust_prices(latest)).select("symbol", "date", *PRICE_COLUMNS, "volume")
+    extra = []
+    if with_raw_count:
+        whole = Window.partitionBy("symbol").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        latest = latest.withColumn("raw_bars", F.count(F.lit(1)).over(whole))
+        extra = ["raw_bars"]
+    return _valid(adjust_prices(latest, keep=extra)).select("symbol", "date", *PRICE_COLUMNS, "volume", *extra)
 
 
 def quarantine_daily_bars(raw: DataFrame, start: dt.date = HISTORY_START) -> DataFrame:
