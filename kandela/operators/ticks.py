@@ -1,10 +1,10 @@
 """Trade prints to price bars, recent bars and latest quotes.
 
-A print is a distinct ``tick_id``; re-sent copies share symbol and trade time, and only
-the copy received first counts. Copies fall in the same (symbol, interval) group, so the
-data is hash-partitioned once on (symbol, interval) and both the de-duplication and the
-bar aggregation run inside that one shuffle. A hot symbol spreads over its many minutes
-or days.
+A print is a distinct ``tick_id``; of the rows sharing a ``tick_id`` only the one received
+first counts, whatever its symbol or trade time. De-duplication is a keyed aggregation
+on ``tick_id`` (evenly spread), and bars are a second keyed aggregation on (symbol,
+interval) with map-side partial aggregates, so a hot symbol spreads over its many
+minutes or days.
 """
 
 from __future__ import annotations
@@ -26,12 +26,10 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / SECONDS_PER_DAY).cast("int"))
 
 
-def first_copies(ticks: DataFrame, group: list[str]) -> DataFrame:
-    """One row per print (``tick_id``) within ``group``: the copy received first."""
-    payload = F.struct("ts", "price", "volume", "received_at")
-    return ticks.groupBy(*group, "tick_id").agg(F.min_by(payload, "received_at").alias("_p")).select(
-        *group, "tick_id", "_p.*"
-    )
+def first_copies(ticks: DataFrame) -> DataFrame:
+    """One row per print (``tick_id``): the row received first."""
+    payload = F.struct("symbol", "ts", "price", "volume", "received_at")
+    return ticks.groupBy("tick_id").agg(F.min_by(payload, "received_at").alias("_p")).select("tick_id", "_p.*")
 
 
 def resample(ticks: DataFrame, interval: str = "minute", out_col: str | None = None) -> DataFrame:
@@ -46,8 +44,7 @@ def resample(ticks: DataFrame, interval: str = "minute", out_col: str | None = N
         bucket, out_col = utc_date(F.col("ts")), out_col or "date"
     else:
         raise ValueError("interval must be 'minute' or 'day'")
-    keyed = ticks.withColumn(out_col, bucket).repartition("symbol", out_col)
-    prints = first_copies(keyed, ["symbol", out_col]).filter(F.col("price").isNotNull())
+    prints = first_copies(ticks).filter(F.col("price").isNotNull()).withColumn(out_col, bucket)
     order = F.struct("ts", "tick_id")
     return prints.groupBy("symbol", out_col).agg(
         F.min_by("price", order).alias("open"),
@@ -98,7 +95,7 @@ def latest_quote(bars: DataFrame, order_col: str = "date") -> DataFrame:
 def market_session_flags(ticks: DataFrame, zone: str = "Asia/Kolkata", open_at: str = "09:15:00", close_at: str = "15:30:00") -> DataFrame:
     """One row per ``tick_id``: trade time, local exchange time and whether the market
     was open (Monday to Friday, both session ends included, to the microsecond)."""
-    prints = ticks.groupBy("tick_id").agg(F.min("ts").alias("ts"))
+    prints = ticks.groupBy("tick_id").agg(F.min_by("ts", "received_at").alias("ts"))
     return prints.select("tick_id", "ts", *session_columns(F.col("ts"), zone, open_at, close_at))
 
 

@@ -90,3 +90,84 @@ def compare_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def symbol_overview(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return serving.symbol_overview(universe(spark, data_dir), quotes(spark, data_dir), signals(spark, data_dir), as_of)
+
+
+# DuckDB statements stating what the jobs above return, over tables registered as views
+# under their stored names. Tests compare each job with its statement.
+
+_EDGE = r"'^[\s\pZ\x{FEFF}]+|[\s\pZ\x{FEFF}]+$'"
+
+UNIVERSE_SQL = f"""
+WITH lines AS (
+    SELECT line_no, regexp_replace(symbol_code, {_EDGE}, '', 'g') AS code,
+        regexp_replace(company_name, {_EDGE}, '', 'g') AS name
+    FROM exchange_listing
+), kept AS (SELECT * FROM lines WHERE code IS NOT NULL AND code <> '' AND lower(code) <> 'nan')
+SELECT code, code || '.NS' AS symbol, arg_max_null(name, line_no) AS name, min(line_no) AS position
+FROM kept GROUP BY code
+"""
+
+SYMBOL_LIST_SQL = "WITH u AS (" + UNIVERSE_SQL + """), r AS (
+    SELECT symbol, name, CAST(row_number() OVER (ORDER BY symbol) AS INTEGER) AS sort_rank,
+        CAST(row_number() OVER (ORDER BY position, symbol) AS INTEGER) AS listing_rank FROM u
+)
+SELECT symbol, name, sort_rank, listing_rank, listing_rank <= 10 AS preview FROM r
+"""
+
+MODEL_KEYS_SQL = "WITH u AS (" + UNIVERSE_SQL + """)
+SELECT symbol, replace(symbol, '.', '_') AS model_key, regexp_replace(replace(symbol, '.', '_'), '_NS$', '.NS') AS restored
+FROM u
+"""
+
+MERGED_RESULTS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trained_at DESC, run_id DESC) AS rn FROM result_store
+) WHERE rn = 1
+"""
+
+MODEL_CATALOG_SQL = """
+WITH valid AS (
+    SELECT *, regexp_replace(regexp_extract(bundle_path, '^bundles/(.+_NS)\\.bundle$', 1), '_NS$', '.NS') AS symbol
+    FROM model_bundles
+    WHERE regexp_extract(bundle_path, '^bundles/(.+_NS)\\.bundle$', 1) <> '' AND size_bytes > 0 AND layout IS NOT NULL
+        AND len(ensemble_models) > 0 AND len(ensemble_models) = len(ensemble_weights)
+)
+SELECT symbol, bundle_path, layout, features, ensemble_models, ensemble_weights, threshold, written_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY written_at DESC, bundle_path DESC) AS rn FROM valid
+) WHERE rn = 1
+"""
+
+PENDING_SYMBOLS_SQL = "WITH u AS (" + UNIVERSE_SQL + """)
+SELECT symbol, code FROM u WHERE symbol NOT IN (SELECT symbol FROM result_store WHERE symbol IS NOT NULL)
+"""
+
+RESULT_LOOKUP_SQL = "WITH u AS (" + UNIVERSE_SQL + "), m AS (" + MERGED_RESULTS_SQL + "), c AS (" + MODEL_CATALOG_SQL + """)
+SELECT u.symbol, 'result' AS source, m.profile, m.p_up, m.threshold, m.ensemble_models, m.ensemble_weights, m.trained_at
+FROM u JOIN m ON u.symbol = m.symbol
+UNION ALL
+SELECT u.symbol, 'bundle', NULL, NULL, c.threshold, c.ensemble_models, c.ensemble_weights, c.written_at
+FROM u JOIN c ON u.symbol = c.symbol WHERE u.symbol NOT IN (SELECT symbol FROM m)
+"""
+
+SIGNALS_SQL = "WITH m AS (" + MERGED_RESULTS_SQL + """), s AS (
+    SELECT symbol, profile, p_up AS p, coalesce(threshold, 0.5) AS thr FROM m
+), c AS (
+    SELECT symbol, profile, p, thr,
+        CASE WHEN p IS NULL THEN NULL WHEN p > thr THEN 'UP' ELSE 'DOWN' END AS prediction,
+        CASE WHEN p IS NULL THEN NULL
+             WHEN profile = 'two_day' THEN round(100 * greatest(p, 1 - p), 2)
+             WHEN p > thr THEN round(100 * (p - thr) / (1 - thr + 1e-9), 2)
+             ELSE round(100 * (thr - p) / (thr + 1e-9), 2) END AS confidence
+    FROM s
+)
+SELECT symbol, profile, prediction, round(100 * p, 2) AS prob_up, confidence,
+    CASE WHEN confidence IS NULL THEN NULL WHEN confidence < 55 THEN 'low' WHEN confidence < 65 THEN 'medium' ELSE 'high' END AS band
+FROM c
+"""
+
+TOP_PICKS_SQL = "WITH u AS (" + UNIVERSE_SQL + "), s AS (" + SIGNALS_SQL + """), r AS (
+    SELECT s.symbol, s.prediction, coalesce(s.confidence, 0.0) AS confidence FROM s WHERE s.symbol IN (SELECT symbol FROM u)
+)
+SELECT CAST(row_number() OVER (ORDER BY confidence DESC, symbol) AS INTEGER) AS rank, symbol, prediction, confidence
+FROM r ORDER BY confidence DESC, symbol LIMIT 5
+"""

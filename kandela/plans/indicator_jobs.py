@@ -15,6 +15,7 @@ from kandela.operators.labels import label_direction, label_significant_move
 from kandela.operators.windows import by_symbol
 from kandela.plans.features import add_moving_average_flags, basic_feature_table, feature_table, indicator_table
 from kandela.plans.inputs import clean_bars, clean_index
+from kandela.plans.market_data import CLEAN_BARS_SQL
 
 KEY = ["symbol", "date"]
 
@@ -228,3 +229,128 @@ def range_leaders_screen(spark: SparkSession, data_dir: str, k: int = 5) -> Data
     return top.select(
         rank.alias("rank"), "symbol", "date", "close", "Pos_20", "Return_20d", "SMA_cross_10_50", "SMA_cross_20_200"
     )
+
+
+# DuckDB statements stating what the jobs above return, over tables registered as views
+# under their stored names. Tests compare each job with its statement.
+
+_CLEAN = "WITH clean AS (" + CLEAN_BARS_SQL + ")"
+
+CALENDAR_FEATURES_SQL = _CLEAN + """
+SELECT symbol, date, CAST(isodow(date) - 1 AS INTEGER) AS Day_of_week, CAST(month(date) AS INTEGER) AS Month,
+    CAST(quarter(date) AS INTEGER) AS Quarter, CAST(weekofyear(date) AS INTEGER) AS Week_of_year,
+    CASE WHEN day(date) = 1 THEN 1 ELSE 0 END AS Is_month_start,
+    CASE WHEN date = last_day(date) THEN 1 ELSE 0 END AS Is_month_end,
+    CASE WHEN date = last_day(date) AND month(date) % 3 = 0 THEN 1 ELSE 0 END AS Is_quarter_end
+FROM clean
+"""
+
+PRICE_CHANGES_SQL = _CLEAN + """, w AS (
+    SELECT symbol, date, close,
+        lag(close) OVER (PARTITION BY symbol ORDER BY date) AS prev_close,
+        lead(close) OVER (PARTITION BY symbol ORDER BY date) AS next_close,
+        CAST(sum(volume) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS volume_cum
+    FROM clean
+)
+SELECT symbol, date, prev_close, next_close, close - prev_close AS close_diff,
+    close / nullif(prev_close, 0) - 1 AS pct_change_1, volume_cum
+FROM w
+"""
+
+_ROLL = "CASE WHEN count({x}) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN {p} PRECEDING AND CURRENT ROW) = {n} THEN {f}({x}) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN {p} PRECEDING AND CURRENT ROW) END"
+
+
+def _roll(f: str, x: str, n: int) -> str:
+    return _ROLL.format(f=f, x=x, n=n, p=n - 1)
+
+
+MOVING_AVERAGES_SQL = _CLEAN + """, s AS (
+    SELECT symbol, date, close, """ + ", ".join(f"{_roll('avg', 'close', n)} AS SMA_{n}" for n in (10, 20, 50, 200)) + """
+    FROM clean
+)
+SELECT symbol, date, SMA_10, SMA_20, SMA_50, SMA_200,
+    CASE WHEN SMA_10 > SMA_50 THEN 1 ELSE 0 END AS SMA_cross_10_50,
+    CASE WHEN SMA_20 > SMA_200 THEN 1 ELSE 0 END AS SMA_cross_20_200,
+    CASE WHEN close > SMA_20 THEN 1 ELSE 0 END AS Price_SMA20,
+    CASE WHEN close > SMA_50 THEN 1 ELSE 0 END AS Price_SMA50,
+    CASE WHEN close > SMA_200 THEN 1 ELSE 0 END AS Price_SMA200
+FROM s
+"""
+
+RETURNS_AND_ROC_SQL = _CLEAN + """, l AS (
+    SELECT symbol, date, close, """ + ", ".join(
+    f"lag(close, {k}) OVER (PARTITION BY symbol ORDER BY date) AS c{k}" for k in (1, 2, 3, 5, 10, 20)
+) + """ FROM clean
+)
+SELECT symbol, date, """ + ", ".join(f"100 * (close - c{k}) / nullif(c{k}, 0) AS ROC_{k}" for k in (5, 10, 20)) + ", " + ", ".join(
+    f"close / nullif(c{k}, 0) - 1 AS Return_{k}d" for k in (1, 2, 3, 5, 10, 20)
+) + """
+FROM l
+"""
+
+PRICE_CHANNELS_SQL = _CLEAN + """, c AS (
+    SELECT symbol, date, close, """ + ", ".join(
+    f"{_roll('max', 'high', n)} AS High_{name}, {_roll('min', 'low', n)} AS Low_{name}"
+    for n, name in ((10, "10"), (20, "20"), (252, "52w"))
+) + """ FROM clean
+)
+SELECT symbol, date, High_10, Low_10, High_20, Low_20, High_52w, Low_52w, """ + ", ".join(
+    f"(close - Low_{name}) / nullif(High_{name} - Low_{name} + 1e-9, 0) AS Pos_{name}" for name in ("10", "20", "52w")
+) + """
+FROM c
+"""
+
+CANDLE_SHAPE_SQL = _CLEAN + """, b AS (
+    SELECT symbol, date, (close - open) / nullif(open + 1e-9, 0) AS Body,
+        (high - greatest(close, open)) / nullif(open + 1e-9, 0) AS Shadow_up,
+        (least(close, open) - low) / nullif(open + 1e-9, 0) AS Shadow_dn,
+        CASE WHEN high > lag(high) OVER (PARTITION BY symbol ORDER BY date) THEN 1 ELSE 0 END AS Higher_high,
+        CASE WHEN low < lag(low) OVER (PARTITION BY symbol ORDER BY date) THEN 1 ELSE 0 END AS Lower_low
+    FROM clean
+)
+SELECT symbol, date, Body, Shadow_up, Shadow_dn,
+    abs(Body) / nullif(Shadow_up + Shadow_dn + abs(Body) + 1e-9, 0) AS Body_ratio, Higher_high, Lower_low
+FROM b
+"""
+
+BREAKOUTS_AND_GAPS_SQL = _CLEAN + """, p AS (
+    SELECT symbol, date, open, close,
+        lag(close) OVER (PARTITION BY symbol ORDER BY date) AS c1,
+        CASE WHEN count(high) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING) = 20
+            THEN max(high) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING) END AS ph,
+        CASE WHEN count(low) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING) = 20
+            THEN min(low) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING) END AS pl
+    FROM clean
+)
+SELECT symbol, date, CASE WHEN close > ph THEN 1 ELSE 0 END AS Breakout_20,
+    CASE WHEN close < pl THEN 1 ELSE 0 END AS Breakdown_20, (open - c1) / nullif(c1 + 1e-9, 0) AS Gap_pct
+FROM p
+"""
+
+VWAP_DISTANCE_SQL = _CLEAN + """, v AS (
+    SELECT symbol, date, close,
+        sum((high + low + close) / 3 * volume) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS tpv,
+        sum(volume) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS vv
+    FROM clean
+)
+SELECT symbol, date, (close - tpv / nullif(vv, 0)) / nullif(close, 0) AS VWAP_dist FROM v
+"""
+
+ON_BALANCE_VOLUME_SQL = _CLEAN + """, s AS (
+    SELECT symbol, date, CASE WHEN lag(close) OVER w IS NULL THEN volume
+        ELSE sign(close - lag(close) OVER w) * volume END AS step
+    FROM clean WINDOW w AS (PARTITION BY symbol ORDER BY date)
+), o AS (
+    SELECT symbol, date, CAST(sum(step) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS OBV FROM s
+)
+SELECT symbol, date, OBV, OBV - lag(OBV, 5) OVER (PARTITION BY symbol ORDER BY date) AS OBV_slope FROM o
+"""
+
+LABEL_DIRECTION_SQL = _CLEAN + """, l AS (
+    SELECT symbol, date, close, lead(close, 1) OVER w AS n1, lead(close, 2) OVER w AS n2
+    FROM clean WINDOW w AS (PARTITION BY symbol ORDER BY date)
+)
+SELECT symbol, date, CASE WHEN n2 IS NULL THEN NULL WHEN n2 > close THEN 1 ELSE 0 END AS target_2d,
+    CASE WHEN n1 > close THEN 1 ELSE 0 END AS target_next
+FROM l
+"""

@@ -85,3 +85,104 @@ def quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = latest_quote(recent_bars(clean_bars(spark, data_dir), 5))
     return quote_with_fallback(quote_symbols(spark, data_dir), minute, daily)
 
+
+
+# DuckDB statements stating what the jobs above return, over tables registered as views
+# under their stored names. Tests compare each job with its statement.
+
+CLEAN_BARS_SQL = """
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY fetched_at DESC) AS rn
+    FROM daily_bars WHERE date >= DATE '2014-01-01'
+), adjusted AS (
+    SELECT symbol, date,
+        CASE WHEN isfinite(open * (adj_close / nullif(close, 0))) THEN open * (adj_close / nullif(close, 0)) END AS open,
+        CASE WHEN isfinite(high * (adj_close / nullif(close, 0))) THEN high * (adj_close / nullif(close, 0)) END AS high,
+        CASE WHEN isfinite(low * (adj_close / nullif(close, 0))) THEN low * (adj_close / nullif(close, 0)) END AS low,
+        CASE WHEN isfinite(close * (adj_close / nullif(close, 0))) THEN close * (adj_close / nullif(close, 0)) END AS close,
+        volume
+    FROM ranked WHERE rn = 1
+)
+SELECT symbol, date, open, high, low, close, volume FROM adjusted
+WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL AND volume IS NOT NULL
+"""
+
+ADJUSTED_PRICES_SQL = """
+SELECT symbol, date, fetched_at,
+    CASE WHEN isfinite(open * (adj_close / nullif(close, 0))) THEN open * (adj_close / nullif(close, 0)) END AS open,
+    CASE WHEN isfinite(high * (adj_close / nullif(close, 0))) THEN high * (adj_close / nullif(close, 0)) END AS high,
+    CASE WHEN isfinite(low * (adj_close / nullif(close, 0))) THEN low * (adj_close / nullif(close, 0)) END AS low,
+    CASE WHEN isfinite(close * (adj_close / nullif(close, 0))) THEN close * (adj_close / nullif(close, 0)) END AS close,
+    volume
+FROM daily_bars
+"""
+
+CLEAN_INDEX_SQL = """
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY date ORDER BY fetched_at DESC) AS rn
+    FROM index_bars WHERE symbol = '^SYNX50' AND date >= DATE '2014-01-01'
+), adjusted AS (
+    SELECT date,
+        CASE WHEN isfinite(open * (adj_close / nullif(close, 0))) THEN open * (adj_close / nullif(close, 0)) END AS open,
+        CASE WHEN isfinite(high * (adj_close / nullif(close, 0))) THEN high * (adj_close / nullif(close, 0)) END AS high,
+        CASE WHEN isfinite(low * (adj_close / nullif(close, 0))) THEN low * (adj_close / nullif(close, 0)) END AS low,
+        CASE WHEN isfinite(close * (adj_close / nullif(close, 0))) THEN close * (adj_close / nullif(close, 0)) END AS close,
+        volume
+    FROM ranked WHERE rn = 1
+)
+SELECT * FROM adjusted
+WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL AND volume IS NOT NULL
+"""
+
+HISTORY_GATE_SQL = """
+SELECT symbol,
+    CAST(count(DISTINCT CASE WHEN date >= DATE '2014-01-01' THEN date END) AS BIGINT) AS raw_bars,
+    count(DISTINCT CASE WHEN date >= DATE '2014-01-01' THEN date END) >= 400 AS kept
+FROM daily_bars GROUP BY symbol
+"""
+
+_FIRST_PRINTS = """
+WITH first_rows AS (
+    SELECT tick_id, arg_min_null(struct_pack(symbol, ts, price, volume), received_at) AS p
+    FROM ticks GROUP BY tick_id
+), prints AS (
+    SELECT tick_id, p.symbol AS symbol, p.ts AS ts, p.price AS price, p.volume AS volume
+    FROM first_rows WHERE p.price IS NOT NULL
+)
+"""
+
+MINUTE_BARS_SQL = _FIRST_PRINTS + """
+SELECT symbol, CAST(date_trunc('minute', ts) AS TIMESTAMP) AS minute_start,
+    arg_min(price, (ts, tick_id)) AS open, max(price) AS high, min(price) AS low,
+    arg_max(price, (ts, tick_id)) AS close, CAST(sum(volume) AS BIGINT) AS volume, count(*) AS n_ticks
+FROM prints GROUP BY 1, 2
+"""
+
+DAILY_BARS_FROM_PRINTS_SQL = _FIRST_PRINTS + """
+SELECT symbol, CAST(timezone('UTC', ts) AS DATE) AS date,
+    arg_min(price, (ts, tick_id)) AS open, max(price) AS high, min(price) AS low,
+    arg_max(price, (ts, tick_id)) AS close, CAST(sum(volume) AS BIGINT) AS volume, count(*) AS n_ticks
+FROM prints GROUP BY 1, 2
+"""
+
+RECENT_DAILY_BARS_SQL = "WITH clean AS (" + CLEAN_BARS_SQL + """)
+SELECT symbol, date, open, high, low, close, volume FROM (
+    SELECT *, dense_rank() OVER (PARTITION BY symbol ORDER BY date DESC) AS r FROM clean
+) WHERE r <= 5
+"""
+
+LATEST_DAILY_QUOTE_SQL = "WITH clean AS (" + CLEAN_BARS_SQL + """), ordered AS (
+    SELECT symbol, date, close, lag(close) OVER (PARTITION BY symbol ORDER BY date) AS prev,
+        row_number() OVER (PARTITION BY symbol ORDER BY date DESC) AS r FROM clean
+)
+SELECT symbol, date, round(close, 2) AS price, round(coalesce(close - prev, 0.0), 2) AS delta
+FROM ordered WHERE r = 1
+"""
+
+SESSION_FLAGS_SQL = """
+WITH prints AS (SELECT tick_id, arg_min_null(ts, received_at) AS ts FROM ticks GROUP BY tick_id),
+local AS (SELECT tick_id, ts, CAST(timezone('UTC', ts) AS TIMESTAMP) + INTERVAL 330 MINUTE AS local_ts FROM prints)
+SELECT tick_id, ts, local_ts,
+    isodow(local_ts) <= 5 AND CAST(local_ts AS TIME) BETWEEN TIME '09:15:00' AND TIME '15:30:00' AS is_open
+FROM local
+"""
