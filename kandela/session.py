@@ -13,6 +13,9 @@ from pyspark.sql import SparkSession
 
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    # Jobs build wide plans from thousands of column expressions; recording the Python
+    # call site of each one costs more than the plan itself.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
