@@ -43,9 +43,6 @@ def add_price_windows(df: DataFrame) -> DataFrame:
     w_prev20 = by_symbol().rowsBetween(-20, -1)
     exprs = {
         "_nbars": bar_count(),
-        "_c1": previous("close", 1),
-        "_h1": previous("high", 1),
-        "_l1": previous("low", 1),
         "_next1": F.lead("close", 1).over(by_symbol()),
         "_next2": F.lead("close", 2).over(by_symbol()),
         "_std20": roll(F.stddev_pop, "close", 20),
@@ -80,15 +77,8 @@ def add_bar_arithmetic(df: DataFrame, eps_denominators: bool = False) -> DataFra
     for k in RETURN_LAGS:
         exprs[f"Return_{k}d"] = div(close, c(f"_c{k}")) - 1.0
     d = close - c("_c1")
-    up, dn = high - c("_h1"), c("_l1") - low
-    both = up.isNotNull() & dn.isNotNull()
     exprs.update(
         {
-            "_tr": F.greatest(high - low, F.abs(high - c("_c1")), F.abs(low - c("_c1"))),
-            "_gain": positive_part(d),
-            "_loss": positive_part(-d),
-            "_pdm": F.when(both, F.when((up > dn) & (up > 0), up).otherwise(F.lit(0.0))),
-            "_mdm": F.when(both, F.when((dn > up) & (dn > 0), dn).otherwise(F.lit(0.0))),
             "_obv_step": F.when(c("_c1").isNull(), c("volume").cast("double")).otherwise(
                 F.signum(d) * c("volume").cast("double")
             ),
@@ -144,6 +134,49 @@ def smoothing_specs(extra_ema: tuple[int, ...] = ()) -> list:
     return specs
 
 
+def add_smoothing_inputs(df: DataFrame) -> DataFrame:
+    """One-row offsets and the inputs of the smoothed indicators: true range, gains and
+    losses of the close, and directional movement."""
+    c = F.col
+    df = df.withColumns({"_c1": previous("close", 1), "_h1": previous("high", 1), "_l1": previous("low", 1)})
+    close, high, low = c("close"), c("high"), c("low")
+    d = close - c("_c1")
+    up, dn = high - c("_h1"), c("_l1") - low
+    both = up.isNotNull() & dn.isNotNull()
+    return df.withColumns(
+        {
+            "_tr": F.greatest(high - low, F.abs(high - c("_c1")), F.abs(low - c("_c1"))),
+            "_gain": positive_part(d),
+            "_loss": positive_part(-d),
+            "_pdm": F.when(both, F.when((up > dn) & (up > 0), up).otherwise(F.lit(0.0))),
+            "_mdm": F.when(both, F.when((dn > up) & (dn > 0), dn).otherwise(F.lit(0.0))),
+        }
+    )
+
+
+def add_smoothed(df: DataFrame, extra_ema: tuple[int, ...] = (), extra_smoothing: list | None = None) -> DataFrame:
+    """EMAs, RSI, MACD and its signal, ATR, the directional indicators and ADX.
+
+    Both smoothing passes run while rows are still narrow (keys, bars and smoothing
+    inputs), so their window layers and sorts copy few columns.
+    """
+    c = F.col
+    df = smooth(add_smoothing_inputs(df), smoothing_specs(extra_ema) + list(extra_smoothing or []))
+    df = df.withColumns(
+        {
+            "MACD": c("_ema12") - c("_ema26"),
+            "ATR_pct": div(c("ATR"), c("close")),
+            "DI_plus": F.lit(100.0) * div(c("_spdm"), c("ATR")),
+            "DI_minus": F.lit(100.0) * div(c("_smdm"), c("ATR")),
+            **{f"RSI_{n}": F.lit(100.0) * div(c(f"_g{n}"), c(f"_g{n}") + c(f"_l{n}")) for n in RSI_LENGTHS},
+        }
+    )
+    df = df.withColumn(
+        "_dx", F.lit(100.0) * div(F.abs(c("DI_plus") - c("DI_minus")), c("DI_plus") + c("DI_minus"))
+    )
+    return smooth(df, [ema("MACD_sig", "MACD", 9), wilder("ADX", "_dx", 14)])
+
+
 def add_indicators(
     bars: DataFrame,
     eps_denominators: bool = False,
@@ -157,7 +190,9 @@ def add_indicators(
     smoothing specs to the first smoothing pass (the market RSI uses it).
     """
     c = F.col
-    df = add_bar_arithmetic(add_price_windows(bars), eps_denominators)
+    df = add_smoothed(bars, extra_ema, extra_smoothing)
+    df = add_bar_arithmetic(add_price_windows(df), eps_denominators)
+    atr_mean = roll(F.avg, "ATR", 20)
     df = df.withColumns(
         {
             "OBV": F.sum("_obv_step").over(cumulative()),
@@ -167,41 +202,30 @@ def add_indicators(
             "STOCH_k": roll(F.avg, "_stoch_raw", 3),
             "SENKOU_A": previous("_span_a_now", 26),
             "SENKOU_B": previous("_span_b_now", 26),
+            "RSI_diff": c("RSI_14") - previous("RSI_14", 1),
+            "ATR_ratio": div(c("ATR"), atr_mean + EPS) if eps_denominators else div(c("ATR"), atr_mean),
         }
     )
-    df = smooth(df, smoothing_specs(extra_ema) + list(extra_smoothing or []))
     df = df.withColumns(
         {
             "BB_squeeze": flag(c("BB_width") < c("_bbw_mean")),
             "Vol_SMA_ratio": div(c("Vol_SMA20"), c("_volsma_mean5") + EPS),
-            "MACD": c("_ema12") - c("_ema26"),
-            "ATR_pct": div(c("ATR"), c("close")),
-            "DI_plus": F.lit(100.0) * div(c("_spdm"), c("ATR")),
-            "DI_minus": F.lit(100.0) * div(c("_smdm"), c("ATR")),
             "Trend_strength": div(c("EMA_21") - c("EMA_50"), c("close") + EPS),
-            **{f"RSI_{n}": F.lit(100.0) * div(c(f"_g{n}"), c(f"_g{n}") + c(f"_l{n}")) for n in RSI_LENGTHS},
+            "MACD_hist": c("MACD") - c("MACD_sig"),
+            "MACD_cross": flag(c("MACD") > c("MACD_sig")),
         }
     )
-    df = df.withColumn(
-        "_dx", F.lit(100.0) * div(F.abs(c("DI_plus") - c("DI_minus")), c("DI_plus") + c("DI_minus"))
-    )
-    atr_mean = roll(F.avg, "ATR", 20)
     df = df.withColumns(
         {
             "OBV_slope": c("OBV") - previous("OBV", 5),
             "STOCH_d": roll(F.avg, "STOCH_k", 3),
             "Vol_regime": div(c("Volatility_20"), roll(F.avg, "Volatility_20", 100) + EPS),
-            "RSI_diff": c("RSI_14") - previous("RSI_14", 1),
-            "ATR_ratio": div(c("ATR"), atr_mean + EPS) if eps_denominators else div(c("ATR"), atr_mean),
         }
     )
-    df = smooth(df, [ema("MACD_sig", "MACD", 9), wilder("ADX", "_dx", 14)])
     short = c("_nbars") < SHORT_HISTORY_OSCILLATOR
     very_short = c("_nbars") < SHORT_HISTORY_ICHIMOKU
     df = df.withColumns(
         {
-            "MACD_hist": c("MACD") - c("MACD_sig"),
-            "MACD_cross": flag(c("MACD") > c("MACD_sig")),
             "STOCH_k": F.when(short, F.lit(50.0)).otherwise(c("STOCH_k")),
             "STOCH_d": F.when(short, F.lit(50.0)).otherwise(c("STOCH_d")),
             "WILLR": F.when(short, F.lit(-50.0)).otherwise(c("WILLR")),

@@ -25,10 +25,10 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kandela.operators.windows import by_symbol
+from kandela.operators.windows import over, quote, rows_frame
 
 
 @dataclass(frozen=True)
@@ -60,13 +60,6 @@ def chunk_rows(specs: list[Smoothing], span_limit: float) -> int:
     return max(1, int(span_limit / decay))
 
 
-def _decayed_sum(e, decay):
-    def merge(acc, p):
-        return acc + p["v"] * F.pow(decay, e - p["e"])
-
-    return merge
-
-
 def smooth(
     df: DataFrame,
     specs: list[Smoothing],
@@ -81,72 +74,63 @@ def smooth(
         if not 0.0 < s.alpha < 1.0:
             raise ValueError(f"alpha must lie strictly between 0 and 1 for {s.out}")
     rows = chunk_rows(specs, span_limit)
-    w_all = by_symbol(key, order)
-    w_cum = w_all.rowsBetween(Window.unboundedPreceding, 0)
-    w_before = w_all.rowsBetween(Window.unboundedPreceding, -1)
-    w_chunk = Window.partitionBy(key, "_sm_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    w_all = over(key, order)
+    w_cum = over(key, order, rows_frame(None, 0))
+    w_before = over(key, order, rows_frame(None, -1))
+    w_chunk = f"OVER (PARTITION BY {quote(key)}, _sm_chunk ORDER BY {quote(order)} {rows_frame(None, 0)})"
 
-    tmp = []
-
-    def t(name):
-        tmp.append(name)
-        return name
+    def layer(frame: DataFrame, exprs: dict[str, str]) -> DataFrame:
+        return frame.withColumns({name: F.expr(sql) for name, sql in exprs.items()})
 
     # Layer 1: row position, present-input count and running input sum.
-    layer1 = {t("_sm_rn"): F.row_number().over(w_all)}
+    first = {"_sm_rn": f"row_number() {w_all}"}
     for i, s in enumerate(specs):
-        layer1[t(f"_sm_k{i}")] = F.count(F.col(s.source)).over(w_cum)
-        layer1[t(f"_sm_s{i}")] = F.sum(F.col(s.source)).over(w_cum)
-    out = df.withColumns(layer1)
+        x = quote(s.source)
+        first[f"_sm_k{i}"] = f"count({x}) {w_cum}"
+        first[f"_sm_s{i}"] = f"sum({x}) {w_cum}"
+    out = layer(df, first)
 
-    proj = {t("_sm_chunk"): F.floor((F.col("_sm_rn") - 1) / F.lit(rows))}
+    terms = {"_sm_chunk": f"floor((_sm_rn - 1) / {rows})"}
     for i, s in enumerate(specs):
-        x, k = F.col(s.source), F.col(f"_sm_k{i}")
-        proj[t(f"_sm_e{i}")] = F.when(k >= s.n, k - s.n)
-        proj[t(f"_sm_c{i}")] = (
-            F.when(x.isNotNull() & (k == s.n), F.col(f"_sm_s{i}") / F.lit(float(s.n)))
-            .when(x.isNotNull() & (k > s.n), F.lit(s.alpha) * x)
-            .otherwise(F.lit(0.0))
+        x = quote(s.source)
+        terms[f"_sm_e{i}"] = f"CASE WHEN _sm_k{i} >= {s.n} THEN _sm_k{i} - {s.n} END"
+        terms[f"_sm_c{i}"] = (
+            f"CASE WHEN {x} IS NOT NULL AND _sm_k{i} = {s.n} THEN _sm_s{i} / {float(s.n)!r} "
+            f"WHEN {x} IS NOT NULL AND _sm_k{i} > {s.n} THEN {s.alpha!r} * {x} ELSE 0.0D END"
         )
-    out = out.withColumns(proj)
+    out = layer(out, terms)
 
     # Layer 2: each chunk's base exponent (the first defined exponent in the chunk).
-    out = out.withColumns(
-        {t(f"_sm_b{i}"): F.first(F.col(f"_sm_e{i}"), ignorenulls=True).over(w_chunk) for i in range(len(specs))}
-    )
+    out = layer(out, {f"_sm_b{i}": f"first(_sm_e{i}, true) {w_chunk}" for i in range(len(specs))})
     # Layer 3: running sum of inputs rescaled to the chunk base.
-    out = out.withColumns(
+    out = layer(
+        out,
         {
-            t(f"_sm_q{i}"): F.sum(
-                F.col(f"_sm_c{i}") * F.pow(F.lit(1.0 - s.alpha), F.col(f"_sm_b{i}") - F.col(f"_sm_e{i}"))
-            ).over(w_chunk)
+            f"_sm_q{i}": f"sum(_sm_c{i} * pow({1.0 - s.alpha!r}D, _sm_b{i} - _sm_e{i})) {w_chunk}"
             for i, s in enumerate(specs)
-        }
+        },
+    )
+    out = layer(
+        out,
+        {
+            f"_sm_l{i}": f"CASE WHEN _sm_e{i} IS NOT NULL THEN pow({1.0 - s.alpha!r}D, _sm_e{i} - _sm_b{i}) * _sm_q{i} END"
+            for i, s in enumerate(specs)
+        },
     )
-    local = {}
-    for i, s in enumerate(specs):
-        local[t(f"_sm_l{i}")] = F.when(
-            F.col(f"_sm_e{i}").isNotNull(),
-            F.pow(F.lit(1.0 - s.alpha), F.col(f"_sm_e{i}") - F.col(f"_sm_b{i}")) * F.col(f"_sm_q{i}"),
-        )
-    out = out.withColumns(local)
-    chunk_end = (F.col("_sm_rn") % F.lit(rows)) == 0
     # Layer 4: value of every finished earlier chunk, taken at its last row.
-    out = out.withColumns(
+    out = layer(
+        out,
         {
-            t(f"_sm_p{i}"): F.collect_list(
-                F.when(
-                    chunk_end & F.col(f"_sm_e{i}").isNotNull(),
-                    F.struct(F.col(f"_sm_e{i}").alias("e"), F.col(f"_sm_l{i}").alias("v")),
-                )
-            ).over(w_before)
+            f"_sm_p{i}": (
+                f"collect_list(CASE WHEN _sm_rn % {rows} = 0 AND _sm_e{i} IS NOT NULL "
+                f"THEN named_struct('e', _sm_e{i}, 'v', _sm_l{i}) END) {w_before}"
+            )
             for i in range(len(specs))
-        }
+        },
     )
     final = {}
     for i, s in enumerate(specs):
-        e = F.col(f"_sm_e{i}")
-        decay = F.lit(1.0 - s.alpha)
-        carried = F.aggregate(F.col(f"_sm_p{i}"), F.lit(0.0), _decayed_sum(e, decay))
-        final[s.out] = F.when(e.isNotNull(), F.col(f"_sm_l{i}") + carried)
-    return out.withColumns(final).drop(*tmp)
+        carried = f"aggregate(_sm_p{i}, 0.0D, (acc, p) -> acc + p.v * pow({1.0 - s.alpha!r}D, _sm_e{i} - p.e))"
+        final[s.out] = f"CASE WHEN _sm_e{i} IS NOT NULL THEN _sm_l{i} + {carried} END"
+    out = layer(out, final)
+    return out.drop(*[c for c in out.columns if c.startswith("_sm_")])

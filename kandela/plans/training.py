@@ -31,7 +31,7 @@ from kandela.plans.features import BASIC_FEATURES, FULL_FEATURES, TWO_DAY_FEATUR
 from kandela.plans.indicator_jobs import snapshot_columns
 from kandela.plans.inputs import clean_index, raw_bars, table
 from kandela.session import checkpoint_dir
-from kandela.sources.bars import clean_daily_bars, min_history_gate
+from kandela.sources.bars import clean_daily_bars, min_history_gate, symbol_partitions
 from kandela.sources.store import merge_result_store, pending_symbols, write_store_rows
 
 MIN_HISTORY = 400
@@ -149,7 +149,7 @@ def training_matrix(spark: SparkSession, data_dir: str, features: list[str] = PR
     """Prepared rows with an assembled feature vector, materialised in the checkpoint folder."""
     checkpoint_dir(spark)
     rows = prepared(spark, data_dir, features, profile)
-    return models.assemble(rows, features).repartition("symbol").checkpoint(eager=True)
+    return models.assemble(rows, features).repartition(symbol_partitions(spark), "symbol").checkpoint(eager=True)
 
 
 def _scored(matrix: DataFrame, model, name: str) -> DataFrame:
@@ -383,7 +383,7 @@ def train_profile(
     splits = split_frame(labelled)
     rows = splits.select(*KEY, "target", "split", *features)
     rows = with_class_weight(standardize(impute_median(rows, features), features), "class_weight")
-    matrix = models.assemble(rows, features).repartition("symbol").checkpoint(eager=True)
+    matrix = models.assemble(rows, features).repartition(symbol_partitions(spark), "symbol").checkpoint(eager=True)
     scored, fitted = score_members(matrix, features, presets)
     scored = scored.checkpoint(eager=True)
     tuned = ensemble.tune_ensemble(scored) if profile == "full" else ensemble.tune_weights(scored)

@@ -40,6 +40,11 @@ def adjust_prices(raw: DataFrame, keep: list[str] = ()) -> DataFrame:
     )
 
 
+def symbol_partitions(spark) -> int:
+    """Partitions for per-symbol work: the session's shuffle partition count."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _latest_fetch(raw: DataFrame, keys: list[str]) -> DataFrame:
     """One row per key: the row with the latest ``fetched_at`` (ties are identical copies)."""
     payload = F.struct(*[F.col(c) for c in raw.columns if c not in keys])
@@ -72,8 +77,10 @@ def clean_daily_bars(
     require_columns(raw, ["symbol", "date", "fetched_at", "adj_close", "volume", *PRICE_COLUMNS], "daily bars")
     recent = raw.filter(F.col("date") >= F.lit(start))
     if partition_by_symbol:
-        # One shuffle on symbol serves the de-duplication below and every per-symbol window later.
-        recent = recent.repartition("symbol")
+        # One shuffle on symbol serves the de-duplication below and every per-symbol window
+        # later. The partition count is explicit: the window work is CPU-bound, so adaptive
+        # coalescing by shuffled bytes must not collapse the symbols into a few tasks.
+        recent = recent.repartition(symbol_partitions(raw.sparkSession), "symbol")
     latest = _latest_fetch(recent, ["symbol", "date"])
     extra = []
     if with_raw_count:
