@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kandela.functions.numeric import EPS, div, flag, positive_part
-from kandela.operators.recurrence import ema, smooth, wilder
-from kandela.operators.windows import bar_count, by_symbol, cumulative, previous, roll, trailing
+from kandela.operators.recurrence import Smoothing, ema, smooth, wilder
+from kandela.operators.windows import bar_count, by_symbol, cumulative, over, previous, roll, rows_frame, running, trailing
 
 RETURN_LAGS = [1, 2, 3, 5, 10, 20]
 ROC_LAGS = [5, 10, 20]
@@ -37,7 +37,18 @@ def _window_layer(df: DataFrame, exprs: dict) -> DataFrame:
     return df.withColumns(exprs)
 
 
-def add_price_windows(df: DataFrame) -> DataFrame:
+def continued_sum(expr: str, state_col: str) -> F.Column:
+    """A running sum over a refresh frame that continues the stored total.
+
+    The frame holds stored tail rows (``_new`` false) and new rows; the stored total
+    replaces the sum over the tail rows.
+    """
+    frame_sum = running("sum", expr)
+    tail_sum = F.expr(f"sum(CASE WHEN NOT _new THEN {expr} END) {over(frame=rows_frame(None, None))}")
+    return frame_sum - F.coalesce(tail_sum, F.lit(0.0)) + F.col(state_col)
+
+
+def add_price_windows(df: DataFrame, continuing: bool = False) -> DataFrame:
     """Row offsets, trailing statistics, channels and running sums over the bars."""
     df = df.withColumn("_tp", (F.col("high") + F.col("low") + F.col("close")) / 3.0)
     w_prev20 = by_symbol().rowsBetween(-20, -1)
@@ -49,10 +60,13 @@ def add_price_windows(df: DataFrame) -> DataFrame:
         "_prev_hi20": F.when(F.count("high").over(w_prev20) == 20, F.max("high").over(w_prev20)),
         "_prev_lo20": F.when(F.count("low").over(w_prev20) == 20, F.min("low").over(w_prev20)),
         "Vol_SMA20": roll(F.avg, "volume", 20),
-        "_cum_tpv": F.sum(F.col("_tp") * F.col("volume")).over(cumulative()),
-        "_cum_v": F.sum("volume").over(cumulative()),
+        "_cum_tpv": running("sum", "_tp * volume"),
+        "_cum_v": running("sum", "volume"),
         "_tp_list": F.when(F.count("_tp").over(trailing(14)) == 14, F.collect_list("_tp").over(trailing(14))),
     }
+    if continuing:
+        exprs["_cum_tpv"] = continued_sum("_tp * volume", "_st__cum_tpv")
+        exprs["_cum_v"] = continued_sum("CAST(volume AS DOUBLE)", "_st__cum_v")
     for k in RETURN_LAGS:
         if k != 1:
             exprs[f"_c{k}"] = previous("close", k)
@@ -154,14 +168,35 @@ def add_smoothing_inputs(df: DataFrame) -> DataFrame:
     )
 
 
-def add_smoothed(df: DataFrame, extra_ema: tuple[int, ...] = (), extra_smoothing: list | None = None) -> DataFrame:
+def continue_specs(df: DataFrame, specs: list) -> tuple[DataFrame, list]:
+    """Specs that resume from stored values in a refresh frame.
+
+    On the row holding the stored state (``_seed``) the input is the stored output, with a
+    seed length of 1, so the output there equals the stored value; new rows feed the real
+    input; earlier tail rows feed nothing. The recurrence then continues exactly.
+    """
+    inputs, resumed = {}, []
+    for s in specs:
+        name = f"_ci_{s.out}"
+        inputs[name] = F.expr(f"CASE WHEN _seed THEN `_st_{s.out}` WHEN _new THEN `{s.source}` END")
+        resumed.append(Smoothing(s.out, name, 1, s.alpha))
+    return df.withColumns(inputs), resumed
+
+
+def add_smoothed(
+    df: DataFrame, extra_ema: tuple[int, ...] = (), extra_smoothing: list | None = None, continuing: bool = False
+) -> DataFrame:
     """EMAs, RSI, MACD and its signal, ATR, the directional indicators and ADX.
 
     Both smoothing passes run while rows are still narrow (keys, bars and smoothing
     inputs), so their window layers and sorts copy few columns.
     """
     c = F.col
-    df = smooth(add_smoothing_inputs(df), smoothing_specs(extra_ema) + list(extra_smoothing or []))
+    specs = smoothing_specs(extra_ema) + list(extra_smoothing or [])
+    df = add_smoothing_inputs(df)
+    if continuing:
+        df, specs = continue_specs(df, specs)
+    df = smooth(df, specs)
     df = df.withColumns(
         {
             "MACD": c("_ema12") - c("_ema26"),
@@ -174,7 +209,10 @@ def add_smoothed(df: DataFrame, extra_ema: tuple[int, ...] = (), extra_smoothing
     df = df.withColumn(
         "_dx", F.lit(100.0) * div(F.abs(c("DI_plus") - c("DI_minus")), c("DI_plus") + c("DI_minus"))
     )
-    return smooth(df, [ema("MACD_sig", "MACD", 9), wilder("ADX", "_dx", 14)])
+    second = [ema("MACD_sig", "MACD", 9), wilder("ADX", "_dx", 14)]
+    if continuing:
+        df, second = continue_specs(df, second)
+    return smooth(df, second)
 
 
 def add_indicators(
@@ -182,20 +220,29 @@ def add_indicators(
     eps_denominators: bool = False,
     extra_ema: tuple[int, ...] = (),
     extra_smoothing: list | None = None,
+    continuing: bool = False,
 ) -> DataFrame:
     """Add every technical indicator column to clean bars ``(symbol, date, OHLCV)``.
 
     ``eps_denominators`` adds 1e-9 to the ATR-ratio and VWAP denominators, as the
     dashboard's training profile does. ``extra_smoothing`` lets callers add their own
     smoothing specs to the first smoothing pass (the market RSI uses it).
+    ``continuing`` computes a refresh frame (see ``plans.refresh``): smoothing and running
+    sums resume from the stored ``_st_*`` columns instead of starting at the first row.
     """
     c = F.col
-    df = add_smoothed(bars, extra_ema, extra_smoothing)
-    df = add_bar_arithmetic(add_price_windows(df), eps_denominators)
-    atr_mean = roll(F.avg, "ATR", 20)
+    df = add_smoothed(bars, extra_ema, extra_smoothing, continuing)
+    df = add_bar_arithmetic(add_price_windows(df, continuing), eps_denominators)
+    if continuing:
+        # Stored tail rows keep their stored ATR for the trailing ATR mean.
+        df = df.withColumn("_atr_w", F.expr("CASE WHEN _new THEN ATR ELSE _tail_ATR END"))
+        atr_mean = roll(F.avg, "_atr_w", 20)
+    else:
+        atr_mean = roll(F.avg, "ATR", 20)
+    obv = continued_sum("_obv_step", "_st_OBV") if continuing else running("sum", "_obv_step")
     df = df.withColumns(
         {
-            "OBV": F.sum("_obv_step").over(cumulative()),
+            "OBV": obv,
             "Volatility_20": roll(F.stddev_samp, "Return_1d", 20),
             "_bbw_mean": roll(F.avg, "BB_width", 20),
             "_volsma_mean5": roll(F.avg, "Vol_SMA20", 5),

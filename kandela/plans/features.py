@@ -80,25 +80,29 @@ def add_moving_average_flags(df: DataFrame) -> DataFrame:
     )
 
 
-def indicator_table(bars: DataFrame, index: DataFrame | None = None, profile: str = "full") -> DataFrame:
+def indicator_table(
+    bars: DataFrame, index: DataFrame | None = None, profile: str = "full", continuing: bool = False
+) -> DataFrame:
     """Clean bars with every indicator, calendar and (full profile) market column added.
 
     Helper columns start with ``_`` and are kept, so that labels can reuse the next closes;
-    callers select what they need and Catalyst prunes the rest.
+    callers select what they need and Catalyst prunes the rest. ``continuing`` computes a
+    refresh frame that resumes from stored state (see ``plans.refresh``).
     """
     if profile not in ("full", "two_day"):
         raise ValueError(f"unknown profile {profile!r}")
     if profile == "full" and index is not None:
         df, empty = attach_index_close(bars, index)
         if empty:
-            df = zero_market_context(add_indicators(df))
+            df = zero_market_context(add_indicators(df, continuing=continuing))
         else:
             df = add_market_inputs(df)
-            df = add_market_context(add_indicators(df, extra_smoothing=MARKET_SMOOTHING))
+            df = add_indicators(df, extra_smoothing=MARKET_SMOOTHING, continuing=continuing)
+            df = add_market_context(df)
     elif profile == "full":
-        df = zero_market_context(add_indicators(bars))
+        df = zero_market_context(add_indicators(bars, continuing=continuing))
     else:
-        df = add_indicators(bars, eps_denominators=True)
+        df = add_indicators(bars, eps_denominators=True, continuing=continuing)
     return add_calendar(add_moving_average_flags(df))
 
 

@@ -35,6 +35,12 @@ def ingest_daily_bars_to(spark: SparkSession, data_dir: str, clean_dir: str, qua
     quarantine_daily_bars(raw_bars(spark, data_dir)).write.mode("errorifexists").parquet(quarantine_dir)
 
 
+def daily_bar_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw daily bars from the history start that the clean table leaves out, each with
+    its reason: an older fetch of a restated bar, a repeated copy, or an invalid value."""
+    return quarantine_daily_bars(raw_bars(spark, data_dir))
+
+
 def ingest_index_bars(spark: SparkSession, data_dir: str, symbol: str = DEFAULT_INDEX_SYMBOL) -> DataFrame:
     """The benchmark index cleaned like stock bars, one row per date (may be empty)."""
     return clean_index(spark, data_dir, symbol)
