@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kandela.operators import serving
 from kandela.plans.inputs import table
-from kandela.plans.market_data import quotes
+from kandela.plans.market_data import CLEAN_BARS_SQL, MINUTE_BARS_SQL, quotes
 from kandela.sources import listing, store
 from kandela.sources.listing import build_universe
 
@@ -171,3 +171,67 @@ TOP_PICKS_SQL = "WITH u AS (" + UNIVERSE_SQL + "), s AS (" + SIGNALS_SQL + """),
 SELECT CAST(row_number() OVER (ORDER BY confidence DESC, symbol) AS INTEGER) AS rank, symbol, prediction, confidence
 FROM r ORDER BY confidence DESC, symbol LIMIT 5
 """
+
+QUOTES_SQL = (
+    "WITH u AS (" + UNIVERSE_SQL + "), minute AS (" + MINUTE_BARS_SQL + "), clean AS (" + CLEAN_BARS_SQL + """),
+syms AS (SELECT symbol FROM u UNION SELECT symbol FROM portfolio_lots),
+mq AS (
+    SELECT symbol, round(close, 2) AS price, round(coalesce(close - prev, 0.0), 2) AS delta FROM (
+        SELECT symbol, close, lag(close) OVER (PARTITION BY symbol ORDER BY minute_start) AS prev,
+            row_number() OVER (PARTITION BY symbol ORDER BY minute_start DESC) AS r FROM minute
+    ) WHERE r = 1
+),
+dq AS (
+    SELECT symbol, round(close, 2) AS price, round(coalesce(close - prev, 0.0), 2) AS delta FROM (
+        SELECT symbol, close, lag(close) OVER (PARTITION BY symbol ORDER BY date) AS prev,
+            row_number() OVER (PARTITION BY symbol ORDER BY date DESC) AS r FROM clean
+    ) WHERE r = 1
+)
+SELECT s.symbol,
+    CASE WHEN mq.price IS NOT NULL THEN 'minute' WHEN dq.price IS NOT NULL THEN 'daily' END AS source,
+    CASE WHEN mq.price IS NOT NULL THEN mq.price ELSE dq.price END AS price,
+    CASE WHEN mq.price IS NOT NULL THEN mq.delta ELSE dq.delta END AS delta
+FROM syms s LEFT JOIN mq ON s.symbol = mq.symbol LEFT JOIN dq ON s.symbol = dq.symbol
+"""
+)
+
+PORTFOLIO_SQL = "WITH q AS (" + QUOTES_SQL + "), s AS (" + SIGNALS_SQL + """), v AS (
+    SELECT l.lot_id, l.portfolio_id, l.symbol, l.qty, l.buy_price, q.price,
+        coalesce(q.price, 0.0) * l.qty AS value, l.buy_price * l.qty AS invested, s.prediction, s.confidence
+    FROM portfolio_lots l LEFT JOIN q ON l.symbol = q.symbol LEFT JOIN s ON l.symbol = s.symbol
+)
+SELECT lot_id, portfolio_id, symbol, qty, buy_price, price, value, invested,
+    round(value - invested, 2) AS pnl,
+    round(CASE WHEN invested = 0 THEN 0.0 ELSE (value - invested) / invested * 100 END, 2) AS pnl_pct,
+    CASE WHEN prediction = 'UP' AND confidence > 60 THEN 'Hold' ELSE 'Sell' END AS advice
+FROM v
+"""
+
+COMPARISON_SQL = "WITH q AS (" + QUOTES_SQL + "), s AS (" + SIGNALS_SQL + "), m AS (" + MERGED_RESULTS_SQL + """),
+facts AS (
+    SELECT k.symbol, q.price, s.prediction, s.confidence, m.rsi, m.adx
+    FROM (SELECT symbol FROM q UNION SELECT symbol FROM m) k
+    LEFT JOIN q ON k.symbol = q.symbol LEFT JOIN s ON k.symbol = s.symbol LEFT JOIN m ON k.symbol = m.symbol
+),
+metrics AS (
+    SELECT * FROM (VALUES (1, 'Price'), (2, 'Prediction'), (3, 'Confidence'), (4, 'RSI'), (5, 'ADX')) t(pos, metric)
+)
+SELECT r.request_id, metrics.metric,
+    CASE metrics.metric WHEN 'Price' THEN printf('%.2f', a.price) WHEN 'Prediction' THEN a.prediction
+        WHEN 'Confidence' THEN printf('%.2f', a.confidence) WHEN 'RSI' THEN printf('%.2f', a.rsi)
+        ELSE printf('%.2f', a.adx) END AS a,
+    CASE metrics.metric WHEN 'Price' THEN printf('%.2f', b.price) WHEN 'Prediction' THEN b.prediction
+        WHEN 'Confidence' THEN printf('%.2f', b.confidence) WHEN 'RSI' THEN printf('%.2f', b.rsi)
+        ELSE printf('%.2f', b.adx) END AS b
+FROM compare_requests r CROSS JOIN metrics
+LEFT JOIN facts a ON r.symbol_a = a.symbol LEFT JOIN facts b ON r.symbol_b = b.symbol
+"""
+
+SYMBOL_OVERVIEW_SQL = "WITH u AS (" + UNIVERSE_SQL + "), q AS (" + QUOTES_SQL + "), s AS (" + SIGNALS_SQL + """),
+t AS (SELECT TIMESTAMP '2024-12-31 06:00:00' + INTERVAL 330 MINUTE AS local_time)
+SELECT u.symbol, u.name, q.price, q.delta AS change, coalesce(s.confidence, 0.0) AS confidence,
+    coalesce(s.prediction, 'N/A') AS prediction,
+    isodow(t.local_time) <= 5 AND CAST(t.local_time AS TIME) BETWEEN TIME '09:15:00' AND TIME '15:30:00' AS market_open,
+    t.local_time
+FROM u CROSS JOIN t LEFT JOIN q ON u.symbol = q.symbol LEFT JOIN s ON u.symbol = s.symbol
+"""

@@ -354,3 +354,29 @@ SELECT symbol, date, CASE WHEN n2 IS NULL THEN NULL WHEN n2 > close THEN 1 ELSE
     CASE WHEN n1 > close THEN 1 ELSE 0 END AS target_next
 FROM l
 """
+
+_LEADER_WINDOWS = ", ".join(
+    [
+        f"{_roll('avg', 'close', 10)} AS s10",
+        f"{_roll('avg', 'close', 20)} AS s20",
+        f"{_roll('avg', 'close', 50)} AS s50",
+        f"{_roll('avg', 'close', 200)} AS s200",
+        f"{_roll('max', 'high', 20)} AS h20",
+        f"{_roll('min', 'low', 20)} AS l20",
+    ]
+)
+
+RANGE_LEADERS_SQL = _CLEAN + """, f AS (
+    SELECT symbol, date, close,
+        count(*) OVER (PARTITION BY symbol) AS n,
+        row_number() OVER (PARTITION BY symbol ORDER BY date) AS rn,
+        close / nullif(lag(close, 20) OVER (PARTITION BY symbol ORDER BY date), 0) - 1 AS Return_20d,
+        """ + _LEADER_WINDOWS + """
+    FROM clean
+), last AS (
+    SELECT *, (close - l20) / nullif(h20 - l20 + 1e-9, 0) AS Pos_20 FROM f WHERE rn = n
+)
+SELECT CAST(row_number() OVER (ORDER BY Pos_20 DESC, symbol) AS INTEGER) AS rank, symbol, date, close, Pos_20, Return_20d,
+    CASE WHEN s10 > s50 THEN 1 ELSE 0 END AS SMA_cross_10_50, CASE WHEN s20 > s200 THEN 1 ELSE 0 END AS SMA_cross_20_200
+FROM last WHERE Pos_20 IS NOT NULL ORDER BY Pos_20 DESC, symbol LIMIT 5
+"""
