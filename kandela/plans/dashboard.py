@@ -37,10 +37,12 @@ def build_universe_to(spark: SparkSession, data_dir: str, table_dir: str, csv_di
 
 
 def list_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Universe symbols with their sorted rank, listing rank and a first-ten preview flag."""
     return listing.list_symbols(universe(spark, data_dir))
 
 
 def model_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each universe symbol's model-bundle file key and the symbol restored from it."""
     key = listing.model_key(F.col("symbol"))
     return universe(spark, data_dir).select("symbol", key.alias("model_key"), listing.symbol_from_key(key).alias("restored"))
 
@@ -51,14 +53,17 @@ def merged_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symbols with a readable saved model bundle and its stored ensemble metadata."""
     return store.scan_model_catalog(table(spark, data_dir, "model_bundles"))
 
 
 def lookup_result(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each universe symbol: its stored result, else its model bundle metadata, else no row."""
     return store.lookup_result(universe(spark, data_dir), merged_results(spark, data_dir), model_catalog(spark, data_dir))
 
 
 def pending_symbols(spark: SparkSession, data_dir: str, force: bool = False) -> DataFrame:
+    """Universe symbols without any stored result (all when forced): the ones still to train."""
     return store.pending_symbols(universe(spark, data_dir), table(spark, data_dir, "result_store"), force)
 
 
@@ -68,10 +73,12 @@ def signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_picks(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The k universe symbols with the most confident calls in either direction."""
     return serving.top_picks(signals(spark, data_dir), universe(spark, data_dir), k)
 
 
 def portfolio_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every lot valued at its symbol's best quote, with profit and loss and hold-or-sell advice."""
     return serving.value_lots(table(spark, data_dir, "portfolio_lots"), quotes(spark, data_dir), signals(spark, data_dir))
 
 
@@ -85,10 +92,12 @@ def symbol_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five metric rows (price, prediction, confidence, RSI, ADX) per comparison request."""
     return serving.compare_symbols(table(spark, data_dir, "compare_requests"), symbol_facts(spark, data_dir))
 
 
 def symbol_overview(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Header row per universe symbol: quote, stored call and confidence, market state at ``as_of``."""
     return serving.symbol_overview(universe(spark, data_dir), quotes(spark, data_dir), signals(spark, data_dir), as_of)
 
 

@@ -35,6 +35,7 @@ def _select(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Simple moving averages of the close over 10, 20, 50 and 200 bars, crossover and price-above-average flags."""
     return _select(
         indicator_frame(spark, data_dir),
         ["SMA_10", "SMA_20", "SMA_50", "SMA_200", "SMA_cross_10_50", "SMA_cross_20_200", "Price_SMA20", "Price_SMA50", "Price_SMA200"],
@@ -42,40 +43,49 @@ def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ema_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exponential moving averages of the close over 9, 21 and 50 bars."""
     return _select(indicator_frame(spark, data_dir), ["EMA_9", "EMA_21", "EMA_50"])
 
 
 def rsi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wilder RSI over 7, 14 and 21 bars and the one-bar change of the 14-bar value."""
     return _select(indicator_frame(spark, data_dir), ["RSI_7", "RSI_14", "RSI_21", "RSI_diff"])
 
 
 def macd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MACD (12/26 EMA difference), its 9-bar signal line, histogram and signal-above flag."""
     return _select(indicator_frame(spark, data_dir), ["MACD", "MACD_sig", "MACD_hist", "MACD_cross"])
 
 
 def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """20-bar Bollinger bands (two population deviations), width, position and squeeze flag."""
     return _select(
         indicator_frame(spark, data_dir), ["BB_mid", "BB_upper", "BB_lower", "BB_width", "BB_pos", "BB_squeeze"]
     )
 
 
 def average_true_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """14-bar Wilder ATR, as a fraction of the close and relative to its 20-bar mean."""
     return _select(indicator_frame(spark, data_dir), ["ATR", "ATR_pct", "ATR_ratio"])
 
 
 def volume_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume against its 20-bar mean, and that mean against its own 5-bar mean."""
     return _select(indicator_frame(spark, data_dir), ["Vol_SMA20", "Vol_ratio", "Vol_SMA_ratio"])
 
 
 def on_balance_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-balance volume from the first bar and its five-bar change."""
     return _select(indicator_frame(spark, data_dir), ["OBV", "OBV_slope"])
 
 
 def vwap_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance of the close from the volume-weighted price accumulated since the first bar."""
     return _select(indicator_frame(spark, data_dir), ["VWAP_dist"])
 
 
 def returns_and_roc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rates of change (percent) over 5, 10 and 20 bars and returns over 1 to 20 bars."""
     return _select(
         indicator_frame(spark, data_dir),
         ["ROC_5", "ROC_10", "ROC_20", "Return_1d", "Return_2d", "Return_3d", "Return_5d", "Return_10d", "Return_20d"],
@@ -83,6 +93,7 @@ def returns_and_roc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest high and lowest low over 10, 20 and 252 bars and the close's position in each."""
     return _select(
         indicator_frame(spark, data_dir),
         ["High_10", "Low_10", "High_20", "Low_20", "High_52w", "Low_52w", "Pos_10", "Pos_20", "Pos_52w"],
@@ -90,40 +101,49 @@ def price_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def candle_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candle body and shadows relative to the open, body share, higher-high and lower-low flags."""
     return _select(
         indicator_frame(spark, data_dir), ["Body", "Shadow_up", "Shadow_dn", "Body_ratio", "Higher_high", "Lower_low"]
     )
 
 
 def stochastic_oscillator(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stochastic oscillator 14-3-3: close within the 14-bar range, smoothed twice over 3 bars."""
     return _select(indicator_frame(spark, data_dir), ["STOCH_k", "STOCH_d"])
 
 
 def williams_r(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Williams percent range over 14 bars."""
     return _select(indicator_frame(spark, data_dir), ["WILLR"])
 
 
 def commodity_channel_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commodity channel index over 14 bars with constant 0.015."""
     return _select(indicator_frame(spark, data_dir), ["CCI"])
 
 
 def directional_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wilder directional indicators, ADX over 14 bars and the ADX-above-25 flag."""
     return _select(indicator_frame(spark, data_dir), ["DI_plus", "DI_minus", "ADX", "ADX_trend"])
 
 
 def ichimoku_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ichimoku conversion and base lines, leading spans shifted 26 bars, close-above-cloud flag."""
     return _select(indicator_frame(spark, data_dir), ["TENKAN", "KIJUN", "SENKOU_A", "SENKOU_B", "ICH_cloud_pos"])
 
 
 def trend_and_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """EMA trend strength, 20-bar return volatility and volatility against its 100-bar mean."""
     return _select(indicator_frame(spark, data_dir), ["Trend_strength", "Volatility_20", "Vol_regime"])
 
 
 def breakouts_and_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breakouts above or below the previous 20-bar channel and the opening gap."""
     return _select(indicator_frame(spark, data_dir), ["Breakout_20", "Breakdown_20", "Gap_pct"])
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekday, month, quarter, ISO week and month or quarter boundary flags of each bar."""
     return _select(
         add_calendar(clean_bars(spark, data_dir)),
         ["Day_of_week", "Month", "Quarter", "Week_of_year", "Is_month_start", "Is_month_end", "Is_quarter_end"],
@@ -131,6 +151,7 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Previous and next close, one-row change and return, and running volume per symbol."""
     return _select(
         add_price_changes(clean_bars(spark, data_dir)),
         ["prev_close", "next_close", "close_diff", "pct_change_1", "volume_cum"],
@@ -138,6 +159,7 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark-index returns, RSI, trend flag and volatility on each stock's own dates."""
     return _select(
         market_frame(spark, data_dir),
         ["MKT_ret_1d", "MKT_ret_3d", "MKT_ret_5d", "MKT_rsi_14", "MKT_trend_20_50", "MKT_vol_10"],
@@ -145,26 +167,32 @@ def market_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def relative_to_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relative returns over 5 and 20 bars, 60-bar beta and 20-bar correlation to the index."""
     return _select(market_frame(spark, data_dir), ["Rel_5", "Rel_20", "Beta_60", "Corr_20"])
 
 
 def feature_table_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 87-feature table of the full training profile, one row per clean bar."""
     return feature_table(clean_bars(spark, data_dir), clean_index(spark, data_dir), "full")
 
 
 def feature_table_two_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 77-feature table of the dashboard's profile (no market columns, epsilon denominators)."""
     return feature_table(clean_bars(spark, data_dir), None, "two_day")
 
 
 def feature_table_basic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prototype's ten features for 2018 to 2023 with a next-day target, incomplete rows dropped."""
     return basic_feature_table(clean_bars(spark, data_dir))
 
 
 def label_significant_move_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-bar direction labels, only for moves beyond a volatility-scaled floor."""
     return label_significant_move(indicator_frame(spark, data_dir)).select(*KEY, "target")
 
 
 def label_direction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-bar-ahead direction and next-day direction (last row labelled 0)."""
     return label_direction(clean_bars(spark, data_dir)).select(*KEY, "target_2d", "target_next")
 
 

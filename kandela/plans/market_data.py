@@ -51,6 +51,7 @@ def ingest_index_bars_to(spark: SparkSession, data_dir: str, out_dir: str, symbo
 
 
 def min_history_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw daily history per symbol (distinct dates since 2014) and whether it reaches 400."""
     return min_history_gate(raw_bars(spark, data_dir))
 
 
@@ -75,6 +76,7 @@ def latest_quote_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_session_flags_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each print's local exchange time and whether the market was open then."""
     return market_session_flags(table(spark, data_dir, "ticks"))
 
 

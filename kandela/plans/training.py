@@ -73,10 +73,12 @@ def chrono_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prototype's unshuffled holdout: the last fifth of each symbol's basic-feature rows is test."""
     return holdout_split(basic_feature_table(clean_daily_bars(raw_bars(spark, data_dir)))).select(*KEY, "split")
 
 
 def walk_forward_folds_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five expanding-window folds per trainable symbol over its labelled rows."""
     return walk_forward_folds(split_frame(labelled_frame(spark, data_dir))).select("symbol", "fold", "date", "role")
 
 
@@ -88,16 +90,19 @@ def prepared(spark: SparkSession, data_dir: str, features: list[str] = PREP_FEAT
 
 
 def impute_median_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split rows with seven features filled by the symbol's exact train-row median."""
     rows = split_frame(labelled_frame(spark, data_dir)).select(*KEY, "split", *PREP_FEATURES)
     return impute_median(rows).select(*KEY, "split", *PREP_FEATURES)
 
 
 def standardize_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Imputed features scaled by the symbol's train-row mean and population deviation."""
     rows = split_frame(labelled_frame(spark, data_dir)).select(*KEY, "split", *PREP_FEATURES)
     return standardize(impute_median(rows)).select(*KEY, "split", *PREP_FEATURES)
 
 
 def class_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balanced class weights per symbol and target from its train rows."""
     return class_weights(split_frame(labelled_frame(spark, data_dir)))
 
 
@@ -118,12 +123,14 @@ def standin_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blend_scores_job(spark: SparkSession, data_dir: str, weights: tuple[float, ...] = (0.25, 0.25, 0.25, 0.25)) -> DataFrame:
+    """Weighted blend of stand-in member scores per split row."""
     scores = standin_scores(spark, data_dir)
     w = F.array(*[F.lit(float(x)) for x in weights])
     return scores.select(*KEY, "split", "target", ensemble.blend(F.col("probs"), w).alias("blend"))
 
 
 def split_accuracy_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy per symbol and split of calls from the stand-in blend."""
     return ensemble.split_accuracy(blend_scores_job(spark, data_dir))
 
 
@@ -135,10 +142,12 @@ def weight_candidates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_ensemble_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, the candidate weights and threshold with the best validation accuracy."""
     return ensemble.tune_ensemble(standin_scores(spark, data_dir))
 
 
 def tune_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, the best candidate weights at a fixed 0.5 threshold."""
     return ensemble.tune_weights(standin_scores(spark, data_dir))
 
 
@@ -158,31 +167,37 @@ def _scored(matrix: DataFrame, model, name: str) -> DataFrame:
 
 
 def fit_random_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pooled random forest member fitted on train rows; up-probability of val, test and latest rows."""
     m = training_matrix(spark, data_dir)
     return _scored(m, models.fit_member(m, models.random_forest()), "rf")
 
 
 def fit_extra_trees_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pooled randomised-forest member (no bootstrap); up-probability of scored rows."""
     m = training_matrix(spark, data_dir)
     return _scored(m, models.fit_member(m, models.extra_trees()), "et")
 
 
 def fit_gradient_boosting_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pooled gradient-boosted trees member; up-probability of scored rows."""
     m = training_matrix(spark, data_dir)
     return _scored(m, models.fit_member(m, models.gradient_boosting()), "gb")
 
 
 def fit_sampled_boosting_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Optional boosted member with row and feature sampling; up-probability of scored rows."""
     m = training_matrix(spark, data_dir)
     return _scored(m, models.fit_member(m, models.sampled_boosting()), "xgb")
 
 
 def fit_leaf_boosting_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Optional boosted member limited to 32 leaves per tree; up-probability of scored rows."""
     m = training_matrix(spark, data_dir)
     return _scored(m, models.fit_member(m, models.leaf_boosting()), "lgbm")
 
 
 def fit_logistic_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact per-symbol balanced L2 logistic regression; up-probability of scored rows."""
     m = training_matrix(spark, data_dir)
     coef = models.fit_logistic_per_symbol(m, PREP_FEATURES)
     rows = m.filter(F.col("split").isin(models.SCORED_SPLITS))
@@ -198,6 +213,7 @@ def fit_per_symbol_models(rows: DataFrame, features: list[str], rejects_dir: str
 
 
 def fit_per_symbol_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-symbol fits of any estimator (default: balanced logistic); failures become rejects."""
     rows = prepared(spark, data_dir)
     return fit_per_symbol_models(rows, PREP_FEATURES)
 
@@ -241,6 +257,7 @@ def score_members(matrix: DataFrame, features: list[str], presets: dict | None =
 
 
 def score_members_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every member's up-probability per scored row, in member order."""
     scored, _ = score_members(training_matrix(spark, data_dir), PREP_FEATURES)
     return scored
 
@@ -289,6 +306,7 @@ def walk_forward_accuracy(splits: DataFrame, features: list[str] = PREP_FEATURES
 
 
 def walk_forward_accuracy_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean five-fold walk-forward accuracy per symbol from a balanced forest."""
     checkpoint_dir(spark)
     return walk_forward_accuracy(split_frame(labelled_frame(spark, data_dir)))
 
@@ -396,6 +414,7 @@ def train_profile(
 
 
 def assemble_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One result row per trained symbol from a full-profile run over every symbol."""
     results, _ = train_profile(spark, data_dir, "full")
     return results
 
@@ -411,6 +430,7 @@ def train_full_profile_job(spark: SparkSession, data_dir: str, force: bool = Fal
 
 
 def train_two_day_profile_job(spark: SparkSession, data_dir: str, force: bool = False) -> DataFrame:
+    """Train pending symbols (all when forced) with the dashboard's 77-feature profile."""
     results, _ = train_profile(spark, data_dir, "two_day", pending(spark, data_dir, force))
     return results
 
@@ -461,6 +481,7 @@ def reject_report(uni: DataFrame, store: DataFrame, raw: DataFrame, labelled: Da
 
 
 def reject_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each pending symbol cannot be trained: history, labelled rows or split sizes."""
     uni = universe(spark, data_dir)
     store = table(spark, data_dir, "result_store")
     todo = pending_symbols(uni, store)
@@ -468,6 +489,7 @@ def reject_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total, done, remaining and failed symbol counts of a training run."""
     uni = universe(spark, data_dir).select("symbol")
     store = table(spark, data_dir, "result_store").select("symbol").distinct()
     done = uni.join(store, "symbol", "left_semi")
@@ -517,6 +539,7 @@ def resume_training_run(
 
 
 def resume_training_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A resumable full-profile run into a fresh store under the checkpoint folder."""
     folder = checkpoint_dir(spark).rstrip("/") + f"/resume-{uuid.uuid4().hex}"
     return resume_training_run(spark, data_dir, folder + "/store", folder + "/rejects")
 
@@ -569,5 +592,6 @@ def _score_loaded(matrix: DataFrame, loaded: dict, features: list[str]) -> tuple
 
 
 def model_bundle_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members and ensemble saved and loaded back; saved and reloaded scores side by side."""
     out_dir = checkpoint_dir(spark).rstrip("/") + f"/bundles-{uuid.uuid4().hex}"
     return model_bundle_roundtrip(spark, data_dir, out_dir)
