@@ -34,6 +34,10 @@ from kandela.session import checkpoint_dir
 SEED = 42
 SCORED_SPLITS = ["val", "test", "latest"]
 
+# Training settings that change speed, not the model: how many tree nodes are split per
+# pass over the data, and caching each row's node position between passes.
+FOREST_SPEED = dict(maxMemoryInMB=1024, cacheNodeIds=True)
+
 # Member presets: tree count, depth, learning rate and sampling of each ensemble member.
 RANDOM_FOREST = dict(numTrees=600, maxDepth=16, minInstancesPerNode=5, featureSubsetStrategy="sqrt")
 EXTRA_TREES = dict(numTrees=400, maxDepth=14, featureSubsetStrategy="sqrt", bootstrap=False)
@@ -53,14 +57,14 @@ def assemble(df: DataFrame, features: list[str], out: str = "features") -> DataF
 
 
 def random_forest(weight_col: str | None = "class_weight", **params) -> RandomForestClassifier:
-    p = {**RANDOM_FOREST, **params}
+    p = {**FOREST_SPEED, **RANDOM_FOREST, **params}
     est = RandomForestClassifier(labelCol="target", featuresCol="features", seed=SEED, **p)
     return est.setWeightCol(weight_col) if weight_col else est
 
 
 def extra_trees(weight_col: str | None = "class_weight", **params) -> RandomForestClassifier:
     """Randomised forest without bootstrap resampling (cut points are MLlib's, not random)."""
-    p = {**EXTRA_TREES, **params}
+    p = {**FOREST_SPEED, **EXTRA_TREES, **params}
     est = RandomForestClassifier(labelCol="target", featuresCol="features", seed=SEED, **p)
     return est.setWeightCol(weight_col) if weight_col else est
 
@@ -103,17 +107,21 @@ def importances(model, features: list[str]) -> dict[str, float]:
 # Per-symbol logistic regression by Newton's method -----------------------------------------
 
 
-def _newton_terms(d: int, beta: str, x: str, y: str, w: str) -> list:
-    """Aggregates of the penalised log-loss gradient and Hessian for one symbol."""
-    xs = [F.col(x)[j] for j in range(d)] + [F.lit(1.0)]
-    z = F.lit(0.0)
-    for j in range(d + 1):
-        z = z + F.col(beta)[j] * xs[j]
+def _with_residuals(df: DataFrame, beta: str, x: str, y: str, w: str) -> DataFrame:
+    """Per row: the fitted probability's weighted residual ``_r`` and curvature ``_h``."""
+    z = F.aggregate(F.zip_with(F.col(beta), F.col(x), lambda b, v: b * v), F.lit(0.0), lambda acc, t: acc + t)
     p = F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
-    r = F.col(w) * (p - F.col(y))
-    h = F.col(w) * p * (F.lit(1.0) - p)
-    grads = [F.sum(r * xs[j]).alias(f"g{j}") for j in range(d + 1)]
-    hess = [F.sum(h * xs[j] * xs[k]).alias(f"h{j}_{k}") for j in range(d + 1) for k in range(j, d + 1)]
+    return df.withColumn("_p", p).withColumns(
+        {"_r": F.col(w) * (F.col("_p") - F.col(y)), "_h": F.col(w) * F.col("_p") * (F.lit(1.0) - F.col("_p"))}
+    )
+
+
+def _newton_terms(d: int, x: str) -> list:
+    """Aggregates of the penalised log-loss gradient and Hessian for one symbol; ``x``
+    holds the features followed by the constant 1 of the intercept."""
+    xs = [F.col(x)[j] for j in range(d + 1)]
+    grads = [F.sum(F.col("_r") * xs[j]).alias(f"g{j}") for j in range(d + 1)]
+    hess = [F.sum(F.col("_h") * xs[j] * xs[k]).alias(f"h{j}_{k}") for j in range(d + 1) for k in range(j, d + 1)]
     return grads + hess
 
 
@@ -156,7 +164,7 @@ def fit_logistic_per_symbol(
     d = len(features)
     train = rows.filter((F.col("split") == "train") & F.col("target").isNotNull()).select(
         "symbol",
-        F.array(*[F.col(f).cast("double") for f in features]).alias("_x"),
+        F.array(*[F.col(f).cast("double") for f in features], F.lit(1.0)).alias("_x"),
         F.col("target").cast("double").alias("_y"),
         F.col(weight_col).cast("double").alias("_w"),
     )
@@ -173,9 +181,8 @@ def fit_logistic_per_symbol(
     )
     for _ in range(max_iter):
         side, _ = checked_broadcast(coef)
-        stats = train.join(side, "symbol").groupBy("symbol").agg(
-            F.first("beta").alias("beta"), *_newton_terms(d, "beta", "_x", "_y", "_w")
-        )
+        fitted = _with_residuals(train.join(side, "symbol"), "beta", "_x", "_y", "_w")
+        stats = fitted.groupBy("symbol").agg(F.first("beta").alias("beta"), *_newton_terms(d, "_x"))
         stepped = stats.mapInPandas(_newton_step(d, reg), schema).checkpoint(eager=True)
         coef = stepped.select("symbol", "beta")
         worst = stepped.agg(F.max("move")).first()[0]

@@ -36,6 +36,8 @@ from kandela.sources.store import merge_result_store, pending_symbols, write_sto
 
 MIN_HISTORY = 400
 KEY = ["symbol", "date"]
+# Up to this many features the logistic member is fitted by aggregated Newton steps.
+NEWTON_AGGREGATE_FEATURES = 16
 
 
 # Labelled frames and splits ------------------------------------------------------------------
@@ -235,11 +237,17 @@ def score_members(matrix: DataFrame, features: list[str], presets: dict | None =
             fitted[name] = models.fit_member(matrix, make(**presets.get(name, {})))
         except Exception:
             continue
-    coef = models.fit_logistic_per_symbol(matrix, features)
     rows = matrix.filter(F.col("split").isin(models.SCORED_SPLITS))
     for name in ("rf", "et", "gb"):
         rows = models.score_with(fitted[name], rows, name)
-    rows = models.score_logistic(rows, coef, features, "p_lr")
+    if len(features) <= NEWTON_AGGREGATE_FEATURES:
+        coef = models.fit_logistic_per_symbol(matrix, features)
+        rows = models.score_logistic(rows, coef, features, "p_lr")
+    else:
+        # Wide feature sets: the same per-symbol optimum, solved inside each symbol's group,
+        # since the aggregated Hessian would need one aggregate per pair of features.
+        coef = models.fit_per_symbol(matrix, features).filter(F.col("reason").isNull())
+        rows = rows.join(coef.select(*KEY, F.col("p_up").alias("p_lr")), KEY, "left")
     names = ["rf", "et", "gb", "lr"]
     for name in ("xgb", "lgbm"):
         if name in fitted:
@@ -491,12 +499,15 @@ def reject_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, done, remaining and failed symbol counts of a training run."""
     uni = universe(spark, data_dir).select("symbol")
-    store = table(spark, data_dir, "result_store").select("symbol").distinct()
-    done = uni.join(store, "symbol", "left_semi")
-    failed = reject_report_job(spark, data_dir)
-    totals = uni.agg(F.count("*").alias("total")).crossJoin(done.agg(F.count("*").alias("done")))
-    totals = totals.crossJoin(failed.agg(F.count("*").alias("failed")))
-    return totals.select("total", "done", (F.col("total") - F.col("done")).alias("remaining"), "failed")
+    done = table(spark, data_dir, "result_store").select("symbol").distinct().withColumn("_done", F.lit(1))
+    failed = reject_report_job(spark, data_dir).select("symbol").withColumn("_failed", F.lit(1))
+    flags = uni.join(done, "symbol", "left").join(failed, "symbol", "left")
+    counts = flags.agg(
+        F.count("*").alias("total"),
+        F.count("_done").alias("done"),
+        F.count("_failed").alias("failed"),
+    )
+    return counts.select("total", "done", (F.col("total") - F.col("done")).alias("remaining"), "failed")
 
 
 def resume_training_run(

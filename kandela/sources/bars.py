@@ -2,8 +2,9 @@
 
 Raw vendor bars arrive with repeated fetches, restated bars, NaN and infinite prices and
 stock-split jumps. ``clean_daily_bars`` turns them into one adjusted bar per symbol and
-date. It shuffles once, on ``symbol``, so that the per-symbol windows of every indicator
-downstream reuse that partitioning instead of shuffling again.
+date. De-duplication is a keyed aggregation on (symbol, date) with map-side partial
+aggregates; the de-duplicated bars are then hash-partitioned on ``symbol`` once, and the
+per-symbol windows of every indicator downstream reuse that partitioning.
 """
 
 from __future__ import annotations
@@ -76,12 +77,15 @@ def clean_daily_bars(
     """
     require_columns(raw, ["symbol", "date", "fetched_at", "adj_close", "volume", *PRICE_COLUMNS], "daily bars")
     recent = raw.filter(F.col("date") >= F.lit(start))
-    if partition_by_symbol:
-        # One shuffle on symbol serves the de-duplication below and every per-symbol window
-        # later. The partition count is explicit: the window work is CPU-bound, so adaptive
-        # coalescing by shuffled bytes must not collapse the symbols into a few tasks.
-        recent = recent.repartition(symbol_partitions(raw.sparkSession), "symbol")
+    # De-duplicate first: the keyed aggregation on (symbol, date) collapses repeated
+    # fetches map-side, so a symbol fetched many times never lands whole in one task.
     latest = _latest_fetch(recent, ["symbol", "date"])
+    if partition_by_symbol:
+        # Then one shuffle on symbol, with at most one row per symbol and date, serves every
+        # per-symbol window later. The partition count is explicit: the window work is
+        # CPU-bound, so adaptive coalescing by shuffled bytes must not collapse the symbols
+        # into a few tasks.
+        latest = latest.repartition(symbol_partitions(raw.sparkSession), "symbol")
     extra = []
     if with_raw_count:
         whole = Window.partitionBy("symbol").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -94,23 +98,28 @@ def quarantine_daily_bars(raw: DataFrame, start: dt.date = HISTORY_START) -> Dat
     """Rows of the raw bars that the clean table leaves out, each with a reason.
 
     ``superseded``: an older fetch of a bar that was fetched again later.
-    ``copy``: an identical repeat of the kept fetch.
-    ``invalid``: the kept fetch, dropped for a missing, NaN or infinite price or volume.
+    ``copy``: a repeat of the kept fetch (rows equal in symbol, date and fetch time are
+    identical). ``invalid``: the kept fetch, dropped for a missing, NaN or infinite
+    adjusted price or volume.
+
+    Only keyed aggregations with map-side partial aggregates are used: identical copies
+    collapse to one row and a count before any shuffle, so a huge group of copies never
+    lands in one task; the copies are emitted again from the count.
     """
     recent = raw.filter(F.col("date") >= F.lit(start))
-    by_bar = Window.partitionBy("symbol", "date").orderBy(F.col("fetched_at").desc())
-    ranked = recent.withColumn("_rank", F.dense_rank().over(by_bar)).withColumn(
-        "_copy", F.row_number().over(by_bar)
-    )
+    latest = recent.groupBy("symbol", "date").agg(F.max("fetched_at").alias("_latest"))
+    rows = recent.join(latest, ["symbol", "date"])
+    superseded = rows.filter(F.col("fetched_at") < F.col("_latest")).drop("_latest")
+    superseded = superseded.withColumn("reason", F.lit("superseded"))
+    cols = recent.columns
+    kept = rows.filter(F.col("fetched_at") == F.col("_latest")).groupBy(*cols).agg(F.count("*").alias("_n"))
     invalid = F.col("volume").isNull()
     for c in PRICE_COLUMNS:
         invalid = invalid | finite(F.col(c) * F.try_divide(F.col("adj_close"), F.col("close"))).isNull()
-    reason = (
-        F.when(F.col("_rank") > 1, F.lit("superseded"))
-        .when(F.col("_copy") > 1, F.lit("copy"))
-        .when(invalid, F.lit("invalid"))
-    )
-    return ranked.withColumn("reason", reason).filter(F.col("reason").isNotNull()).drop("_rank", "_copy")
+    first = kept.filter(invalid).select(*cols, F.lit("invalid").alias("reason"))
+    copies = kept.filter(F.col("_n") > 1).select(*cols, F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("_k"))
+    copies = copies.select(*cols, F.lit("copy").alias("reason"))
+    return superseded.unionByName(first).unionByName(copies)
 
 
 def clean_index_bars(raw: DataFrame, symbol: str = DEFAULT_INDEX_SYMBOL, start: dt.date = HISTORY_START) -> DataFrame:
