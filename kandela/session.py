@@ -52,11 +52,17 @@ def local_session(app_name: str = "kandela", cores: int | str = "*", partitions:
     return prepare(spark)
 
 
+class CheckpointFolderMissing(RuntimeError):
+    """A cluster session has no shared checkpoint folder configured."""
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting points at shared storage and is used as is. Only when it is
-    unset (local tests) is a fresh local folder created and registered.
+    On a cluster this setting points at shared storage and is used as is; a cluster
+    session without it is an error, since a machine-local folder would not survive the
+    loss of an executor. Only a local-mode session (tests) without the setting gets a
+    fresh local folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -66,6 +72,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise CheckpointFolderMissing("set spark.checkpoint.dir to a shared folder (for example on HDFS or S3)")
     folder = tempfile.mkdtemp(prefix="kandela-ckpt-", dir=os.environ.get("TMPDIR", "/tmp"))
     spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
