@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -220,6 +221,25 @@ def fit_per_symbol_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_per_symbol_models(rows, PREP_FEATURES)
 
 
+def fit_concurrently(fits: dict, optional: tuple = ()) -> dict:
+    """Fit several MLlib models at once from driver threads; ``fits`` maps a name to
+    ``(rows, estimator)``.
+
+    Each fit is a chain of Spark jobs; running the chains side by side keeps the cluster
+    busy between the small jobs of boosting rounds. A failing optional member is left out.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(fits))) as pool:
+        futures = {name: pool.submit(models.fit_member, rows, est) for name, (rows, est) in fits.items()}
+    fitted = {}
+    for name, future in futures.items():
+        try:
+            fitted[name] = future.result()
+        except Exception:
+            if name not in optional:
+                raise
+    return fitted
+
+
 def score_members(matrix: DataFrame, features: list[str], presets: dict | None = None) -> tuple[DataFrame, dict]:
     """Fit every member and collect their probabilities per scored row, in member order.
 
@@ -227,16 +247,14 @@ def score_members(matrix: DataFrame, features: list[str], presets: dict | None =
     fitted models by name. Optional boosted members that fail to fit are left out.
     """
     presets = presets or {}
-    fitted = {
-        "rf": models.fit_member(matrix, models.random_forest(**presets.get("rf", {}))),
-        "et": models.fit_member(matrix, models.extra_trees(**presets.get("et", {}))),
-        "gb": models.fit_member(matrix, models.gradient_boosting(**presets.get("gb", {}))),
+    estimators = {
+        "rf": models.random_forest(**presets.get("rf", {})),
+        "et": models.extra_trees(**presets.get("et", {})),
+        "gb": models.gradient_boosting(**presets.get("gb", {})),
+        "xgb": models.sampled_boosting(**presets.get("xgb", {})),
+        "lgbm": models.leaf_boosting(**presets.get("lgbm", {})),
     }
-    for name, make in (("xgb", models.sampled_boosting), ("lgbm", models.leaf_boosting)):
-        try:
-            fitted[name] = models.fit_member(matrix, make(**presets.get(name, {})))
-        except Exception:
-            continue
+    fitted = fit_concurrently({n: (matrix, e) for n, e in estimators.items()}, optional=("xgb", "lgbm"))
     rows = matrix.filter(F.col("split").isin(models.SCORED_SPLITS))
     for name in ("rf", "et", "gb"):
         rows = models.score_with(fitted[name], rows, name)
@@ -300,11 +318,12 @@ def walk_forward_accuracy(splits: DataFrame, features: list[str] = PREP_FEATURES
     n = F.count(F.when(train, 1)).over(sym_fold)
     folds = folds.withColumn("class_weight", n.cast("double") / (2.0 * n_c))
     folds = models.assemble(folds, features).checkpoint(eager=True)
+    fold_rows = {f: folds.filter(F.col("fold") == f).withColumn("split", F.col("role")) for f in range(k)}
+    forest = {**models.CV_FOREST, "numTrees": trees}
+    fitted = fit_concurrently({f: (fold_rows[f], models.random_forest(**forest)) for f in range(k)})
     parts = []
     for f in range(k):
-        fold = folds.filter(F.col("fold") == f).withColumn("split", F.col("role"))
-        model = models.fit_member(fold, models.random_forest(**{**models.CV_FOREST, "numTrees": trees}))
-        scored = models.score_with(model, fold.filter(F.col("role") == "test"), "cv")
+        scored = models.score_with(fitted[f], fold_rows[f].filter(F.col("role") == "test"), "cv")
         correct = flag((F.col("p_cv") > 0.5).cast("int") == F.col("target"))
         parts.append(scored.groupBy("symbol").agg((F.lit(100.0) * F.avg(correct)).alias("acc")).withColumn("fold", F.lit(f)))
     accs = parts[0]
