@@ -1,4 +1,11 @@
-"""Join helpers that broadcast a side only after checking its size."""
+"""Join helpers that broadcast a side only after checking its size.
+
+Two checks are used. ``checked_broadcast`` counts rows first; it suits sides that are
+materialised or cheap to count (the index, checkpointed coefficients). ``join_measured``
+leaves the decision to adaptive execution: the small side is computed once as a shuffle
+stage, its measured size decides between a broadcast and a shuffle join (with skewed
+partitions split), and nothing is computed twice.
+"""
 
 from __future__ import annotations
 
@@ -19,6 +26,6 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tup
     return (F.broadcast(df) if n <= max_rows else df), n
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "left", max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    side, _ = checked_broadcast(small, max_rows)
-    return big.join(side, on, how)
+def join_measured(big: DataFrame, small: DataFrame, on, how: str = "left") -> DataFrame:
+    """Join with the strategy chosen at runtime from the small side's measured size."""
+    return big.join(small, on, how)

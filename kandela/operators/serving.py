@@ -1,8 +1,9 @@
 """Dashboard views over stored results, bars and prints.
 
 Per-symbol tables (quotes, signals) are small next to lots and requests: they have one
-row per symbol. They are broadcast after a row-count check; past the limit the joins
-shuffle, and adaptive execution splits a hot symbol's partition.
+row per symbol. Adaptive execution measures them after they are computed and broadcasts
+them when they are below its threshold; past it the joins shuffle, and a hot symbol's
+partition is split.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kandela.operators.ensemble import confidence_band, margin_confidence, max_prob_confidence, predict_direction
-from kandela.operators.joins import checked_broadcast
+from kandela.operators.joins import join_measured
 from kandela.operators.ticks import session_columns
 
 HOLD_CONFIDENCE = 60.0
@@ -67,9 +68,9 @@ def value_lots(lots: DataFrame, quotes: DataFrame, signals: DataFrame) -> DataFr
 
     A missing quote values the lot at 0; ``pnl_pct`` is 0 when nothing was invested.
     """
-    q, _ = checked_broadcast(quotes.select("symbol", "price"))
-    s, _ = checked_broadcast(signals.select("symbol", "prediction", "confidence"))
-    df = lots.join(q, "symbol", "left").join(s, "symbol", "left")
+    q = quotes.select("symbol", "price")
+    s = signals.select("symbol", "prediction", "confidence")
+    df = join_measured(join_measured(lots, q, "symbol"), s, "symbol")
     value = F.coalesce(F.col("price"), F.lit(0.0)) * F.col("qty")
     invested = F.col("buy_price") * F.col("qty")
     df = df.withColumns({"value": value, "invested": invested})
@@ -111,10 +112,10 @@ def compare_symbols(requests: DataFrame, facts: DataFrame) -> DataFrame:
         two_decimals(F.col("rsi")).alias("RSI"),
         two_decimals(F.col("adx")).alias("ADX"),
     )
-    side, _ = checked_broadcast(f)
+    side = f
     a = side.select(F.col("symbol").alias("symbol_a"), *[F.col(m).alias(f"a_{m}") for m in COMPARE_METRICS])
     b = side.select(F.col("symbol").alias("symbol_b"), *[F.col(m).alias(f"b_{m}") for m in COMPARE_METRICS])
-    joined = requests.select("request_id", "symbol_a", "symbol_b").join(a, "symbol_a", "left").join(b, "symbol_b", "left")
+    joined = join_measured(join_measured(requests.select("request_id", "symbol_a", "symbol_b"), a, "symbol_a"), b, "symbol_b")
     rows = F.array(
         *[F.struct(F.lit(m).alias("metric"), F.col(f"a_{m}").alias("a"), F.col(f"b_{m}").alias("b")) for m in COMPARE_METRICS]
     )

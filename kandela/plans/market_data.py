@@ -104,12 +104,13 @@ WITH ranked AS (
     FROM daily_bars WHERE date >= DATE '2014-01-01'
 ), adjusted AS (
     SELECT symbol, date,
-        CASE WHEN isfinite(open * (adj_close / nullif(close, 0))) THEN open * (adj_close / nullif(close, 0)) END AS open,
-        CASE WHEN isfinite(high * (adj_close / nullif(close, 0))) THEN high * (adj_close / nullif(close, 0)) END AS high,
-        CASE WHEN isfinite(low * (adj_close / nullif(close, 0))) THEN low * (adj_close / nullif(close, 0)) END AS low,
-        CASE WHEN isfinite(close * (adj_close / nullif(close, 0))) THEN close * (adj_close / nullif(close, 0)) END AS close,
+        CASE WHEN isfinite(open * _ratio) THEN open * _ratio END AS open,
+        CASE WHEN isfinite(high * _ratio) THEN high * _ratio END AS high,
+        CASE WHEN isfinite(low * _ratio) THEN low * _ratio END AS low,
+        CASE WHEN isfinite(close * _ratio) THEN close * _ratio END AS close,
         volume
-    FROM ranked WHERE rn = 1
+    FROM (SELECT *, CASE WHEN isfinite(close) AND isfinite(adj_close) AND close <> 0 THEN adj_close / close END AS _ratio
+          FROM ranked WHERE rn = 1)
 )
 SELECT symbol, date, open, high, low, close, volume FROM adjusted
 WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL AND volume IS NOT NULL
@@ -117,12 +118,13 @@ WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT
 
 ADJUSTED_PRICES_SQL = """
 SELECT symbol, date, fetched_at,
-    CASE WHEN isfinite(open * (adj_close / nullif(close, 0))) THEN open * (adj_close / nullif(close, 0)) END AS open,
-    CASE WHEN isfinite(high * (adj_close / nullif(close, 0))) THEN high * (adj_close / nullif(close, 0)) END AS high,
-    CASE WHEN isfinite(low * (adj_close / nullif(close, 0))) THEN low * (adj_close / nullif(close, 0)) END AS low,
-    CASE WHEN isfinite(close * (adj_close / nullif(close, 0))) THEN close * (adj_close / nullif(close, 0)) END AS close,
+    CASE WHEN isfinite(open * _ratio) THEN open * _ratio END AS open,
+    CASE WHEN isfinite(high * _ratio) THEN high * _ratio END AS high,
+    CASE WHEN isfinite(low * _ratio) THEN low * _ratio END AS low,
+    CASE WHEN isfinite(close * _ratio) THEN close * _ratio END AS close,
     volume
-FROM daily_bars
+FROM (SELECT *, CASE WHEN isfinite(close) AND isfinite(adj_close) AND close <> 0 THEN adj_close / close END AS _ratio
+      FROM daily_bars)
 """
 
 CLEAN_INDEX_SQL = """
@@ -131,12 +133,13 @@ WITH ranked AS (
     FROM index_bars WHERE symbol = '^SYNX50' AND date >= DATE '2014-01-01'
 ), adjusted AS (
     SELECT date,
-        CASE WHEN isfinite(open * (adj_close / nullif(close, 0))) THEN open * (adj_close / nullif(close, 0)) END AS open,
-        CASE WHEN isfinite(high * (adj_close / nullif(close, 0))) THEN high * (adj_close / nullif(close, 0)) END AS high,
-        CASE WHEN isfinite(low * (adj_close / nullif(close, 0))) THEN low * (adj_close / nullif(close, 0)) END AS low,
-        CASE WHEN isfinite(close * (adj_close / nullif(close, 0))) THEN close * (adj_close / nullif(close, 0)) END AS close,
+        CASE WHEN isfinite(open * _ratio) THEN open * _ratio END AS open,
+        CASE WHEN isfinite(high * _ratio) THEN high * _ratio END AS high,
+        CASE WHEN isfinite(low * _ratio) THEN low * _ratio END AS low,
+        CASE WHEN isfinite(close * _ratio) THEN close * _ratio END AS close,
         volume
-    FROM ranked WHERE rn = 1
+    FROM (SELECT *, CASE WHEN isfinite(close) AND isfinite(adj_close) AND close <> 0 THEN adj_close / close END AS _ratio
+          FROM ranked WHERE rn = 1)
 )
 SELECT * FROM adjusted
 WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL AND volume IS NOT NULL

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kandela.operators.indicators import smoothing_specs
-from kandela.operators.joins import checked_broadcast
+from kandela.operators.joins import join_measured
 from kandela.operators.market import MARKET_SMOOTHING
 from kandela.operators.windows import by_symbol
 from kandela.plans.features import FULL_FEATURES, TWO_DAY_FEATURES, indicator_table
@@ -60,7 +60,7 @@ def refresh_features(
     after each symbol's last stored date.
     """
     state = feature_state(stored, market=profile == "full" and index is not None)
-    side, _ = checked_broadcast(state.filter(F.col("_st_rows") >= tail_rows))
+    side = state.filter(F.col("_st_rows") >= tail_rows)
     newest_first = Window.partitionBy("symbol").orderBy(F.col("date").desc())
     bar_cols = ["symbol", "date", "open", "high", "low", "close", "volume"]
     tail = (
@@ -70,7 +70,7 @@ def refresh_features(
     )
     arrivals = new_bars.select(*bar_cols).withColumn("_tail_ATR", F.lit(None).cast("double"))
     frame = tail.withColumn("_new", F.lit(False)).unionByName(arrivals.withColumn("_new", F.lit(True)))
-    resumable = frame.join(side, "symbol").withColumn("_seed", F.col("date") == F.col("_st_date"))
+    resumable = join_measured(frame, side, "symbol", "inner").withColumn("_seed", F.col("date") == F.col("_st_date"))
     continued = indicator_table(resumable, index, profile, continuing=True).filter(F.col("_new"))
 
     whole = stored.select(*bar_cols).unionByName(new_bars.select(*bar_cols))

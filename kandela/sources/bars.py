@@ -30,7 +30,7 @@ def adjust_prices(raw: DataFrame, keep: list[str] = ()) -> DataFrame:
     becomes NULL. Volume and the keys are unchanged.
     """
     require_columns(raw, ["symbol", "date", "fetched_at", "adj_close", "volume", *PRICE_COLUMNS], "daily bars")
-    ratio = F.try_divide(F.col("adj_close"), F.col("close"))
+    ratio = adjustment_ratio()
     return raw.select(
         "symbol",
         "date",
@@ -46,6 +46,13 @@ def symbol_partitions(spark) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def adjustment_ratio() -> F.Column:
+    """``adj_close/close``, NULL unless both are finite and close is not 0."""
+    close, adj = F.col("close"), F.col("adj_close")
+    defined = finite(close).isNotNull() & finite(adj).isNotNull() & (close != 0)
+    return F.when(defined, adj / close)
+
+
 def _latest_fetch(raw: DataFrame, keys: list[str]) -> DataFrame:
     """One row per key: the row with the latest ``fetched_at`` (ties are identical copies)."""
     payload = F.struct(*[F.col(c) for c in raw.columns if c not in keys])
@@ -115,7 +122,7 @@ def quarantine_daily_bars(raw: DataFrame, start: dt.date = HISTORY_START) -> Dat
     kept = rows.filter(F.col("fetched_at") == F.col("_latest")).groupBy(*cols).agg(F.count("*").alias("_n"))
     invalid = F.col("volume").isNull()
     for c in PRICE_COLUMNS:
-        invalid = invalid | finite(F.col(c) * F.try_divide(F.col("adj_close"), F.col("close"))).isNull()
+        invalid = invalid | finite(F.col(c) * adjustment_ratio()).isNull()
     first = kept.filter(invalid).select(*cols, F.lit("invalid").alias("reason"))
     copies = kept.filter(F.col("_n") > 1).select(*cols, F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("_k"))
     copies = copies.select(*cols, F.lit("copy").alias("reason"))

@@ -18,7 +18,8 @@ EPS = 1e-9
 def clean_bars(raw: pd.DataFrame, start=dt.date(2014, 1, 1)) -> pd.DataFrame:
     df = raw[pd.to_datetime(raw["date"]).dt.date >= start].copy()
     df = df.sort_values("fetched_at", kind="stable").drop_duplicates(["symbol", "date"], keep="last")
-    ratio = df["adj_close"] / df["close"]
+    ok_ratio = np.isfinite(df["adj_close"]) & np.isfinite(df["close"]) & (df["close"] != 0)
+    ratio = (df["adj_close"] / df["close"].where(ok_ratio)).where(ok_ratio)
     for c in ["open", "high", "low", "close"]:
         df[c] = (df[c] * ratio).replace([np.inf, -np.inf], np.nan)
         df[c] = df[c].where(np.isfinite(df[c]))

@@ -204,3 +204,21 @@ def test_quarantine_and_clean_bars_account_for_every_raw_row(spark, odd_dir):
     assert raw.count() == clean_bars(spark, odd_dir).count() + quarantined.count()
     reasons = {r.reason for r in quarantined.select("reason").distinct().collect()}
     assert reasons <= {"superseded", "copy", "invalid"} and "invalid" in reasons
+
+
+def test_adjustment_undefined_ratio_gives_null_prices(spark):
+    from kandela.sources.bars import adjust_prices
+
+    inf, nan = float("inf"), float("nan")
+    rows = [
+        ("S", D0, 50.0, 60.0, 40.0, inf, 100.0, 10),
+        ("S", D0, 50.0, 60.0, 40.0, 0.0, 100.0, 10),
+        ("S", D0, 50.0, 60.0, 40.0, 55.0, nan, 10),
+        ("S", D0, inf, 60.0, 40.0, 50.0, 25.0, 10),
+    ]
+    df = spark.createDataFrame(rows, "symbol string, date date, open double, high double, low double, close double, adj_close double, volume bigint")
+    df = df.withColumn("fetched_at", F.current_timestamp())
+    out = adjust_prices(df).collect()
+    for r in out[:3]:
+        assert (r.open, r.high, r.low, r.close) == (None, None, None, None)
+    assert (out[3].open, out[3].high, out[3].low, out[3].close) == (None, 30.0, 20.0, 25.0)
