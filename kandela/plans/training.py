@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from kandela.functions.numeric import flag
 from kandela.operators import ensemble, models
+from kandela.operators.joins import checked_broadcast
 from kandela.operators.labels import (
     chrono_split,
     holdout_split,
@@ -31,6 +32,7 @@ from kandela.plans.dashboard import universe
 from kandela.plans.features import BASIC_FEATURES, FULL_FEATURES, TWO_DAY_FEATURES, basic_feature_table, indicator_table
 from kandela.plans.indicator_jobs import snapshot_columns
 from kandela.plans.inputs import clean_index, raw_bars, table
+from kandela.schemas import RESULTS
 from kandela.session import checkpoint_dir
 from kandela.sources.bars import clean_daily_bars, min_history_gate, symbol_partitions
 from kandela.sources.store import merge_result_store, pending_symbols, write_store_rows
@@ -52,7 +54,8 @@ def labelled_frame(spark: SparkSession, data_dir: str, profile: str = "full", sy
     """
     raw = raw_bars(spark, data_dir)
     if symbols is not None:
-        raw = raw.join(F.broadcast(symbols.select("symbol")), "symbol", "left_semi")
+        wanted, _ = checked_broadcast(symbols.select("symbol"))
+        raw = raw.join(wanted, "symbol", "left_semi")
     bars = clean_daily_bars(raw, with_raw_count=True)
     index = clean_index(spark, data_dir) if profile == "full" else None
     df = indicator_table(bars, index, profile)
@@ -141,6 +144,7 @@ def weight_candidates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidate table for every member count that occurs among the scored symbols."""
     counts = standin_scores(spark, data_dir).select(F.size("probs").alias("n_members")).distinct()
     table_ = ensemble.candidate_table(spark, list(range(1, ensemble.MAX_MEMBERS + 1)))
+    # At most one row per possible member count, so the broadcast is bounded by construction.
     return table_.join(F.broadcast(counts), "n_members", "left_semi")
 
 
@@ -410,7 +414,7 @@ def assemble_results(
         F.col("n_train").cast("int").alias("samples_train"),
         F.col("n_val").cast("int").alias("samples_val"),
         F.col("n_test").cast("int").alias("samples_test"),
-    )
+    ).select(*[F.col(f.name).cast(f.dataType) for f in RESULTS.fields])
 
 
 def train_profile(
@@ -429,6 +433,9 @@ def train_profile(
     rows = splits.select(*KEY, "target", "split", *features)
     rows = with_class_weight(standardize(impute_median(rows, features), features), "class_weight")
     matrix = models.assemble(rows, features).repartition(symbol_partitions(spark), "symbol").checkpoint(eager=True)
+    if matrix.filter(F.col("split") == "train").isEmpty():
+        # Nothing passed the gates (for example, every pending symbol lacks history).
+        return spark.createDataFrame([], RESULTS), {}
     scored, fitted = score_members(matrix, features, presets)
     scored = scored.checkpoint(eager=True)
     tuned = ensemble.tune_ensemble(scored) if profile == "full" else ensemble.tune_weights(scored)

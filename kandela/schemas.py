@@ -126,3 +126,42 @@ CLEAN_BARS = T.StructType(
         T.StructField("volume", T.LongType()),
     ]
 )
+
+RESULTS = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("profile", T.StringType()),
+        T.StructField("accuracy", T.DoubleType()),
+        T.StructField("cv_accuracy", T.DoubleType()),
+        T.StructField("val_accuracy", T.DoubleType()),
+        T.StructField("threshold", T.DoubleType()),
+        T.StructField("ensemble_models", T.ArrayType(T.StringType())),
+        T.StructField("ensemble_weights", T.ArrayType(T.DoubleType())),
+        T.StructField("prediction", T.StringType()),
+        T.StructField("confidence", T.DoubleType()),
+        T.StructField("prob_up", T.DoubleType()),
+        T.StructField("p_up", T.DoubleType()),
+        T.StructField("current_price", T.DoubleType()),
+        T.StructField("rsi", T.DoubleType()),
+        T.StructField("macd", T.DoubleType()),
+        T.StructField("sma_20", T.DoubleType()),
+        T.StructField("sma_50", T.DoubleType()),
+        T.StructField("sma_200", T.DoubleType()),
+        T.StructField("bb_pos", T.DoubleType()),
+        T.StructField("bb_squeeze", T.IntegerType()),
+        T.StructField("vol_ratio", T.DoubleType()),
+        T.StructField("atr_pct", T.DoubleType()),
+        T.StructField("adx", T.DoubleType()),
+        T.StructField("stoch_k", T.DoubleType()),
+        T.StructField("willr", T.DoubleType()),
+        T.StructField("cci", T.DoubleType()),
+        T.StructField("ich_cloud_pos", T.IntegerType()),
+        T.StructField("obv_slope", T.DoubleType()),
+        T.StructField("feature_importance", T.MapType(T.StringType(), T.DoubleType())),
+        T.StructField("trained_at", T.TimestampType()),
+        T.StructField("elapsed_sec", T.DoubleType()),
+        T.StructField("samples_train", T.IntegerType()),
+        T.StructField("samples_val", T.IntegerType()),
+        T.StructField("samples_test", T.IntegerType()),
+    ]
+)
