@@ -302,7 +302,9 @@ def feature_importance_ranking_job(spark: SparkSession, data_dir: str) -> DataFr
     return rows.withColumn("rank", rank)
 
 
-def walk_forward_accuracy(splits: DataFrame, features: list[str] = PREP_FEATURES, k: int = 5, trees: int = 120) -> DataFrame:
+def walk_forward_accuracy(
+    splits: DataFrame, features: list[str] = PREP_FEATURES, k: int = 5, trees: int = 120, forest: dict | None = None
+) -> DataFrame:
     """Mean test accuracy over k expanding-window folds of a balanced forest per fold.
 
     Each fold imputes from its own training rows and fits one pooled forest over every
@@ -323,8 +325,8 @@ def walk_forward_accuracy(splits: DataFrame, features: list[str] = PREP_FEATURES
     folds = folds.withColumn("class_weight", n.cast("double") / (2.0 * n_c))
     folds = models.assemble(folds, features).checkpoint(eager=True)
     fold_rows = {f: folds.filter(F.col("fold") == f).withColumn("split", F.col("role")) for f in range(k)}
-    forest = {**models.CV_FOREST, "numTrees": trees}
-    fitted = fit_concurrently({f: (fold_rows[f], models.random_forest(**forest)) for f in range(k)})
+    params = {**models.CV_FOREST, "numTrees": trees, **(forest or {})}
+    fitted = fit_concurrently({f: (fold_rows[f], models.random_forest(**params)) for f in range(k)})
     parts = []
     for f in range(k):
         scored = models.score_with(fitted[f], fold_rows[f].filter(F.col("role") == "test"), "cv")
@@ -440,7 +442,7 @@ def train_profile(
     scored = scored.checkpoint(eager=True)
     tuned = ensemble.tune_ensemble(scored) if profile == "full" else ensemble.tune_weights(scored)
     last = labelled.filter(F.col("_rn") == F.col("_nbars")).select("symbol", *snapshot_columns())
-    cv = walk_forward_accuracy(splits)
+    cv = walk_forward_accuracy(splits, PREP_FEATURES, forest=(presets or {}).get("cv"))
     sizes = split_sizes(labelled.filter(F.col("raw_bars") >= MIN_HISTORY))
     importance = models.importances(fitted["rf"], features)
     results = assemble_results(scored, tuned, last, cv, sizes, importance, profile, time.time() - started)
