@@ -583,14 +583,16 @@ def resume_training_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return resume_training_run(spark, data_dir, folder + "/store", folder + "/rejects")
 
 
-def model_bundle_roundtrip(spark: SparkSession, data_dir: str, out_dir: str, features: list[str] = PREP_FEATURES) -> DataFrame:
+def model_bundle_roundtrip(
+    spark: SparkSession, data_dir: str, out_dir: str, features: list[str] = PREP_FEATURES, presets: dict | None = None
+) -> DataFrame:
     """Save every fitted member, the per-symbol scaler, weights and threshold, load them
     back and score again. Returns ``(symbol, date, split, p_saved, p_loaded)``."""
     from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 
     checkpoint_dir(spark)
     matrix = training_matrix(spark, data_dir, features)
-    scored, fitted = score_members(matrix, features)
+    scored, fitted = score_members(matrix, features, presets)
     tuned = ensemble.tune_ensemble(scored)
     for name, model in fitted.items():
         if name == "lr":
