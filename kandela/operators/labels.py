@@ -50,46 +50,48 @@ def label_direction(df: DataFrame) -> DataFrame:
 
 
 def chrono_split(
-    labelled: DataFrame,
-    latest: DataFrame | None = None,
+    rows: DataFrame,
+    latest_col: str | None = None,
     train: float = TRAIN_FRACTION,
     train_val: float = TRAIN_VAL_FRACTION,
     min_rows: int = MIN_LABELLED,
     min_split: tuple[int, int, int] = MIN_SPLIT_ROWS,
 ) -> DataFrame:
-    """Split labelled rows (non-NULL ``target``) per symbol into train, val and test.
+    """Split each symbol's labelled rows (non-NULL ``target``) into train, val and test.
 
-    Row i of n (by date, from 0) is train while ``i < floor(n*train)``, val while
+    Labelled row i of n (by date, from 0) is train while ``i < floor(n*train)``, val while
     ``i < floor(n*train_val)``, else test; both products are taken in doubles. Symbols
     with fewer than ``min_rows`` labelled rows or too small splits get no rows. When
-    ``latest`` is given (``symbol, date`` of each symbol's last bar), it is appended as
-    split ``latest`` with NULL target for every kept symbol. Extra columns are kept.
+    ``latest_col`` names a boolean column flagging each symbol's last bar, that row is
+    kept as split ``latest`` with a NULL target. Unlabelled rows are dropped; extra
+    columns are kept.
+
+    One pass of windows over the symbol's rows: positions among labelled rows are running
+    counts of the target, so no union or join is needed to add the latest bars.
     """
-    rows = labelled.filter(F.col("target").isNotNull())
-    sym = Window.partitionBy("symbol")
-    rows = rows.withColumns(
-        {"_i": F.row_number().over(by_symbol()) - 1, "_n": F.count(F.lit(1)).over(sym)}
-    )
+    w = by_symbol()
+    pos = F.count("target").over(w.rowsBetween(Window.unboundedPreceding, 0)) - 1
+    total = F.count("target").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    df = rows.withColumns({"_i": pos, "_n": total})
     n_train = F.floor(F.col("_n").cast("double") * F.lit(train))
     n_trval = F.floor(F.col("_n").cast("double") * F.lit(train_val))
-    rows = rows.withColumns({"_ntr": n_train, "_ntv": n_trval})
+    df = df.withColumns({"_ntr": n_train, "_ntv": n_trval})
     ok = (
         (F.col("_n") >= min_rows)
         & (F.col("_ntr") >= min_split[0])
         & ((F.col("_ntv") - F.col("_ntr")) >= min_split[1])
         & ((F.col("_n") - F.col("_ntv")) >= min_split[2])
     )
-    split = F.when(F.col("_i") < F.col("_ntr"), F.lit("train")).when(F.col("_i") < F.col("_ntv"), F.lit("val")).otherwise(
-        F.lit("test")
+    labelled = F.col("target").isNotNull()
+    latest = (F.col(latest_col) & ~labelled) if latest_col else F.lit(False)
+    split = (
+        F.when(latest, F.lit("latest"))
+        .when(F.col("_i") < F.col("_ntr"), F.lit("train"))
+        .when(F.col("_i") < F.col("_ntv"), F.lit("val"))
+        .otherwise(F.lit("test"))
     )
-    kept = rows.filter(ok).withColumn("split", split).drop("_i", "_n", "_ntr", "_ntv")
-    if latest is None:
-        return kept
-    kept_symbols = kept.select("symbol").distinct()
-    last_rows = latest.join(kept_symbols, "symbol", "left_semi").withColumns(
-        {"target": F.lit(None).cast("int"), "split": F.lit("latest")}
-    )
-    return kept.unionByName(last_rows, allowMissingColumns=True)
+    kept = df.filter(ok & (labelled | latest)).withColumn("split", split)
+    return kept.drop("_i", "_n", "_ntr", "_ntv")
 
 
 def split_sizes(labelled: DataFrame, train: float = TRAIN_FRACTION, train_val: float = TRAIN_VAL_FRACTION) -> DataFrame:
@@ -106,11 +108,6 @@ def split_sizes(labelled: DataFrame, train: float = TRAIN_FRACTION, train_val: f
     )
 
 
-def last_bar(df: DataFrame) -> DataFrame:
-    """Each symbol's last row (by date), with all its columns."""
-    return df.groupBy("symbol").agg(F.max_by(F.struct(*df.columns), "date").alias("_r")).select("_r.*")
-
-
 def holdout_split(df: DataFrame, test_fraction: float = 0.2) -> DataFrame:
     """Add ``split``: the last ``ceil(n*test_fraction)`` rows of each symbol are test."""
     sym = Window.partitionBy("symbol")

@@ -69,8 +69,7 @@ def labelled_frame(spark: SparkSession, data_dir: str, profile: str = "full", sy
 def split_frame(labelled: DataFrame, min_history: int = MIN_HISTORY) -> DataFrame:
     """Chronological split of eligible symbols, plus each one's last bar as ``latest``."""
     eligible = labelled.filter(F.col("raw_bars") >= min_history)
-    last = eligible.filter(F.col("_rn") == F.col("_nbars")).withColumn("target", F.lit(None).cast("int"))
-    return chrono_split(eligible.filter(F.col("target").isNotNull()), last)
+    return chrono_split(eligible.withColumn("_last_bar", F.col("_rn") == F.col("_nbars")), "_last_bar").drop("_last_bar")
 
 
 def chrono_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
