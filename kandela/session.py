@@ -19,6 +19,11 @@ JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A window buffers one symbol's rows at a time. Daily history is bounded by the
+    # calendar (about 250 rows a year), so keep up to 65,536 rows in memory per buffer
+    # before spilling, instead of spilling every symbol with more than 16 years of bars
+    # in each of the feature pipeline's window layers.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "65536",
 }
 
 
