@@ -151,6 +151,41 @@ def min_history_gate(raw: DataFrame, min_bars: int = 400, start: dt.date = HISTO
     )
 
 
+def read_bars(
+    spark,
+    path: str,
+    symbols: list[str] | None = None,
+    start: dt.date = HISTORY_START,
+    end: dt.date | None = None,
+) -> DataFrame:
+    """Raw daily bars from ``start`` up to ``end`` (exclusive), optionally for some symbols.
+
+    The filters are plain column predicates on the scan, so Parquet skips row groups and
+    partitions outside them.
+    """
+    from kandela.schemas import RAW_BARS
+
+    df = spark.read.schema(RAW_BARS).parquet(path).filter(F.col("date") >= F.lit(start))
+    if end is not None:
+        df = df.filter(F.col("date") < F.lit(end))
+    if symbols is not None:
+        df = df.filter(F.col("symbol").isin(list(symbols)))
+    return df
+
+
+def bars_from_wide(wide: DataFrame, tickers: list[str], fields: tuple[str, ...] = ("open", "high", "low", "close", "adj_close", "volume"), sep: str = "|") -> DataFrame:
+    """Long bars from a wide vendor frame with one column per field and ticker
+    (``close|ABC.NS``): each ticker becomes rows with a ``symbol`` column.
+
+    Done with ``inline`` over one struct per ticker, a projection without a shuffle.
+    """
+    keep = [c for c in wide.columns if sep not in c]
+    per_ticker = [
+        F.struct(F.lit(t).alias("symbol"), *[F.col(f"`{f}{sep}{t}`").alias(f) for f in fields]) for t in tickers
+    ]
+    return wide.select(*keep, F.inline(F.array(*per_ticker)))
+
+
 def write_clean_bars(clean: DataFrame, out_dir: str) -> None:
     """Store clean bars keyed by (symbol, date): partitioned by symbol hash, sorted within files."""
     clean.sortWithinPartitions("symbol", "date").write.mode("errorifexists").parquet(out_dir)

@@ -45,6 +45,22 @@ def build_universe(listing: DataFrame, suffix: str = EXCHANGE_SUFFIX) -> DataFra
     )
 
 
+LISTING_CSV_COLUMNS = {"SYMBOL": "symbol_code", "NAME OF COMPANY": "company_name", "SERIES": "series"}
+
+
+def read_listing_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The exchange's listing file in its CSV form: header names are trimmed of padding,
+    the symbol and company columns are renamed to the listing table's names, and each
+    line gets its position as ``line_no`` (file order, from 1)."""
+    raw = spark.read.option("header", True).csv(path)
+    trimmed = raw.toDF(*[c.strip() for c in raw.columns])
+    renamed = trimmed.select(*[F.col(f"`{c}`").alias(LISTING_CSV_COLUMNS.get(c, c)) for c in trimmed.columns])
+    require_columns(renamed, ["symbol_code", "company_name"], "listing file")
+    return renamed.withColumn("line_no", F.monotonically_increasing_id()).withColumn(
+        "line_no", F.row_number().over(Window.orderBy("line_no")).cast("long")
+    )
+
+
 def read_listing_or_backup(spark: SparkSession, listing_path: str, backup: DataFrame) -> DataFrame:
     """The listing table if it can be read, else the whole backup (never a mix).
 

@@ -222,3 +222,24 @@ def test_adjustment_undefined_ratio_gives_null_prices(spark):
     for r in out[:3]:
         assert (r.open, r.high, r.low, r.close) == (None, None, None, None)
     assert (out[3].open, out[3].high, out[3].low, out[3].close) == (None, 30.0, 20.0, 25.0)
+
+
+def test_bars_from_wide_frame(spark):
+    from kandela.sources.bars import bars_from_wide
+
+    wide = spark.createDataFrame(
+        [(D0, 1.0, 2.0, 10, 20)], "date date, `close|A.NS` double, `close|B.NS` double, `volume|A.NS` bigint, `volume|B.NS` bigint"
+    )
+    out = {r.symbol: r for r in bars_from_wide(wide, ["A.NS", "B.NS"], fields=("close", "volume")).collect()}
+    assert (out["A.NS"].close, out["A.NS"].volume, out["B.NS"].close) == (1.0, 10, 2.0)
+
+
+def test_listing_csv_headers_are_trimmed(spark, tmp_path):
+    from kandela.sources.listing import build_universe, read_listing_csv
+
+    # A made-up listing file with padded header names.
+    path = tmp_path / "listing.csv"
+    path.write_text(" SYMBOL ,NAME OF COMPANY , SERIES\n ABC ,Alpha Ltd,EQ\nXYZ,Xylo Ltd,BE\n")
+    listing = read_listing_csv(spark, str(path))
+    uni = {r.code: r for r in build_universe(listing).collect()}
+    assert set(uni) == {"ABC", "XYZ"} and uni["ABC"].position == 1 and uni["XYZ"].name == "Xylo Ltd"
