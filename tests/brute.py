@@ -185,3 +185,46 @@ def compare(expected: pd.DataFrame, actual: pd.DataFrame, key: list[str], cols:
             i = int(np.argmax(bad))
             problems.append(f"{col}: {int(bad.sum())} rows differ, first at {e.index[i]}: {x[i]} vs {y[i]}")
     return problems
+
+
+def market_context(bars: pd.DataFrame, index: pd.DataFrame) -> pd.DataFrame:
+    """Index context and relative measures on each stock's own dates."""
+    closes = dict(zip(index["date"], index["close"]))
+    parts = []
+    for _, g in bars.sort_values(["symbol", "date"]).groupby("symbol", sort=True):
+        g = g.reset_index(drop=True).copy()
+        m = pd.Series([closes.get(d, np.nan) for d in g["date"]], dtype=float)
+        mf = m.ffill()
+        for k in (1, 3, 5):
+            g[f"MKT_ret_{k}d"] = _div(mf, mf.shift(k)) - 1
+        d = m - m.shift(1)
+        gain = [None if pd.isna(x) else max(x, 0.0) for x in d]
+        loss = [None if pd.isna(x) else max(-x, 0.0) for x in d]
+        sg, sl = smooth(gain, 14, 1 / 14), smooth(loss, 14, 1 / 14)
+        g["MKT_rsi_14"] = 100 * _div(sg, sg + sl)
+        g["MKT_trend_20_50"] = np.where(np.nan_to_num(m.rolling(20).mean() > m.rolling(50).mean(), nan=0).astype(bool), 1.0, 0.0)
+        g["MKT_vol_10"] = g["MKT_ret_1d"].rolling(10).std(ddof=1)
+        c = g["close"]
+        rs = _div(c, c.shift(1)) - 1
+        rm = g["MKT_ret_1d"].to_numpy()
+        g["Rel_5"] = (_div(c, c.shift(5)) - 1) - g["MKT_ret_5d"]
+        g["Rel_20"] = (_div(c, c.shift(20)) - 1) - (_div(mf, mf.shift(20)) - 1)
+        beta, corr = [], []
+        for i in range(len(g)):
+            for n, out in ((60, beta), (20, corr)):
+                if i < n - 1:
+                    out.append(np.nan)
+                    continue
+                a, b = rs[i - n + 1 : i + 1], rm[i - n + 1 : i + 1]
+                if np.isnan(a).any() or np.isnan(b).any():
+                    out.append(np.nan)
+                    continue
+                cov = np.cov(a, b, ddof=1)[0, 1]
+                if n == 60:
+                    out.append(cov / (np.var(b, ddof=1) + EPS))
+                else:
+                    sa, sb = np.std(a, ddof=1), np.std(b, ddof=1)
+                    out.append(np.nan if sa == 0 or sb == 0 else cov / (sa * sb))
+        g["Beta_60"], g["Corr_20"] = beta, corr
+        parts.append(g)
+    return pd.concat(parts, ignore_index=True)

@@ -71,3 +71,20 @@ def test_smoothing_long_series_many_chunks(spark):
             assert (got is None) == pd.isna(want)
             if got is not None:
                 assert abs(got - want) <= 1e-9 * abs(want)
+
+
+MARKET = ["MKT_ret_1d", "MKT_ret_3d", "MKT_ret_5d", "MKT_rsi_14", "MKT_trend_20_50", "MKT_vol_10", "Rel_5", "Rel_20", "Beta_60", "Corr_20"]
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_market_context_matches_brute_force(spark, request, folder):
+    from kandela.plans.features import indicator_table
+    from kandela.plans.inputs import clean_index
+
+    data_dir = request.getfixturevalue(folder)
+    bars = clean_bars(spark, data_dir)
+    index = clean_index(spark, data_dir)
+    expected = brute.market_context(_as_pandas(bars), _as_pandas(index))
+    actual = _as_pandas(indicator_table(bars, index, "full").select("symbol", "date", *MARKET))
+    problems = brute.compare(expected, actual, ["symbol", "date"], MARKET, rel=1e-6)
+    assert not problems, "\n".join(problems)
