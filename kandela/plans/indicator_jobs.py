@@ -408,3 +408,103 @@ SELECT CAST(row_number() OVER (ORDER BY Pos_20 DESC, symbol) AS INTEGER) AS rank
     CASE WHEN s10 > s50 THEN 1 ELSE 0 END AS SMA_cross_10_50, CASE WHEN s20 > s200 THEN 1 ELSE 0 END AS SMA_cross_20_200
 FROM last WHERE Pos_20 IS NOT NULL ORDER BY Pos_20 DESC, symbol LIMIT 5
 """
+
+
+def _d(x: float) -> str:
+    return f"CAST({x!r} AS DOUBLE)"
+
+
+# Smoothed indicators stated as recursive CTEs: each symbol's rows are numbered k = 1, 2, ...
+# and the recursion carries the smoothed state from row k to row k + 1.
+_NUMBERED = """, n AS (
+    SELECT symbol, date, open, high, low, close, volume,
+        row_number() OVER (PARTITION BY symbol ORDER BY date) AS k,
+        lag(close) OVER (PARTITION BY symbol ORDER BY date) AS c1,
+        lag(high) OVER (PARTITION BY symbol ORDER BY date) AS h1,
+        lag(low) OVER (PARTITION BY symbol ORDER BY date) AS l1
+    FROM clean
+)"""
+
+
+def _seed_avg(x: str, n: int) -> str:
+    return f"avg({x}) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+
+
+def _step(state: str, x: str, seed_k: int, seed: str, alpha: float) -> str:
+    return (
+        f"CASE WHEN n.k = {seed_k} THEN {seed} WHEN n.k > {seed_k} THEN "
+        f"{_d(alpha)} * {x} + {_d(1.0 - alpha)} * r.{state} END"
+    )
+
+
+EMA_LINES_SQL = "WITH RECURSIVE clean AS (" + CLEAN_BARS_SQL + ")" + _NUMBERED + """, s AS (
+    SELECT *, """ + f"{_seed_avg('close', 9)} AS a9, {_seed_avg('close', 21)} AS a21, {_seed_avg('close', 50)} AS a50" + """
+    FROM n
+), r AS (
+    SELECT symbol, k, date, CAST(NULL AS DOUBLE) AS e9, CAST(NULL AS DOUBLE) AS e21, CAST(NULL AS DOUBLE) AS e50
+    FROM s WHERE k = 1
+    UNION ALL
+    SELECT n.symbol, n.k, n.date, """ + ", ".join(
+    _step(f"e{p}", "n.close", p, f"n.a{p}", 2.0 / (p + 1)) for p in (9, 21, 50)
+) + """
+    FROM r JOIN s AS n ON n.symbol = r.symbol AND n.k = r.k + 1
+)
+SELECT symbol, date, e9 AS EMA_9, e21 AS EMA_21, e50 AS EMA_50 FROM r
+"""
+
+RSI_SQL = "WITH RECURSIVE clean AS (" + CLEAN_BARS_SQL + ")" + _NUMBERED + """, s AS (
+    SELECT *, """ + ", ".join(
+    f"{_seed_avg('greatest(close - c1, 0.0)', p)} AS ag{p}, {_seed_avg('greatest(c1 - close, 0.0)', p)} AS al{p}" for p in (7, 14, 21)
+) + """
+    FROM n
+), r AS (
+    SELECT symbol, k, date, """ + ", ".join(f"CAST(NULL AS DOUBLE) AS g{p}, CAST(NULL AS DOUBLE) AS l{p}" for p in (7, 14, 21)) + """
+    FROM s WHERE k = 1
+    UNION ALL
+    SELECT n.symbol, n.k, n.date, """ + ", ".join(
+    _step(f"g{p}", "greatest(n.close - n.c1, 0.0)", p + 1, f"n.ag{p}", 1.0 / p)
+    + ", "
+    + _step(f"l{p}", "greatest(n.c1 - n.close, 0.0)", p + 1, f"n.al{p}", 1.0 / p)
+    for p in (7, 14, 21)
+) + """
+    FROM r JOIN s AS n ON n.symbol = r.symbol AND n.k = r.k + 1
+), v AS (
+    SELECT symbol, date, """ + ", ".join(f"100 * g{p} / nullif(g{p} + l{p}, 0) AS RSI_{p}" for p in (7, 14, 21)) + """
+    FROM r
+)
+SELECT symbol, date, RSI_7, RSI_14, RSI_21, RSI_14 - lag(RSI_14) OVER (PARTITION BY symbol ORDER BY date) AS RSI_diff FROM v
+"""
+
+_TRUE_RANGE = "CASE WHEN c1 IS NULL THEN high - low ELSE greatest(high - low, abs(high - c1), abs(low - c1)) END"
+
+AVERAGE_TRUE_RANGE_SQL = "WITH RECURSIVE clean AS (" + CLEAN_BARS_SQL + ")" + _NUMBERED + """, s AS (
+    SELECT *, """ + _TRUE_RANGE + " AS tr, " + _seed_avg(_TRUE_RANGE, 14) + """ AS atr0 FROM n
+), r AS (
+    SELECT symbol, k, date, close, CAST(NULL AS DOUBLE) AS atr FROM s WHERE k = 1
+    UNION ALL
+    SELECT n.symbol, n.k, n.date, n.close, """ + _step("atr", "n.tr", 14, "n.atr0", 1.0 / 14) + """
+    FROM r JOIN s AS n ON n.symbol = r.symbol AND n.k = r.k + 1
+)
+SELECT symbol, date, atr AS ATR, atr / nullif(close, 0) AS ATR_pct,
+    atr / nullif(CASE WHEN count(atr) OVER w20 = 20 THEN avg(atr) OVER w20 END, 0) AS ATR_ratio
+FROM r WINDOW w20 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+"""
+
+MACD_SQL = "WITH RECURSIVE clean AS (" + CLEAN_BARS_SQL + ")" + _NUMBERED + """, s AS (
+    SELECT *, """ + f"{_seed_avg('close', 12)} AS a12, {_seed_avg('close', 26)} AS a26" + """ FROM n
+), r AS (
+    SELECT symbol, k, date, CAST(NULL AS DOUBLE) AS e12, CAST(NULL AS DOUBLE) AS e26,
+        CAST(NULL AS DOUBLE) AS msum, CAST(NULL AS DOUBLE) AS sig
+    FROM s WHERE k = 1
+    UNION ALL
+    SELECT n.symbol, n.k, n.date, nxt.e12, nxt.e26,
+        CASE WHEN n.k >= 26 AND n.k <= 34 THEN coalesce(r.msum, 0.0) + (nxt.e12 - nxt.e26) END,
+        CASE WHEN n.k = 34 THEN (r.msum + (nxt.e12 - nxt.e26)) / 9.0
+             WHEN n.k > 34 THEN """ + _d(0.2) + " * (nxt.e12 - nxt.e26) + " + _d(0.8) + """ * r.sig END
+    FROM r JOIN s AS n ON n.symbol = r.symbol AND n.k = r.k + 1,
+    LATERAL (SELECT """ + _step("e12", "n.close", 12, "n.a12", 2.0 / 13) + " AS e12, " + _step("e26", "n.close", 26, "n.a26", 2.0 / 27) + """ AS e26) nxt
+)
+SELECT symbol, date, e12 - e26 AS MACD, sig AS MACD_sig, e12 - e26 - sig AS MACD_hist,
+    CASE WHEN e12 - e26 > sig THEN 1 ELSE 0 END AS MACD_cross
+FROM r
+"""
