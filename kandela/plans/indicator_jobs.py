@@ -508,3 +508,36 @@ SELECT symbol, date, e12 - e26 AS MACD, sig AS MACD_sig, e12 - e26 - sig AS MACD
     CASE WHEN e12 - e26 > sig THEN 1 ELSE 0 END AS MACD_cross
 FROM r
 """
+
+_PLUS_DM = "CASE WHEN h1 IS NULL THEN NULL WHEN high - h1 > l1 - low AND high - h1 > 0 THEN high - h1 ELSE 0.0 END"
+_MINUS_DM = "CASE WHEN h1 IS NULL THEN NULL WHEN l1 - low > high - h1 AND l1 - low > 0 THEN l1 - low ELSE 0.0 END"
+
+DIRECTIONAL_INDEX_SQL = "WITH RECURSIVE clean AS (" + CLEAN_BARS_SQL + ")" + _NUMBERED + """, s AS (
+    SELECT *, """ + _TRUE_RANGE + " AS tr, " + _PLUS_DM + " AS pdm, " + _MINUS_DM + " AS mdm, " + _seed_avg(_TRUE_RANGE, 14) + " AS atr0, " + _seed_avg(_PLUS_DM, 14) + " AS p0, " + _seed_avg(_MINUS_DM, 14) + """ AS m0,
+        count(*) OVER (PARTITION BY symbol) AS nbars
+    FROM n
+), r AS (
+    SELECT symbol, k, date, nbars, CAST(NULL AS DOUBLE) AS atr, CAST(NULL AS DOUBLE) AS sp, CAST(NULL AS DOUBLE) AS sm,
+        CAST(NULL AS DOUBLE) AS dxsum, CAST(NULL AS DOUBLE) AS adx
+    FROM s WHERE k = 1
+    UNION ALL
+    SELECT n.symbol, n.k, n.date, n.nbars, nxt.atr, nxt.sp, nxt.sm,
+        CASE WHEN n.k >= 15 AND n.k <= 28 THEN coalesce(r.dxsum, 0.0) + nxt.dx END,
+        CASE WHEN n.k = 28 THEN (r.dxsum + nxt.dx) / 14.0
+             WHEN n.k > 28 THEN """ + _d(1.0 / 14) + " * nxt.dx + " + _d(1.0 - 1.0 / 14) + """ * r.adx END
+    FROM r JOIN s AS n ON n.symbol = r.symbol AND n.k = r.k + 1,
+    LATERAL (
+        SELECT a.atr, a.sp, a.sm,
+            100 * abs(100 * a.sp / nullif(a.atr, 0) - 100 * a.sm / nullif(a.atr, 0))
+                / nullif(100 * a.sp / nullif(a.atr, 0) + 100 * a.sm / nullif(a.atr, 0), 0) AS dx
+        FROM (SELECT """ + _step("atr", "n.tr", 14, "n.atr0", 1.0 / 14) + " AS atr, " + _step("sp", "n.pdm", 15, "n.p0", 1.0 / 14) + " AS sp, " + _step("sm", "n.mdm", 15, "n.m0", 1.0 / 14) + """ AS sm) a
+    ) nxt
+), v AS (
+    SELECT symbol, date,
+        CASE WHEN nbars < 14 THEN 25.0 ELSE 100 * sp / nullif(atr, 0) END AS DI_plus,
+        CASE WHEN nbars < 14 THEN 25.0 ELSE 100 * sm / nullif(atr, 0) END AS DI_minus,
+        CASE WHEN nbars < 14 THEN 25.0 ELSE adx END AS ADX
+    FROM r
+)
+SELECT symbol, date, DI_plus, DI_minus, ADX, CASE WHEN ADX > 25 THEN 1 ELSE 0 END AS ADX_trend FROM v
+"""
