@@ -541,3 +541,79 @@ DIRECTIONAL_INDEX_SQL = "WITH RECURSIVE clean AS (" + CLEAN_BARS_SQL + ")" + _NU
 )
 SELECT symbol, date, DI_plus, DI_minus, ADX, CASE WHEN ADX > 25 THEN 1 ELSE 0 END AS ADX_trend FROM v
 """
+
+_W = "(PARTITION BY symbol ORDER BY date)"
+
+BOLLINGER_BANDS_SQL = _CLEAN + """, b AS (
+    SELECT symbol, date, close, """ + _roll("avg", "close", 20) + " AS mid, " + _roll("stddev_pop", "close", 20) + """ AS sd FROM clean
+), c AS (
+    SELECT symbol, date, close, mid AS BB_mid, mid + 2 * sd AS BB_upper, mid - 2 * sd AS BB_lower,
+        ((mid + 2 * sd) - (mid - 2 * sd)) / nullif(mid, 0) AS BB_width,
+        (close - (mid - 2 * sd)) / nullif((mid + 2 * sd) - (mid - 2 * sd) + 1e-9, 0) AS BB_pos
+    FROM b
+)
+SELECT symbol, date, BB_mid, BB_upper, BB_lower, BB_width, BB_pos,
+    CASE WHEN BB_width < (""" + _roll("avg", "BB_width", 20) + """) THEN 1 ELSE 0 END AS BB_squeeze
+FROM c
+"""
+
+VOLUME_RATIOS_SQL = _CLEAN + """, v AS (
+    SELECT symbol, date, volume, """ + _roll("avg", "volume", 20) + """ AS Vol_SMA20 FROM clean
+)
+SELECT symbol, date, Vol_SMA20, volume / nullif(Vol_SMA20 + 1e-9, 0) AS Vol_ratio,
+    Vol_SMA20 / nullif((""" + _roll("avg", "Vol_SMA20", 5) + """) + 1e-9, 0) AS Vol_SMA_ratio
+FROM v
+"""
+
+_RANGE14 = _CLEAN + """, r AS (
+    SELECT symbol, date, close, count(*) OVER (PARTITION BY symbol) AS nbars,
+        """ + _roll("max", "high", 14) + " AS hi, " + _roll("min", "low", 14) + """ AS lo
+    FROM clean
+)"""
+
+STOCHASTIC_SQL = _RANGE14 + """, k AS (
+    SELECT symbol, date, nbars, 100 * (close - lo) / nullif(hi - lo, 0) AS raw FROM r
+), k2 AS (
+    SELECT symbol, date, nbars, """ + _roll("avg", "raw", 3) + """ AS sk FROM k
+), k3 AS (
+    SELECT symbol, date, nbars, sk, """ + _roll("avg", "sk", 3) + """ AS sd FROM k2
+)
+SELECT symbol, date, CASE WHEN nbars < 14 THEN 50.0 ELSE sk END AS STOCH_k,
+    CASE WHEN nbars < 14 THEN 50.0 ELSE sd END AS STOCH_d
+FROM k3
+"""
+
+WILLIAMS_R_SQL = _RANGE14 + """
+SELECT symbol, date, CASE WHEN nbars < 14 THEN -50.0 ELSE 100 * ((close - lo) / nullif(hi - lo, 0) - 1) END AS WILLR FROM r
+"""
+
+COMMODITY_CHANNEL_SQL = _CLEAN + """, t AS (
+    SELECT symbol, date, (high + low + close) / 3 AS tp, count(*) OVER (PARTITION BY symbol) AS nbars,
+        CASE WHEN count(*) OVER w14 = 14 THEN list((high + low + close) / 3) OVER w14 END AS win
+    FROM clean WINDOW w14 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
+), m AS (
+    SELECT symbol, date, tp, nbars, win, list_sum(win) / 14 AS mean FROM t
+)
+SELECT symbol, date, CASE WHEN nbars < 14 THEN 0.0
+    ELSE (tp - mean) / nullif(0.015 * (list_sum(list_transform(win, lambda x: abs(x - mean))) / 14), 0) END AS CCI
+FROM m
+"""
+
+ICHIMOKU_SQL = _CLEAN + """, h AS (
+    SELECT symbol, date, close, count(*) OVER (PARTITION BY symbol) AS nbars,
+        (""" + _roll("max", "high", 9) + " + " + _roll("min", "low", 9) + """) / 2 AS tenkan,
+        (""" + _roll("max", "high", 26) + " + " + _roll("min", "low", 26) + """) / 2 AS kijun,
+        (""" + _roll("max", "high", 52) + " + " + _roll("min", "low", 52) + """) / 2 AS mid52
+    FROM clean
+), s AS (
+    SELECT *, lag((tenkan + kijun) / 2, 26) OVER """ + _W + " AS span_a, lag(mid52, 26) OVER " + _W + """ AS span_b FROM h
+), o AS (
+    SELECT symbol, date, close,
+        CASE WHEN nbars < 52 THEN close ELSE tenkan END AS TENKAN, CASE WHEN nbars < 52 THEN close ELSE kijun END AS KIJUN,
+        CASE WHEN nbars < 52 THEN close ELSE span_a END AS SENKOU_A, CASE WHEN nbars < 52 THEN close ELSE span_b END AS SENKOU_B
+    FROM s
+)
+SELECT symbol, date, TENKAN, KIJUN, SENKOU_A, SENKOU_B,
+    CASE WHEN close > greatest(SENKOU_A, SENKOU_B) THEN 1 ELSE 0 END AS ICH_cloud_pos
+FROM o
+"""
