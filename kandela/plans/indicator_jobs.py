@@ -15,7 +15,7 @@ from kandela.operators.labels import label_direction, label_significant_move
 from kandela.operators.windows import by_symbol
 from kandela.plans.features import add_moving_average_flags, basic_feature_table, feature_table, indicator_table
 from kandela.plans.inputs import clean_bars, clean_index
-from kandela.plans.market_data import CLEAN_BARS_SQL
+from kandela.plans.market_data import CLEAN_BARS_SQL, CLEAN_INDEX_SQL
 
 KEY = ["symbol", "date"]
 
@@ -617,3 +617,99 @@ SELECT symbol, date, TENKAN, KIJUN, SENKOU_A, SENKOU_B,
     CASE WHEN close > greatest(SENKOU_A, SENKOU_B) THEN 1 ELSE 0 END AS ICH_cloud_pos
 FROM o
 """
+
+# The index close M on each stock's own dates, and M carried forward over gaps (Mf).
+_WITH_INDEX = "WITH RECURSIVE clean AS (" + CLEAN_BARS_SQL + "), idx AS (" + CLEAN_INDEX_SQL + """),
+j AS (SELECT c.symbol, c.date, c.close, i.close AS M FROM clean c LEFT JOIN idx i ON c.date = i.date),
+f AS (
+    SELECT *, last_value(M IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS Mf,
+        row_number() OVER (PARTITION BY symbol ORDER BY date) AS k,
+        M - lag(M) OVER (PARTITION BY symbol ORDER BY date) AS dm
+    FROM j
+)"""
+
+_PAIR = "CASE WHEN rs IS NOT NULL AND rm IS NOT NULL THEN 1 END"
+
+RELATIVE_TO_MARKET_SQL = _WITH_INDEX + """, r AS (
+    SELECT symbol, date, close / nullif(lag(close) OVER w, 0) - 1 AS rs, Mf / nullif(lag(Mf) OVER w, 0) - 1 AS rm,
+        (close / nullif(lag(close, 5) OVER w, 0) - 1) - (Mf / nullif(lag(Mf, 5) OVER w, 0) - 1) AS Rel_5,
+        (close / nullif(lag(close, 20) OVER w, 0) - 1) - (Mf / nullif(lag(Mf, 20) OVER w, 0) - 1) AS Rel_20
+    FROM f WINDOW w AS (PARTITION BY symbol ORDER BY date)
+), o AS (
+    SELECT symbol, date, Rel_5, Rel_20,
+        CASE WHEN count(""" + _PAIR + """) OVER w60 = 60 THEN covar_samp(rs, rm) OVER w60 / (var_samp(rm) OVER w60 + 1e-9) END AS Beta_60,
+        CASE WHEN count(""" + _PAIR + """) OVER w20 = 20
+            THEN covar_samp(rs, rm) OVER w20 / nullif(stddev_samp(rs) OVER w20 * stddev_samp(rm) OVER w20, 0) END AS Corr_20
+    FROM r
+    WINDOW w60 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 59 PRECEDING AND CURRENT ROW),
+        w20 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+)
+SELECT symbol, date,
+    CASE WHEN (SELECT count(*) FROM idx) = 0 THEN 0.0 ELSE Rel_5 END AS Rel_5,
+    CASE WHEN (SELECT count(*) FROM idx) = 0 THEN 0.0 ELSE Rel_20 END AS Rel_20,
+    CASE WHEN (SELECT count(*) FROM idx) = 0 THEN 0.0 ELSE Beta_60 END AS Beta_60,
+    CASE WHEN (SELECT count(*) FROM idx) = 0 THEN 0.0 ELSE Corr_20 END AS Corr_20
+FROM o
+"""
+
+_A14, _B14 = _d(1.0 / 14), _d(1.0 - 1.0 / 14)
+
+MARKET_CONTEXT_SQL = _WITH_INDEX + """, s AS (
+    SELECT *, CASE WHEN dm IS NOT NULL THEN greatest(dm, 0.0) END AS gain, CASE WHEN dm IS NOT NULL THEN greatest(-dm, 0.0) END AS loss,
+        """ + _roll("avg", "M", 20) + " AS m20, " + _roll("avg", "M", 50) + """ AS m50
+    FROM f
+), r AS (
+    SELECT symbol, k, date, CAST(CASE WHEN gain IS NULL THEN 0 ELSE 1 END AS BIGINT) AS cnt,
+        coalesce(gain, 0.0) AS gsum, coalesce(loss, 0.0) AS lsum, CAST(NULL AS DOUBLE) AS g, CAST(NULL AS DOUBLE) AS l
+    FROM s WHERE k = 1
+    UNION ALL
+    SELECT n.symbol, n.k, n.date, r.cnt + CASE WHEN n.gain IS NULL THEN 0 ELSE 1 END,
+        r.gsum + coalesce(n.gain, 0.0), r.lsum + coalesce(n.loss, 0.0),
+        CASE WHEN n.gain IS NULL THEN r.g WHEN r.cnt + 1 = 14 THEN (r.gsum + n.gain) / 14.0
+             WHEN r.cnt + 1 > 14 THEN """ + _A14 + " * n.gain + " + _B14 + """ * r.g END,
+        CASE WHEN n.loss IS NULL THEN r.l WHEN r.cnt + 1 = 14 THEN (r.lsum + n.loss) / 14.0
+             WHEN r.cnt + 1 > 14 THEN """ + _A14 + " * n.loss + " + _B14 + """ * r.l END
+    FROM r JOIN s AS n ON n.symbol = r.symbol AND n.k = r.k + 1
+), m AS (
+    SELECT f.symbol, f.date,
+        f.Mf / nullif(lag(f.Mf, 1) OVER w, 0) - 1 AS MKT_ret_1d,
+        f.Mf / nullif(lag(f.Mf, 3) OVER w, 0) - 1 AS MKT_ret_3d,
+        f.Mf / nullif(lag(f.Mf, 5) OVER w, 0) - 1 AS MKT_ret_5d,
+        100 * r.g / nullif(r.g + r.l, 0) AS MKT_rsi_14,
+        CASE WHEN f.m20 > f.m50 THEN 1.0 ELSE 0.0 END AS MKT_trend_20_50
+    FROM s AS f JOIN r ON f.symbol = r.symbol AND f.date = r.date
+    WINDOW w AS (PARTITION BY f.symbol ORDER BY f.date)
+), o AS (
+    SELECT *, """ + _roll("stddev_samp", "MKT_ret_1d", 10) + """ AS MKT_vol_10 FROM m
+)
+SELECT symbol, date,
+    CASE WHEN (SELECT count(*) FROM idx) = 0 THEN 0.0 ELSE MKT_ret_1d END AS MKT_ret_1d,
+    CASE WHEN (SELECT count(*) FROM idx) = 0 THEN 0.0 ELSE MKT_ret_3d END AS MKT_ret_3d,
+    CASE WHEN (SELECT count(*) FROM idx) = 0 THEN 0.0 ELSE MKT_ret_5d END AS MKT_ret_5d,
+    CASE WHEN (SELECT count(*) FROM idx) = 0 THEN 0.0 ELSE MKT_rsi_14 END AS MKT_rsi_14,
+    CASE WHEN (SELECT count(*) FROM idx) = 0 THEN 0.0 ELSE MKT_trend_20_50 END AS MKT_trend_20_50,
+    CASE WHEN (SELECT count(*) FROM idx) = 0 THEN 0.0 ELSE MKT_vol_10 END AS MKT_vol_10
+FROM o
+"""
+
+TREND_AND_VOLATILITY_SQL = "WITH e AS (" + EMA_LINES_SQL + "), clean AS (" + CLEAN_BARS_SQL + """), v AS (
+    SELECT symbol, date, close, close / nullif(lag(close) OVER (PARTITION BY symbol ORDER BY date), 0) - 1 AS ret FROM clean
+), v2 AS (
+    SELECT symbol, date, close, """ + _roll("stddev_samp", "ret", 20) + """ AS Volatility_20 FROM v
+), v3 AS (
+    SELECT *, Volatility_20 / (""" + _roll("avg", "Volatility_20", 100) + """ + 1e-9) AS Vol_regime FROM v2
+)
+SELECT v3.symbol, v3.date, (e.EMA_21 - e.EMA_50) / (v3.close + 1e-9) AS Trend_strength, v3.Volatility_20, v3.Vol_regime
+FROM v3 JOIN e ON v3.symbol = e.symbol AND v3.date = e.date
+"""
+
+SIGNIFICANT_MOVE_LABELS_SQL = "WITH a AS (" + AVERAGE_TRUE_RANGE_SQL + "), clean AS (" + CLEAN_BARS_SQL + """), x AS (
+    SELECT c.symbol, c.date, c.close, a.ATR_pct, lead(c.close) OVER (PARTITION BY c.symbol ORDER BY c.date) AS nxt
+    FROM clean c JOIN a ON c.symbol = a.symbol AND c.date = a.date
+)
+SELECT symbol, date,
+    CASE WHEN ATR_pct IS NOT NULL AND nxt IS NOT NULL
+        AND abs((nxt - close) / nullif(close + 1e-9, 0)) > greatest(0.7 * ATR_pct, 0.001)
+        THEN CASE WHEN nxt > close THEN 1 ELSE 0 END END AS target
+FROM x
+"""
