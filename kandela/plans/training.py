@@ -30,7 +30,17 @@ from kandela.operators.prep import PREP_FEATURES, class_weights, impute_median,
 from kandela.operators.windows import by_symbol
 from kandela.plans.dashboard import universe
 from kandela.plans.features import BASIC_FEATURES, FULL_FEATURES, TWO_DAY_FEATURES, basic_feature_table, indicator_table
-from kandela.plans.indicator_jobs import snapshot_columns
+from kandela.plans.indicator_jobs import (
+    AVERAGE_TRUE_RANGE_SQL,
+    CANDLE_SHAPE_SQL,
+    MACD_SQL,
+    MOVING_AVERAGES_SQL,
+    PRICE_CHANNELS_SQL,
+    RSI_SQL,
+    SIGNIFICANT_MOVE_LABELS_SQL,
+    snapshot_columns,
+)
+from kandela.plans.market_data import CLEAN_BARS_SQL, HISTORY_GATE_SQL
 from kandela.plans.inputs import clean_index, raw_bars, table
 from kandela.schemas import RESULTS
 from kandela.session import checkpoint_dir
@@ -635,3 +645,86 @@ def model_bundle_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members and ensemble saved and loaded back; saved and reloaded scores side by side."""
     out_dir = checkpoint_dir(spark).rstrip("/") + f"/bundles-{uuid.uuid4().hex}"
     return model_bundle_roundtrip(spark, data_dir, out_dir)
+
+
+# DuckDB statements stating what the split and preparation jobs return, over tables
+# registered as views under their stored names. Fractions are doubles, as in the jobs.
+
+CHRONO_SPLIT_SQL = (
+    "WITH lab AS (" + SIGNIFICANT_MOVE_LABELS_SQL + "), gate AS (" + HISTORY_GATE_SQL + "), clean AS (" + CLEAN_BARS_SQL + """),
+e AS (SELECT lab.* FROM lab JOIN gate ON lab.symbol = gate.symbol WHERE gate.kept),
+p AS (
+    SELECT *, count(target) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 1 AS i,
+        count(target) OVER (PARTITION BY symbol) AS n,
+        row_number() OVER (PARTITION BY symbol ORDER BY date) AS rn, count(*) OVER (PARTITION BY symbol) AS nb
+    FROM e
+), q AS (
+    SELECT *, floor(n * CAST(0.7 AS DOUBLE)) AS ntr, floor(n * CAST(0.85 AS DOUBLE)) AS ntv FROM p
+)
+SELECT symbol, date, target,
+    CASE WHEN rn = nb AND target IS NULL THEN 'latest' WHEN i < ntr THEN 'train' WHEN i < ntv THEN 'val' ELSE 'test' END AS split
+FROM q
+WHERE n >= 300 AND ntr >= 200 AND ntv - ntr >= 40 AND n - ntv >= 40 AND (target IS NOT NULL OR rn = nb)
+"""
+)
+
+CLASS_WEIGHTS_SQL = "WITH s AS (" + CHRONO_SPLIT_SQL + """), c AS (
+    SELECT symbol, target, count(*) AS n_rows FROM s WHERE split = 'train' GROUP BY symbol, target
+)
+SELECT symbol, target, n_rows, CAST(sum(n_rows) OVER (PARTITION BY symbol) AS DOUBLE) / (2.0 * n_rows) AS weight FROM c
+"""
+
+WALK_FORWARD_FOLDS_SQL = "WITH s AS (" + CHRONO_SPLIT_SQL + """), r AS (
+    SELECT symbol, date, row_number() OVER (PARTITION BY symbol ORDER BY date) - 1 AS i, count(*) OVER (PARTITION BY symbol) AS n
+    FROM s WHERE split <> 'latest'
+), f AS (
+    SELECT r.*, fold, n - (5 - fold) * (n // 6) AS s0, n // 6 AS t FROM r CROSS JOIN range(5) AS folds(fold)
+)
+SELECT symbol, CAST(fold AS INTEGER) AS fold, date, CASE WHEN i < s0 THEN 'train' ELSE 'test' END AS role
+FROM f WHERE i < s0 + t
+"""
+
+BLEND_SCORES_SQL = (
+    "WITH s AS (" + CHRONO_SPLIT_SQL + "), ch AS (" + PRICE_CHANNELS_SQL + "), cs AS (" + CANDLE_SHAPE_SQL + """)
+SELECT s.symbol, s.date, s.split, s.target,
+    0.25 * coalesce(1 - ch.Pos_10, 0.5) + 0.25 * coalesce(1 - ch.Pos_20, 0.5)
+        + 0.25 * coalesce(1 - ch.Pos_52w, 0.5) + 0.25 * coalesce(cs.Body_ratio, 0.5) AS blend
+FROM s JOIN ch ON s.symbol = ch.symbol AND s.date = ch.date JOIN cs ON s.symbol = cs.symbol AND s.date = cs.date
+"""
+)
+
+SPLIT_ACCURACY_SQL = "WITH b AS (" + BLEND_SCORES_SQL + """)
+SELECT symbol, split, count(*) AS n_rows,
+    100.0 * sum(CASE WHEN (CASE WHEN blend > 0.5 THEN 1 ELSE 0 END) = target THEN 1 ELSE 0 END) / count(*) AS accuracy
+FROM b WHERE split IN ('train', 'val', 'test') AND target IS NOT NULL GROUP BY symbol, split
+"""
+
+_PREP_INPUTS = (
+    "WITH s AS (" + CHRONO_SPLIT_SQL + "), ma AS (" + MOVING_AVERAGES_SQL + "), rs AS (" + RSI_SQL + "), mc AS ("
+    + MACD_SQL + "), tr AS (" + AVERAGE_TRUE_RANGE_SQL + """),
+x AS (
+    SELECT s.symbol, s.date, s.split, ma.SMA_10, ma.SMA_20, ma.SMA_50, ma.SMA_200, rs.RSI_14, mc.MACD, tr.ATR_pct
+    FROM s JOIN ma ON s.symbol = ma.symbol AND s.date = ma.date JOIN rs ON s.symbol = rs.symbol AND s.date = rs.date
+    JOIN mc ON s.symbol = mc.symbol AND s.date = mc.date JOIN tr ON s.symbol = tr.symbol AND s.date = tr.date
+), imp AS (
+    SELECT symbol, date, split, """
+    + ", ".join(
+        f"CASE WHEN {f} IS NULL OR isnan({f}) THEN coalesce(median({f}) FILTER (WHERE split = 'train' AND NOT isnan({f})) "
+        f"OVER (PARTITION BY symbol), 0.0) WHEN isinf({f}) THEN 0.0 ELSE {f} END AS {f}"
+        for f in PREP_FEATURES
+    )
+    + """
+    FROM x
+)"""
+)
+
+IMPUTED_FEATURES_SQL = _PREP_INPUTS + "\nSELECT * FROM imp\n"
+
+STANDARDIZED_FEATURES_SQL = _PREP_INPUTS + """
+SELECT symbol, date, split, """ + ", ".join(
+    f"({f} - avg({f}) FILTER (WHERE split = 'train') OVER (PARTITION BY symbol)) / "
+    f"coalesce(nullif(stddev_pop({f}) FILTER (WHERE split = 'train') OVER (PARTITION BY symbol), 0), 1.0) AS {f}"
+    for f in PREP_FEATURES
+) + """
+FROM imp
+"""
