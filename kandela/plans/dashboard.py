@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kandela.operators import serving
 from kandela.plans.inputs import table
-from kandela.plans.market_data import CLEAN_BARS_SQL, MINUTE_BARS_SQL, quotes
+from kandela.plans.market_data import CLEAN_BARS_SQL, MINUTE_BARS_SQL, STREAM_QUOTES_SQL, quotes
 from kandela.sources import listing, store
 from kandela.sources.listing import build_universe
 
@@ -244,3 +244,15 @@ SELECT u.symbol, u.name, q.price, q.delta AS change, coalesce(s.confidence, 0.0)
     t.local_time
 FROM u CROSS JOIN t LEFT JOIN q ON u.symbol = q.symbol LEFT JOIN s ON u.symbol = s.symbol
 """
+
+STREAM_PORTFOLIO_SQL = "WITH q AS (" + STREAM_QUOTES_SQL + "), s AS (" + SIGNALS_SQL + """), v AS (
+    SELECT l.lot_id, l.portfolio_id, l.symbol, l.qty, l.buy_price, q.price,
+        coalesce(q.price, 0.0) * l.qty AS value, l.buy_price * l.qty AS invested, s.prediction, s.confidence
+    FROM portfolio_lots l LEFT JOIN q ON l.symbol = q.symbol LEFT JOIN s ON l.symbol = s.symbol
+)
+SELECT lot_id, portfolio_id, symbol, qty, buy_price, price, value, invested,
+    round(value - invested, 2) AS pnl,
+    round(CASE WHEN invested = 0 THEN 0.0 ELSE (value - invested) / invested * 100 END, 2) AS pnl_pct,
+    CASE WHEN prediction = 'UP' AND confidence > 60 THEN 'Hold' ELSE 'Sell' END AS advice
+FROM v
+"""

@@ -713,3 +713,40 @@ SELECT symbol, date,
         THEN CASE WHEN nxt > close THEN 1 ELSE 0 END END AS target
 FROM x
 """
+
+_ALL_INDICATORS = (
+    "WITH clean AS (" + CLEAN_BARS_SQL + "), ma AS (" + MOVING_AVERAGES_SQL + "), rs AS (" + RSI_SQL + "), mc AS (" + MACD_SQL
+    + "), tr AS (" + AVERAGE_TRUE_RANGE_SQL + "), bb AS (" + BOLLINGER_BANDS_SQL + "), vr AS (" + VOLUME_RATIOS_SQL
+    + "), dx AS (" + DIRECTIONAL_INDEX_SQL + "), st AS (" + STOCHASTIC_SQL + "), wr AS (" + WILLIAMS_R_SQL
+    + "), cc AS (" + COMMODITY_CHANNEL_SQL + "), ic AS (" + ICHIMOKU_SQL + "), ob AS (" + ON_BALANCE_VOLUME_SQL + """),
+allind AS (
+    SELECT clean.*, ma.SMA_20, ma.SMA_50, ma.SMA_200, rs.RSI_14, mc.MACD, mc.MACD_sig, mc.MACD_hist, tr.ATR_pct,
+        bb.BB_upper, bb.BB_lower, bb.BB_pos, bb.BB_squeeze, vr.Vol_SMA20, vr.Vol_ratio, dx.ADX, dx.DI_plus, dx.DI_minus,
+        st.STOCH_k, st.STOCH_d, wr.WILLR, cc.CCI, ic.ICH_cloud_pos, ob.OBV_slope,
+        row_number() OVER (PARTITION BY clean.symbol ORDER BY clean.date DESC) AS back
+    FROM clean
+    JOIN ma USING (symbol, date) JOIN rs USING (symbol, date) JOIN mc USING (symbol, date) JOIN tr USING (symbol, date)
+    JOIN bb USING (symbol, date) JOIN vr USING (symbol, date) JOIN dx USING (symbol, date) JOIN st USING (symbol, date)
+    JOIN wr USING (symbol, date) JOIN cc USING (symbol, date) JOIN ic USING (symbol, date) JOIN ob USING (symbol, date)
+)"""
+)
+
+LATEST_SNAPSHOT_SQL = _ALL_INDICATORS + """
+SELECT symbol, date, round(close, 2) AS current_price, round(RSI_14, 2) AS rsi, round(MACD, 4) AS macd,
+    round(SMA_20, 2) AS sma_20, round(SMA_50, 2) AS sma_50, round(SMA_200, 2) AS sma_200, round(BB_pos, 2) AS bb_pos,
+    BB_squeeze AS bb_squeeze, round(Vol_ratio, 2) AS vol_ratio, round(ATR_pct, 4) AS atr_pct, round(ADX, 2) AS adx,
+    round(STOCH_k, 2) AS stoch_k, round(WILLR, 2) AS willr, round(CCI, 2) AS cci, ICH_cloud_pos AS ich_cloud_pos,
+    round(OBV_slope, 0) AS obv_slope
+FROM allind WHERE back = 1
+"""
+
+CHART_SERIES_SQL = _ALL_INDICATORS + """
+SELECT symbol, date, CAST(open AS FLOAT) AS open, CAST(high AS FLOAT) AS high, CAST(low AS FLOAT) AS low,
+    CAST(close AS FLOAT) AS close, volume, CAST(SMA_20 AS FLOAT) AS SMA_20, CAST(SMA_50 AS FLOAT) AS SMA_50,
+    CAST(SMA_200 AS FLOAT) AS SMA_200, CAST(BB_upper AS FLOAT) AS BB_upper, CAST(BB_lower AS FLOAT) AS BB_lower,
+    CAST(RSI_14 AS FLOAT) AS RSI_14, CAST(STOCH_k AS FLOAT) AS STOCH_k, CAST(STOCH_d AS FLOAT) AS STOCH_d,
+    CAST(MACD AS FLOAT) AS MACD, CAST(MACD_sig AS FLOAT) AS MACD_sig, CAST(MACD_hist AS FLOAT) AS MACD_hist,
+    CAST(Vol_SMA20 AS FLOAT) AS Vol_SMA20, CAST(ADX AS FLOAT) AS ADX, CAST(DI_plus AS FLOAT) AS DI_plus,
+    CAST(DI_minus AS FLOAT) AS DI_minus
+FROM allind WHERE back <= 520
+"""

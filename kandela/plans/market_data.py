@@ -197,3 +197,42 @@ SELECT tick_id, ts, local_ts,
     isodow(local_ts) <= 5 AND CAST(local_ts AS TIME) BETWEEN TIME '09:15:00' AND TIME '15:30:00' AS is_open
 FROM local
 """
+
+QUARANTINE_SQL = """
+WITH recent AS (SELECT * FROM daily_bars WHERE date >= DATE '2014-01-01'),
+ranked AS (
+    SELECT *, max(fetched_at) OVER (PARTITION BY symbol, date) AS latest,
+        row_number() OVER (PARTITION BY symbol, date, fetched_at) AS copy_no,
+        CASE WHEN isfinite(close) AND isfinite(adj_close) AND close <> 0 THEN adj_close / close END AS _ratio
+    FROM recent
+)
+SELECT symbol, date, open, high, low, close, adj_close, volume, fetched_at,
+    CASE WHEN fetched_at < latest THEN 'superseded' WHEN copy_no > 1 THEN 'copy' ELSE 'invalid' END AS reason
+FROM ranked
+WHERE fetched_at < latest OR copy_no > 1 OR volume IS NULL OR NOT coalesce(isfinite(open * _ratio), false)
+    OR NOT coalesce(isfinite(high * _ratio), false) OR NOT coalesce(isfinite(low * _ratio), false)
+    OR NOT coalesce(isfinite(close * _ratio), false)
+"""
+
+STREAM_MINUTE_BARS_SQL = """
+WITH first_rows AS (
+    SELECT tick_id, arg_min_null(struct_pack(symbol, ts, price, volume, received_at), received_at) AS p
+    FROM ticks GROUP BY tick_id
+), prints AS (
+    SELECT tick_id, p.symbol AS symbol, p.ts AS ts, p.price AS price, p.volume AS volume
+    FROM first_rows
+    WHERE p.price IS NOT NULL AND p.received_at <= date_trunc('minute', p.ts) + INTERVAL 11 MINUTE
+)
+SELECT symbol, CAST(date_trunc('minute', ts) AS TIMESTAMP) AS minute_start,
+    arg_min(price, (ts, tick_id)) AS open, max(price) AS high, min(price) AS low,
+    arg_max(price, (ts, tick_id)) AS close, CAST(sum(volume) AS BIGINT) AS volume, count(*) AS n_ticks
+FROM prints GROUP BY 1, 2
+"""
+
+STREAM_QUOTES_SQL = "WITH b AS (" + STREAM_MINUTE_BARS_SQL + """), o AS (
+    SELECT symbol, minute_start, close, lag(close) OVER (PARTITION BY symbol ORDER BY minute_start) AS prev,
+        row_number() OVER (PARTITION BY symbol ORDER BY minute_start DESC) AS r
+    FROM b
+)
+SELECT symbol, minute_start AS as_of, round(close, 2) AS price, round(coalesce(close - prev, 0.0), 2) AS delta FROM o WHERE r = 1
+"""

@@ -40,6 +40,7 @@ from kandela.plans.indicator_jobs import (
     SIGNIFICANT_MOVE_LABELS_SQL,
     snapshot_columns,
 )
+from kandela.plans.dashboard import UNIVERSE_SQL
 from kandela.plans.market_data import CLEAN_BARS_SQL, HISTORY_GATE_SQL
 from kandela.plans.inputs import clean_index, raw_bars, table
 from kandela.schemas import RESULTS
@@ -728,3 +729,27 @@ SELECT symbol, date, split, """ + ", ".join(
 ) + """
 FROM imp
 """
+
+REJECT_REPORT_SQL = (
+    "WITH u AS (" + UNIVERSE_SQL + "), gate AS (" + HISTORY_GATE_SQL + "), lab AS (" + SIGNIFICANT_MOVE_LABELS_SQL + """),
+todo AS (SELECT symbol FROM u WHERE symbol NOT IN (SELECT symbol FROM result_store WHERE symbol IS NOT NULL)),
+counts AS (SELECT symbol, count(target) AS n FROM lab GROUP BY symbol),
+g AS (
+    SELECT t.symbol, coalesce(gate.raw_bars, 0) AS raw_bars, coalesce(counts.n, 0) AS n,
+        floor(coalesce(counts.n, 0) * CAST(0.7 AS DOUBLE)) AS ntr, floor(coalesce(counts.n, 0) * CAST(0.85 AS DOUBLE)) AS ntv
+    FROM todo t LEFT JOIN gate ON t.symbol = gate.symbol LEFT JOIN counts ON t.symbol = counts.symbol
+), r AS (
+    SELECT symbol, CASE WHEN raw_bars < 400 THEN 'history' WHEN n < 300 THEN 'labelled'
+        WHEN ntr < 200 OR ntv - ntr < 40 OR n - ntv < 40 THEN 'split' END AS reason
+    FROM g
+)
+SELECT symbol, reason FROM r WHERE reason IS NOT NULL
+"""
+)
+
+RUN_SUMMARY_SQL = "WITH u AS (" + UNIVERSE_SQL + "), rj AS (" + REJECT_REPORT_SQL + """)
+SELECT count(*) AS total, count(*) FILTER (WHERE symbol IN (SELECT symbol FROM result_store WHERE symbol IS NOT NULL)) AS done,
+    count(*) - count(*) FILTER (WHERE symbol IN (SELECT symbol FROM result_store WHERE symbol IS NOT NULL)) AS remaining,
+    (SELECT count(*) FROM rj) AS failed
+FROM u
+"""
