@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from kandela.operators.indicators import add_calendar, add_indicators, add_price_changes
 from kandela.operators.labels import label_direction, label_significant_move
 from kandela.operators.windows import by_symbol
-from kandela.plans.features import add_moving_average_flags, basic_feature_table, feature_table, indicator_table
+from kandela.plans.features import (
+    FULL_FEATURES,
+    add_moving_average_flags,
+    basic_feature_table,
+    feature_table,
+    indicator_table,
+)
 from kandela.plans.inputs import clean_bars, clean_index
 from kandela.plans.market_data import CLEAN_BARS_SQL, CLEAN_INDEX_SQL
 
@@ -750,3 +756,31 @@ SELECT symbol, date, CAST(open AS FLOAT) AS open, CAST(high AS FLOAT) AS high, C
     CAST(DI_minus AS FLOAT) AS DI_minus
 FROM allind WHERE back <= 520
 """
+
+_CALENDAR = """CAST(isodow(date) - 1 AS INTEGER) AS Day_of_week, CAST(month(date) AS INTEGER) AS Month,
+    CAST(quarter(date) AS INTEGER) AS Quarter, CAST(weekofyear(date) AS INTEGER) AS Week_of_year,
+    CASE WHEN day(date) = 1 THEN 1 ELSE 0 END AS Is_month_start,
+    CASE WHEN date = last_day(date) THEN 1 ELSE 0 END AS Is_month_end,
+    CASE WHEN date = last_day(date) AND month(date) % 3 = 0 THEN 1 ELSE 0 END AS Is_quarter_end"""
+
+_CALENDAR_COLUMNS = ["Day_of_week", "Month", "Quarter", "Week_of_year", "Is_month_start", "Is_month_end", "Is_quarter_end"]
+
+_FEATURE_PIECES = {
+    "ma": MOVING_AVERAGES_SQL, "em": EMA_LINES_SQL, "rs": RSI_SQL, "mc": MACD_SQL, "bb": BOLLINGER_BANDS_SQL,
+    "tr": AVERAGE_TRUE_RANGE_SQL, "vr": VOLUME_RATIOS_SQL, "ob": ON_BALANCE_VOLUME_SQL, "vw": VWAP_DISTANCE_SQL,
+    "rr": RETURNS_AND_ROC_SQL, "pc": PRICE_CHANNELS_SQL, "cs": CANDLE_SHAPE_SQL, "st": STOCHASTIC_SQL,
+    "wr": WILLIAMS_R_SQL, "cc": COMMODITY_CHANNEL_SQL, "dx": DIRECTIONAL_INDEX_SQL, "ic": ICHIMOKU_SQL,
+    "tv": TREND_AND_VOLATILITY_SQL, "bg": BREAKOUTS_AND_GAPS_SQL, "mk": MARKET_CONTEXT_SQL, "rl": RELATIVE_TO_MARKET_SQL,
+}
+
+FEATURE_TABLE_FULL_SQL = (
+    "WITH clean AS (" + CLEAN_BARS_SQL + "), "
+    + ", ".join(f"{alias} AS ({sql})" for alias, sql in _FEATURE_PIECES.items())
+    + """
+SELECT symbol, date, """ + ", ".join(f for f in FULL_FEATURES if f not in _CALENDAR_COLUMNS) + ", " + _CALENDAR + """
+FROM clean """ + " ".join(f"JOIN {alias} USING (symbol, date)" for alias in _FEATURE_PIECES) + "\n"
+)
+
+INCREMENTAL_REFRESH_SQL = "WITH f AS (" + FEATURE_TABLE_FULL_SQL + """)
+SELECT * EXCLUDE (back) FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date DESC) AS back FROM f) WHERE back <= 20
+"""
