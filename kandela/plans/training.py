@@ -753,3 +753,65 @@ SELECT count(*) AS total, count(*) FILTER (WHERE symbol IN (SELECT symbol FROM r
     (SELECT count(*) FROM rj) AS failed
 FROM u
 """
+
+
+def _candidate_values(m: int, draws: int) -> str:
+    rows = [
+        "(" + ", ".join([str(cid)] + [f"CAST({w!r} AS DOUBLE)" for w in weights]) + ")"
+        for cid, weights in enumerate(ensemble.weight_candidates(m, draws))
+    ]
+    return ",\n    ".join(rows)
+
+
+_STANDIN_PROBS = (
+    "WITH s AS (" + CHRONO_SPLIT_SQL + "), ch AS (" + PRICE_CHANNELS_SQL + "), cs AS (" + CANDLE_SHAPE_SQL + """),
+sc AS (
+    SELECT s.symbol, s.date, s.split, s.target, coalesce(1 - ch.Pos_10, 0.5) AS p1, coalesce(1 - ch.Pos_20, 0.5) AS p2,
+        coalesce(1 - ch.Pos_52w, 0.5) AS p3, coalesce(cs.Body_ratio, 0.5) AS p4
+    FROM s JOIN ch ON s.symbol = ch.symbol AND s.date = ch.date JOIN cs ON s.symbol = cs.symbol AND s.date = cs.date
+), val AS (SELECT * FROM sc WHERE split = 'val' AND target IS NOT NULL)"""
+)
+
+_BLEND4 = "((val.p1 * c.w1 + val.p2 * c.w2) + val.p3 * c.w3) + val.p4 * c.w4"
+_NNZ4 = "(CASE WHEN w1 <> 0 THEN 1 ELSE 0 END + CASE WHEN w2 <> 0 THEN 1 ELSE 0 END + CASE WHEN w3 <> 0 THEN 1 ELSE 0 END + CASE WHEN w4 <> 0 THEN 1 ELSE 0 END)"
+
+WEIGHT_CANDIDATES_SQL = "WITH s AS (" + CHRONO_SPLIT_SQL + """), c(candidate_id, w1, w2, w3, w4) AS (VALUES
+    """ + _candidate_values(4, ensemble.TUNE_DRAWS) + """
+)
+SELECT 4 AS n_members, CAST(candidate_id AS INTEGER) AS candidate_id, [w1, w2, w3, w4] AS weights
+FROM c WHERE EXISTS (SELECT 1 FROM s)
+"""
+
+TUNED_ENSEMBLE_SQL = _STANDIN_PROBS + """, c(cid, w1, w2, w3, w4) AS (VALUES
+    """ + _candidate_values(4, ensemble.TUNE_DRAWS) + """
+), t(ti, thr) AS (VALUES
+    """ + ",\n    ".join(f"({i}, CAST({t!r} AS DOUBLE))" for i, t in enumerate(ensemble.THRESHOLDS)) + """
+), b AS (
+    SELECT val.symbol, val.target, c.cid, """ + _BLEND4 + """ AS blend FROM val CROSS JOIN c
+), h AS (
+    SELECT b.symbol, b.cid, t.ti, t.thr, sum(CASE WHEN CAST(b.blend > t.thr AS INTEGER) = b.target THEN 1 ELSE 0 END) AS hits,
+        count(*) AS n
+    FROM b CROSS JOIN t GROUP BY b.symbol, b.cid, t.ti, t.thr
+), ranked AS (
+    SELECT h.*, c.w1, c.w2, c.w3, c.w4,
+        row_number() OVER (PARTITION BY h.symbol ORDER BY h.hits DESC, abs(h.thr - 0.5) ASC, """ + _NNZ4 + """ ASC,
+            greatest(c.w1, c.w2, c.w3, c.w4) DESC, h.cid ASC, h.ti ASC) AS r
+    FROM h JOIN c ON h.cid = c.cid
+)
+SELECT symbol, [w1, w2, w3, w4] AS weights, thr AS threshold, 100.0 * hits / n AS val_accuracy, CAST(cid AS INTEGER) AS candidate_id
+FROM ranked WHERE r = 1
+"""
+
+TUNED_WEIGHTS_SQL = _STANDIN_PROBS + """, c(cid, w1, w2, w3, w4) AS (VALUES
+    """ + _candidate_values(4, ensemble.DASHBOARD_DRAWS) + """
+), h AS (
+    SELECT val.symbol, c.cid, sum(CASE WHEN CAST(""" + _BLEND4 + """ > 0.5 AS INTEGER) = val.target THEN 1 ELSE 0 END) AS hits,
+        count(*) AS n
+    FROM val CROSS JOIN c GROUP BY val.symbol, c.cid
+), ranked AS (
+    SELECT h.*, c.w1, c.w2, c.w3, c.w4, row_number() OVER (PARTITION BY h.symbol ORDER BY h.hits DESC, h.cid ASC) AS r
+    FROM h JOIN c ON h.cid = c.cid
+)
+SELECT symbol, [w1, w2, w3, w4] AS weights, 0.5 AS threshold, 100.0 * hits / n AS val_accuracy, CAST(cid AS INTEGER) AS candidate_id
+FROM ranked WHERE r = 1
+"""
