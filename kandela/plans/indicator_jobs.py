@@ -784,3 +784,62 @@ FROM clean """ + " ".join(f"JOIN {alias} USING (symbol, date)" for alias in _FEA
 INCREMENTAL_REFRESH_SQL = "WITH f AS (" + FEATURE_TABLE_FULL_SQL + """)
 SELECT * EXCLUDE (back) FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date DESC) AS back FROM f) WHERE back <= 20
 """
+
+# The dashboard profile: no market columns; 1e-9 added to the ATR-ratio and VWAP denominators.
+_TWO_DAY_PIECES = {k: v for k, v in _FEATURE_PIECES.items() if k not in ("mk", "rl", "tr", "vw")}
+_TWO_DAY_PIECES["tr"] = AVERAGE_TRUE_RANGE_SQL.replace(
+    "atr / nullif(CASE WHEN count(atr) OVER w20 = 20 THEN avg(atr) OVER w20 END, 0) AS ATR_ratio",
+    "atr / nullif(CASE WHEN count(atr) OVER w20 = 20 THEN avg(atr) OVER w20 END + 1e-9, 0) AS ATR_ratio",
+)
+_TWO_DAY_PIECES["vw"] = VWAP_DISTANCE_SQL.replace(
+    "(close - tpv / nullif(vv, 0)) / nullif(close, 0)", "(close - tpv / nullif(vv + 1e-9, 0)) / nullif(close + 1e-9, 0)"
+)
+
+FEATURE_TABLE_TWO_DAY_SQL = (
+    "WITH clean AS (" + CLEAN_BARS_SQL + "), "
+    + ", ".join(f"{alias} AS ({sql})" for alias, sql in _TWO_DAY_PIECES.items())
+    + """
+SELECT symbol, date, """ + ", ".join(
+        f for f in FULL_FEATURES if f not in _CALENDAR_COLUMNS and not f.startswith(("MKT_", "Rel_", "Beta_", "Corr_"))
+    ) + ", " + _CALENDAR + """
+FROM clean """ + " ".join(f"JOIN {alias} USING (symbol, date)" for alias in _TWO_DAY_PIECES) + "\n"
+)
+
+# The prototype profile recomputes its features from bars of 2018 to 2023 only.
+_BASIC_BARS_SQL = "SELECT * FROM (" + CLEAN_BARS_SQL + ") WHERE date BETWEEN DATE '2018-01-01' AND DATE '2023-12-31'"
+
+
+def _on_basic_bars(sql: str) -> str:
+    return sql.replace(CLEAN_BARS_SQL, _BASIC_BARS_SQL)
+
+
+FEATURE_TABLE_BASIC_SQL = (
+    "WITH RECURSIVE clean AS (" + _BASIC_BARS_SQL + "), rs AS (" + _on_basic_bars(RSI_SQL) + "), mc AS ("
+    + _on_basic_bars(MACD_SQL) + "), ma AS (" + _on_basic_bars(MOVING_AVERAGES_SQL) + "), bb AS ("
+    + _on_basic_bars(BOLLINGER_BANDS_SQL) + """),
+n20 AS (
+    SELECT symbol, date, close, row_number() OVER (PARTITION BY symbol ORDER BY date) AS k,
+        """ + _seed_avg("close", 20) + """ AS a20 FROM clean
+), e20 AS (
+    SELECT symbol, k, date, CAST(NULL AS DOUBLE) AS e FROM n20 WHERE k = 1
+    UNION ALL
+    SELECT n.symbol, n.k, n.date, """ + _step("e", "n.close", 20, "n.a20", 2.0 / 21) + """
+    FROM e20 AS r JOIN n20 AS n ON n.symbol = r.symbol AND n.k = r.k + 1
+), f AS (
+    SELECT clean.symbol, clean.date, rs.RSI_14 AS RSI, mc.MACD, ma.SMA_20, ma.SMA_50, e20.e AS EMA_20, bb.BB_upper,
+        bb.BB_lower, clean.volume AS Volume, CAST(isodow(clean.date) - 1 AS INTEGER) AS Day_of_week,
+        CAST(month(clean.date) AS INTEGER) AS Month,
+        CASE WHEN lead(clean.close) OVER (PARTITION BY clean.symbol ORDER BY clean.date) > clean.close THEN 1 ELSE 0 END AS Target
+    FROM clean JOIN rs USING (symbol, date) JOIN mc USING (symbol, date) JOIN ma USING (symbol, date)
+        JOIN bb USING (symbol, date) JOIN e20 USING (symbol, date)
+)
+SELECT * FROM f WHERE RSI IS NOT NULL AND MACD IS NOT NULL AND SMA_20 IS NOT NULL AND SMA_50 IS NOT NULL
+    AND EMA_20 IS NOT NULL AND BB_upper IS NOT NULL AND BB_lower IS NOT NULL
+"""
+)
+
+HOLDOUT_SPLIT_SQL = "WITH b AS (" + FEATURE_TABLE_BASIC_SQL + """), r AS (
+    SELECT symbol, date, row_number() OVER (PARTITION BY symbol ORDER BY date) - 1 AS i, count(*) OVER (PARTITION BY symbol) AS n FROM b
+)
+SELECT symbol, date, CASE WHEN i >= n - ceil(n * CAST(0.2 AS DOUBLE)) THEN 'test' ELSE 'train' END AS split FROM r
+"""
