@@ -163,7 +163,7 @@ WITH first_rows AS (
 """
 
 MINUTE_BARS_SQL = _FIRST_PRINTS + """
-SELECT symbol, CAST(date_trunc('minute', ts) AS TIMESTAMP) AS minute_start,
+SELECT symbol, date_trunc('minute', timezone('UTC', ts)) AS minute_start,
     arg_min(price, (ts, tick_id)) AS open, max(price) AS high, min(price) AS low,
     arg_max(price, (ts, tick_id)) AS close, CAST(sum(volume) AS BIGINT) AS volume, count(*) AS n_ticks
 FROM prints GROUP BY 1, 2
@@ -221,9 +221,9 @@ WITH first_rows AS (
 ), prints AS (
     SELECT tick_id, p.symbol AS symbol, p.ts AS ts, p.price AS price, p.volume AS volume
     FROM first_rows
-    WHERE p.price IS NOT NULL AND p.received_at <= date_trunc('minute', p.ts) + INTERVAL 11 MINUTE
+    WHERE p.price IS NOT NULL AND timezone('UTC', p.received_at) <= date_trunc('minute', timezone('UTC', p.ts)) + INTERVAL 11 MINUTE
 )
-SELECT symbol, CAST(date_trunc('minute', ts) AS TIMESTAMP) AS minute_start,
+SELECT symbol, date_trunc('minute', timezone('UTC', ts)) AS minute_start,
     arg_min(price, (ts, tick_id)) AS open, max(price) AS high, min(price) AS low,
     arg_max(price, (ts, tick_id)) AS close, CAST(sum(volume) AS BIGINT) AS volume, count(*) AS n_ticks
 FROM prints GROUP BY 1, 2
