@@ -534,6 +534,11 @@ def reject_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reject_report(uni, store, raw_bars(spark, data_dir), labelled_frame(spark, data_dir, "full", todo))
 
 
+def write_reject_report(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Store why each pending symbol cannot be trained, as a new rejects table."""
+    reject_report_job(spark, data_dir).write.mode("errorifexists").parquet(out_dir)
+
+
 def run_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, done, remaining and failed symbol counts of a training run."""
     uni = universe(spark, data_dir).select("symbol")

@@ -58,3 +58,36 @@ def test_merging_a_batch_into_the_merged_store_is_idempotent(spark, odd_dir):
 
     assert as_rows(once) == as_rows(direct) == as_rows(twice)
     assert once.count() == whole.select("symbol").distinct().count()
+
+
+def test_writers_store_their_tables(spark, small_dir):
+    from kandela.plans import training
+    from kandela.sources.store import write_merged_store
+
+    work = tempfile.mkdtemp(prefix="kandela-writers-")
+    market_data.ingest_index_bars_to(spark, small_dir, os.path.join(work, "index"))
+    assert spark.read.parquet(os.path.join(work, "index")).count() == market_data.ingest_index_bars(spark, small_dir).count()
+    merged = dashboard.merged_results(spark, small_dir)
+    write_merged_store(merged, os.path.join(work, "merged"))
+    stored = spark.read.parquet(os.path.join(work, "merged"))
+    assert stored.count() == stored.select("symbol").distinct().count() == merged.count()
+    training.write_reject_report(spark, small_dir, os.path.join(work, "rejects"))
+    assert {r.reason for r in spark.read.parquet(os.path.join(work, "rejects")).collect()} <= {"history", "labelled", "split"}
+
+
+def test_per_symbol_fit_failures_are_written_as_rejects(spark):
+    import datetime as dt
+
+    from kandela.plans.training import fit_per_symbol_models
+
+    rows = []
+    for sym, flip in (("GOOD", True), ("ONECLASS", False)):
+        for i in range(60):
+            target = (i % 2) if flip else 1
+            split = "train" if i < 40 else "val"
+            rows.append((sym, dt.date(2020, 1, 1) + dt.timedelta(days=i), split, target, float(i % 7), float(i % 3)))
+    df = spark.createDataFrame(rows, "symbol string, date date, split string, target int, a double, b double")
+    rejects = os.path.join(tempfile.mkdtemp(prefix="kandela-rejects-"), "rejects")
+    scores = fit_per_symbol_models(df, ["a", "b"], rejects_dir=rejects)
+    assert {r.symbol for r in scores.collect()} == {"GOOD"}
+    assert [(r.symbol, r.reason) for r in spark.read.parquet(rejects).collect()] == [("ONECLASS", "fit")]
