@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kandela.operators.serving import quote_with_fallback
 from kandela.operators.ticks import latest_quote, market_session_flags, recent_bars, resample
@@ -41,6 +42,19 @@ def daily_bar_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_daily_bars(raw_bars(spark, data_dir))
 
 
+def bar_reconciliation(spark: SparkSession, data_dir: str, tolerance_pct: float = 1.0) -> DataFrame:
+    """Vendor daily close (latest fetch, as traded) against the close resampled from trade
+    prints, per symbol and date where both exist, with the gap in percent and a flag when
+    it exceeds ``tolerance_pct``. Both sides are keyed aggregations on (symbol, date)."""
+    raw = raw_bars(spark, data_dir)
+    vendor = raw.groupBy("symbol", "date").agg(F.max_by("close", "fetched_at").alias("vendor_close"))
+    vendor = vendor.filter(F.col("vendor_close").isNotNull() & ~F.isnan("vendor_close"))
+    prints = resample(table(spark, data_dir, "ticks"), "day").select("symbol", "date", F.col("close").alias("print_close"))
+    joined = vendor.join(prints, ["symbol", "date"])
+    gap = F.lit(100.0) * F.try_divide(F.col("print_close") - F.col("vendor_close"), F.col("vendor_close"))
+    return joined.withColumn("gap_pct", gap).withColumn("flagged", F.abs(F.col("gap_pct")) > F.lit(tolerance_pct))
+
+
 def ingest_index_bars(spark: SparkSession, data_dir: str, symbol: str = DEFAULT_INDEX_SYMBOL) -> DataFrame:
     """The benchmark index cleaned like stock bars, one row per date (may be empty)."""
     return clean_index(spark, data_dir, symbol)
@@ -236,3 +250,13 @@ STREAM_QUOTES_SQL = "WITH b AS (" + STREAM_MINUTE_BARS_SQL + """), o AS (
 )
 SELECT symbol, minute_start AS as_of, round(close, 2) AS price, round(coalesce(close - prev, 0.0), 2) AS delta FROM o WHERE r = 1
 """
+
+BAR_RECONCILIATION_SQL = "WITH p AS (" + DAILY_BARS_FROM_PRINTS_SQL + """), v AS (
+    SELECT symbol, date, arg_max_null(close, fetched_at) AS vendor_close FROM daily_bars GROUP BY symbol, date
+)
+SELECT v.symbol, v.date, v.vendor_close, p.close AS print_close,
+    100 * (p.close - v.vendor_close) / nullif(v.vendor_close, 0) AS gap_pct,
+    abs(100 * (p.close - v.vendor_close) / nullif(v.vendor_close, 0)) > 1.0 AS flagged
+FROM v JOIN p ON v.symbol = p.symbol AND v.date = p.date
+WHERE v.vendor_close IS NOT NULL AND NOT isnan(v.vendor_close)
+"""
