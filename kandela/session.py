@@ -13,9 +13,6 @@ from pyspark.sql import SparkSession
 
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
-    # Jobs build wide plans from thousands of column expressions; recording the Python
-    # call site of each one costs more than the plan itself.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -26,6 +23,13 @@ JOB_CONF = {
     "spark.sql.windowExec.buffer.in.memory.threshold": "65536",
 }
 
+# Settings that Spark accepts only while a session is being built.
+BUILD_CONF = {
+    # Jobs build wide plans from thousands of column expressions; recording the Python
+    # call site of each one costs more than the plan itself.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the runtime SQL settings every job assumes (UTC session, AQE)."""
@@ -49,7 +53,7 @@ def local_session(app_name: str = "kandela", cores: int | str = "*", partitions:
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
-    for key, value in JOB_CONF.items():
+    for key, value in (JOB_CONF | BUILD_CONF).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
@@ -80,6 +84,5 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise CheckpointFolderMissing("set spark.checkpoint.dir to a shared folder (for example on HDFS or S3)")
     folder = tempfile.mkdtemp(prefix="kandela-ckpt-", dir=os.environ.get("TMPDIR", "/tmp"))
-    spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
