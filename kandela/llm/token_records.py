@@ -43,6 +43,18 @@ FRAME_BYTES = 16
 # character. Pieces cut there are encoded on their own with the same result.
 _PIECES = re.compile("(?= [!-~¡-¬®-ɏ])")
 _VISIBLE = re.compile(" ?[!-~¡-¬®-ɏ]+")
+# Texts of Latin letters and ASCII characters, without apostrophes (which can begin a
+# token inside a word) or runs of white space, are also cut between letters and others:
+# far fewer distinct pieces. A special token spelled out in a text must stay whole.
+_SIMPLE = re.compile("[ -&(-~\nÀ-ÖØ-öø-ɏ]*")
+_SIMPLE_PIECES = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+| ?[^ \nA-Za-zÀ-ÖØ-öø-ɏ]+|[ \n]")
+_UNCUT = ("  ", " \n", "\n ", "\n\n", "<|")
+
+
+def _pieces(text: str) -> list[str]:
+    if _SIMPLE.fullmatch(text) and not any(mark in text for mark in _UNCUT):
+        return _SIMPLE_PIECES.findall(text)
+    return _PIECES.split(text)
 
 
 class PieceEncoder:
@@ -62,7 +74,7 @@ class PieceEncoder:
         if len(self.known) > KNOWN_PIECES:
             self.known.clear()
         known = self.known
-        pieces = [_PIECES.split(text) for text in texts]
+        pieces = [_pieces(text) for text in texts]
         new = set().union(*pieces).difference(known)
         words = [piece for piece in new if len(piece) <= LONGEST_KNOWN and _VISIBLE.fullmatch(piece)]
         known.update(zip(words, self._encode_lines(words)))
