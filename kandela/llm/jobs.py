@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kandela.llm.decontamination import find_benchmark_passages
 from kandela.llm.mixing import mix_sources
 from kandela.llm.quality_model import ACCEPT_FROM, fit_quality, is_held_out, quality_score
+from kandela.llm.quality_rules import judge_documents
 from kandela.llm.shards import assign_shards
 from kandela.llm.simhash import near_duplicates
 from kandela.llm.token_records import read_token_records, write_token_records
@@ -72,3 +73,8 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and slot of every document, and its shard once one more is added."""
     placed = assign_shards(stored(spark, data_dir, "documents"), SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repetition counts, distance from the language's average and verdict of every document."""
+    return judge_documents(stored(spark, data_dir, "documents"))
