@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kandela.llm.decontamination import find_benchmark_passages
 from kandela.llm.mixing import mix_sources
+from kandela.llm.pii import KINDS, find_personal_data
 from kandela.llm.quality_model import ACCEPT_FROM, fit_quality, is_held_out, quality_score
 from kandela.llm.quality_rules import judge_documents
 from kandela.llm.shards import assign_shards
@@ -78,3 +79,16 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repetition counts, distance from the language's average and verdict of every document."""
     return judge_documents(stored(spark, data_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of personal data and revealing terms in every document, with counts."""
+    found = find_personal_data(stored(spark, data_dir, "documents"))
+    written = F.transform("spans", lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+    entities = F.filter("spans", lambda span: span.kind != "term")
+    return found.select(
+        "doc_id",
+        *[F.expr(f"cast(size(filter(spans, span -> span.kind = '{kind}')) as long)").alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(F.concat_ws(",", F.slice(written, F.lit(1), F.size(entities))).cast("binary"), 256).alias("base_sha256"),
+        F.concat_ws(",", written).alias("spans"),
+    )
