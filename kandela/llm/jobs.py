@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kandela.llm.decontamination import find_benchmark_passages
+from kandela.llm.line_dedup import repeated_lines
 from kandela.llm.mixing import mix_sources
 from kandela.llm.pii import KINDS, find_personal_data
 from kandela.llm.quality_model import ACCEPT_FROM, fit_quality, is_held_out, quality_score
@@ -92,3 +93,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", F.slice(written, F.lit(1), F.size(entities))).cast("binary"), 256).alias("base_sha256"),
         F.concat_ws(",", written).alias("spans"),
     )
+
+
+def line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line that repeats an earlier line of any document, and which."""
+    found = repeated_lines(stored(spark, data_dir, "documents"))
+    return found.select("doc_id", "line_no", "exact", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line_no").alias("first_line_no"))

@@ -22,6 +22,7 @@ import os
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -35,20 +36,24 @@ from pyspark.sql import functions as F
 from kandela.operators.joins import checked_broadcast
 
 #: Distinct pieces of text whose ids a task keeps for the next texts.
-KNOWN_PIECES = 600_000
+KNOWN_PIECES = 1_000_000
 LONGEST_KNOWN = 40
 FRAME_BYTES = 16
 
 # The vocabulary's split pattern starts a new token at a space before a visible
 # character. Pieces cut there are encoded on their own with the same result.
 _PIECES = re.compile("(?= [!-~¡-¬®-ɏ])")
-_VISIBLE = re.compile(" ?[!-~¡-¬®-ɏ]+")
 # Texts of Latin letters and ASCII characters, without apostrophes (which can begin a
 # token inside a word) or runs of white space, are also cut between letters and others:
 # far fewer distinct pieces. A special token spelled out in a text must stay whole.
 _SIMPLE = re.compile("[ -&(-~\nÀ-ÖØ-öø-ɏ]*")
 _SIMPLE_PIECES = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+| ?[^ \nA-Za-zÀ-ÖØ-öø-ɏ]+|[ \n]")
+_LETTERS = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 _UNCUT = ("  ", " \n", "\n ", "\n\n", "<|")
+# Byte-level vocabularies write visible bytes as the character of that number, and the
+# others as characters from 256 on, in order.
+_HIDDEN = [byte for byte in range(256) if not (33 <= byte <= 126 or 161 <= byte <= 172 or byte >= 174)]
+_BYTE_CHARACTERS = {byte: chr(256 + place) for place, byte in enumerate(_HIDDEN)}
 
 
 def _pieces(text: str) -> list[str]:
@@ -66,7 +71,8 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
+        self.code = "H" if self.kind.itemsize == 2 else "I"
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -76,30 +82,24 @@ class PieceEncoder:
         known = self.known
         pieces = [_pieces(text) for text in texts]
         new = set().union(*pieces).difference(known)
-        words = [piece for piece in new if len(piece) <= LONGEST_KNOWN and _VISIBLE.fullmatch(piece)]
-        known.update(zip(words, self._encode_lines(words)))
+        words = list(filter(_LETTERS.fullmatch, new))
+        known.update(zip(words, map(self._encode_word, words)))
         others = list(new.difference(words))
         for start in range(0, len(others), 5_000):
             some = others[start : start + 5_000]
-            known.update(zip(some, map(self._bytes, self.tokenizer.encode_batch_fast(some, add_special_tokens=False))))
+            encodings = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            known.update(zip(some, (array(self.code, encoding.ids).tobytes() for encoding in encodings)))
         ids = [b"".join(map(known.__getitem__, each)) for each in pieces]
-        for piece in others:
+        for piece in new:
             if len(piece) > LONGEST_KNOWN:
                 del known[piece]
         return ids
 
-    def _bytes(self, encoding) -> bytes:
-        return np.array(encoding.ids, self.kind).tobytes()
-
-    def _encode_lines(self, words: list[str]) -> list[bytes]:
-        """Encode pieces without inner white space as the lines of one text, which takes
-        half the time; a line end is always a token of its own there."""
-        if not words:
-            return []
-        ids = np.array(self.tokenizer.encode_batch_fast(["\n".join(words)], add_special_tokens=False)[0].ids, self.kind)
-        ends = np.flatnonzero(ids == self.line_end) * self.kind.itemsize
-        data = ids.tobytes()
-        return [data[start:end] for start, end in zip([0, *(ends + self.kind.itemsize).tolist()], [*ends.tolist(), len(data)])]
+    def _encode_word(self, word: str) -> bytes:
+        """Letters after at most one space are never split before merging, so the merges
+        can be asked for directly, which saves a third of the time."""
+        word = word.replace(" ", "Ġ") if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+        return array(self.code, [token.id for token in self.model.tokenize(word)]).tobytes()
 
 
 @lru_cache(maxsize=1)
