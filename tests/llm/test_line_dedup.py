@@ -24,14 +24,14 @@ def brute(docs):
 def test_matches_a_comparison_of_all_pairs(spark):
     rng = random.Random(8)
     common = ["the", "of", "and", "in", "to"]
-    bases = [[rng.choice(common + [f"w{rng.randrange(60)}"]) for _ in range(rng.randrange(4, 25))] for _ in range(25)]
+    bases = [[rng.choice(common + [f"w{rng.randrange(400)}"]) for _ in range(rng.choice([4, 6, 12, 24, 260]))] for _ in range(25)]
     docs = [(900, None), (901, ""), (902, "a b c d e\r\na b\tc  d e")]
     for doc_id in range(90):
         lines = []
         for _ in range(rng.randrange(6)):
             words = list(rng.choice(bases))
-            for _ in range(rng.choice([0, 0, 1, 2, 4])):
-                words[rng.randrange(len(words))] = rng.choice(common + [f"w{rng.randrange(200)}"])
+            for _ in range(rng.choice([0, 0, 1, 2, 4, 25])):
+                words[rng.randrange(len(words))] = rng.choice(common + [f"w{rng.randrange(900)}"])
             lines.append(" ".join(words))
         docs.append((doc_id, "\n".join(lines)))
     want = brute(docs)
