@@ -26,7 +26,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kandela.operators.joins import checked_broadcast
 from kandela.session import checkpoint_dir
@@ -104,51 +103,7 @@ def importances(model, features: list[str]) -> dict[str, float]:
     return {f: float(v) for f, v in zip(features, values)}
 
 
-# Per-symbol logistic regression by Newton's method -----------------------------------------
-
-
-def _with_residuals(df: DataFrame, beta: str, x: str, y: str, w: str) -> DataFrame:
-    """Per row: the fitted probability's weighted residual ``_r`` and curvature ``_h``."""
-    z = F.aggregate(F.zip_with(F.col(beta), F.col(x), lambda b, v: b * v), F.lit(0.0), lambda acc, t: acc + t)
-    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
-    return df.withColumn("_p", p).withColumns(
-        {"_r": F.col(w) * (F.col("_p") - F.col(y)), "_h": F.col(w) * F.col("_p") * (F.lit(1.0) - F.col("_p"))}
-    )
-
-
-def _newton_terms(d: int, x: str) -> list:
-    """Aggregates of the penalised log-loss gradient and Hessian for one symbol; ``x``
-    holds the features followed by the constant 1 of the intercept."""
-    xs = [F.col(x)[j] for j in range(d + 1)]
-    grads = [F.sum(F.col("_r") * xs[j]).alias(f"g{j}") for j in range(d + 1)]
-    hess = [F.sum(F.col("_h") * xs[j] * xs[k]).alias(f"h{j}_{k}") for j in range(d + 1) for k in range(j, d + 1)]
-    return grads + hess
-
-
-def _newton_step(d: int, reg: float):
-    def step(batches):
-        for pdf in batches:
-            out_beta, out_move = [], []
-            for _, row in pdf.iterrows():
-                beta = np.asarray(row["beta"], dtype=float)
-                g = np.array([row[f"g{j}"] for j in range(d + 1)], dtype=float)
-                H = np.zeros((d + 1, d + 1))
-                for j in range(d + 1):
-                    for k in range(j, d + 1):
-                        H[j, k] = H[k, j] = row[f"h{j}_{k}"]
-                pen = np.full(d + 1, reg)
-                pen[d] = 0.0
-                g = g + pen * beta
-                H = H + np.diag(pen)
-                try:
-                    delta = np.linalg.solve(H, g)
-                except np.linalg.LinAlgError:
-                    delta = np.linalg.lstsq(H, g, rcond=None)[0]
-                out_beta.append((beta - delta).tolist())
-                out_move.append(float(np.max(np.abs(delta))))
-            yield pd.DataFrame({"symbol": pdf["symbol"], "beta": out_beta, "move": out_move})
-
-    return step
+# Per-symbol logistic regression ------------------------------------------------------------
 
 
 def fit_logistic_per_symbol(
@@ -160,35 +115,27 @@ def fit_logistic_per_symbol(
     tol: float = 1e-10,
 ) -> DataFrame:
     """Per-symbol coefficients ``(symbol, beta)`` minimising the weighted log-loss plus
-    ``0.5*reg*|b|^2`` over each symbol's train rows; the intercept is ``beta[-1]``."""
-    d = len(features)
-    train = rows.filter((F.col("split") == "train") & F.col("target").isNotNull()).select(
-        "symbol",
-        F.array(*[F.col(f).cast("double") for f in features], F.lit(1.0)).alias("_x"),
-        F.col("target").cast("double").alias("_y"),
-        F.col(weight_col).cast("double").alias("_w"),
-    )
+    ``0.5*reg*|b|^2`` over each symbol's train rows; the intercept is ``beta[-1]``.
+
+    One group holds one symbol's daily history, which the calendar bounds. A symbol whose
+    fit fails, for example for want of a second class, has no row.
+    """
+
+    def fit_one(pdf: pd.DataFrame) -> pd.DataFrame:
+        # Sums depend on the order of rows in their last digits.
+        pdf = pdf.sort_values("date", kind="stable")
+        try:
+            model = NumpyLogistic(reg, max_iter, tol).fit(
+                pdf[features].to_numpy(float), pdf["target"].to_numpy(float), pdf[weight_col].to_numpy(float)
+            )
+        except (ValueError, np.linalg.LinAlgError):
+            return pd.DataFrame({"symbol": [], "beta": []}, dtype=object)
+        return pd.DataFrame({"symbol": pdf["symbol"].iloc[:1], "beta": [model.beta_.tolist()]})
+
+    train = rows.filter((F.col("split") == "train") & F.col("target").isNotNull())
     checkpoint_dir(rows.sparkSession)
-    train = train.checkpoint(eager=True)
-    coef = train.select("symbol").distinct().withColumn("beta", F.array(*[F.lit(0.0)] * (d + 1)))
-    coef = coef.checkpoint(eager=True)
-    schema = T.StructType(
-        [
-            T.StructField("symbol", T.StringType()),
-            T.StructField("beta", T.ArrayType(T.DoubleType())),
-            T.StructField("move", T.DoubleType()),
-        ]
-    )
-    for _ in range(max_iter):
-        side, _ = checked_broadcast(coef)
-        fitted = _with_residuals(train.join(side, "symbol"), "beta", "_x", "_y", "_w")
-        stats = fitted.groupBy("symbol").agg(F.first("beta").alias("beta"), *_newton_terms(d, "_x"))
-        stepped = stats.mapInPandas(_newton_step(d, reg), schema).checkpoint(eager=True)
-        coef = stepped.select("symbol", "beta")
-        worst = stepped.agg(F.max("move")).first()[0]
-        if worst is None or worst < tol:
-            break
-    return coef
+    fitted = train.select("symbol", "date", "target", weight_col, *features).groupBy("symbol").applyInPandas(fit_one, "symbol string, beta array<double>")
+    return fitted.checkpoint(eager=True)
 
 
 def score_logistic(rows: DataFrame, coef: DataFrame, features: list[str], out: str = "p_lr") -> DataFrame:

@@ -28,16 +28,14 @@ def impute_median(df: DataFrame, features: list[str] = PREP_FEATURES, fit_on: st
     """
     sym = Window.partitionBy("symbol")
     fit = _is_train() if fit_on == "train" else F.lit(True)
-    out = df
+    filled = {}
     for f in features:
         x = F.col(f)
         usable = F.when(fit & x.isNotNull() & ~F.isnan(x), x)
         med = F.coalesce(F.median(usable).over(sym), F.lit(0.0))
         inf = F.abs(x) == F.lit(float("inf"))
-        out = out.withColumn(
-            f, F.when(x.isNull() | F.isnan(x), med).when(inf, F.lit(0.0)).otherwise(x)
-        )
-    return out
+        filled[f] = F.when(x.isNull() | F.isnan(x), med).when(inf, F.lit(0.0)).otherwise(x)
+    return df.withColumns(filled)
 
 
 def standardize(df: DataFrame, features: list[str] = PREP_FEATURES) -> DataFrame:

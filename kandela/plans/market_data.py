@@ -37,22 +37,33 @@ def ingest_daily_bars_to(spark: SparkSession, data_dir: str, clean_dir: str, qua
 
 
 def daily_bar_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw daily bars from the history start that the clean table leaves out, each with
-    its reason: an older fetch of a restated bar, a repeated copy, or an invalid value."""
+    """Raw daily bars that the clean table leaves out, each with its reason: a date before
+    the history's start, an older fetch of a restated bar, a copy, or an invalid value."""
     return quarantine_daily_bars(raw_bars(spark, data_dir))
 
 
 def bar_reconciliation(spark: SparkSession, data_dir: str, tolerance_pct: float = 1.0) -> DataFrame:
     """Vendor daily close (latest fetch, as traded) against the close resampled from trade
-    prints, per symbol and date where both exist, with the gap in percent and a flag when
-    it exceeds ``tolerance_pct``. Both sides are keyed aggregations on (symbol, date)."""
+    prints, for every symbol on every date that the trade feed covers.
+
+    ``status`` is ``agrees``, ``gap`` (beyond ``tolerance_pct``), ``bad_vendor_close``
+    (missing, NaN or 0), ``no_vendor_bar`` or ``no_prints``; ``gap_pct`` is null unless
+    both closes are usable."""
     raw = raw_bars(spark, data_dir)
-    vendor = raw.groupBy("symbol", "date").agg(F.max_by("close", "fetched_at").alias("vendor_close"))
-    vendor = vendor.filter(F.col("vendor_close").isNotNull() & ~F.isnan("vendor_close"))
     prints = resample(table(spark, data_dir, "ticks"), "day").select("symbol", "date", F.col("close").alias("print_close"))
-    joined = vendor.join(prints, ["symbol", "date"])
-    gap = F.lit(100.0) * F.try_divide(F.col("print_close") - F.col("vendor_close"), F.col("vendor_close"))
-    return joined.withColumn("gap_pct", gap).withColumn("flagged", F.abs(F.col("gap_pct")) > F.lit(tolerance_pct))
+    covered = F.broadcast(prints.select("date").distinct())  # at most one row for each day of the calendar
+    vendor = raw.join(covered, "date", "left_semi").groupBy("symbol", "date").agg(F.max_by("close", "fetched_at").alias("vendor_close"), F.lit(True).alias("_vendor"))
+    joined = vendor.join(prints, ["symbol", "date"], "full")
+    close = F.when(~F.isnan("vendor_close"), F.col("vendor_close"))
+    gap = F.lit(100.0) * F.try_divide(F.col("print_close") - close, close)
+    status = (
+        F.when(F.col("_vendor").isNull(), "no_vendor_bar")
+        .when(F.col("print_close").isNull(), "no_prints")
+        .when(F.col("gap_pct").isNull(), "bad_vendor_close")
+        .when(F.abs("gap_pct") > tolerance_pct, "gap")
+        .otherwise("agrees")
+    )
+    return joined.withColumn("gap_pct", gap).withColumn("status", status).drop("_vendor")
 
 
 def ingest_index_bars(spark: SparkSession, data_dir: str, symbol: str = DEFAULT_INDEX_SYMBOL) -> DataFrame:
@@ -226,6 +237,8 @@ FROM ranked
 WHERE fetched_at < latest OR copy_no > 1 OR volume IS NULL OR NOT coalesce(isfinite(open * _ratio), false)
     OR NOT coalesce(isfinite(high * _ratio), false) OR NOT coalesce(isfinite(low * _ratio), false)
     OR NOT coalesce(isfinite(close * _ratio), false)
+UNION ALL
+SELECT symbol, date, open, high, low, close, adj_close, volume, fetched_at, 'too_old' FROM daily_bars WHERE date < DATE '2014-01-01'
 """
 
 STREAM_MINUTE_BARS_SQL = """
@@ -252,11 +265,15 @@ SELECT symbol, minute_start AS as_of, round(close, 2) AS price, round(coalesce(c
 """
 
 BAR_RECONCILIATION_SQL = "WITH p AS (" + DAILY_BARS_FROM_PRINTS_SQL + """), v AS (
-    SELECT symbol, date, arg_max_null(close, fetched_at) AS vendor_close FROM daily_bars GROUP BY symbol, date
+    SELECT symbol, date, arg_max_null(close, fetched_at) AS vendor_close, true AS known
+    FROM daily_bars WHERE date IN (SELECT date FROM p) GROUP BY symbol, date
+), j AS (
+    SELECT coalesce(v.symbol, p.symbol) AS symbol, coalesce(v.date, p.date) AS date, vendor_close, p.close AS print_close, known,
+        CASE WHEN NOT isnan(vendor_close) THEN 100 * (p.close - vendor_close) / nullif(vendor_close, 0) END AS gap_pct
+    FROM v FULL JOIN p ON v.symbol = p.symbol AND v.date = p.date
 )
-SELECT v.symbol, v.date, v.vendor_close, p.close AS print_close,
-    100 * (p.close - v.vendor_close) / nullif(v.vendor_close, 0) AS gap_pct,
-    abs(100 * (p.close - v.vendor_close) / nullif(v.vendor_close, 0)) > 1.0 AS flagged
-FROM v JOIN p ON v.symbol = p.symbol AND v.date = p.date
-WHERE v.vendor_close IS NOT NULL AND NOT isnan(v.vendor_close)
+SELECT symbol, date, vendor_close, print_close, gap_pct,
+    CASE WHEN known IS NULL THEN 'no_vendor_bar' WHEN print_close IS NULL THEN 'no_prints'
+        WHEN gap_pct IS NULL THEN 'bad_vendor_close' WHEN abs(gap_pct) > 1.0 THEN 'gap' ELSE 'agrees' END AS status
+FROM j
 """

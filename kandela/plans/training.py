@@ -29,7 +29,7 @@ from kandela.operators.labels import (
 from kandela.operators.prep import PREP_FEATURES, class_weights, impute_median, standardize, with_class_weight
 from kandela.operators.windows import by_symbol
 from kandela.plans.dashboard import universe
-from kandela.plans.features import BASIC_FEATURES, FULL_FEATURES, TWO_DAY_FEATURES, basic_feature_table, indicator_table
+from kandela.plans.features import BASIC_FEATURES, FULL_FEATURES, MARKET_FEATURES, TWO_DAY_FEATURES, basic_feature_table, indicator_table
 from kandela.plans.indicator_jobs import (
     AVERAGE_TRUE_RANGE_SQL,
     CANDLE_SHAPE_SQL,
@@ -45,30 +45,34 @@ from kandela.plans.market_data import CLEAN_BARS_SQL, HISTORY_GATE_SQL
 from kandela.plans.inputs import clean_index, raw_bars, table
 from kandela.schemas import RESULTS
 from kandela.session import checkpoint_dir
-from kandela.sources.bars import clean_daily_bars, min_history_gate, symbol_partitions
+from kandela.sources.bars import clean_daily_bars, min_history_gate
 from kandela.sources.store import merge_result_store, pending_symbols, write_store_rows
+from kandela.sources.tables import path_exists
 
 MIN_HISTORY = 400
 KEY = ["symbol", "date"]
-# Up to this many features the logistic member is fitted by aggregated Newton steps.
-NEWTON_AGGREGATE_FEATURES = 16
+# Partitions of every training matrix; part of what a fitted model depends on.
+FIT_PARTITIONS = 32
 
 
 # Labelled frames and splits ------------------------------------------------------------------
 
 
-def labelled_frame(spark: SparkSession, data_dir: str, profile: str = "full", symbols: DataFrame | None = None) -> DataFrame:
+def labelled_frame(
+    spark: SparkSession, data_dir: str, profile: str = "full", symbols: DataFrame | None = None, market: bool = False
+) -> DataFrame:
     """Indicator rows of every symbol with ``target``, ``raw_bars`` and row positions.
 
-    ``full`` labels significant next-bar moves and includes the market context;
-    ``two_day`` labels the direction two bars ahead. ``symbols`` restricts the run.
+    ``full`` labels significant next-bar moves; ``two_day`` labels the direction two bars
+    ahead. ``symbols`` restricts the run. The index is read only for ``market`` columns,
+    which are 0 without it.
     """
     raw = raw_bars(spark, data_dir)
     if symbols is not None:
         wanted, _ = checked_broadcast(symbols.select("symbol"))
         raw = raw.join(wanted, "symbol", "left_semi")
     bars = clean_daily_bars(raw, with_raw_count=True)
-    index = clean_index(spark, data_dir) if profile == "full" else None
+    index = clean_index(spark, data_dir) if market and profile == "full" else None
     df = indicator_table(bars, index, profile)
     if profile == "full":
         df = label_significant_move(df)
@@ -100,7 +104,7 @@ def walk_forward_folds_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepared(spark: SparkSession, data_dir: str, features: list[str] = PREP_FEATURES, profile: str = "full") -> DataFrame:
     """Split rows with imputed, standardised features and balanced class weights."""
-    rows = split_frame(labelled_frame(spark, data_dir, profile))
+    rows = split_frame(labelled_frame(spark, data_dir, profile, market=not set(features).isdisjoint(MARKET_FEATURES)))
     rows = rows.select(*KEY, "target", "split", *features)
     return with_class_weight(standardize(impute_median(rows, features), features), "class_weight")
 
@@ -151,8 +155,8 @@ def split_accuracy_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weight_candidates_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The candidate table for every member count that occurs among the scored symbols."""
-    counts = standin_scores(spark, data_dir).select(F.size("probs").alias("n_members")).distinct()
+    """The candidate table for every ensemble size that occurs in the stored results."""
+    counts = table(spark, data_dir, "result_store").select(F.size("ensemble_models").alias("n_members")).distinct()
     table_ = ensemble.candidate_table(spark, list(range(1, ensemble.MAX_MEMBERS + 1)))
     # At most one row per possible member count, so the broadcast is bounded by construction.
     return table_.join(F.broadcast(counts), "n_members", "left_semi")
@@ -171,11 +175,17 @@ def tune_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # Members ------------------------------------------------------------------------------------
 
 
+def _fitting_order(matrix: DataFrame) -> DataFrame:
+    """A layout that depends on the rows alone. Tree fits draw their samples partition by
+    partition, so the same layout gives the same models under any session setting."""
+    return matrix.repartition(FIT_PARTITIONS, "symbol").sortWithinPartitions(*KEY)
+
+
 def training_matrix(spark: SparkSession, data_dir: str, features: list[str] = PREP_FEATURES, profile: str = "full") -> DataFrame:
     """Prepared rows with an assembled feature vector, materialised in the checkpoint folder."""
     checkpoint_dir(spark)
     rows = prepared(spark, data_dir, features, profile)
-    return models.assemble(rows, features).repartition(symbol_partitions(spark), "symbol").checkpoint(eager=True)
+    return _fitting_order(models.assemble(rows, features)).checkpoint(eager=True)
 
 
 def _scored(matrix: DataFrame, model, name: str) -> DataFrame:
@@ -272,14 +282,8 @@ def score_members(matrix: DataFrame, features: list[str], presets: dict | None =
     rows = matrix.filter(F.col("split").isin(models.SCORED_SPLITS))
     for name in ("rf", "et", "gb"):
         rows = models.score_with(fitted[name], rows, name)
-    if len(features) <= NEWTON_AGGREGATE_FEATURES:
-        coef = models.fit_logistic_per_symbol(matrix, features)
-        rows = models.score_logistic(rows, coef, features, "p_lr")
-    else:
-        # Wide feature sets: the same per-symbol optimum, solved inside each symbol's group,
-        # since the aggregated Hessian would need one aggregate per pair of features.
-        coef = models.fit_per_symbol(matrix, features).filter(F.col("reason").isNull())
-        rows = rows.join(coef.select(*KEY, F.col("p_up").alias("p_lr")), KEY, "left")
+    coef = models.fit_logistic_per_symbol(matrix, features)
+    rows = models.score_logistic(rows, coef, features, "p_lr")
     names = ["rf", "et", "gb", "lr"]
     for name in ("xgb", "lgbm"):
         if name in fitted:
@@ -440,11 +444,11 @@ def train_profile(
     started = time.time()
     checkpoint_dir(spark)
     features = FULL_FEATURES if profile == "full" else TWO_DAY_FEATURES
-    labelled = labelled_frame(spark, data_dir, profile, symbols).checkpoint(eager=True)
+    labelled = labelled_frame(spark, data_dir, profile, symbols, market=True).checkpoint(eager=True)
     splits = split_frame(labelled)
     rows = splits.select(*KEY, "target", "split", *features)
     rows = with_class_weight(standardize(impute_median(rows, features), features), "class_weight")
-    matrix = models.assemble(rows, features).repartition(symbol_partitions(spark), "symbol").checkpoint(eager=True)
+    matrix = _fitting_order(models.assemble(rows, features)).checkpoint(eager=True)
     if matrix.filter(F.col("split") == "train").isEmpty():
         # Nothing passed the gates (for example, every pending symbol lacks history).
         return spark.createDataFrame([], RESULTS), {}
@@ -569,10 +573,10 @@ def resume_training_run(
     Returns the merged store.
     """
     def stored() -> DataFrame:
-        try:
-            return spark.read.parquet(store_dir).select("symbol")
-        except Exception:
+        # Only an absent store counts as empty; one that can't be read stops the run.
+        if not path_exists(spark, store_dir):
             return spark.createDataFrame([], "symbol string")
+        return spark.read.parquet(store_dir).select("symbol")
 
     uni = universe(spark, data_dir)
     todo = uni.select("symbol").join(table(spark, data_dir, "result_store").select("symbol"), "symbol", "left_anti")
@@ -780,12 +784,11 @@ sc AS (
 _BLEND4 = "((val.p1 * c.w1 + val.p2 * c.w2) + val.p3 * c.w3) + val.p4 * c.w4"
 _NNZ4 = "(CASE WHEN w1 <> 0 THEN 1 ELSE 0 END + CASE WHEN w2 <> 0 THEN 1 ELSE 0 END + CASE WHEN w3 <> 0 THEN 1 ELSE 0 END + CASE WHEN w4 <> 0 THEN 1 ELSE 0 END)"
 
-WEIGHT_CANDIDATES_SQL = "WITH s AS (" + CHRONO_SPLIT_SQL + """), c(candidate_id, w1, w2, w3, w4) AS (VALUES
-    """ + _candidate_values(4, ensemble.TUNE_DRAWS) + """
-)
-SELECT 4 AS n_members, CAST(candidate_id AS INTEGER) AS candidate_id, [w1, w2, w3, w4] AS weights
-FROM c WHERE EXISTS (SELECT 1 FROM s)
-"""
+WEIGHT_CANDIDATES_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT {m} AS n_members, CAST(cid AS INTEGER) AS candidate_id, [{', '.join(f'w{i}' for i in range(m))}] AS weights "
+    f"FROM (VALUES {_candidate_values(m, ensemble.TUNE_DRAWS)}) AS c(cid, {', '.join(f'w{i}' for i in range(m))})"
+    for m in range(1, ensemble.MAX_MEMBERS + 1)
+) + ") WHERE n_members IN (SELECT len(ensemble_models) FROM result_store)"
 
 TUNED_ENSEMBLE_SQL = _STANDIN_PROBS + """, c(cid, w1, w2, w3, w4) AS (VALUES
     """ + _candidate_values(4, ensemble.TUNE_DRAWS) + """

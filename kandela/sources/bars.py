@@ -104,7 +104,7 @@ def clean_daily_bars(
 def quarantine_daily_bars(raw: DataFrame, start: dt.date = HISTORY_START) -> DataFrame:
     """Rows of the raw bars that the clean table leaves out, each with a reason.
 
-    ``superseded``: an older fetch of a bar that was fetched again later.
+    ``too_old``: a date before ``start``. ``superseded``: an older fetch of a bar that was fetched again later.
     ``copy``: a repeat of the kept fetch (rows equal in symbol, date and fetch time are
     identical). ``invalid``: the kept fetch, dropped for a missing, NaN or infinite
     adjusted price or volume.
@@ -126,7 +126,8 @@ def quarantine_daily_bars(raw: DataFrame, start: dt.date = HISTORY_START) -> Dat
     first = kept.filter(invalid).select(*cols, F.lit("invalid").alias("reason"))
     copies = kept.filter(F.col("_n") > 1).select(*cols, F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("_k"))
     copies = copies.select(*cols, F.lit("copy").alias("reason"))
-    return superseded.unionByName(first).unionByName(copies)
+    too_old = raw.filter(F.col("date") < F.lit(start)).withColumn("reason", F.lit("too_old"))
+    return superseded.unionByName(first).unionByName(copies).unionByName(too_old)
 
 
 def clean_index_bars(raw: DataFrame, symbol: str = DEFAULT_INDEX_SYMBOL, start: dt.date = HISTORY_START) -> DataFrame:

@@ -7,9 +7,10 @@ kept. When the listing cannot be read at all, a backup table is used whole inste
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from kandela.sources.tables import require_columns
 
@@ -70,7 +71,8 @@ def read_listing_or_backup(spark: SparkSession, listing_path: str, backup: DataF
     """
     try:
         listing = spark.read.parquet(listing_path)
-    except AnalysisException:
+        listing.limit(1).collect()
+    except (PySparkException, Py4JJavaError):  # absent, truncated or not a table at all
         return backup
     return require_columns(listing, ["line_no", "symbol_code", "company_name"], "listing")
 

@@ -37,3 +37,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructTy
     stored = spark.read.parquet(path)
     require_columns(stored, schema.fieldNames(), name)
     return spark.read.schema(schema).parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark can read."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)

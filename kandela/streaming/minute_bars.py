@@ -5,8 +5,8 @@ a NULL price is ignored; a print is late, and ignored, when it is received more
 ``lateness`` after the end of its UTC minute.
 
 Each micro-batch keeps the first-received row per ``tick_id`` within the batch, drops
-ids already counted in earlier batches (a log of counted ids, read back only for the
-last ``horizon`` of arrival time, which bounds that state), applies the price and
+ids already counted in earlier batches, however long ago (a log of counted ids, stored by
+ranges of ids, of which a batch reads only those it contains), applies the price and
 lateness rules, and appends *partial* bars per (symbol, minute) for that batch. A minute
 whose prints span several batches has several partial rows; ``combine_partials`` merges
 them into final bars. The lateness rule depends only on each print, so no window waits
@@ -22,12 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kandela.operators.ticks import utc_date, utc_minute
+from kandela.operators.ticks import utc_minute
 from kandela.schemas import TICKS
 from kandela.streaming.batch_sink import append_batch, read_batches
 
 LATENESS = dt.timedelta(minutes=10)
-SEEN_HORIZON = dt.timedelta(days=2)
+# Ids in one range of the log. Ids grow with time, so a batch touches few ranges.
+IDS_PER_RANGE = 10_000_000
 
 PARTIAL_BARS = T.StructType(
     [
@@ -47,8 +48,7 @@ PARTIAL_BARS = T.StructType(
 SEEN_IDS = T.StructType(
     [
         T.StructField("tick_id", T.LongType()),
-        T.StructField("received_at", T.TimestampType()),
-        T.StructField("received_date", T.DateType()),
+        T.StructField("id_range", T.LongType()),
     ]
 )
 
@@ -81,6 +81,10 @@ def combine_partials(partials: DataFrame) -> DataFrame:
     )
 
 
+def id_range() -> F.Column:
+    return F.floor(F.col("tick_id") / IDS_PER_RANGE).alias("id_range")
+
+
 def counted_prints(batch: DataFrame, seen: DataFrame, lateness: dt.timedelta = LATENESS) -> tuple[DataFrame, DataFrame]:
     """``(counted, new_ids)`` for one batch: prints that count, and every id seen first now."""
     payload = F.struct("symbol", "ts", "price", "volume", "received_at")
@@ -91,30 +95,24 @@ def counted_prints(batch: DataFrame, seen: DataFrame, lateness: dt.timedelta = L
         F.unix_micros(minute) + F.lit(int((dt.timedelta(minutes=1) + lateness).total_seconds() * 1_000_000))
     )
     counted = new.filter(F.col("price").isNotNull() & (F.col("received_at") <= deadline)).withColumn("minute_start", minute)
-    ids = new.select("tick_id", "received_at", utc_date(F.col("received_at")).alias("received_date"))
+    ids = new.select("tick_id", id_range())
     return counted, ids
 
 
-def minute_bar_writer(out_dir: str, lateness: dt.timedelta = LATENESS, horizon: dt.timedelta = SEEN_HORIZON):
+def minute_bar_writer(out_dir: str, lateness: dt.timedelta = LATENESS):
     """The ``foreachBatch`` function: appends partial bars and the counted-id log."""
     bars_dir, seen_dir = os.path.join(out_dir, "bars"), os.path.join(out_dir, "seen")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
-        lo = batch.agg(F.min("received_at")).first()[0]
-        if lo is None:
-            batch.unpersist()
-            return
-        since = lo - horizon
-        seen = read_batches(spark, seen_dir, SEEN_IDS).filter(
-            (F.col("received_date") >= F.lit(since.date())) & (F.col("received_at") >= F.lit(since))
-        )
+        ranges = [row.id_range for row in batch.select(id_range()).distinct().collect()]
+        seen = read_batches(spark, seen_dir, SEEN_IDS).filter(F.col("id_range").isin(ranges))
         counted, ids = counted_prints(batch, seen, lateness)
         # Bars first: a replay after a failure between the two writes recomputes the same
         # bars (still absent from the id log) and skips them, then records the ids.
         append_batch(partial_bars(counted), bars_dir, batch_id)
-        append_batch(ids, seen_dir, batch_id)
+        append_batch(ids, seen_dir, batch_id, partition_by="id_range")
         batch.unpersist()
 
     return write

@@ -91,3 +91,11 @@ def test_per_symbol_fit_failures_are_written_as_rejects(spark):
     scores = fit_per_symbol_models(df, ["a", "b"], rejects_dir=rejects)
     assert {r.symbol for r in scores.collect()} == {"GOOD"}
     assert [(r.symbol, r.reason) for r in spark.read.parquet(rejects).collect()] == [("ONECLASS", "fit")]
+
+
+def test_truncated_listing_uses_the_whole_backup(spark, tmp_path):
+    # A made-up backup listing and a file cut off in the middle.
+    backup = spark.createDataFrame([(1, "BAK", "Backup Ltd")], "line_no long, symbol_code string, company_name string")
+    path = tmp_path / "listing.parquet"
+    path.write_bytes(b"PAR1" + b"x" * 50)
+    assert [row.code for row in listing.build_universe(listing.read_listing_or_backup(spark, str(path), backup)).collect()] == ["BAK"]

@@ -8,6 +8,7 @@ import tempfile
 import pandas as pd
 
 from kandela.plans.inputs import table
+from kandela.streaming.batch_sink import append_batch, read_batches
 from kandela.streaming.latest_quote import read_latest_quotes, start_latest_quote
 from kandela.streaming.minute_bars import read_minute_bars, start_minute_bars
 
@@ -85,3 +86,26 @@ def test_stream_quotes_equal_last_two_minutes(spark, small_dir):
         assert quotes[symbol].price == round(last["close"], 2)
         assert abs(quotes[symbol].delta - round(delta, 2)) < 1e-9
         assert pd.Timestamp(quotes[symbol].as_of) == last["minute_start"]
+
+
+def test_a_print_resent_after_days_counts_once(spark, tmp_path):
+    """Made-up prints: the same trade arrives again three days later, in another batch."""
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    ts = pd.Timestamp("2024-12-02 04:00:30", tz="UTC")
+    for part, received in enumerate([ts, ts + pd.Timedelta(days=3)]):
+        rows = pd.DataFrame({"tick_id": [7], "symbol": ["AAA.NS"], "ts": [received], "price": [10.0], "volume": [5], "received_at": [received]})
+        rows.to_parquet(feed / f"part{part}.parquet", index=False, coerce_timestamps="us")
+        start_minute_bars(spark, str(feed), out, ckpt).awaitTermination()
+    assert [row.n_ticks for row in read_minute_bars(spark, out).collect()] == [1]
+
+
+def test_uncommitted_attempts_are_not_read(spark, tmp_path):
+    root = str(tmp_path / "log")
+    rows = spark.createDataFrame([(1,)], "x long")
+    assert append_batch(rows, root, 0) and not append_batch(rows, root, 0)
+    rows.write.parquet(f"{root}/batch=1/attempt=torn")
+    os.remove(f"{root}/batch=1/attempt=torn/_SUCCESS")
+    assert read_batches(spark, root, rows.schema).count() == 1
+    assert read_batches(spark, str(tmp_path / "none"), rows.schema).count() == 0
