@@ -9,7 +9,8 @@ information needed to name the entity, its disclosure is near 1:
 
 Terms come from the words around an entity's occurrences. Contexts that are copies of
 each other count once, so a document that was copied a thousand times reveals no more
-than one. Terms above the threshold are marked wherever they occur, and can be replaced
+than one. Near copies mostly count once too: a context is known by the smallest hash of
+its words, which most edits leave as it is. Terms above the threshold are marked wherever they occur, and can be replaced
 by their kind like the entities themselves.
 """
 
@@ -29,7 +30,7 @@ KINDS = ("email", "ip", "card", "phone")
 #: Words on each side of an entity that count as its context.
 CONTEXT_WORDS = 4
 #: Different contexts in which a term must stand near an entity to say anything about it.
-LEAST_CONTEXTS = 3
+LEAST_CONTEXTS = 5
 DISCLOSURE_LIMIT = 0.9
 #: Terms that are looked for at once; with more, the texts are read once for each block.
 BLOCK_TERMS = 200_000
@@ -116,9 +117,10 @@ def _mark_entities(docs: DataFrame) -> DataFrame:
                 around = []
                 for span in spans[-1]:
                     entity = xxh64_intdigest(text[span["start"] : span["end"]].lower()) >> 1
-                    words = _context(text, span["start"], span["end"])
-                    context = xxh64_intdigest(" ".join(words)) >> 1
-                    around += [{"entity": entity, "context": context, "term": word} for word in set(words)]
+                    words = {word: xxh64_intdigest(word) >> 1 for word in _context(text, span["start"], span["end"])}
+                    least = [*sorted(words.values())[:2], 0, 0]
+                    # A term's context is known by the smallest hash of the other words.
+                    around += [{"entity": entity, "context": least[own == least[0]], "term": word} for word, own in words.items()]
                 near.append(around)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(spans, _SPANS), pa.array(near, _NEAR)], ["doc_id", "spans", "near"]
