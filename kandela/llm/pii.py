@@ -106,7 +106,7 @@ def _context(text: str, start: int, end: int) -> list[str]:
 
 
 def _mark_entities(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``spans`` and ``near`` (entity, context and term of every neighbour)."""
+    """``doc_id``, ``spans`` and ``near`` (every word near an entity)."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,13 +114,13 @@ def _mark_entities(docs: DataFrame) -> DataFrame:
             for text in batch.column("text").to_pylist():
                 found = find_entities(text) if text else {}
                 spans.append([{"kind": kind, "start": s, "end": e} for kind, each in found.items() for s, e in each])
-                around = []
+                around, copy = [], xxh64_intdigest(text or "") >> 1
                 for span in spans[-1]:
                     entity = xxh64_intdigest(text[span["start"] : span["end"]].lower()) >> 1
                     words = {word: xxh64_intdigest(word) >> 1 for word in _context(text, span["start"], span["end"])}
                     least = [*sorted(words.values())[:2], 0, 0]
                     # A term's context is known by the smallest hash of the other words.
-                    around += [{"entity": entity, "context": least[own == least[0]], "term": word} for word, own in words.items()]
+                    around += [{"entity": entity, "context": least[own == least[0]], "copy": copy, "term": word} for word, own in words.items()]
                 near.append(around)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(spans, _SPANS), pa.array(near, _NEAR)], ["doc_id", "spans", "near"]
@@ -128,12 +128,12 @@ def _mark_entities(docs: DataFrame) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        mark, f"doc_id {kind}, spans array<struct<kind: string, start: int, end: int>>, near array<struct<entity: bigint, context: bigint, term: string>>"
+        mark, f"doc_id {kind}, spans array<struct<kind: string, start: int, end: int>>, near array<struct<entity: bigint, context: bigint, copy: bigint, term: string>>"
     )
 
 
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-_NEAR = pa.list_(pa.struct([("entity", pa.int64()), ("context", pa.int64()), ("term", pa.string())]))
+_NEAR = pa.list_(pa.struct([("entity", pa.int64()), ("context", pa.int64()), ("copy", pa.int64()), ("term", pa.string())]))
 
 
 def _disclosure(of_term: str) -> Column:
@@ -141,20 +141,21 @@ def _disclosure(of_term: str) -> Column:
     return 1 + F.log(F.col("together") / F.col(of_term)) / F.col("information")
 
 
-def suspicious_terms(near: DataFrame, limit: float = DISCLOSURE_LIMIT, least: int = LEAST_CONTEXTS) -> DataFrame:
-    """Terms near protected entities that could reveal one, going by these contexts only.
+def suspicious_terms(near: DataFrame, texts: int, limit: float = DISCLOSURE_LIMIT, least: int = LEAST_CONTEXTS) -> DataFrame:
+    """Terms near protected entities that could reveal one, going by these places only.
 
-    ``near`` has ``entity``, ``context`` and ``term``; repeated rows count once. Returns
-    ``term``, ``together``, ``of_term`` and ``information`` for each pair at or above the
-    limit. Other occurrences of a term can only lower its disclosure.
+    ``near`` has ``entity``, ``context``, ``copy`` (the same for equal texts) and
+    ``term``; repeated rows count once. ``texts`` is the corpus' size. Returns ``term``,
+    ``together`` and ``of_term`` (numbers of texts) and ``information`` for each pair at
+    or above the limit. Other occurrences of a term can only lower its disclosure.
     """
-    contexts = near.distinct().checkpoint()
-    total = contexts.select("entity", "context").distinct()
-    n = max(total.count(), 2)
-    entities = total.groupBy("entity").agg(F.greatest(-F.log(F.count("*") / n), F.lit(1e-9)).alias("information"))
-    terms = contexts.groupBy("term").agg(F.count("*").alias("of_term"))
-    pairs = contexts.groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= least)
-    return pairs.join(entities, "entity").join(terms, "term").where(_disclosure("of_term") >= limit).drop("entity")
+    places = near.distinct().checkpoint()
+    rare = F.greatest(-F.log(F.count_distinct("copy") / max(texts, 1)), F.lit(1e-9))
+    entities = places.groupBy("entity").agg(rare.alias("information"))
+    terms = places.groupBy("term").agg(F.count_distinct("copy").alias("of_term"))
+    pairs = places.groupBy("entity", "term").agg(F.count_distinct("copy").alias("together"), F.count_distinct("context").alias("contexts"))
+    known = pairs.where(F.col("contexts") >= least).join(entities, "entity").join(terms, "term")
+    return known.where(_disclosure("of_term") >= limit).select("term", "together", "of_term", "information")
 
 
 def find_personal_data(docs: DataFrame, limit: float = DISCLOSURE_LIMIT, least: int = LEAST_CONTEXTS) -> DataFrame:
@@ -166,10 +167,8 @@ def find_personal_data(docs: DataFrame, limit: float = DISCLOSURE_LIMIT, least:
     """
     checkpoint_dir(docs.sparkSession)
     marked = _mark_entities(docs).checkpoint()
-    suspects = suspicious_terms(marked.select(F.inline("near")), limit, least).checkpoint()
-    blocks = -(-suspects.count() // BLOCK_TERMS)
-    if not blocks:
-        return marked.select("doc_id", "spans")
+    suspects = suspicious_terms(marked.select(F.inline("near")), docs.count(), limit, least).checkpoint()
+    blocks = 1 + suspects.count() // BLOCK_TERMS
     keyed = docs.select("doc_id", "text", F.lit(None).cast("array<struct<kind: string, start: int, end: int>>").alias("spans"))
     for block in range(blocks):
         some = suspects.where(F.pmod(F.xxhash64("term"), F.lit(blocks)) == block)  # about BLOCK_TERMS rows

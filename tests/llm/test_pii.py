@@ -55,17 +55,17 @@ def test_revealing_terms_are_marked(spark):
     rng = random.Random(2)
     word = lambda: rng.choice(["river", "stone", "cloud", "paper", "green", "walks", "under", "quiet"])
     some = lambda n: " ".join(word() for _ in range(n))
-    rows = [f"{some(3)} place{i} zorbo day{i} zorbo.k@example.com at{i} by{i} {some(3)}" for i in range(12)]
+    rows = [f"{some(3)} place{i} zorbo day{i} zorbo.k@example.com at{i} by{i} {some(3)}" for i in range(60)]
     rows += [f"{some(5)} someone wrote to user{i}@example.com {some(4)}" for i in range(40)]
     rows += [f"yesterday Zorbo slept {some(3)}", None, "", rows[-1]]
     docs = spark.createDataFrame([(i, text, "x") for i, text in enumerate(rows)], "doc_id long, text string, spans string")
     spans = {row.doc_id: [tuple(span) for span in row.spans] for row in find_personal_data(docs).collect()}
     assert len(spans) == len(rows)
-    assert spans[52] == [("term", 10, 15)]
-    assert redact(rows[52], spans[52]).startswith("yesterday <term> slept")
+    assert spans[100] == [("term", 10, 15)]
+    assert redact(rows[100], spans[100]).startswith("yesterday <term> slept")
     assert [kind for kind, _, _ in spans[0]][:1] == ["email"] and ("term") in [kind for kind, _, _ in spans[0]]
-    assert [kind for kind, _, _ in spans[20]] == ["email"]
-    assert spans[53] == spans[54] == []
+    assert [kind for kind, _, _ in spans[70]] == ["email"]
+    assert spans[101] == spans[102] == []
 
 
 def test_a_term_common_elsewhere_reveals_nothing(spark):
