@@ -5,12 +5,16 @@ refresh reads only the stored state (one row per symbol: the last stored date, e
 smoothed value and running sum) and the last ``TAIL_ROWS`` stored bars, which cover the
 longest trailing window. Smoothing resumes from the stored values and running sums from
 the stored totals, so the new rows get exactly the values a full recomputation gives.
-Symbols with a shorter stored history than the tail, or without stored state, are
-recomputed from their whole (short) history instead.
+Symbols that can't resume this way are recomputed from their whole history instead: those
+with fewer stored bars than the tail, those with a smoothed value that isn't seeded yet
+(after long flat stretches), and those whose tail begins without an index close to carry.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +27,8 @@ from kandela.plans.inputs import clean_bars, clean_index
 
 # Stored rows needed before the first new row: the 252-row channel plus the one-row lag.
 TAIL_ROWS = 300
+# The market columns look back at most this many rows, relative returns and beta included.
+MARKET_ROWS = 100
 SECOND_PASS = ["MACD_sig", "ADX"]
 RUNNING_SUMS = ["OBV", "_cum_tpv", "_cum_v"]
 
@@ -60,14 +66,20 @@ def refresh_features(
     after each symbol's last stored date.
     """
     state = feature_state(stored, market=profile == "full" and index is not None)
-    side = state.filter(F.col("_st_rows") >= tail_rows)
+    seeded = [F.col(c).isNotNull() for c in state.columns if c.startswith("_st_")]
+    side = state.filter((F.col("_st_rows") >= tail_rows) & reduce(and_, seeded))
     newest_first = Window.partitionBy("symbol").orderBy(F.col("date").desc())
     bar_cols = ["symbol", "date", "open", "high", "low", "close", "volume"]
     tail = (
         stored.withColumn("_r", F.row_number().over(newest_first))
         .filter(F.col("_r") <= tail_rows)
-        .select(*bar_cols, F.col("ATR").alias("_tail_ATR"))
+        .select(*bar_cols, "_r", F.col("ATR").alias("_tail_ATR"))
     )
+    if index is not None and profile == "full":
+        dated = index.filter(F.col("close").isNotNull()).select("date").distinct()
+        carried = tail.filter(F.col("_r") > MARKET_ROWS).join(dated, "date", "left_semi").select("symbol").distinct()
+        side = side.join(carried, "symbol", "left_semi")
+    tail = tail.drop("_r")
     arrivals = new_bars.select(*bar_cols).withColumn("_tail_ATR", F.lit(None).cast("double"))
     frame = tail.withColumn("_new", F.lit(False)).unionByName(arrivals.withColumn("_new", F.lit(True)))
     resumable = join_measured(frame, side, "symbol", "inner").withColumn("_seed", F.col("date") == F.col("_st_date"))

@@ -199,11 +199,11 @@ def test_quarantine_and_clean_bars_account_for_every_raw_row(spark, odd_dir):
     from kandela.plans.inputs import clean_bars, raw_bars
     from kandela.plans.market_data import daily_bar_quarantine
 
-    raw = raw_bars(spark, odd_dir).filter(F.col("date") >= F.lit(dt.date(2014, 1, 1)))
+    raw = raw_bars(spark, odd_dir)
     quarantined = daily_bar_quarantine(spark, odd_dir)
     assert raw.count() == clean_bars(spark, odd_dir).count() + quarantined.count()
     reasons = {r.reason for r in quarantined.select("reason").distinct().collect()}
-    assert reasons <= {"superseded", "copy", "invalid"} and "invalid" in reasons
+    assert reasons <= {"superseded", "copy", "invalid", "too_old"} and {"invalid", "too_old"} <= reasons
 
 
 def test_adjustment_undefined_ratio_gives_null_prices(spark):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from kandela.plans.features import FULL_FEATURES, indicator_table
@@ -15,6 +16,24 @@ def test_refresh_equals_full_recomputation(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     bars = clean_bars(spark, data_dir)
     index = clean_index(spark, data_dir)
+    check_refresh(bars, index)
+
+
+def test_refresh_after_flat_prices_and_with_a_sparse_index(spark):
+    """Made-up bars: 340 days without any move, and an index that stops early."""
+    rng = np.random.default_rng(3)
+    close = np.r_[np.full(340, 100.0), 100 + rng.normal(size=60).cumsum()]
+    move = np.r_[np.zeros(340), np.ones(60)]
+    days = pd.bdate_range("2020-01-01", periods=400).date
+    rows = [("AAA.NS", d, float(c), float(c + m), float(c - m), float(c), 1000) for d, c, m in zip(days, close, move)]
+    steady = 100 + rng.normal(size=400).cumsum()
+    rows += [("BBB.NS", d, float(c), float(c + 1), float(c - 1), float(c), 1000 + i) for i, (d, c) in enumerate(zip(days, steady))]
+    bars = spark.createDataFrame(rows, "symbol string, date date, open double, high double, low double, close double, volume long")
+    index = spark.createDataFrame([row[1:] for row in rows[:90]], "date date, open double, high double, low double, close double, volume long")
+    check_refresh(bars, index)
+
+
+def check_refresh(bars, index):
     history, new = split_recent(bars, 15)
     stored = indicator_table(history, index, "full")
     got = refresh_features(stored, new, index, "full").toPandas().set_index(["symbol", "date"]).sort_index()
