@@ -52,7 +52,7 @@ from kandela.sources.tables import path_exists
 MIN_HISTORY = 400
 KEY = ["symbol", "date"]
 # Partitions of every training matrix; part of what a fitted model depends on.
-FIT_PARTITIONS = 32
+FIT_PARTITIONS = 16
 
 
 # Labelled frames and splits ------------------------------------------------------------------
