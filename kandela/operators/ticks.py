@@ -45,7 +45,9 @@ def resample(ticks: DataFrame, interval: str = "minute", out_col: str | None = N
     else:
         raise ValueError("interval must be 'minute' or 'day'")
     prints = first_copies(ticks).filter(F.col("price").isNotNull()).withColumn(out_col, bucket)
-    order = F.struct("ts", "tick_id")
+    # One number that orders by trade time, then id. Unlike a struct it is aggregated by
+    # hashing, without sorting the feed.
+    order = F.expr("cast(unix_micros(ts) as decimal(19, 0)) * 10000000000000000000BD + tick_id")
     return prints.groupBy("symbol", out_col).agg(
         F.min_by("price", order).alias("open"),
         F.max("price").alias("high"),
