@@ -235,14 +235,17 @@ def fit_per_symbol_models(rows: DataFrame, features: list[str], rejects_dir: str
     """Per-symbol fits with any estimator; failures are written to ``rejects_dir``."""
     out = models.fit_per_symbol(rows, features, make_estimator)
     if rejects_dir is not None:
+        checkpoint_dir(rows.sparkSession)
+        out = out.checkpoint(eager=True)  # fitted once for both outputs
         out.filter(F.col("reason").isNotNull()).select("symbol", "reason").write.mode("append").parquet(rejects_dir)
     return out.filter(F.col("reason").isNull()).drop("reason")
 
 
 def fit_per_symbol_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-symbol fits of any estimator (default: balanced logistic); failures become rejects."""
-    rows = prepared(spark, data_dir)
-    return fit_per_symbol_models(rows, PREP_FEATURES)
+    """Per-symbol fits of any estimator (default: balanced logistic); failures go to a
+    rejects table in the checkpoint folder."""
+    rejects = f"{checkpoint_dir(spark).rstrip('/')}/fit-rejects-{uuid.uuid4().hex}"
+    return fit_per_symbol_models(prepared(spark, data_dir), PREP_FEATURES, rejects)
 
 
 def fit_concurrently(fits: dict, optional: tuple = ()) -> dict:
