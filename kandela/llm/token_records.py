@@ -24,7 +24,6 @@ import uuid
 import zlib
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +35,7 @@ from pyspark.sql import functions as F
 from kandela.operators.joins import checked_broadcast
 
 #: Distinct pieces of text whose ids a task keeps for the next texts.
-KNOWN_PIECES = 1_000_000
+KNOWN_PIECES = 300_000
 LONGEST_KNOWN = 40
 FRAME_BYTES = 16
 
@@ -102,12 +101,6 @@ class PieceEncoder:
         return array(self.code, [token.id for token in self.model.tokenize(word)]).tobytes()
 
 
-@lru_cache(maxsize=1)
-def _encoder(path: str) -> PieceEncoder:
-    """One encoder for all tasks of a Python worker, which thus share known pieces."""
-    return PieceEncoder(path)
-
-
 def masked_checksum(data: bytes) -> int:
     crc = zlib.crc32(data)
     return (((crc >> 15) | (crc << 17)) + 0xA282EAD8) & 0xFFFFFFFF
@@ -151,7 +144,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_path: str, end_i
     system.create_dir(path, recursive=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_path)
+        encoder = PieceEncoder(tokenizer_path)
         end = np.array([end_id], encoder.kind).tobytes()
         part = TaskContext.get().partitionId()
         name = f"part-{part:06d}-{uuid.uuid4().hex}.records"
