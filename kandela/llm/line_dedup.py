@@ -31,8 +31,6 @@ from kandela.operators.joins import checked_broadcast
 from kandela.session import checkpoint_dir
 
 SIMILAR_FROM = 0.8
-#: Shorter lines are kept as they are: equal short lines are rarely copies.
-LEAST_WORDS = 5
 BUCKETS = 1 << 16
 #: Two lines must share one more of their first words for each so many words they have.
 WORDS_PER_MATCH = 48
@@ -69,9 +67,9 @@ def _hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return line[new], hashes[new]
 
 
-def _lines_of(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Chunks of lines: document ids, line numbers, numbers of different words, and the
-    hashes of all those words one line after the other."""
+def _lines_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Chunks of lines that have words: document ids, line numbers, numbers of different
+    words, and the hashes of all those words one line after the other."""
     for batch in batches:
         every_id, every_text = batch.column("doc_id").to_numpy(), [text or b"" for text in batch.column("text").to_pylist()]
         chunk = np.cumsum([len(text) for text in every_text]) // CHUNK_BYTES
@@ -82,21 +80,21 @@ def _lines_of(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[t
             n_lines = np.array([text.count(b"\n") + 1 for text in texts])
             sizes = np.bincount(line, minlength=n_lines.sum())
             numbers = np.arange(len(sizes)) - np.repeat(np.cumsum(n_lines) - n_lines, n_lines)
-            enough = sizes >= least_words
-            if enough.any():
-                yield np.repeat(every_id[low:high], n_lines)[enough], numbers[enough], sizes[enough], hashes[enough[line]]
+            filled = sizes > 0
+            if filled.any():
+                yield np.repeat(every_id[low:high], n_lines)[filled], numbers[filled], sizes[filled], hashes
 
 
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
 
 
-def _rarity(docs: DataFrame, least_words: int) -> np.ndarray:
+def _rarity(docs: DataFrame) -> np.ndarray:
     """For each bucket of words, the number of lines with one of them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(BUCKETS, np.int64)
-        for *_, hashes in _lines_of(batches, least_words):
+        for *_, hashes in _lines_of(batches):
             totals += np.bincount((hashes % BUCKETS).astype(np.int64), minlength=BUCKETS)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(totals)], ["bucket", "lines"])
 
@@ -106,13 +104,13 @@ def _rarity(docs: DataFrame, least_words: int) -> np.ndarray:
     return rarity
 
 
-def _described_lines(docs: DataFrame, rarity: np.ndarray, similar_from: float, least_words: int) -> DataFrame:
+def _described_lines(docs: DataFrame, rarity: np.ndarray, similar_from: float) -> DataFrame:
     """``doc_id``, ``line_no``, ``words`` (a hash of the line's set of words), ``n`` (how
     many), ``parity`` and ``first_words``, the rarest of them, rarest first."""
     shared = docs.sparkSession.sparkContext.broadcast(rarity)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, numbers, sizes, hashes in _lines_of(batches, least_words):
+        for ids, numbers, sizes, hashes in _lines_of(batches):
             line = np.repeat(np.arange(len(sizes)), sizes)
             hashes = hashes[np.lexsort((hashes, shared.value[hashes % BUCKETS], line))]
             start = np.r_[0, np.cumsum(sizes)]
@@ -129,26 +127,26 @@ def _described_lines(docs: DataFrame, rarity: np.ndarray, similar_from: float, l
     return _texts(docs).mapInArrow(describe, "doc_id long, line_no int, words long, n int, parity long, first_words array<long>")
 
 
-def repeated_lines(docs: DataFrame, similar_from: float = SIMILAR_FROM, least_words: int = LEAST_WORDS) -> DataFrame:
+def repeated_lines(docs: DataFrame, similar_from: float = SIMILAR_FROM) -> DataFrame:
     """Every line that repeats an earlier one, in order of ``doc_id`` and line.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Returns ``doc_id``,
     ``line_no`` (from 0), ``exact`` (the set of words is the same) and ``first``, the place
     of the earliest line with the same words or, if there is none, of the earliest similar
-    one. Null texts have no lines; rows without an id are left out. Rows that repeat a
-    ``doc_id`` and text count as one document.
+    one. Lines without words repeat nothing and null texts have no lines; rows without an
+    id are left out. Rows that repeat a ``doc_id`` and text count as one document.
     """
     checkpoint_dir(docs.sparkSession)
-    lines = _described_lines(docs, _rarity(docs, least_words), similar_from, least_words).checkpoint()
+    lines = _described_lines(docs, _rarity(docs), similar_from).checkpoint()
     place = F.struct("doc_id", "line_no")
     sets = lines.groupBy("words").agg(F.min(F.struct(place.alias("first"), "n", "parity", "first_words")).alias("of")).select("words", "of.*").checkpoint()
     copies = lines.select(place.alias("place"), "words").join(sets.select("words", "first"), "words").where("place > first").distinct()
-    similar = _similar_lines(docs, sets, similar_from, least_words).groupBy("place").agg(F.min("first").alias("first"))
+    similar = _similar_lines(docs, sets, similar_from).groupBy("place").agg(F.min("first").alias("first"))
     found = copies.select("place", "first", F.lit(True).alias("exact")).unionByName(similar.withColumn("exact", F.lit(False)))
     return found.select("place.*", "exact", "first")
 
 
-def _similar_lines(docs: DataFrame, sets: DataFrame, similar_from: float, least_words: int) -> DataFrame:
+def _similar_lines(docs: DataFrame, sets: DataFrame, similar_from: float) -> DataFrame:
     """``place`` and ``first`` of lines with similar, not equal word sets."""
     posted = sets.select("words", "parity", "n", F.posexplode("first_words").alias("at", "word"))
     # Part of the word's hash is enough to meet. One number holds the line's length and
@@ -169,20 +167,20 @@ def _similar_lines(docs: DataFrame, sets: DataFrame, similar_from: float, least_
     pairs = pairs.where("count > more").select("words", "other").checkpoint()
 
     wanted = pairs.select("words").union(pairs.select("other")).distinct().join(sets.select("words", "first"), "words").checkpoint()
-    hashed = _hashed_lines(docs, wanted, least_words)
+    hashed = _hashed_lines(docs, wanted)
     both = pairs.join(hashed.toDF("words", "place", "a"), "words").join(hashed.toDF("other", "other_place", "b"), "other")
     shared = F.size(F.array_intersect("a", "b"))
     alike = both.where(shared >= similar_from * (F.size("a") + F.size("b") - shared) - 1e-9)
     return alike.select(F.greatest("place", "other_place").alias("place"), F.least("place", "other_place").alias("first"))
 
 
-def _hashed_lines(docs: DataFrame, wanted: DataFrame, least_words: int) -> DataFrame:
+def _hashed_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``words``, ``first`` and the single ``hashes`` of the wanted lines."""
 
     def hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = dict(zip(batch.column("doc_id").to_pylist(), batch.column("line_nos").to_pylist()))
-            for ids, numbers, sizes, hashes in _lines_of(iter([batch]), least_words):
+            for ids, numbers, sizes, hashes in _lines_of(iter([batch])):
                 chosen = np.array([number in keep[doc_id] for doc_id, number in zip(ids.tolist(), numbers.tolist())])
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.r_[0, np.cumsum(sizes[chosen])], pa.int32()), pa.array(hashes[np.repeat(chosen, sizes)].view(np.int64))

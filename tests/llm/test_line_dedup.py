@@ -12,7 +12,7 @@ def brute(docs):
     for doc_id, text in sorted(docs):
         for line_no, line in enumerate((text or "").split("\n")):
             words = set(line.split())
-            if len(words) < 5:
+            if not words:
                 continue
             matches = [(place, earlier == words) for place, earlier in seen if len(words & earlier) >= 0.8 * len(words | earlier)]
             if matches:
@@ -24,7 +24,7 @@ def brute(docs):
 def test_matches_a_comparison_of_all_pairs(spark):
     rng = random.Random(8)
     common = ["the", "of", "and", "in", "to"]
-    bases = [[rng.choice(common + [f"w{rng.randrange(400)}"]) for _ in range(rng.choice([4, 6, 12, 24, 260]))] for _ in range(25)]
+    bases = [[rng.choice(common + [f"w{rng.randrange(400)}"]) for _ in range(rng.choice([1, 2, 4, 6, 12, 24, 260]))] for _ in range(25)]
     docs = [(900, None), (901, ""), (902, "a b c d e\r\na b\tc  d e")]
     for doc_id in range(90):
         lines = []
@@ -46,5 +46,11 @@ def test_matches_a_comparison_of_all_pairs(spark):
         assert kept[doc_id] == (None if lines is None else "\n".join(lines))
 
 
+def test_short_lines_are_compared_too(spark):
+    docs = spark.createDataFrame([(1, "Read more\n\nHome"), (2, "Home\n\nabout us here now\nRead more"), (3, "about us here now then")], "doc_id long, text string")
+    found = {(row.doc_id, row.line_no, row.exact, *row.first) for row in repeated_lines(docs).collect()}
+    assert found == {(2, 0, True, 1, 2), (2, 3, True, 1, 0), (3, 0, False, 2, 2)}
+
+
 def test_empty_table(spark):
     assert repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
