@@ -96,6 +96,6 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line that repeats an earlier line of any document, and which."""
+    """Every line that repeats earlier lines of any document, with a row for each link."""
     found = repeated_lines(stored(spark, data_dir, "documents"))
     return found.select("doc_id", "line_no", "exact", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line_no").alias("first_line_no"))

@@ -128,12 +128,13 @@ def _described_lines(docs: DataFrame, rarity: np.ndarray, similar_from: float) -
 
 
 def repeated_lines(docs: DataFrame, similar_from: float = SIMILAR_FROM) -> DataFrame:
-    """Every line that repeats an earlier one, in order of ``doc_id`` and line.
+    """Links from lines to the earlier ones that they repeat, in order of ``doc_id`` and line.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Returns ``doc_id``,
     ``line_no`` (from 0), ``exact`` (the set of words is the same) and ``first``, the place
-    of the earliest line with the same words or, if there is none, of the earliest similar
-    one. Lines without words repeat nothing and null texts have no lines; rows without an
+    of the earlier line. A line whose set of words came before has one link, to the first
+    line with that set. The first line of a set has a link to each earlier such line that
+    is similar, so all pairs of similar sets are there. Lines without words repeat nothing and null texts have no lines; rows without an
     id are left out. Rows that repeat a ``doc_id`` and text count as one document.
     """
     checkpoint_dir(docs.sparkSession)
@@ -141,7 +142,7 @@ def repeated_lines(docs: DataFrame, similar_from: float = SIMILAR_FROM) -> DataF
     place = F.struct("doc_id", "line_no")
     sets = lines.groupBy("words").agg(F.min(F.struct(place.alias("first"), "n", "parity", "first_words")).alias("of")).select("words", "of.*").checkpoint()
     copies = lines.select(place.alias("place"), "words").join(sets.select("words", "first"), "words").where("place > first").distinct()
-    similar = _similar_lines(docs, sets, similar_from).groupBy("place").agg(F.min("first").alias("first"))
+    similar = _similar_lines(docs, sets, similar_from)
     found = copies.select("place", "first", F.lit(True).alias("exact")).unionByName(similar.withColumn("exact", F.lit(False)))
     return found.select("place.*", "exact", "first")
 
@@ -195,7 +196,7 @@ def _hashed_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def drop_repeated_lines(docs: DataFrame, repeated: DataFrame) -> DataFrame:
     """``docs`` without the lines that ``repeated_lines`` found."""
-    gone = repeated.groupBy(F.col("doc_id").alias("gone_from")).agg(F.collect_list("line_no").alias("gone_lines"))
+    gone = repeated.groupBy(F.col("doc_id").alias("gone_from")).agg(F.collect_set("line_no").alias("gone_lines"))
     kept = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("gone_lines", i))
     joined = docs.join(gone, F.col("doc_id") == F.col("gone_from"), "left")
     text = F.when(F.col("gone_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
