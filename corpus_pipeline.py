@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kandela.llm.decontamination import find_benchmark_passages
@@ -21,9 +21,9 @@ from kandela.llm.token_records import read_token_records, write_token_records
 from kandela.operators.joins import checked_broadcast
 from kandela.session import checkpoint_dir
 
-#: Ids that are sent to every task to drop their documents there; with more of them the
+#: Keys that are sent to every task to find their documents there; with more of them the
 #: documents are joined by shuffling.
-SENT_IDS = 500_000
+SENT_KEYS = 500_000
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,22 +33,27 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id. Rows that
-    repeat an id are reduced to one as well."""
-    groups = near_duplicates(docs, shingle=3, radius=2).checkpoint()
-    later = groups.where("not doc_id <=> component_id")
-    repeated = groups.where("doc_id <=> component_id").groupBy("doc_id").count().where("count > 1")
+    """One document of each near-duplicate group: the one with the smallest id, or one
+    without an id if none has any. Rows that repeat an id and text are reduced to one."""
+    groups = near_duplicates(docs.select(_row_key().alias("doc_id"), "text"), shingle=3, radius=2)
+    groups = groups.select(F.col("doc_id").alias("key"), F.col("component_id").alias("group")).checkpoint()
+    others = groups.where("key <> group").distinct()
+    members = others.union(others.select("group", "group").distinct()).checkpoint()
+    named = docs.select("doc_id", _row_key().alias("key")).join(checked_broadcast(members, SENT_KEYS)[0], "key").distinct().checkpoint()
+    first = named.groupBy("group").agg(F.min_by("key", F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first")).checkpoint()
+    later = named.join(checked_broadcast(first, SENT_KEYS)[0], "group").where("key <> first").select("key")
     kept = _without(docs, later)
+    repeated = groups.groupBy("key").count().where("count > 1").select("key").checkpoint()
     if repeated.isEmpty():
         return kept
-    doubles = kept.join(repeated.select(F.col("doc_id").alias("double")), F.col("doc_id").eqNullSafe(F.col("double")), "left_semi")
-    return _without(kept, repeated).unionByName(doubles.dropDuplicates(["doc_id"]))
+    doubles = kept.withColumn("row_key", _row_key()).join(repeated, F.col("row_key") == F.col("key"), "left_semi")
+    return _without(kept, repeated).unionByName(doubles.dropDuplicates(["row_key"]).drop("row_key"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a passage of a benchmark item."""
-    found = find_benchmark_passages(docs, stored(spark, data_dir, "benchmark"))
-    return _without(docs, found.where(F.size("hits") > 0).select("doc_id").checkpoint())
+    found = find_benchmark_passages(docs.select(_row_key().alias("doc_id"), "text"), stored(spark, data_dir, "benchmark"))
+    return _without(docs, found.where(F.size("hits") > 0).select(F.col("doc_id").alias("key")).checkpoint())
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -82,7 +87,13 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows whose ``doc_id`` isn't in ``ids``. Rows without an id share one fate."""
-    gone = checked_broadcast(ids.select(F.col("doc_id").alias("gone")).distinct(), SENT_IDS)[0]
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("gone")), "left_anti")
+def _row_key() -> Column:
+    """Hash of a row's id and text. An id alone, or none, doesn't say that two rows hold
+    the same document."""
+    return F.xxhash64("doc_id", "text")
+
+
+def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows whose key isn't in ``keys``."""
+    gone = checked_broadcast(keys.select(F.col("key").alias("gone")).distinct(), SENT_KEYS)[0]
+    return docs.join(gone, _row_key() == F.col("gone"), "left_anti")

@@ -27,3 +27,15 @@ def test_repeated_rows_are_reduced_to_one(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), folder).count() == 0
+
+
+def test_different_texts_without_an_id_or_sharing_one_are_kept(spark, tmp_path):
+    passage = "seven grey herons crossed the frozen lake before anyone in town was awake"
+    spark.createDataFrame([("q1", passage)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    clean = [(None, "bread is baked early in the old mill"), (None, "trains to the coast leave every hour"), (5, "a violin needs new strings each year"), (5, "snow fell on the northern hills again")]
+    rows = [*clean, (1, "the museum opens its doors at nine"), (None, "the museum opens its doors at nine"), (None, passage), (5, passage)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    once = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).checkpoint()
+    assert sorted(map(tuple, once.collect()), key=str) == sorted([*clean, (1, rows[4][1]), (5, passage)], key=str)
+    left = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(tuple, left), key=str) == sorted(rows[:6], key=str)
