@@ -6,6 +6,12 @@ document of the same ``lang`` by the Jensen-Shannon distance, which is 0 for equ
 for disjoint distributions. Histograms of very short texts say little, so each test has
 a least length below which it isn't applied.
 
+How far ordinary texts lie from the average in their words depends on the language and
+falls with their length. The limit for words is therefore measured: it lies above the
+median distance of texts of the same language and about the same length by a multiple of
+their spread. The spread is taken below the median, where texts in another language or
+without sentences don't reach.
+
 All of it is built from DataFrame functions and runs inside the JVM.
 """
 
@@ -31,10 +37,17 @@ COMMON_WORDS = (
     "le", "les", "et", "des", "un", "est", "que", "la", "de", "el", "y", "los", "en", "se", "una", "por",
 )
 
-#: Largest distance from the language's average document that is still accepted, and the
-#: least length, in characters and in words, for each test.
-CHARACTER_LIMIT, LEAST_CHARACTERS = 0.3, 200
-WORD_LIMIT, LEAST_WORDS = 0.45, 60
+#: Largest distance from the language's average characters that is still accepted.
+CHARACTER_LIMIT = 0.3
+#: Accepted distance of the words above the median, in steps from the lower quartile to the
+#: median. For a normal distribution it is four standard deviations; distances have a longer
+#: upper tail, and with three some ordinary texts are lost.
+WORD_SPREADS = 6
+#: Different distances from which texts of one length have a limit of their own; with fewer
+#: the limit comes from all texts of the language.
+LEAST_DISTANCES = 30
+#: Least length, in characters and in words, for each test.
+LEAST_CHARACTERS, LEAST_WORDS = 200, 60
 
 
 def document_statistics(docs: DataFrame) -> DataFrame:
@@ -92,6 +105,18 @@ def jensen_shannon(p: str, q: str) -> Column:
     return F.expr(f"sqrt(greatest(0D, aggregate(zip_with({p}, {q}, (a, b) -> {half.format('a')} + {half.format('b')}), 0D, (s, x) -> s + x) / 2))")
 
 
+def _word_limits(measured: DataFrame) -> DataFrame:
+    """``of``, ``of_length`` and ``word_limit`` for each language and length class. Equal
+    distances count once, so that copies don't narrow the spread."""
+    distances = measured.where(F.col("n_words") >= LEAST_WORDS).select("lang", "length_class", "word_distance").distinct()
+    low, middle = (F.percentile_approx("word_distance", share) for share in (0.25, 0.5))
+    limit = (middle + WORD_SPREADS * (middle - low)).alias("word_limit")
+    whole = distances.groupBy(F.col("lang").alias("whole")).agg(limit.alias("whole_limit"))
+    each = distances.groupBy(F.col("lang").alias("of"), F.col("length_class").alias("of_length")).agg(limit, F.count("*").alias("n"))
+    own = F.when(F.col("n") >= LEAST_DISTANCES, F.col("word_limit")).otherwise(F.col("whole_limit"))
+    return each.join(whole, F.col("of").eqNullSafe(F.col("whole"))).select("of", "of_length", own.alias("word_limit"))
+
+
 def judge_documents(docs: DataFrame) -> DataFrame:
     """Statistics and verdict for every row of ``docs``.
 
@@ -107,11 +132,18 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     usual = counted.where("n_words > 0").groupBy(F.col("lang").alias("of")).agg(average("characters", len(CLASSES) + 3), average("common", len(COMMON_WORDS) + 1))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     far = ((F.col("n_chars") >= LEAST_CHARACTERS) & (F.col("character_distance") > CHARACTER_LIMIT)) | (
-        (F.col("n_words") >= LEAST_WORDS) & (F.col("word_distance") > WORD_LIMIT)
+        (F.col("n_words") >= LEAST_WORDS) & (F.col("word_distance") > F.col("word_limit"))
     )
-    return (
+    measured = (
         counted.join(checked_broadcast(usual)[0], F.col("lang").eqNullSafe(F.col("of")), "left")
         .withColumns({"character_distance": jensen_shannon("characters", "usual_characters"), "word_distance": jensen_shannon("common", "usual_common")})
+        .withColumn("length_class", F.floor(F.log2(F.greatest("n_words", F.lit(1)))))
+        .drop("characters", "common", "of", "usual_characters", "usual_common")
+        .checkpoint()
+    )
+    limits = checked_broadcast(_word_limits(measured).checkpoint())[0]
+    return (
+        measured.join(limits, F.col("lang").eqNullSafe(F.col("of")) & (F.col("length_class") == F.col("of_length")), "left")
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False)))
         .select(

@@ -52,6 +52,19 @@ def test_text_far_from_its_language_is_dropped(spark):
     assert not kept.pop(99) and all(kept.values())
 
 
+def test_words_of_another_language_or_no_sentences_are_dropped(spark):
+    """Made-up English prose, with German prose and a list of nouns labelled as English."""
+    rng = random.Random(3)
+    nouns = ["river", "stones", "morning", "bread", "window", "garden", "paper", "winter"]
+    mixed = lambda common, n=120: " ".join(rng.choice(common if rng.random() < 0.4 else nouns) for _ in range(n))
+    english = ["the", "of", "and", "to", "in", "a", "is", "that"]
+    rows = [(i, mixed(english), "en") for i in range(60)] + [(100 + i, mixed(["der", "die", "und", "von", "zu", "den"]), "de") for i in range(60)]
+    rows += [(900, mixed(["der", "die", "und", "von", "zu", "den"]), "en"), (901, mixed(nouns), "en"), (902, mixed(nouns, 700), "en")]
+    kept = {row.doc_id: row.kept for row in judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert not any(kept[i] for i in (900, 901, 902))
+    assert sum(kept.values()) >= 118
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None, None)]])
 def test_empty_and_null_tables(spark, rows):
     got = judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
