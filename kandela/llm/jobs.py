@@ -17,6 +17,7 @@ from kandela.llm.quality_rules import judge_documents
 from kandela.llm.shards import assign_shards
 from kandela.llm.simhash import near_duplicates
 from kandela.llm.token_records import read_token_records, write_token_records
+from kandela.llm.whitening import fit_whitening, fixed_point, whitened_rows
 from kandela.session import checkpoint_dir, prepare
 from kandela.sources.tables import table_path
 
@@ -99,3 +100,24 @@ def line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that repeats earlier lines of any document, with a row for each link."""
     found = repeated_lines(stored(spark, data_dir, "documents"))
     return found.select("doc_id", "line_no", "exact", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line_no").alias("first_line_no"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's coordinates on the 32 strongest principal components, one row
+    each, with the embedding's exact squared distance from the mean."""
+    rows = stored(spark, data_dir, "embeddings").select("vec_id", fixed_point(F.col("embedding")).alias("vector"))
+    rows = rows.where("vector is not null")
+    fitted = fit_whitening(rows, components=32)
+    if fitted is None or not len(fitted.variances):
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    n = F.lit(fitted.count).cast("long")
+    sums = F.array(*[F.lit(int(total)).cast("long") for total in fitted.sums])
+    # Null where the sum of squares exceeds a long.
+    squares = F.zip_with("vector", sums, lambda entry, total: F.try_multiply(n * entry - total, n * entry - total))
+    deviation = F.aggregate(squares, F.lit(0).cast("long"), F.try_add)
+    explained = F.array(*[F.lit(float(share)) for share in fitted.variances / fitted.total])
+    coordinates = whitened_rows(rows.withColumn("deviation", deviation), fitted).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return coordinates.select(
+        "vec_id", (F.col("place") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("place")).alias("explained"), F.lit(fitted.identity_error).alias("identity_error"),
+    )
