@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kandela.llm.decontamination import find_benchmark_passages
+from kandela.llm.lexical_search import search
 from kandela.llm.line_dedup import repeated_lines
 from kandela.llm.mixing import mix_sources
 from kandela.llm.pii import KINDS, find_personal_data
@@ -121,3 +122,8 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         "vec_id", (F.col("place") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
         F.get(explained, F.col("place")).alias("explained"), F.lit(fitted.identity_error).alias("identity_error"),
     )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search(stored(spark, data_dir, "documents"), stored(spark, data_dir, "benchmark"), most=10)
