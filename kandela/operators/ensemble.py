@@ -2,13 +2,16 @@
 
 Candidate weight vectors are a small fixed table (uniform, one-hot per member, then
 seeded flat Dirichlet draws), identical for every symbol. Tuning fans each validation
-row out to the candidates with ``posexplode`` (a constant factor, at most a few hundred)
-and counts correct calls per threshold in one aggregation with map-side partial sums, so
-only ``symbols x candidates`` rows of counts are shuffled.
+row out to the candidates with ``posexplode`` (a constant factor, at most a few hundred),
+notes once between which thresholds its blend lies, and counts rows per symbol, candidate
+and interval with map-side partial sums. Cumulative counts then give the correct calls at
+every threshold.
 """
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,13 +51,11 @@ def candidate_table(spark: SparkSession, members: list[int], draws: int = TUNE_D
     return spark.createDataFrame(rows, "n_members int, candidate_id int, weights array<double>")
 
 
-def _candidates_literal(draws: int) -> Column:
-    """A map from member count to its candidate list, as one literal expression."""
-    keys, values = [], []
-    for m in range(1, MAX_MEMBERS + 1):
-        keys.append(F.lit(m))
-        values.append(F.array(*[F.array(*[F.lit(float(v)) for v in w]) for w in weight_candidates(m, draws)]))
-    return F.map_from_arrays(F.array(*keys), F.array(*values))
+def _candidates(n_members: Column, draws: int) -> Column:
+    """The candidate list for a number of members. All lists are one constant, which Spark
+    reads from text once instead of building it from thousands of expressions."""
+    lists = json.dumps([weight_candidates(m, draws) for m in range(1, MAX_MEMBERS + 1)])
+    return F.get(F.from_json(F.lit(lists), "array<array<array<double>>>"), n_members - 1)
 
 
 def blend(probs: Column, weights: Column) -> Column:
@@ -62,10 +63,22 @@ def blend(probs: Column, weights: Column) -> Column:
     return F.aggregate(F.zip_with(probs, weights, lambda p, w: p * w), F.lit(0.0), lambda acc, x: acc + x)
 
 
-def _fan_out(val_rows: DataFrame, draws: int) -> DataFrame:
-    cands = F.element_at(_candidates_literal(draws), F.size("probs"))
-    fanned = val_rows.select("symbol", "target", "probs", F.posexplode(cands).alias("candidate_id", "weights"))
-    return fanned.withColumn("blend", blend(F.col("probs"), F.col("weights")))
+def _fan_out(scores: DataFrame, draws: int) -> DataFrame:
+    """The blend of every validation row and candidate."""
+    val = scores.filter((F.col("split") == "val") & F.col("target").isNotNull())
+    fanned = val.select("symbol", "target", "probs", F.posexplode(_candidates(F.size("probs"), draws)).alias("candidate_id", "weights"))
+    return fanned.select("symbol", F.size("probs").alias("n_members"), "candidate_id", "target", blend(F.col("probs"), F.col("weights")).alias("blend"))
+
+
+def _thresholds_below(value: Column) -> Column:
+    """How many of ``THRESHOLDS`` a value exceeds. Division finds the place up to one step,
+    and comparisons with the neighbouring thresholds make it exact."""
+    near = F.greatest(F.lit(0), F.least(F.lit(len(THRESHOLDS)), F.ceil((value - THRESHOLD_START) / THRESHOLD_STEP).cast("int")))
+
+    def exceeds(place: Column) -> Column:
+        return value > F.lit(THRESHOLD_START) + place * F.lit(THRESHOLD_STEP)
+
+    return near - ((near > 0) & ~exceeds(near - 1)).cast("int") + ((near < len(THRESHOLDS)) & exceeds(near)).cast("int")
 
 
 def tune_ensemble(scores: DataFrame, draws: int = TUNE_DRAWS) -> DataFrame:
@@ -76,22 +89,19 @@ def tune_ensemble(scores: DataFrame, draws: int = TUNE_DRAWS) -> DataFrame:
     ``[1.0]`` and 0.5. Input: ``symbol, split, target, probs``; output one row per symbol
     with ``weights, threshold, val_accuracy, candidate_id``.
     """
-    val = scores.filter((F.col("split") == "val") & F.col("target").isNotNull())
-    fanned = _fan_out(val, draws)
-    hits = [
-        F.sum(F.when((F.col("blend") > F.lit(t)).cast("int") == F.col("target"), 1).otherwise(0)).alias(f"h{i}")
-        for i, t in enumerate(THRESHOLDS)
-    ]
-    counts = fanned.groupBy("symbol", "candidate_id").agg(
-        F.first("weights").alias("weights"), F.count("*").alias("n"), *hits
-    )
-    per_thr = F.array(
-        *[
-            F.struct(F.lit(i).alias("t"), F.lit(t).alias("thr"), F.col(f"h{i}").alias("hits"))
-            for i, t in enumerate(THRESHOLDS)
-        ]
+    candidate = ["symbol", "n_members", "candidate_id"]
+    placed = _fan_out(scores, draws).withColumn("below", _thresholds_below(F.col("blend")))
+    counts = placed.groupBy(*candidate, "below").agg(F.count("*").alias("n"), F.sum("target").alias("ups"))
+    # From a threshold on that a blend doesn't exceed, its call is down instead of up.
+    turned = F.collect_list(F.struct("below", (F.col("n") - 2 * F.col("ups")).alias("gain")))
+    per_candidate = counts.groupBy(*candidate).agg(F.sum("n").alias("n"), F.sum("ups").alias("ups"), turned.alias("turned"))
+    hits = F.transform(
+        F.sequence(F.lit(0), F.lit(len(THRESHOLDS) - 1)),
+        lambda t: F.aggregate(F.filter("turned", lambda x: x.below <= t), F.col("ups"), lambda total, x: total + x.gain),
     )
-    long = counts.select("symbol", "candidate_id", "weights", "n", F.inline(per_thr))
+    long = per_candidate.withColumn("weights", F.get(_candidates(F.col("n_members"), draws), F.col("candidate_id")))
+    long = long.select("symbol", "candidate_id", "weights", "n", F.posexplode(hits).alias("t", "hits"))
+    long = long.withColumn("thr", F.lit(THRESHOLD_START) + F.col("t") * F.lit(THRESHOLD_STEP))
     nnz = F.size(F.filter("weights", lambda w: w != 0))
     key = F.struct(
         F.col("hits"),
@@ -116,18 +126,15 @@ def tune_ensemble(scores: DataFrame, draws: int = TUNE_DRAWS) -> DataFrame:
 
 def tune_weights(scores: DataFrame, draws: int = DASHBOARD_DRAWS) -> DataFrame:
     """The weight search at a fixed 0.5 threshold; the first best candidate wins."""
-    val = scores.filter((F.col("split") == "val") & F.col("target").isNotNull())
-    fanned = _fan_out(val, draws)
-    counts = fanned.groupBy("symbol", "candidate_id").agg(
-        F.first("weights").alias("weights"),
-        F.count("*").alias("n"),
-        F.sum(F.when((F.col("blend") > 0.5).cast("int") == F.col("target"), 1).otherwise(0)).alias("hits"),
+    correct = (F.col("blend") > 0.5).cast("int") == F.col("target")
+    counts = _fan_out(scores, draws).groupBy("symbol", "n_members", "candidate_id").agg(
+        F.count("*").alias("n"), F.count_if(correct).alias("hits")
     )
     key = F.struct(F.col("hits"), -F.col("candidate_id"))
-    best = counts.groupBy("symbol").agg(F.max_by(F.struct("weights", "hits", "n", "candidate_id"), key).alias("b"))
+    best = counts.groupBy("symbol", "n_members").agg(F.max_by(F.struct("hits", "n", "candidate_id"), key).alias("b"))
     return best.select(
         "symbol",
-        F.col("b.weights").alias("weights"),
+        F.get(_candidates(F.col("n_members"), draws), F.col("b.candidate_id")).alias("weights"),
         F.lit(0.5).alias("threshold"),
         (F.lit(100.0) * F.col("b.hits") / F.col("b.n")).alias("val_accuracy"),
         F.col("b.candidate_id").alias("candidate_id"),

@@ -241,18 +241,23 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return _last_rows(indicator_frame(spark, data_dir)).select("symbol", "date", *snapshot_columns())
 
 
+CHART_BARS = 520
 CHART_COLUMNS = [
     "open", "high", "low", "close", "SMA_20", "SMA_50", "SMA_200", "BB_upper", "BB_lower", "RSI_14",
     "STOCH_k", "STOCH_d", "MACD", "MACD_sig", "MACD_hist", "Vol_SMA20", "ADX", "DI_plus", "DI_minus",
 ]
 
 
-def chart_series(spark: SparkSession, data_dir: str, n: int = 520) -> DataFrame:
+def chart_series(spark: SparkSession, data_dir: str, n: int = CHART_BARS) -> DataFrame:
     """The last n clean bars per symbol with the charted series as 32-bit floats."""
     df = indicator_frame(spark, data_dir).withColumn("_rn", F.row_number().over(by_symbol()))
-    recent = df.filter(F.col("_nbars") - F.col("_rn") < n)
+    return chart_rows(df.filter(F.col("_nbars") - F.col("_rn") < n))
+
+
+def chart_rows(indicators: DataFrame) -> DataFrame:
+    """The charted series of indicator rows, in compact types."""
     cols = [F.col(c).cast("float").alias(c) for c in CHART_COLUMNS]
-    return recent.select("symbol", "date", *cols[:4], F.col("volume").cast("long").alias("volume"), *cols[4:])
+    return indicators.select("symbol", "date", *cols[:4], F.col("volume").cast("long").alias("volume"), *cols[4:])
 
 
 def range_leaders_screen(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

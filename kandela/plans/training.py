@@ -525,12 +525,16 @@ def reject_report(uni: DataFrame, store: DataFrame, raw: DataFrame, labelled: Da
     gate = min_history_gate(raw).select("symbol", "raw_bars")
     sizes = split_sizes(labelled)
     df = todo.join(gate, "symbol", "left").join(sizes, "symbol", "left")
-    reason = (
+    return df.select("symbol", reject_reason().alias("reason")).filter(F.col("reason").isNotNull())
+
+
+def reject_reason() -> F.Column:
+    """The first gate that a symbol's history and split sizes fail; NULL if they pass all."""
+    return (
         F.when(F.coalesce(F.col("raw_bars"), F.lit(0)) < MIN_HISTORY, F.lit("history"))
         .when(F.coalesce(F.col("n_labelled"), F.lit(0)) < 300, F.lit("labelled"))
         .when((F.col("n_train") < 200) | (F.col("n_val") < 40) | (F.col("n_test") < 40), F.lit("split"))
     )
-    return df.select("symbol", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
 def reject_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
