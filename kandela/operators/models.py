@@ -42,7 +42,7 @@ RANDOM_FOREST = dict(numTrees=600, maxDepth=16, minInstancesPerNode=5, featureSu
 EXTRA_TREES = dict(numTrees=400, maxDepth=14, featureSubsetStrategy="sqrt", bootstrap=False)
 GRADIENT_BOOSTING = dict(maxIter=250, maxDepth=3, stepSize=0.04, subsamplingRate=0.8)
 SAMPLED_BOOSTING = dict(maxIter=260, maxDepth=5, stepSize=0.04, subsamplingRate=0.85, featureSubsetStrategy="0.85")
-LEAF_BOOSTING = dict(maxIter=280, maxDepth=5, stepSize=0.04, subsamplingRate=0.85, featureSubsetStrategy="0.85")
+LEAF_BOOSTING = dict(maxIter=280, maxDepth=4, stepSize=0.04, subsamplingRate=0.85, featureSubsetStrategy="0.85")
 # Fully grown trees: MLlib's deepest setting stands in for unlimited depth.
 FULL_DEPTH = 30
 CV_FOREST = dict(numTrees=120, maxDepth=FULL_DEPTH, minInstancesPerNode=1, featureSubsetStrategy="sqrt")
@@ -77,7 +77,7 @@ def sampled_boosting(**params) -> GBTClassifier:
 
 
 def leaf_boosting(**params) -> GBTClassifier:
-    """Boosting limited to 32 leaves per tree (depth 5), growing level by level."""
+    """Boosting with small trees: depth 4 keeps them at 16 leaves, below the limit of 31."""
     return GBTClassifier(labelCol="target", featuresCol="features", seed=SEED, **{**LEAF_BOOSTING, **params})
 
 

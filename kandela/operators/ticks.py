@@ -96,8 +96,12 @@ def latest_quote(bars: DataFrame, order_col: str = "date") -> DataFrame:
 
 def market_session_flags(ticks: DataFrame, zone: str = "Asia/Kolkata", open_at: str = "09:15:00", close_at: str = "15:30:00") -> DataFrame:
     """One row per ``tick_id``: trade time, local exchange time and whether the market
-    was open (Monday to Friday, both session ends included, to the microsecond)."""
-    prints = ticks.groupBy("tick_id").agg(F.min_by("ts", "received_at").alias("ts"))
+    was open (Monday to Friday, both session ends included, to the microsecond).
+
+    The trade time is that of the copy received first; of copies received together, the
+    earliest one."""
+    first = F.min(F.struct("received_at", "ts")).alias("first")
+    prints = ticks.groupBy("tick_id").agg(first).select("tick_id", "first.ts")
     return prints.select("tick_id", "ts", *session_columns(F.col("ts"), zone, open_at, close_at))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kandela.operators import serving
 from kandela.plans.inputs import table
 from kandela.plans.market_data import CLEAN_BARS_SQL, MINUTE_BARS_SQL, STREAM_QUOTES_SQL, quotes
+from kandela.session import new_folder
 from kandela.sources import listing, store
 from kandela.sources.listing import build_universe
 
@@ -36,6 +37,12 @@ def build_universe_to(spark: SparkSession, data_dir: str, table_dir: str, csv_di
     return spark.read.parquet(table_dir)
 
 
+def stored_universe(spark: SparkSession, data_dir: str, backup: DataFrame | None = None) -> DataFrame:
+    """Build and store the universe with its CSV export; returns the stored table."""
+    folder = new_folder(spark, "universe")
+    return build_universe_to(spark, data_dir, f"{folder}/table", f"{folder}/csv", backup)
+
+
 def list_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Universe symbols with their sorted rank, listing rank and a first-ten preview flag."""
     return listing.list_symbols(universe(spark, data_dir))
@@ -52,6 +59,13 @@ def merged_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.merge_result_store(table(spark, data_dir, "result_store"))
 
 
+def stored_merged_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the current result of every symbol as a new store; returns the stored table."""
+    folder = new_folder(spark, "merged-results")
+    store.write_merged_store(merged_results(spark, data_dir), folder)
+    return spark.read.parquet(folder)
+
+
 def model_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symbols with a readable saved model bundle and its stored ensemble metadata."""
     return store.scan_model_catalog(table(spark, data_dir, "model_bundles"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kandela.operators.serving import quote_with_fallback
 from kandela.operators.ticks import latest_quote, market_session_flags, recent_bars, resample
 from kandela.plans.inputs import clean_bars, clean_index, raw_bars, table
+from kandela.session import new_folder
 from kandela.sources.bars import (
     DEFAULT_INDEX_SYMBOL,
     adjust_prices,
@@ -36,6 +37,13 @@ def ingest_daily_bars_to(spark: SparkSession, data_dir: str, clean_dir: str, qua
     quarantine_daily_bars(raw_bars(spark, data_dir)).write.mode("errorifexists").parquet(quarantine_dir)
 
 
+def stored_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the clean daily bars and, beside them, the quarantined rows; returns the stored bars."""
+    folder = new_folder(spark, "daily-bars")
+    ingest_daily_bars_to(spark, data_dir, f"{folder}/clean", f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/clean")
+
+
 def daily_bar_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw daily bars that the clean table leaves out, each with its reason: a date before
     the history's start, an older fetch of a restated bar, a copy, or an invalid value."""
@@ -75,6 +83,13 @@ def ingest_index_bars_to(spark: SparkSession, data_dir: str, out_dir: str, symbo
     clean_index(spark, data_dir, symbol).coalesce(1).write.mode("errorifexists").parquet(out_dir)
 
 
+def stored_index_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the clean index bars; returns the stored table."""
+    folder = new_folder(spark, "index-bars")
+    ingest_index_bars_to(spark, data_dir, folder)
+    return spark.read.parquet(folder)
+
+
 def min_history_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw daily history per symbol (distinct dates since 2014) and whether it reaches 400."""
     return min_history_gate(raw_bars(spark, data_dir))

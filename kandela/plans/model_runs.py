@@ -13,8 +13,6 @@ symbol's last bar, whose next close wasn't known then.
 from __future__ import annotations
 
 import datetime as dt
-import math
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -33,15 +31,12 @@ from kandela.plans.dashboard import universe
 from kandela.plans.features import FULL_FEATURES, indicator_table
 from kandela.plans.indicator_jobs import CHART_BARS, CHART_COLUMNS, chart_rows
 from kandela.plans.inputs import clean_index, raw_bars
-from kandela.plans.training import KEY, reject_reason, walk_forward_accuracy
-from kandela.session import checkpoint_dir
+from kandela.plans.training import KEY, fitting_layout, reject_reason, walk_forward_accuracy
+from kandela.session import checkpoint_dir, new_folder
 from kandela.sources.bars import clean_daily_bars, min_history_gate
 from kandela.sources.runs import TrainingRun, current_run
 from kandela.sources.tables import path_exists
 
-#: Rows that one task of a tree fit holds. The number of tasks follows from the rows alone,
-#: since tree fits draw their samples task by task.
-ROWS_PER_FIT_TASK = 20_000
 FORESTS = {"rf": models.random_forest, "et": models.extra_trees}
 BOOSTED = {"gb": models.gradient_boosting, "xgb": models.sampled_boosting, "lgbm": models.leaf_boosting}
 #: Members that every run fits. The two sampled boosters are optional.
@@ -135,14 +130,8 @@ def fit_run(run: TrainingRun, bars: DataFrame, gate: DataFrame, before: dt.date
         return
     run.table("features", lambda: run.spark.createDataFrame(list(enumerate(FULL_FEATURES)), "position int, feature string"))
 
-    def matrix() -> DataFrame:
-        train = rows.where("split = 'train'")
-        tasks = math.ceil(train.count() / ROWS_PER_FIT_TASK)
-        prepared = prepare_rows(train, symbols).withColumn("class_weight", F.get("weights", F.col("target")))
-        return prepared.select(*KEY, "split", "target", "class_weight", "features").repartition(tasks, "symbol").sortWithinPartitions(*KEY)
-
-    # Reading the table back may deal out its files anew; a checkpoint keeps the layout.
-    train = matrix().checkpoint()
+    weighted = prepare_rows(rows.where("split = 'train'"), symbols).withColumn("class_weight", F.get("weights", F.col("target")))
+    train = fitting_layout(weighted.select(*KEY, "split", "target", "class_weight", "features").checkpoint())
     presets = presets or {}
     makers = {name: make for name, make in (FORESTS | BOOSTED).items() if name in members}
 
@@ -248,7 +237,7 @@ def _rejects(symbols: DataFrame, gate: DataFrame, bars: DataFrame, trained: Data
 
 def retrain_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train every universe symbol into a new store and return the results that it serves."""
-    store_dir = f"{checkpoint_dir(spark).rstrip('/')}/models-{uuid.uuid4().hex}"
+    store_dir = new_folder(spark, "models")
     retrain(spark, data_dir, store_dir)
     return current_run(spark, store_dir).table("results")
 
@@ -297,7 +286,7 @@ def daily_scores(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def score_new_bars(spark: SparkSession, data_dir: str, trained_to: dt.date = TRAINED_TO, presets: dict | None = None) -> DataFrame:
     """Store models trained up to a date, then load them and score every later bar."""
-    store_dir = f"{checkpoint_dir(spark).rstrip('/')}/models-{uuid.uuid4().hex}"
+    store_dir = new_folder(spark, "models")
     train_as_of(spark, data_dir, store_dir, trained_to, presets)
     score_days(spark, data_dir, store_dir, trained_to + dt.timedelta(days=1))
     return daily_scores(spark, store_dir)
@@ -313,7 +302,7 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, first_year: int =
     earlier years, the return to the next bar, and the product of all returns so far when
     following the calls and when simply holding the stock.
     """
-    store_dir = f"{checkpoint_dir(spark).rstrip('/')}/backtest-{uuid.uuid4().hex}"
+    store_dir = new_folder(spark, "backtest")
     raw = universe_bars(spark, data_dir)
     bars = TrainingRun(spark, store_dir, "bars").table("bars", lambda: bars_with_features(raw, clean_index(spark, data_dir)))
     last = bars.agg(F.max("date")).first()[0]

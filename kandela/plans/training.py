@@ -8,6 +8,7 @@ symbol, and results are one row per symbol.
 
 from __future__ import annotations
 
+import math
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -44,15 +45,15 @@ from kandela.plans.dashboard import UNIVERSE_SQL
 from kandela.plans.market_data import CLEAN_BARS_SQL, HISTORY_GATE_SQL
 from kandela.plans.inputs import clean_index, raw_bars, table
 from kandela.schemas import RESULTS
-from kandela.session import checkpoint_dir
+from kandela.session import checkpoint_dir, new_folder
 from kandela.sources.bars import clean_daily_bars, min_history_gate
 from kandela.sources.store import merge_result_store, pending_symbols, write_store_rows
 from kandela.sources.tables import path_exists
 
 MIN_HISTORY = 400
 KEY = ["symbol", "date"]
-# Partitions of every training matrix; part of what a fitted model depends on.
-FIT_PARTITIONS = 16
+# Rows of the training matrix that one task of a fit holds.
+ROWS_PER_FIT_TASK = 20_000
 
 
 # Labelled frames and splits ------------------------------------------------------------------
@@ -175,17 +176,19 @@ def tune_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # Members ------------------------------------------------------------------------------------
 
 
-def _fitting_order(matrix: DataFrame) -> DataFrame:
-    """A layout that depends on the rows alone. Tree fits draw their samples partition by
-    partition, so the same layout gives the same models under any session setting."""
-    return matrix.repartition(FIT_PARTITIONS, "symbol").sortWithinPartitions(*KEY)
+def fitting_layout(matrix: DataFrame) -> DataFrame:
+    """A materialised training matrix in a layout that depends on its rows alone. Tree fits
+    draw their samples partition by partition, so the same layout gives the same models
+    under any session setting, and more rows get more tasks."""
+    tasks = max(1, math.ceil(matrix.count() / ROWS_PER_FIT_TASK))
+    return matrix.repartition(tasks, "symbol").sortWithinPartitions(*KEY).checkpoint(eager=True)
 
 
 def training_matrix(spark: SparkSession, data_dir: str, features: list[str] = PREP_FEATURES, profile: str = "full") -> DataFrame:
     """Prepared rows with an assembled feature vector, materialised in the checkpoint folder."""
     checkpoint_dir(spark)
     rows = prepared(spark, data_dir, features, profile)
-    return _fitting_order(models.assemble(rows, features)).checkpoint(eager=True)
+    return fitting_layout(models.assemble(rows, features).checkpoint(eager=True))
 
 
 def _scored(matrix: DataFrame, model, name: str) -> DataFrame:
@@ -218,7 +221,7 @@ def fit_sampled_boosting_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_leaf_boosting_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Optional boosted member limited to 32 leaves per tree; up-probability of scored rows."""
+    """Optional boosted member limited to 31 leaves per tree; up-probability of scored rows."""
     m = training_matrix(spark, data_dir)
     return _scored(m, models.fit_member(m, models.leaf_boosting()), "lgbm")
 
@@ -451,7 +454,7 @@ def train_profile(
     splits = split_frame(labelled)
     rows = splits.select(*KEY, "target", "split", *features)
     rows = with_class_weight(standardize(impute_median(rows, features), features), "class_weight")
-    matrix = _fitting_order(models.assemble(rows, features)).checkpoint(eager=True)
+    matrix = fitting_layout(models.assemble(rows, features).checkpoint(eager=True))
     if matrix.filter(F.col("split") == "train").isEmpty():
         # Nothing passed the gates (for example, every pending symbol lacks history).
         return spark.createDataFrame([], RESULTS), {}
@@ -550,6 +553,13 @@ def write_reject_report(spark: SparkSession, data_dir: str, out_dir: str) -> Non
     reject_report_job(spark, data_dir).write.mode("errorifexists").parquet(out_dir)
 
 
+def stored_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store why each pending symbol cannot be trained; returns the stored rejects."""
+    folder = new_folder(spark, "rejects")
+    write_reject_report(spark, data_dir, folder)
+    return spark.read.parquet(folder)
+
+
 def run_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, done, remaining and failed symbol counts of a training run."""
     uni = universe(spark, data_dir).select("symbol")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -61,6 +62,11 @@ def local_session(app_name: str = "kandela", cores: int | str = "*", partitions:
     return prepare(spark)
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """Path of a folder that doesn't exist yet, in the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 class CheckpointFolderMissing(RuntimeError):
     """A cluster session has no shared checkpoint folder configured."""
 

@@ -18,7 +18,7 @@ from kandela.plans.inputs import table
 from kandela.session import checkpoint_dir, prepare
 from kandela.sources.tables import table_path
 from kandela.streaming.latest_quote import read_latest_quotes, start_latest_quote
-from kandela.streaming.minute_bars import read_minute_bars, start_minute_bars
+from kandela.streaming.minute_bars import corrections, read_minute_bars, read_partials, start_minute_bars, write_corrected_bars
 from kandela.streaming.portfolio import read_valuations, start_portfolio
 
 
@@ -49,6 +49,15 @@ def stream_minute_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_minute_bars(spark, run_minute_bars(spark, data_dir, work))
 
 
+def correct_minute_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published minute bar that late prints changed, before and after. The corrected
+    bars are stored beside the stream's output, by date."""
+    work = _workdir(spark)
+    bars = run_minute_bars(spark, data_dir, work)
+    write_corrected_bars(spark, bars, os.path.join(work, "corrected"))
+    return corrections(read_partials(spark, bars))
+
+
 def stream_latest_quote_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's final quote after the minute-bar stream has been read."""
     work = _workdir(spark)

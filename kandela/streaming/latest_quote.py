@@ -90,6 +90,7 @@ def start_latest_quote(
         spark.readStream.schema(PARTIAL_BARS)
         .option("recursiveFileLookup", "true")
         .parquet(os.path.join(bars_dir, "bars"))
+        .filter(~F.col("late"))
         .select("symbol", "minute_start", F.col("last_key.ts").alias("last_ts"), F.col("last_key.tick_id").alias("last_tick"), "close")
     )
     quotes = partials.groupBy("symbol").applyInPandasWithState(

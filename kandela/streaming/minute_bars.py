@@ -1,16 +1,19 @@
 """One-minute bars from the trade feed read as a stream.
 
 Rules: of the rows sharing a ``tick_id`` only the one received first counts; a print with
-a NULL price is ignored; a print is late, and ignored, when it is received more than
-``lateness`` after the end of its UTC minute.
+a NULL price is ignored; a print is late when it is received more than ``lateness`` after
+the end of its UTC minute.
 
 Each micro-batch keeps the first-received row per ``tick_id`` within the batch, drops
 ids already counted in earlier batches, however long ago (a log of counted ids, stored by
-ranges of ids, of which a batch reads only those it contains), applies the price and
-lateness rules, and appends *partial* bars per (symbol, minute) for that batch. A minute
-whose prints span several batches has several partial rows; ``combine_partials`` merges
-them into final bars. The lateness rule depends only on each print, so no window waits
-on a watermark and the last minutes of the feed are complete as soon as it is read.
+ranges of ids, of which a batch reads only those it contains), and appends *partial* bars
+per (symbol, minute) for that batch, those of late prints apart. A minute whose prints
+span several batches has several partial rows; ``combine_partials`` merges them into final
+bars. The lateness rule depends only on each print, so no window waits on a watermark and
+the last minutes of the feed are complete as soon as it is read.
+
+Published bars leave late prints out. Corrected bars add them, and corrections tell which
+published bars that changed.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kandela.operators.ticks import utc_minute
+from kandela.operators.ticks import utc_date, utc_minute
 from kandela.schemas import TICKS
 from kandela.streaming.batch_sink import append_batch, read_batches
 
@@ -34,6 +37,8 @@ PARTIAL_BARS = T.StructType(
     [
         T.StructField("symbol", T.StringType()),
         T.StructField("minute_start", T.TimestampType()),
+        T.StructField("late", T.BooleanType()),
+        T.StructField("received_at", T.TimestampType()),
         T.StructField("first_key", T.StructType([T.StructField("ts", T.TimestampType()), T.StructField("tick_id", T.LongType())])),
         T.StructField("open", T.DoubleType()),
         T.StructField("last_key", T.StructType([T.StructField("ts", T.TimestampType()), T.StructField("tick_id", T.LongType())])),
@@ -54,10 +59,11 @@ SEEN_IDS = T.StructType(
 
 
 def partial_bars(prints: DataFrame) -> DataFrame:
-    """Per (symbol, minute): first and last price with their ordering keys, extremes,
-    volume and count over the given counted prints."""
+    """Per (symbol, minute), late prints apart: when the last print was received, first and
+    last price with their ordering keys, extremes, volume and count."""
     key = F.struct("ts", "tick_id")
-    return prints.groupBy("symbol", "minute_start").agg(
+    return prints.groupBy("symbol", "minute_start", "late").agg(
+        F.max("received_at").alias("received_at"),
         F.min(key).alias("first_key"),
         F.min_by("price", key).alias("open"),
         F.max(key).alias("last_key"),
@@ -69,16 +75,34 @@ def partial_bars(prints: DataFrame) -> DataFrame:
     )
 
 
-def combine_partials(partials: DataFrame) -> DataFrame:
-    """Final minute bars from partial bars of any number of batches."""
-    return partials.groupBy("symbol", "minute_start").agg(
+def _bar_columns() -> list[F.Column]:
+    return [
         F.min_by("open", "first_key").alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
         F.max_by("close", "last_key").alias("close"),
         F.sum("volume").alias("volume"),
         F.sum("n_ticks").alias("n_ticks"),
+    ]
+
+
+def combine_partials(partials: DataFrame) -> DataFrame:
+    """Final minute bars from partial bars of any number of batches."""
+    return partials.groupBy("symbol", "minute_start").agg(*_bar_columns())
+
+
+def corrections(partials: DataFrame) -> DataFrame:
+    """Minutes with late prints: the corrected bar, the close and volume published before
+    (NULL if there was no bar), how many prints came late and when the last one did."""
+    published = ~F.col("late")
+    changed = partials.groupBy("symbol", "minute_start").agg(
+        *_bar_columns(),
+        F.max_by(F.when(published, F.col("close")), F.when(published, F.col("last_key"))).alias("old_close"),
+        F.sum(F.when(published, F.col("volume"))).alias("old_volume"),
+        F.sum(F.when(F.col("late"), F.col("n_ticks"))).alias("late_prints"),
+        F.max(F.when(F.col("late"), F.col("received_at"))).alias("corrected_at"),
     )
+    return changed.filter(F.col("late_prints") > 0).drop("n_ticks")
 
 
 def id_range() -> F.Column:
@@ -86,7 +110,8 @@ def id_range() -> F.Column:
 
 
 def counted_prints(batch: DataFrame, seen: DataFrame, lateness: dt.timedelta = LATENESS) -> tuple[DataFrame, DataFrame]:
-    """``(counted, new_ids)`` for one batch: prints that count, and every id seen first now."""
+    """``(counted, new_ids)`` for one batch: priced prints, each marked as late or not, and
+    every id seen first now."""
     payload = F.struct("symbol", "ts", "price", "volume", "received_at")
     first = batch.groupBy("tick_id").agg(F.min_by(payload, "received_at").alias("_p")).select("tick_id", "_p.*")
     new = first.join(seen.select("tick_id"), "tick_id", "left_anti")
@@ -94,7 +119,7 @@ def counted_prints(batch: DataFrame, seen: DataFrame, lateness: dt.timedelta = L
     deadline = F.timestamp_micros(
         F.unix_micros(minute) + F.lit(int((dt.timedelta(minutes=1) + lateness).total_seconds() * 1_000_000))
     )
-    counted = new.filter(F.col("price").isNotNull() & (F.col("received_at") <= deadline)).withColumn("minute_start", minute)
+    counted = new.filter(F.col("price").isNotNull()).withColumns({"minute_start": minute, "late": F.col("received_at") > deadline})
     ids = new.select("tick_id", id_range())
     return counted, ids
 
@@ -140,5 +165,17 @@ def start_minute_bars(
     return writer.start()
 
 
+def read_partials(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_batches(spark, os.path.join(out_dir, "bars"), PARTIAL_BARS)
+
+
 def read_minute_bars(spark: SparkSession, out_dir: str) -> DataFrame:
-    return combine_partials(read_batches(spark, os.path.join(out_dir, "bars"), PARTIAL_BARS))
+    """The bars as published, without late prints."""
+    return combine_partials(read_partials(spark, out_dir).filter(~F.col("late")))
+
+
+def write_corrected_bars(spark: SparkSession, out_dir: str, table_dir: str) -> None:
+    """Store all minute bars, late prints included, in one folder for each UTC date, so
+    that a reader of recent bars opens only their files."""
+    bars = combine_partials(read_partials(spark, out_dir)).withColumn("date", utc_date(F.col("minute_start")))
+    bars.repartition("date", "symbol").write.mode("errorifexists").partitionBy("date").parquet(table_dir)

@@ -243,3 +243,12 @@ def test_listing_csv_headers_are_trimmed(spark, tmp_path):
     listing = read_listing_csv(spark, str(path))
     uni = {r.code: r for r in build_universe(listing).collect()}
     assert set(uni) == {"ABC", "XYZ"} and uni["ABC"].position == 1 and uni["XYZ"].name == "Xylo Ltd"
+
+
+def test_session_flags_take_the_earliest_of_copies_received_together(spark):
+    from kandela.operators.ticks import market_session_flags
+
+    # Made-up copies of one print, two of which arrived at the same time.
+    rows = [(1, dt.datetime(2024, 12, 2, 5, minute), dt.datetime(2024, 12, 2, 6, received)) for minute, received in ((9, 0), (3, 0), (1, 5))]
+    ticks = spark.createDataFrame(rows, "tick_id long, ts timestamp, received_at timestamp")
+    assert [row.ts.minute for row in market_session_flags(ticks.repartition(3)).collect()] == [3]

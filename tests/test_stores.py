@@ -45,6 +45,21 @@ def test_ingest_writes_clean_bars_and_quarantine(spark, odd_dir):
     assert spark.read.parquet(quarantine_dir).filter(F.col("reason").isNull()).count() == 0
 
 
+def test_storing_jobs_return_what_they_stored(spark, small_dir):
+    from kandela.plans import training
+
+    pairs = [
+        (market_data.stored_daily_bars, market_data.ingest_daily_bars),
+        (market_data.stored_index_bars, market_data.ingest_index_bars),
+        (dashboard.stored_universe, dashboard.universe),
+        (dashboard.stored_merged_results, dashboard.merged_results),
+        (training.stored_reject_report, training.reject_report_job),
+    ]
+    for storing, plain in pairs:
+        found, expected = storing(spark, small_dir), plain(spark, small_dir)
+        assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty(), storing.__name__
+
+
 def test_merging_a_batch_into_the_merged_store_is_idempotent(spark, odd_dir):
     whole = table(spark, odd_dir, "result_store")
     batch = whole.orderBy(F.col("trained_at").desc()).limit(2).withColumn("run_id", F.col("run_id") + 1000)

@@ -7,10 +7,11 @@ import tempfile
 
 import pandas as pd
 
+from kandela.operators.ticks import resample
 from kandela.plans.inputs import table
 from kandela.streaming.batch_sink import append_batch, read_batches
 from kandela.streaming.latest_quote import read_latest_quotes, start_latest_quote
-from kandela.streaming.minute_bars import read_minute_bars, start_minute_bars
+from kandela.streaming.minute_bars import corrections, read_minute_bars, read_partials, start_minute_bars, write_corrected_bars
 
 
 def brute_minute_bars(ticks: pd.DataFrame) -> pd.DataFrame:
@@ -69,6 +70,28 @@ def test_stream_minute_bars_match_rules_with_restart(spark, odd_dir):
     for col in ["open", "high", "low", "close", "volume", "n_ticks"]:
         assert (merged[f"{col}_w"] == merged[f"{col}_g"]).all(), col
 
+    # Late prints are added to the stored bars, and every minute they touched is reported.
+    write_corrected_bars(spark, out, os.path.join(work, "corrected"))
+    stored = spark.read.parquet(os.path.join(work, "corrected")).drop("date")
+    complete = resample(table(spark, odd_dir, "ticks"), "minute").select(*stored.columns)
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, complete.collect()))
+    first = ticks.drop_duplicates("tick_id", keep="first")
+    first = first[first["price"].notna()].assign(minute_start=first["ts"].dt.floor("min"))
+    late = first[first["received_at"] > first["minute_start"] + pd.Timedelta(minutes=11)].groupby(["symbol", "minute_start"])
+    late = pd.DataFrame({"late_prints": late.size(), "corrected_at": late["received_at"].max()})
+    assert len(late) > 0
+    published = {(row.symbol, row.minute_start): row for row in read_minute_bars(spark, out).collect()}
+    bars = {(row.symbol, row.minute_start): row for row in stored.collect()}
+    changed = corrections(read_partials(spark, out)).collect()
+    assert len(changed) == len(late)
+    for row in changed:
+        key = row.symbol, row.minute_start
+        expected = late.loc[row.symbol, pd.Timestamp(row.minute_start, tz="UTC")]
+        assert (row.late_prints, pd.Timestamp(row.corrected_at, tz="UTC")) == (expected["late_prints"], expected["corrected_at"])
+        assert all(row[name] == bars[key][name] for name in ("open", "high", "low", "close", "volume"))
+        before = published.get(key)
+        assert (row.old_close, row.old_volume) == ((before.close, before.volume) if before else (None, None))
+
 
 def test_stream_quotes_equal_last_two_minutes(spark, small_dir):
     work = tempfile.mkdtemp(prefix="kandela-quote-test-")
