@@ -787,7 +787,7 @@ FROM clean """ + " ".join(f"JOIN {alias} USING (symbol, date)" for alias in _FEA
 )
 
 INCREMENTAL_REFRESH_SQL = "WITH f AS (" + FEATURE_TABLE_FULL_SQL + """)
-SELECT * EXCLUDE (back) FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date DESC) AS back FROM f) WHERE back <= 20
+SELECT * FROM f WHERE date > (SELECT max(date) FROM daily_bars) - 28
 """
 
 # The dashboard profile: no market columns; 1e-9 added to the ATR-ratio and VWAP denominators.

@@ -34,7 +34,7 @@ from kandela.plans.inputs import clean_index, raw_bars
 from kandela.plans.training import KEY, fitting_layout, reject_reason, walk_forward_accuracy
 from kandela.session import checkpoint_dir, new_folder
 from kandela.sources.bars import clean_daily_bars, min_history_gate
-from kandela.sources.runs import TrainingRun, current_run
+from kandela.sources.runs import StoredRun, current_run
 from kandela.sources.tables import path_exists
 
 FORESTS = {"rf": models.random_forest, "et": models.extra_trees}
@@ -117,7 +117,7 @@ def _logistic(scaled: F.Column, beta: F.Column) -> F.Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
 
 
-def fit_run(run: TrainingRun, bars: DataFrame, gate: DataFrame, before: dt.date | None = None, presets: dict | None = None, members: tuple = MEMBERS) -> None:
+def fit_run(run: StoredRun, bars: DataFrame, gate: DataFrame, before: dt.date | None = None, presets: dict | None = None, members: tuple = MEMBERS) -> None:
     """Fit and store all models of a run from stored ``bars`` known before a date.
 
     ``gate`` names the symbols with enough history. ``presets`` changes members' settings.
@@ -149,7 +149,7 @@ def fit_run(run: TrainingRun, bars: DataFrame, gate: DataFrame, before: dt.date
     run.table("ensemble", lambda: tuned.join(names, "symbol").select("symbol", "members", "weights", "threshold", "val_accuracy"))
 
 
-def member_scores(run: TrainingRun, rows: DataFrame) -> DataFrame:
+def member_scores(run: StoredRun, rows: DataFrame) -> DataFrame:
     """Add ``members`` and their up-probabilities ``probs`` to rows with features ``x``,
     from the run's stored models. Symbols without a stored model are left out."""
     df = prepare_rows(rows, run.table("symbols"))
@@ -164,7 +164,7 @@ def member_scores(run: TrainingRun, rows: DataFrame) -> DataFrame:
     return df.select(*[name for name in rows.columns if name != "x"], *added)
 
 
-def score_bars(run: TrainingRun, bars: DataFrame) -> DataFrame:
+def score_bars(run: StoredRun, bars: DataFrame) -> DataFrame:
     """``p_up`` and ``threshold`` of every bar with features ``x`` whose symbol the run
     trained, by its stored models; nothing is fitted."""
     if run.table("ensemble").isEmpty():
@@ -176,7 +176,7 @@ def score_bars(run: TrainingRun, bars: DataFrame) -> DataFrame:
 # Forced retraining ---------------------------------------------------------------------------
 
 
-def retrain(spark: SparkSession, data_dir: str, store_dir: str, run_id: str | None = None, presets: dict | None = None, members: tuple = MEMBERS) -> TrainingRun:
+def retrain(spark: SparkSession, data_dir: str, store_dir: str, run_id: str | None = None, presets: dict | None = None, members: tuple = MEMBERS) -> StoredRun:
     """Train every universe symbol afresh and make the run current: its ``results``,
     models, ``charts`` and ``rejects`` replace all that the store served before.
 
@@ -184,7 +184,7 @@ def retrain(spark: SparkSession, data_dir: str, store_dir: str, run_id: str | No
     it is complete, the store keeps serving the earlier one.
     """
     checkpoint_dir(spark)
-    run = TrainingRun(spark, store_dir, run_id)
+    run = StoredRun(spark, store_dir, run_id)
     raw = universe_bars(spark, data_dir)
     bars = run.table("bars", lambda: bars_with_features(raw, clean_index(spark, data_dir)))
     gate = run.table("gate", lambda: min_history_gate(raw))
@@ -199,7 +199,7 @@ def retrain(spark: SparkSession, data_dir: str, store_dir: str, run_id: str | No
     return run
 
 
-def _results(run: TrainingRun, bars: DataFrame, presets: dict | None) -> DataFrame:
+def _results(run: StoredRun, bars: DataFrame, presets: dict | None) -> DataFrame:
     schema = (
         "symbol string, accuracy double, cv_accuracy double, val_accuracy double, threshold double, p_up double, prediction string, confidence double, "
         "current_price double, rsi double, adx double, ensemble_models array<string>, ensemble_weights array<double>, samples_train int, samples_val int, samples_test int"
@@ -245,10 +245,10 @@ def retrain_universe(spark: SparkSession, data_dir: str) -> DataFrame:
 # Daily scoring -------------------------------------------------------------------------------
 
 
-def train_as_of(spark: SparkSession, data_dir: str, store_dir: str, trained_to: dt.date, presets: dict | None = None) -> TrainingRun:
+def train_as_of(spark: SparkSession, data_dir: str, store_dir: str, trained_to: dt.date, presets: dict | None = None) -> StoredRun:
     """Train on bars up to a date, as if no later one existed, and make the run current."""
     checkpoint_dir(spark)
-    run = TrainingRun(spark, store_dir)
+    run = StoredRun(spark, store_dir)
     after = trained_to + dt.timedelta(days=1)
     raw = universe_bars(spark, data_dir).where(F.col("date") < F.lit(after))
     index = clean_index(spark, data_dir).where(F.col("date") < F.lit(after))
@@ -304,13 +304,13 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, first_year: int =
     """
     store_dir = new_folder(spark, "backtest")
     raw = universe_bars(spark, data_dir)
-    bars = TrainingRun(spark, store_dir, "bars").table("bars", lambda: bars_with_features(raw, clean_index(spark, data_dir)))
+    bars = StoredRun(spark, store_dir, "bars").table("bars", lambda: bars_with_features(raw, clean_index(spark, data_dir)))
     last = bars.agg(F.max("date")).first()[0]
     years = range(first_year, last.year + 1 if last else first_year)
 
     def scored(year: int) -> DataFrame:
         start = dt.date(year, 1, 1)
-        run = TrainingRun(spark, store_dir, f"before-{year}")
+        run = StoredRun(spark, store_dir, f"before-{year}")
         gate = run.table("gate", lambda: min_history_gate(raw.where(F.col("date") < F.lit(start))))
         fit_run(run, bars, gate, start, presets)
         of_year = bars.where((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(dt.date(year + 1, 1, 1))))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kandela.plans import model_runs
-from kandela.sources.runs import NoPublishedRun, TrainingRun, current_run
+from kandela.sources.runs import NoPublishedRun, StoredRun, current_run
 
 SMALL = {
     "rf": {"numTrees": 5, "maxDepth": 4},
@@ -29,10 +29,10 @@ def test_readers_see_a_run_only_once_it_is_published(spark, tmp_path):
     store = str(tmp_path)
     with pytest.raises(NoPublishedRun):
         current_run(spark, store)
-    old = TrainingRun(spark, store, "old")
+    old = StoredRun(spark, store, "old")
     old.table("numbers", lambda: spark.range(3))
     old.publish()
-    new = TrainingRun(spark, store, "new")
+    new = StoredRun(spark, store, "new")
     new.table("numbers", lambda: spark.range(5))
     assert current_run(spark, store).table("numbers").count() == 3
     new.publish()
@@ -43,7 +43,7 @@ def test_readers_see_a_run_only_once_it_is_published(spark, tmp_path):
 
 
 def test_a_finished_part_is_not_made_again(spark, tmp_path):
-    run = TrainingRun(spark, str(tmp_path), "run")
+    run = StoredRun(spark, str(tmp_path), "run")
 
     def broken():
         raise RuntimeError("stopped")
@@ -51,7 +51,7 @@ def test_a_finished_part_is_not_made_again(spark, tmp_path):
     with pytest.raises(RuntimeError):
         run.table("numbers", broken)
     run.table("numbers", lambda: spark.range(3))
-    assert TrainingRun(spark, str(tmp_path), "run").table("numbers", broken).count() == 3
+    assert StoredRun(spark, str(tmp_path), "run").table("numbers", broken).count() == 3
 
 
 def test_interrupted_retraining_keeps_the_old_store_and_resumes(spark, small_dir, tmp_path, monkeypatch):

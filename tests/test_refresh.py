@@ -7,8 +7,8 @@ import pandas as pd
 import pytest
 
 from kandela.plans.features import FULL_FEATURES, indicator_table
-from kandela.plans.inputs import clean_bars, clean_index
-from kandela.plans.refresh import refresh_features, split_recent
+from kandela.plans.inputs import clean_bars, clean_index, raw_bars
+from kandela.plans.refresh import refresh_features, refresh_stored_features, split_recent, store_feature_state
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
@@ -44,3 +44,18 @@ def check_refresh(bars, index):
         x, y = got[col].to_numpy(dtype=float), want[col].to_numpy(dtype=float)
         ok = (np.isnan(x) & np.isnan(y)) | np.isclose(x, y, rtol=1e-7, atol=1e-9)
         assert ok.all(), (col, x[~ok][:3], y[~ok][:3])
+
+
+def test_stored_state_is_carried_from_refresh_to_refresh(spark, small_dir, tmp_path):
+    raw, index, store = raw_bars(spark, small_dir), clean_index(spark, small_dir), str(tmp_path)
+    days = ["2024-12-10", "2024-12-16", "2024-12-17", "2024-12-31"]
+    store_feature_state(spark, store, raw.where(f"date <= '{days[0]}'"), index.where(f"date <= '{days[0]}'"))
+    parts = []
+    for day in days[1:]:
+        run = refresh_stored_features(spark, store, raw.where(f"date <= '{day}'"), index.where(f"date <= '{day}'"))
+        parts.append(run.table("features").select("symbol", "date", *FULL_FEATURES).toPandas())
+    got = pd.concat(parts).set_index(["symbol", "date"]).sort_index()
+    full = indicator_table(clean_bars(spark, small_dir), index, "full").where(f"date > '{days[0]}'")
+    want = full.select("symbol", "date", *FULL_FEATURES).toPandas().set_index(["symbol", "date"]).sort_index()
+    assert got.index.equals(want.index) and len(got) > 0
+    assert np.allclose(got.to_numpy(float), want.to_numpy(float), rtol=1e-7, atol=1e-9, equal_nan=True)
