@@ -13,6 +13,7 @@ symbol's last bar, whose next close wasn't known then.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -20,6 +21,7 @@ import pandas as pd
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kandela.functions.numeric import flag
 from kandela.operators import ensemble, models
@@ -29,12 +31,14 @@ from kandela.operators.prep import PREP_FEATURES
 from kandela.operators.windows import by_symbol, following
 from kandela.plans.dashboard import universe
 from kandela.plans.features import FULL_FEATURES, indicator_table
-from kandela.plans.indicator_jobs import CHART_BARS, CHART_COLUMNS, chart_rows
-from kandela.plans.inputs import clean_index, raw_bars
+from kandela.plans.indicator_jobs import CHART_BARS, CHART_COLUMNS, SNAPSHOT, chart_rows, snapshot_columns
+from kandela.plans.inputs import clean_index, raw_bars, table
 from kandela.plans.training import KEY, fitting_layout, reject_reason, walk_forward_accuracy
+from kandela.schemas import RESULTS
 from kandela.session import checkpoint_dir, new_folder
 from kandela.sources.bars import clean_daily_bars, min_history_gate
-from kandela.sources.runs import StoredRun, current_run
+from kandela.sources.runs import StoredRun, current_run, unfinished_run
+from kandela.sources.store import merge_result_store, write_store_rows
 from kandela.sources.tables import path_exists
 
 FORESTS = {"rf": models.random_forest, "et": models.extra_trees}
@@ -173,7 +177,7 @@ def score_bars(run: StoredRun, bars: DataFrame) -> DataFrame:
     return scored.withColumn("p_up", ensemble.blend(F.col("probs"), F.col("weights"))).drop("members", "probs", "weights")
 
 
-# Forced retraining ---------------------------------------------------------------------------
+# Training runs -------------------------------------------------------------------------------
 
 
 def retrain(spark: SparkSession, data_dir: str, store_dir: str, run_id: str | None = None, presets: dict | None = None, members: tuple = MEMBERS) -> StoredRun:
@@ -183,29 +187,64 @@ def retrain(spark: SparkSession, data_dir: str, store_dir: str, run_id: str | No
     An interrupted run goes on where it stopped when repeated with its ``run_id``; until
     it is complete, the store keeps serving the earlier one.
     """
-    checkpoint_dir(spark)
     run = StoredRun(spark, store_dir, run_id)
-    raw = universe_bars(spark, data_dir)
+    _train(run, data_dir, universe(spark, data_dir).select("symbol"), presets, members)
+    run.publish()
+    return run
+
+
+def train_pending(spark: SparkSession, data_dir: str, store_dir: str, presets: dict | None = None, members: tuple = MEMBERS) -> StoredRun:
+    """Train the universe's symbols that have no result yet, neither in the stored tables
+    nor in ``store_dir``, and append their results.
+
+    If the last run was interrupted, it goes on where it stopped. Symbols that couldn't be
+    trained are in its ``rejects`` and are tried again by the next run. Each run keeps the
+    models and charts of the symbols that it trained.
+    """
+    run = unfinished_run(spark, store_dir)
+    done = table(spark, data_dir, "result_store").select("symbol")
+    if path_exists(spark, _results_dir(store_dir)):
+        done = done.union(spark.read.parquet(_results_dir(store_dir)).select("symbol"))
+    wanted = run.table("wanted", lambda: universe(spark, data_dir).select("symbol").join(done, "symbol", "left_anti"))
+    _train(run, data_dir, wanted, presets, members)
+    # Readers take one row per symbol, so appending again after an interruption is harmless.
+    write_store_rows(run.table("results"), _results_dir(store_dir))
+    run.publish()
+    return run
+
+
+def stored_results(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The latest result of every symbol that ``train_pending`` trained."""
+    return merge_result_store(spark.read.parquet(_results_dir(store_dir)))
+
+
+def _results_dir(store_dir: str) -> str:
+    return f"{store_dir.rstrip('/')}/results"
+
+
+def _train(run: StoredRun, data_dir: str, symbols: DataFrame, presets: dict | None, members: tuple) -> None:
+    """Write all parts of a run over the given symbols."""
+    spark = run.spark
+    checkpoint_dir(spark)
+    raw = join_measured(raw_bars(spark, data_dir), symbols, "symbol", "left_semi")
     bars = run.table("bars", lambda: bars_with_features(raw, clean_index(spark, data_dir)))
     gate = run.table("gate", lambda: min_history_gate(raw))
     fit_run(run, bars, gate, None, presets, members)
     trained = run.table("ensemble").select("symbol")
-    run.table("results", lambda: _results(run, bars, presets))
     newest_first = Window.partitionBy("symbol").orderBy(F.desc("date"))
     aged = join_measured(bars.drop("x"), trained, "symbol", "left_semi").withColumn("age", F.row_number().over(newest_first))
     run.table("charts", lambda: chart_rows(aged.where(F.col("age") <= CHART_BARS)))
-    run.table("rejects", lambda: _rejects(universe(spark, data_dir), gate, bars, trained))
-    run.publish()
-    return run
+    run.table("rejects", lambda: _rejects(symbols, gate, bars, trained))
+    run.table("results", lambda: _results(run, bars, presets))
 
 
 def _results(run: StoredRun, bars: DataFrame, presets: dict | None) -> DataFrame:
-    schema = (
-        "symbol string, accuracy double, cv_accuracy double, val_accuracy double, threshold double, p_up double, prediction string, confidence double, "
-        "current_price double, rsi double, adx double, ensemble_models array<string>, ensemble_weights array<double>, samples_train int, samples_val int, samples_test int"
-    )
+    """One row per trained symbol: accuracies, ensemble, call, latest indicators, feature
+    importance and split sizes. ``elapsed_sec`` is the run's time per trained symbol."""
+    schema = T.StructType([*RESULTS.fields, T.StructField("run_id", T.LongType())])
     tuned = run.table("ensemble")
-    if tuned.isEmpty():
+    n_trained = tuned.count()
+    if not n_trained:
         return run.spark.createDataFrame([], schema)
     p, threshold = F.col("p_up"), F.col("threshold")
     scored = run.table("scores").join(tuned.drop("members"), "symbol").withColumn("p_up", ensemble.blend(F.col("probs"), F.col("weights")))
@@ -215,21 +254,30 @@ def _results(run: StoredRun, bars: DataFrame, presets: dict | None) -> DataFrame
         F.max(F.when(F.col("split") == "latest", p)).alias("p_up"),
     )
     rows = run.table("rows").join(tuned.select("symbol"), "symbol", "left_semi")
-    sizes = rows.groupBy("symbol").agg(*[F.count_if(F.col("split") == split).cast("int").alias(f"samples_{split}") for split in ("train", "val", "test")])
-    checked = rows.select(*KEY, "target", "split", *[F.get("x", F.lit(FULL_FEATURES.index(name))).alias(name) for name in PREP_FEATURES])
-    checked = walk_forward_accuracy(checked, PREP_FEATURES, forest=(presets or {}).get("cv"))
-    last = bars.where("next_date is null").select("symbol", *[F.round(c, 2).alias(name) for name, c in (("current_price", "close"), ("rsi", "RSI_14"), ("adx", "ADX"))])
+    sizes = rows.groupBy("symbol").agg(*[F.count_if(F.col("split") == split).alias(f"samples_{split}") for split in ("train", "val", "test")])
+    checked = walk_forward_accuracy(rows.select(*KEY, "target", "split", *_features(PREP_FEATURES)), PREP_FEATURES, forest=(presets or {}).get("cv"))
+    shown = [source for _, source, _ in SNAPSHOT if source != "close"]
+    last = bars.where("next_date is null").select("symbol", "close", *_features(shown)).select("symbol", *snapshot_columns())
     df = tuned.join(tested, "symbol").join(sizes, "symbol").join(checked, "symbol", "left").join(last, "symbol", "left")
+    forests = {row.name for row in run.table("members").collect()} & set(FORESTS)
+    importance = models.importances(run.forest(min(forests, key=models.MEMBER_ORDER.index)), FULL_FEATURES) if forests else {}
     df = df.withColumns({
-        "cv_accuracy": F.round("cv_accuracy", 2), "val_accuracy": F.round("val_accuracy", 2),
+        "cv_accuracy": F.round("cv_accuracy", 2), "val_accuracy": F.round("val_accuracy", 2), "profile": F.lit("full"), "prob_up": F.round(100 * p, 2),
         "prediction": ensemble.predict_direction(p, threshold), "confidence": F.round(ensemble.margin_confidence(p, threshold), 2),
         "ensemble_models": F.col("members"), "ensemble_weights": F.transform("weights", lambda weight: F.round(weight, 2)),
+        "feature_importance": F.from_json(F.lit(json.dumps(importance)), "map<string,double>"),
+        "trained_at": F.current_timestamp(), "elapsed_sec": F.lit(run.seconds() / n_trained), "run_id": F.unix_seconds(F.current_timestamp()),
     })
-    return df.to(run.spark.createDataFrame([], schema).schema)
+    return df.select(*[F.col(field.name).cast(field.dataType) for field in schema.fields])
+
+
+def _features(names: list[str]) -> list[F.Column]:
+    """Features by name from the array ``x``."""
+    return [F.get("x", F.lit(FULL_FEATURES.index(name))).alias(name) for name in names]
 
 
 def _rejects(symbols: DataFrame, gate: DataFrame, bars: DataFrame, trained: DataFrame) -> DataFrame:
-    """Universe symbols that weren't trained, each with the first gate that it failed."""
+    """Symbols that weren't trained, each with the first gate that it failed."""
     left = symbols.select("symbol").join(trained, "symbol", "left_anti")
     df = left.join(gate, "symbol", "left").join(split_sizes(bars), "symbol", "left")
     return df.select("symbol", F.coalesce(reject_reason(), F.lit("classes")).alias("reason"))
@@ -239,7 +287,27 @@ def retrain_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train every universe symbol into a new store and return the results that it serves."""
     store_dir = new_folder(spark, "models")
     retrain(spark, data_dir, store_dir)
-    return current_run(spark, store_dir).table("results")
+    return current_run(spark, store_dir).table("results").select(
+        "symbol", "accuracy", "cv_accuracy", "val_accuracy", "threshold", "p_up", "prediction", "confidence", "current_price", "rsi", "adx",
+        "ensemble_models", "ensemble_weights", "samples_train", "samples_val", "samples_test",
+    )
+
+
+def train_full_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train every symbol without a stored result, with results, models, charts and rejects
+    stored in a new folder; returns the stored results."""
+    store_dir = new_folder(spark, "models")
+    train_pending(spark, data_dir, store_dir)
+    return stored_results(spark, store_dir)
+
+
+def resume_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the pending symbols, then run again as after a restart: trained symbols are
+    left alone and failed ones tried once more. Returns the stored results."""
+    store_dir = new_folder(spark, "models")
+    for _ in range(2):
+        train_pending(spark, data_dir, store_dir)
+    return stored_results(spark, store_dir)
 
 
 # Daily scoring -------------------------------------------------------------------------------
@@ -337,3 +405,31 @@ def with_equity(calls: DataFrame) -> DataFrame:
         *KEY, "p_up", "threshold", "position", "next_return",
         F.product(1 + F.col("position") * known).over(so_far).alias("equity"), F.product(1 + known).over(so_far).alias("hold_equity"),
     )
+
+
+def top_picks_backtest(spark: SparkSession, data_dir: str, first_year: int = 2021, most: int = 5, presets: dict | None = None) -> DataFrame:
+    """Per day, the most confident up calls of the yearly refitted models, what buying them
+    in equal parts returned by the next bar, and the same for all stocks."""
+    return daily_picks(walk_forward_backtest(spark, data_dir, first_year, presets), most)
+
+
+def daily_picks(calls: DataFrame, most: int = 5) -> DataFrame:
+    """The best ``most`` up calls of every date by confidence, then symbol, and the products
+    of the daily returns of those picks and of all symbols. A missing return counts as 0."""
+    p, threshold = F.col("p_up"), F.col("threshold")
+    up = p > threshold
+    known = calls.withColumns({"move": F.coalesce("next_return", F.lit(0.0)), "confidence": F.when(up, F.round(ensemble.margin_confidence(p, threshold), 2))})
+    best = Window.partitionBy("date").orderBy(F.desc_nulls_last("confidence"), "symbol")
+    ranked = known.withColumn("place", F.row_number().over(best))
+    picked = (F.col("place") <= most) & F.col("confidence").isNotNull()
+    by_date = ranked.groupBy("date").agg(
+        F.count("*").alias("symbols"),
+        F.transform(F.array_sort(F.collect_list(F.when(picked, F.struct("place", "symbol")))), lambda pick: pick.symbol).alias("picks"),
+        F.coalesce(F.avg(F.when(picked, F.col("move"))), F.lit(0.0)).alias("pick_return"),
+        F.avg("move").alias("market_return"),
+    )
+    # One row per trading day: the calendar bounds this single ordered window.
+    so_far = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    return by_date.withColumns({
+        "equity": F.product(1 + F.col("pick_return")).over(so_far), "market_equity": F.product(1 + F.col("market_return")).over(so_far),
+    })

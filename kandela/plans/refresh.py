@@ -97,8 +97,8 @@ def refresh_indicators(
     others = whole.join(side.select("symbol"), "symbol", "left_anti")
     fresh = indicator_table(others, index, profile).join(new_bars.select("symbol", "date"), ["symbol", "date"], "left_semi")
     names = FULL_FEATURES if profile == "full" else TWO_DAY_FEATURES
-    kept = list(dict.fromkeys([*BAR_COLUMNS, "_nbars", "ATR", *names, *state_columns(index is not None and profile == "full")]))
-    return continued.select(*kept).unionByName(fresh.select(*kept))
+    kept = [*BAR_COLUMNS, "_nbars", "ATR", *names, *state_columns(index is not None and profile == "full")]
+    return continued.select(*_columns(continued, kept)).unionByName(fresh.select(*_columns(fresh, kept)))
 
 
 def refresh_features(stored: DataFrame, new_bars: DataFrame, index: DataFrame | None = None, profile: str = "full", tail_rows: int = TAIL_ROWS) -> DataFrame:
@@ -155,8 +155,12 @@ def refresh_stored_features(spark: SparkSession, store_dir: str, raw: DataFrame,
 
 
 def _recent_rows(indicators: DataFrame) -> DataFrame:
-    kept = list(dict.fromkeys([*BAR_COLUMNS, "_nbars", "ATR", *state_columns()]))
-    return _newest(indicators, TAIL_ROWS).select(*kept)
+    return _newest(indicators, TAIL_ROWS).select(*_columns(indicators, [*BAR_COLUMNS, "_nbars", "ATR", *state_columns()]))
+
+
+def _columns(df: DataFrame, names: list[str]) -> list[F.Column]:
+    """Columns by name, each once; NULL for the market state, which an empty index lacks."""
+    return [F.col(name) if name in df.columns else F.lit(None).cast("double").alias(name) for name in dict.fromkeys(names)]
 
 
 def incremental_feature_refresh(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:

@@ -47,8 +47,7 @@ from kandela.plans.inputs import clean_index, raw_bars, table
 from kandela.schemas import RESULTS
 from kandela.session import checkpoint_dir, new_folder
 from kandela.sources.bars import clean_daily_bars, min_history_gate
-from kandela.sources.store import merge_result_store, pending_symbols, write_store_rows
-from kandela.sources.tables import path_exists
+from kandela.sources.store import pending_symbols
 
 MIN_HISTORY = 400
 KEY = ["symbol", "date"]
@@ -479,12 +478,6 @@ def pending(spark: SparkSession, data_dir: str, force: bool = False) -> DataFram
     return pending_symbols(universe(spark, data_dir), table(spark, data_dir, "result_store"), force)
 
 
-def train_full_profile_job(spark: SparkSession, data_dir: str, force: bool = False) -> DataFrame:
-    """Train every pending symbol (all when forced) with the 87-feature profile."""
-    results, _ = train_profile(spark, data_dir, "full", pending(spark, data_dir, force))
-    return results
-
-
 def train_two_day_profile_job(spark: SparkSession, data_dir: str, force: bool = False) -> DataFrame:
     """Train pending symbols (all when forced) with the dashboard's 77-feature profile."""
     results, _ = train_profile(spark, data_dir, "two_day", pending(spark, data_dir, force))
@@ -574,51 +567,6 @@ def run_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("total", "done", (F.col("total") - F.col("done")).alias("remaining"), "failed")
 
 
-def resume_training_run(
-    spark: SparkSession,
-    data_dir: str,
-    store_dir: str,
-    rejects_dir: str,
-    checkpoint_every: int = 10,
-    profile: str = "full",
-    presets: dict | None = None,
-) -> DataFrame:
-    """Train symbols that have no stored result, appending results every
-    ``checkpoint_every`` symbols, so that a restarted run continues where it stopped.
-
-    Failed symbols get reject rows and stay pending, so the next run retries them.
-    Returns the merged store.
-    """
-    def stored() -> DataFrame:
-        # Only an absent store counts as empty; one that can't be read stops the run.
-        if not path_exists(spark, store_dir):
-            return spark.createDataFrame([], "symbol string")
-        return spark.read.parquet(store_dir).select("symbol")
-
-    uni = universe(spark, data_dir)
-    todo = uni.select("symbol").join(table(spark, data_dir, "result_store").select("symbol"), "symbol", "left_anti")
-    todo = todo.join(stored(), "symbol", "left_anti").orderBy("symbol")
-    batch_no = F.floor((F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("symbol")) - 1) / checkpoint_every)
-    batches = todo.withColumn("batch", batch_no).checkpoint(eager=True)
-    n_batches = batches.agg(F.max("batch")).first()[0]
-    run_id = int(time.time())
-    for b in range(0 if n_batches is None else n_batches + 1):
-        syms = batches.filter(F.col("batch") == b).select("symbol")
-        results, _ = train_profile(spark, data_dir, profile, syms, presets)
-        results = results.withColumn("run_id", F.lit(run_id).cast("long"))
-        write_store_rows(results, store_dir)
-        trained = spark.read.parquet(store_dir).select("symbol")
-        missing = syms.join(trained, "symbol", "left_anti").withColumn("reason", F.lit("not trained"))
-        missing.withColumn("run_id", F.lit(run_id).cast("long")).write.mode("append").parquet(rejects_dir)
-    return merge_result_store(spark.read.parquet(store_dir))
-
-
-def resume_training_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A resumable full-profile run into a fresh store under the checkpoint folder."""
-    folder = checkpoint_dir(spark).rstrip("/") + f"/resume-{uuid.uuid4().hex}"
-    return resume_training_run(spark, data_dir, folder + "/store", folder + "/rejects")
-
-
 def model_bundle_roundtrip(
     spark: SparkSession, data_dir: str, out_dir: str, features: list[str] = PREP_FEATURES, presets: dict | None = None
 ) -> DataFrame:

@@ -72,7 +72,30 @@ def test_interrupted_retraining_keeps_the_old_store_and_resumes(spark, small_dir
     assert current_run(spark, store).run_id == first.run_id
     second = model_runs.retrain(spark, small_dir, store, "second", SMALL)
     assert current_run(spark, store).run_id == "second"
-    same(results, second.table("results"), ["symbol"])
+    times = ["trained_at", "elapsed_sec", "run_id"]
+    same(results.drop(*times), second.table("results").drop(*times), ["symbol"])
+
+
+def test_pending_symbols_are_trained_once_and_failures_retried(spark, small_dir, tmp_path, monkeypatch):
+    data, store = tmp_path / "data", str(tmp_path / "store")
+    data.mkdir()
+    for name in ("daily_bars", "index_bars", "exchange_listing"):
+        (data / f"{name}.parquet").symlink_to(os.path.join(small_dir, f"{name}.parquet"))
+    spark.read.parquet(os.path.join(small_dir, "result_store.parquet")).where("false").write.parquet(str(data / "result_store.parquet"))
+    small_dir = str(data)
+    with monkeypatch.context() as patched:
+        patched.setattr(model_runs, "_results", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            model_runs.train_pending(spark, small_dir, store, SMALL)
+    first = model_runs.train_pending(spark, small_dir, store, SMALL)
+    assert len(os.listdir(f"{store}/runs")) == 1  # the interrupted run went on
+    results = model_runs.stored_results(spark, store).toPandas()
+    failed = {row.symbol for row in first.table("rejects").collect()}
+    assert len(results) == results["symbol"].nunique() > 0 and failed
+    assert (results["elapsed_sec"] > 0).all() and results["feature_importance"].map(len).eq(87).all()
+    second = model_runs.train_pending(spark, small_dir, store, SMALL)
+    assert {row.symbol for row in second.table("wanted").collect()} == failed
+    assert spark.read.parquet(f"{store}/results").count() == len(results)
 
 
 def test_scores_do_not_depend_on_how_days_are_batched(spark, small_dir, tmp_path):
@@ -99,3 +122,14 @@ def test_backtest_never_looks_ahead(spark, small_dir, tmp_path):
     same(whole.where("date <= '2023-06-30'").select(columns), early.select(columns), ["symbol", "date"])
     held = whole.groupBy("symbol").agg(F.max_by("hold_equity", "date").alias("end"), F.product(1 + F.coalesce("next_return", F.lit(0.0))).alias("product"))
     assert all(abs(row.end - row.product) < 1e-9 for row in held.collect())
+
+
+def test_daily_picks(spark):
+    """Made-up calls of three stocks on two days."""
+    monday, tuesday = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    rows = [("A", monday, 0.9, 0.5, 0.10), ("B", monday, 0.9, 0.5, -0.02), ("C", monday, 0.7, 0.5, 0.5), ("A", tuesday, 0.2, 0.5, 0.3), ("B", tuesday, 0.5, 0.5, None)]
+    calls = spark.createDataFrame(rows, "symbol string, date date, p_up double, threshold double, next_return double")
+    first, second = model_runs.daily_picks(calls, most=2).orderBy("date").collect()
+    assert (first.symbols, first.picks, second.symbols, second.picks) == (3, ["A", "B"], 2, [])
+    assert [first.pick_return, second.pick_return, second.equity] == pytest.approx([0.04, 0, 1.04])
+    assert [first.market_return, second.market_return, second.market_equity] == pytest.approx([0.58 / 3, 0.15, (1 + 0.58 / 3) * 1.15])
