@@ -48,6 +48,16 @@ FULL_DEPTH = 30
 CV_FOREST = dict(numTrees=120, maxDepth=FULL_DEPTH, minInstancesPerNode=1, featureSubsetStrategy="sqrt")
 BASIC_FOREST = dict(numTrees=200, maxDepth=FULL_DEPTH, minInstancesPerNode=1, featureSubsetStrategy="sqrt")
 
+# Settings with which the two-day profile differs from those above.
+TWO_DAY_MEMBERS = {
+    "rf": dict(numTrees=500, maxDepth=15),
+    "et": dict(numTrees=400, maxDepth=12),
+    "gb": dict(maxIter=200, maxDepth=4, stepSize=0.05),
+    "xgb": dict(maxIter=300, stepSize=0.05),
+    "lgbm": dict(maxIter=300, stepSize=0.05),
+    "cv": dict(numTrees=100),
+}
+
 MEMBER_ORDER = ["rf", "et", "gb", "lr", "xgb", "lgbm"]
 
 

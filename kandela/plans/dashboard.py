@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from kandela.operators import serving
 from kandela.plans.inputs import table
 from kandela.plans.market_data import CLEAN_BARS_SQL, MINUTE_BARS_SQL, STREAM_QUOTES_SQL, quotes
+from kandela.schemas import TABLES
 from kandela.session import new_folder
 from kandela.sources import listing, store
 from kandela.sources.listing import build_universe
+from kandela.sources.tables import path_exists, table_path
 
 DEFAULT_AS_OF = "2024-12-31 06:00:00"
 
@@ -26,8 +28,6 @@ def universe(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_universe_to(spark: SparkSession, data_dir: str, table_dir: str, csv_dir: str, backup: DataFrame | None = None) -> DataFrame:
     """Build the universe (falling back to ``backup`` if the listing is unreadable),
     store it at ``table_dir`` and export the CSV to ``csv_dir``."""
-    from kandela.sources.tables import table_path
-
     if backup is None:
         raw = table(spark, data_dir, "exchange_listing")
     else:
@@ -54,9 +54,16 @@ def model_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return universe(spark, data_dir).select("symbol", key.alias("model_key"), listing.symbol_from_key(key).alias("restored"))
 
 
+def result_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored results; none before the first training run has written the table."""
+    if not path_exists(spark, table_path(data_dir, "result_store")):
+        return spark.createDataFrame([], TABLES["result_store"])
+    return table(spark, data_dir, "result_store")
+
+
 def merged_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current stored result per symbol."""
-    return store.merge_result_store(table(spark, data_dir, "result_store"))
+    return store.merge_result_store(result_store(spark, data_dir))
 
 
 def stored_merged_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +85,7 @@ def lookup_result(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_symbols(spark: SparkSession, data_dir: str, force: bool = False) -> DataFrame:
     """Universe symbols without any stored result (all when forced): the ones still to train."""
-    return store.pending_symbols(universe(spark, data_dir), table(spark, data_dir, "result_store"), force)
+    return store.pending_symbols(universe(spark, data_dir), result_store(spark, data_dir), force)
 
 
 def signals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,10 +29,10 @@ from kandela.operators.joins import join_measured
 from kandela.operators.labels import chrono_split, label_significant_move, split_sizes
 from kandela.operators.prep import PREP_FEATURES
 from kandela.operators.windows import by_symbol, following
-from kandela.plans.dashboard import universe
+from kandela.plans.dashboard import result_store, universe
 from kandela.plans.features import FULL_FEATURES, indicator_table
 from kandela.plans.indicator_jobs import CHART_BARS, CHART_COLUMNS, SNAPSHOT, chart_rows, snapshot_columns
-from kandela.plans.inputs import clean_index, raw_bars, table
+from kandela.plans.inputs import clean_index, raw_bars
 from kandela.plans.training import KEY, fitting_layout, reject_reason, walk_forward_accuracy
 from kandela.schemas import RESULTS
 from kandela.session import checkpoint_dir, new_folder
@@ -202,7 +202,7 @@ def train_pending(spark: SparkSession, data_dir: str, store_dir: str, presets: d
     models and charts of the symbols that it trained.
     """
     run = unfinished_run(spark, store_dir)
-    done = table(spark, data_dir, "result_store").select("symbol")
+    done = result_store(spark, data_dir).select("symbol")
     if path_exists(spark, _results_dir(store_dir)):
         done = done.union(spark.read.parquet(_results_dir(store_dir)).select("symbol"))
     wanted = run.table("wanted", lambda: universe(spark, data_dir).select("symbol").join(done, "symbol", "left_anti"))

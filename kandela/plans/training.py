@@ -47,7 +47,7 @@ from kandela.plans.inputs import clean_index, raw_bars, table
 from kandela.schemas import RESULTS
 from kandela.session import checkpoint_dir, new_folder
 from kandela.sources.bars import clean_daily_bars, min_history_gate
-from kandela.sources.store import pending_symbols
+from kandela.sources.store import pending_symbols, write_store_rows
 
 MIN_HISTORY = 400
 KEY = ["symbol", "date"]
@@ -445,8 +445,11 @@ def train_profile(
     symbols: DataFrame | None = None,
     presets: dict | None = None,
 ) -> tuple[DataFrame, dict]:
-    """Run features, labels, splits, members, tuning and assembly for ``profile``."""
+    """Run features, labels, splits, members, tuning and assembly for ``profile``.
+    ``presets`` changes the profile's own member settings."""
     started = time.time()
+    own = models.TWO_DAY_MEMBERS if profile == "two_day" else {}
+    presets = {name: {**own.get(name, {}), **(presets or {}).get(name, {})} for name in {*own, *(presets or {})}}
     checkpoint_dir(spark)
     features = FULL_FEATURES if profile == "full" else TWO_DAY_FEATURES
     labelled = labelled_frame(spark, data_dir, profile, symbols, market=True).checkpoint(eager=True)
@@ -479,9 +482,12 @@ def pending(spark: SparkSession, data_dir: str, force: bool = False) -> DataFram
 
 
 def train_two_day_profile_job(spark: SparkSession, data_dir: str, force: bool = False) -> DataFrame:
-    """Train pending symbols (all when forced) with the dashboard's 77-feature profile."""
+    """Train pending symbols (all when forced) with the dashboard's 77-feature profile and
+    store their results; returns the stored table."""
     results, _ = train_profile(spark, data_dir, "two_day", pending(spark, data_dir, force))
-    return results
+    folder = new_folder(spark, "two-day-results")
+    write_store_rows(results, folder)
+    return spark.read.schema(RESULTS).parquet(folder)
 
 
 def train_basic_profile_job(spark: SparkSession, data_dir: str, trees: int = 200) -> DataFrame:

@@ -114,3 +114,11 @@ def test_truncated_listing_uses_the_whole_backup(spark, tmp_path):
     path = tmp_path / "listing.parquet"
     path.write_bytes(b"PAR1" + b"x" * 50)
     assert [row.code for row in listing.build_universe(listing.read_listing_or_backup(spark, str(path), backup)).collect()] == ["BAK"]
+
+
+def test_lookup_works_before_any_result_is_stored(spark, small_dir, tmp_path):
+    for name in ("exchange_listing", "model_bundles"):
+        (tmp_path / f"{name}.parquet").symlink_to(os.path.join(small_dir, f"{name}.parquet"))
+    found = dashboard.lookup_result(spark, str(tmp_path)).collect()
+    assert found and {row.source for row in found} == {"bundle"}
+    assert dashboard.pending_symbols(spark, str(tmp_path)).count() == dashboard.universe(spark, str(tmp_path)).count()
