@@ -66,7 +66,9 @@ def _size() -> Column:
 
 
 def _key(quality: Column | None) -> Column:
-    chance = (F.shiftrightunsigned(F.xxhash64("doc_id"), 11) + 0.5) / 2.0**53
+    # Nulls leave the hash as it is, so a row is hashed by its id alone, or else by its text.
+    drawn_by = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
+    chance = (F.shiftrightunsigned(drawn_by, 11) + 0.5) / 2.0**53
     weight = prose_weight(F.col("text")) if quality is None else quality.cast("double")
     return -F.log(chance) / F.greatest(F.coalesce(weight, F.lit(1e-6)), F.lit(1e-6))
 
@@ -106,10 +108,10 @@ def mix_sources(
     ``docs`` has ``doc_id``, ``source`` and ``text``; other columns are ignored unless
     ``quality``, a positive weight, uses them. Returns ``doc_id``, ``source``, ``size``
     (words), ``source_size``, ``target`` and ``copies`` for every row. A null or empty
-    text has size 0. A null source is a source of its own. Draws depend only on
-    ``doc_id`` and the weight, so reruns agree. The words taken from a source differ from
-    its target by at most half a document; rows that repeat an id and text draw the same
-    key and are taken together.
+    text has size 0, and a text of any length is counted whole. A null source is a source of
+    its own. Draws depend only on ``doc_id`` (without one, on the text) and the weight, so
+    reruns agree. The words taken from a source differ from its target by at most half a
+    document; rows that repeat an id and text draw the same key and are taken together.
     """
     checkpoint_dir(docs.sparkSession)
     sized = docs.select("doc_id", "source", _size().alias("size"), _key(quality).alias("key")).checkpoint()
@@ -125,6 +127,7 @@ def mixed_documents(docs: DataFrame, quality: Column | None = None, shares: Sequ
     checkpoint_dir(docs.sparkSession)
     sized = docs.select("doc_id", "source", _size().alias("size"), _key(quality).alias("key")).checkpoint()
     plan = checked_broadcast(_plan(sized, shares, growth, limit, SLICE_ROWS).select("mix_source", "epochs", "last_key"))[0]
-    copies = F.col("epochs") + (F.col("mix_key") <= F.col("last_key")).cast("long")
-    keyed = docs.withColumn("mix_key", _key(quality)).join(plan, F.col("source").eqNullSafe(F.col("mix_source")))
-    return keyed.withColumn("mix_copy", F.explode(F.array_repeat(F.lit(True), copies.cast("int")))).select(docs.columns)
+    copies = F.col("epochs") + (F.col("key") <= F.col("last_key")).cast("long")
+    # Rows travel as one struct, whose field names can't clash with those of the plan.
+    keyed = docs.select(F.struct("*").alias("row"), _key(quality).alias("key")).join(plan, F.col("row.source").eqNullSafe(F.col("mix_source")))
+    return keyed.select("row", F.explode(F.array_repeat(F.lit(True), copies.cast("int")))).select("row.*")

@@ -60,3 +60,12 @@ def test_better_documents_are_likelier(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, source string, text string")
     assert mix_sources(docs).count() == 0 and mixed_documents(docs).count() == 0
+
+
+def test_columns_named_like_the_plan_and_rows_without_ids(spark):
+    rows = [(None, "s", f"some words {i}", i, i, "x", "y") for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, epochs int, last_key int, mix_source string, row string")
+    mixed = mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    # Targets are one and a half times the size; single rows are drawn, not all or none.
+    assert abs(mixed.count() - 1350) <= 1
