@@ -46,8 +46,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     repeated = groups.groupBy("key").count().where("count > 1").select("key").checkpoint()
     if repeated.isEmpty():
         return kept
-    doubles = kept.withColumn("row_key", _row_key()).join(repeated, F.col("row_key") == F.col("key"), "left_semi")
-    return _without(kept, repeated).unionByName(doubles.dropDuplicates(["row_key"]).drop("row_key"))
+    doubles = _keyed(kept).join(repeated, F.col("row_key") == F.col("key"), "left_semi")
+    return _without(kept, repeated).unionByName(doubles.dropDuplicates(["row_key"]).select("row.*"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -93,7 +93,13 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Rows as one struct each, beside their key. The struct's field names can't clash with
+    the columns that it is joined with."""
+    return docs.select(F.struct("*").alias("row"), _row_key().alias("row_key"))
+
+
 def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """Rows whose key isn't in ``keys``."""
-    gone = checked_broadcast(keys.select(F.col("key").alias("gone")).distinct(), SENT_KEYS)[0]
-    return docs.join(gone, _row_key() == F.col("gone"), "left_anti")
+    gone = checked_broadcast(keys.select("key").distinct(), SENT_KEYS)[0]
+    return _keyed(docs).join(gone, F.col("row_key") == F.col("key"), "left_anti").select("row.*")
