@@ -22,7 +22,7 @@ def test_each_stage_keeps_columns_and_takes_effect(spark, data_root):
 
 def test_repeated_rows_are_reduced_to_one(spark, data_root):
     rows = [(1, "a b c d e", "s")] * 3 + [(2, "a b c d e", "s"), (3, "quite another text than this", "s"), (4, None, None)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs = spark.createDataFrame([(*row, 1, 2, 3) for row in rows], "doc_id long, text string, source string, gone int, key int, row_key int")
     assert sorted(row.doc_id for row in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [1, 3, 4]
     folder = os.path.join(data_root, "sf0.001")
     for _, stage in corpus_pipeline.STAGES:
