@@ -109,25 +109,24 @@ def quarantine_daily_bars(raw: DataFrame, start: dt.date = HISTORY_START) -> Dat
     identical). ``invalid``: the kept fetch, dropped for a missing, NaN or infinite
     adjusted price or volume.
 
-    Only keyed aggregations with map-side partial aggregates are used: identical copies
-    collapse to one row and a count before any shuffle, so a huge group of copies never
-    lands in one task; the copies are emitted again from the count.
+    One pass over the bars: identical copies collapse to one row and a count before any
+    shuffle, so a huge group of copies never lands in one task, and are emitted again from
+    the count.
     """
-    recent = raw.filter(F.col("date") >= F.lit(start))
-    latest = recent.groupBy("symbol", "date").agg(F.max("fetched_at").alias("_latest"))
-    rows = recent.join(latest, ["symbol", "date"])
-    superseded = rows.filter(F.col("fetched_at") < F.col("_latest")).drop("_latest")
-    superseded = superseded.withColumn("reason", F.lit("superseded"))
-    cols = recent.columns
-    kept = rows.filter(F.col("fetched_at") == F.col("_latest")).groupBy(*cols).agg(F.count("*").alias("_n"))
+    counted = raw.groupBy(*raw.columns).agg(F.count("*").cast("int").alias("_n"))
+    latest = F.max("fetched_at").over(Window.partitionBy("symbol", "date"))
     invalid = F.col("volume").isNull()
     for c in PRICE_COLUMNS:
         invalid = invalid | finite(F.col(c) * adjustment_ratio()).isNull()
-    first = kept.filter(invalid).select(*cols, F.lit("invalid").alias("reason"))
-    copies = kept.filter(F.col("_n") > 1).select(*cols, F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("_k"))
-    copies = copies.select(*cols, F.lit("copy").alias("reason"))
-    too_old = raw.filter(F.col("date") < F.lit(start)).withColumn("reason", F.lit("too_old"))
-    return superseded.unionByName(first).unionByName(copies).unionByName(too_old)
+    kept_fetch = F.concat(
+        F.array_repeat(F.lit("invalid"), F.when(invalid, 1).otherwise(0)), F.array_repeat(F.lit("copy"), F.col("_n") - 1)
+    )
+    reasons = (
+        F.when(F.col("date") < F.lit(start), F.array_repeat(F.lit("too_old"), F.col("_n")))
+        .when(F.col("fetched_at") < F.col("_latest"), F.array_repeat(F.lit("superseded"), F.col("_n")))
+        .otherwise(kept_fetch)
+    )
+    return counted.withColumn("_latest", latest).select(*raw.columns, F.explode(reasons).alias("reason"))
 
 
 def clean_index_bars(raw: DataFrame, symbol: str = DEFAULT_INDEX_SYMBOL, start: dt.date = HISTORY_START) -> DataFrame:
