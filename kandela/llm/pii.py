@@ -7,33 +7,37 @@ information needed to name the entity, its disclosure is near 1:
 
     disclosure = 1 - log p(entity | term) / log p(entity)
 
-Terms come from the words around an entity's occurrences. Contexts that are copies of
-each other count once, so a document that was copied a thousand times reveals no more
-than one. Near copies mostly count once too: a context is known by the smallest hash of
-its words, which most edits leave as it is. Terms above the threshold are marked wherever they occur, and can be replaced
-by their kind like the entities themselves.
+Both probabilities are shares of texts. A text and its near copies count as one, so a
+document that was copied a thousand times reveals no more than a single one. A term may
+stand anywhere in a text, except within an entity. Terms at or above the limit are marked
+wherever they occur, and ``sanitise`` replaces them by their kind like the entities.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
+import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from kandela.llm.simhash import near_duplicates
+from kandela.operators.joins import checked_broadcast
 from kandela.session import checkpoint_dir
 
 KINDS = ("email", "ip", "card", "phone")
-#: Words on each side of an entity that count as its context.
-CONTEXT_WORDS = 4
-#: Different contexts in which a term must stand near an entity to say anything about it.
-LEAST_CONTEXTS = 5
+#: Different texts that must hold both a term and an entity to say anything about them.
+LEAST_TEXTS = 5
 DISCLOSURE_LIMIT = 0.9
 #: Terms that are looked for at once; with more, the texts are read once for each block.
 BLOCK_TERMS = 200_000
+#: Keys that are sent to every task at most; with more, tables are joined by shuffling.
+SENT_KEYS = 500_000
 
 _LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -98,42 +102,89 @@ def find_entities(text: str) -> dict[str, list[Span]]:
     return {kind: list(find(text)) for kind, find in _FINDERS.items()}
 
 
-def _context(text: str, start: int, end: int) -> list[str]:
-    """Lower-cased words around a span that aren't numbers."""
-    before = _TERM.findall(text[max(0, start - 40 * CONTEXT_WORDS) : start])[-CONTEXT_WORDS:]
-    after = _TERM.findall(text[end : end + 40 * CONTEXT_WORDS])[:CONTEXT_WORDS]
-    return [word.lower() for word in before + after if not word.isdigit()]
+def _words(text: str) -> set[str]:
+    return {word.lower() for word in _TERM.findall(text) if not word.isdigit()}
 
 
-def _mark_entities(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``spans`` and ``near`` (every word near an entity)."""
+def _without_entities(text: str) -> str:
+    """The text with its entities blanked, so that all other words keep their places."""
+    out, done = [], 0
+    for start, end in sorted(span for spans in find_entities(text).values() for span in spans):
+        if end > done:
+            out += [text[done : max(start, done)], " " * (end - max(start, done))]
+            done = end
+    return "".join([*out, text[done:]])
+
+
+def _entities_in(texts: DataFrame) -> DataFrame:
+    """``copy`` and ``entity`` (a hash) for every entity of every text."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies, entities = [], []
+            for copy, text in zip(batch.column("copy").to_pylist(), batch.column("text").to_pylist()):
+                found = {xxh64_intdigest(text[start:end].lower()) >> 1 for spans in find_entities(text).values() for start, end in spans}
+                copies += [copy] * len(found)
+                entities += found
+            yield pa.RecordBatch.from_arrays([pa.array(copies, pa.int64()), pa.array(entities, pa.int64())], ["copy", "entity"])
+
+    return texts.mapInArrow(find, "copy long, entity long")
+
 
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _terms_in(texts: DataFrame, wanted: Broadcast | None = None) -> DataFrame:
+    """``copy`` and ``term`` for every word, or every wanted one, outside entities."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans, near = [], []
-            for text in batch.column("text").to_pylist():
-                found = find_entities(text) if text else {}
-                spans.append([{"kind": kind, "start": s, "end": e} for kind, each in found.items() for s, e in each])
-                around, copy = [], xxh64_intdigest(text or "") >> 1
-                for span in spans[-1]:
-                    entity = xxh64_intdigest(text[span["start"] : span["end"]].lower()) >> 1
-                    words = {word: xxh64_intdigest(word) >> 1 for word in _context(text, span["start"], span["end"])}
-                    least = [*sorted(words.values())[:2], 0, 0]
-                    # A term's context is known by the smallest hash of the other words.
-                    around += [{"entity": entity, "context": least[own == least[0]], "copy": copy, "term": word} for word, own in words.items()]
-                near.append(around)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(spans, _SPANS), pa.array(near, _NEAR)], ["doc_id", "spans", "near"]
-            )
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        mark, f"doc_id {kind}, spans array<struct<kind: string, start: int, end: int>>, near array<struct<entity: bigint, context: bigint, copy: bigint, term: string>>"
-    )
-
-
-_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-_NEAR = pa.list_(pa.struct([("entity", pa.int64()), ("context", pa.int64()), ("copy", pa.int64()), ("term", pa.string())]))
+            for copy, text in zip(batch.column("copy").to_pylist(), batch.column("text").to_pylist()):
+                if wanted is not None and wanted.value.isdisjoint(_words(text)):
+                    continue
+                found = _words(_without_entities(text))
+                found = list(found if wanted is None else found & wanted.value)
+                yield pa.RecordBatch.from_arrays([pa.array([copy] * len(found), pa.int64()), pa.array(found, pa.string())], ["copy", "term"])
+
+    return texts.mapInArrow(find, "copy long, term string")
+
+
+def revealing_terms(docs: DataFrame, limit: float = DISCLOSURE_LIMIT, least: int = LEAST_TEXTS) -> DataFrame:
+    """``term`` and ``disclosure``, its highest for any entity, of all terms that reach the limit.
+
+    Entities in fewer than ``least`` different texts are left out before any words are
+    read. What remains is joined by text: a text with many such entities and many words
+    gives a row for each pair of them, but words too common to reveal any entity are gone
+    by then.
+    """
+    checkpoint_dir(docs.sparkSession)
+    texts = docs.where("text is not null").select(F.xxhash64("text").alias("copy"), "text")
+    groups = near_duplicates(texts.withColumnRenamed("copy", "doc_id")).select(F.col("doc_id").alias("copy"), F.col("component_id").alias("group")).distinct().checkpoint()
+    total = max(groups.agg(F.count_distinct("group")).first()[0], 1)
+    moved = checked_broadcast(groups.where("copy <> group"), SENT_KEYS)[0]
+
+    def by_group(found: DataFrame, what: str) -> DataFrame:
+        return found.join(moved, "copy", "left").select(F.coalesce("group", "copy").alias("group"), what).distinct()
+
+    mentions = _entities_in(texts).distinct().checkpoint()
+    information = F.greatest(-F.log(F.col("texts") / total), F.lit(1e-9))
+    entities = by_group(mentions, "entity").groupBy("entity").agg(F.count("*").alias("texts")).where(F.col("texts") >= least)
+    # A term in more texts than this can't reach the limit, even if it is in all of the entity's.
+    reach = F.col("texts") * F.exp((1 - limit) * F.col("information")) + 1e-6
+    entities = entities.withColumn("information", information).select("entity", "information", reach.alias("reach")).checkpoint()
+    known = mentions.join(checked_broadcast(entities, SENT_KEYS)[0], "entity").checkpoint()
+
+    nearby = texts.join(checked_broadcast(known.select("copy").distinct(), SENT_KEYS)[0], "copy", "left_semi")
+    words = by_group(_terms_in(nearby), "term").checkpoint()
+    counts = words.groupBy("term").agg(F.count("*").alias("of_term")).where(F.col("of_term") >= least)
+    counts = counts.where(F.col("of_term") <= (entities.agg(F.max("reach")).first()[0] or 0))
+    held = by_group(known, "entity").join(entities, "entity")
+    pairs = words.join(counts, "term").join(held, "group").where("of_term <= reach")
+    pairs = pairs.groupBy("entity", "term").agg(F.count("*").alias("together"), F.first("information").alias("information"), F.first("of_term").alias("of_term"))
+    suspects = pairs.where((F.col("together") >= least) & (_disclosure("of_term") >= limit)).checkpoint()
+
+    # So far only texts with entities were counted; other texts can lower a term's disclosure.
+    everywhere = [by_group(_terms_in(texts, block), "term") for block in _sent_blocks(suspects)]
+    everywhere = reduce(DataFrame.unionByName, everywhere).groupBy("term").agg(F.count("*").alias("everywhere"))
+    final = suspects.join(everywhere, "term").withColumn("disclosure", _disclosure("everywhere")).where(F.col("disclosure") >= limit)
+    return final.groupBy("term").agg(F.max("disclosure").alias("disclosure")).checkpoint()
 
 
 def _disclosure(of_term: str) -> Column:
@@ -141,83 +192,61 @@ def _disclosure(of_term: str) -> Column:
     return 1 + F.log(F.col("together") / F.col(of_term)) / F.col("information")
 
 
-def suspicious_terms(near: DataFrame, texts: int, limit: float = DISCLOSURE_LIMIT, least: int = LEAST_CONTEXTS) -> DataFrame:
-    """Terms near protected entities that could reveal one, going by these places only.
+def _sent_blocks(terms: DataFrame) -> list[Broadcast]:
+    """The different terms in sets of about ``BLOCK_TERMS``, at least one, sent to all tasks."""
+    distinct = terms.select("term").distinct().checkpoint()
+    blocks = 1 + distinct.count() // BLOCK_TERMS
+    block = F.pmod(F.xxhash64("term"), F.lit(blocks))
+    return [terms.sparkSession.sparkContext.broadcast(frozenset(row.term for row in distinct.where(block == i).collect())) for i in range(blocks)]
 
-    ``near`` has ``entity``, ``context``, ``copy`` (the same for equal texts) and
-    ``term``; repeated rows count once. ``texts`` is the corpus' size. Returns ``term``,
-    ``together`` and ``of_term`` (numbers of texts) and ``information`` for each pair at
-    or above the limit. Other occurrences of a term can only lower its disclosure.
-    """
-    places = near.distinct().checkpoint()
-    rare = F.greatest(-F.log(F.count_distinct("copy") / max(texts, 1)), F.lit(1e-9))
-    entities = places.groupBy("entity").agg(rare.alias("information"))
-    terms = places.groupBy("term").agg(F.count_distinct("copy").alias("of_term"))
-    pairs = places.groupBy("entity", "term").agg(F.count_distinct("copy").alias("together"), F.count_distinct("context").alias("contexts"))
-    known = pairs.where(F.col("contexts") >= least).join(entities, "entity").join(terms, "term")
-    return known.where(_disclosure("of_term") >= limit).select("term", "together", "of_term", "information")
+
+_SPAN = "array<struct<kind: string, start: int, end: int>>"
 
 
-def find_personal_data(docs: DataFrame, limit: float = DISCLOSURE_LIMIT, least: int = LEAST_CONTEXTS) -> DataFrame:
-    """``doc_id`` and ``spans`` (kind, start, end) for every row of ``docs``.
+def personal_spans(text: Column, terms: DataFrame) -> Column:
+    """Spans (kind, start, end) of a text's entities and of the given ``term`` rows.
 
-    Spans are ordered by kind (``email``, ``ip``, ``card``, ``phone``, then ``term`` for
-    revealing terms) and start, in code points with exclusive ends. Null and empty texts
-    have none; repeated rows get the same spans. Other columns are ignored.
+    They are ordered by kind (``email``, ``ip``, ``card``, ``phone``, then ``term``) and
+    start, in code points with exclusive ends. Null and empty texts have none.
     """
-    checkpoint_dir(docs.sparkSession)
-    marked = _mark_entities(docs).checkpoint()
-    suspects = suspicious_terms(marked.select(F.inline("near")), docs.count(), limit, least).checkpoint()
-    blocks = 1 + suspects.count() // BLOCK_TERMS
-    keyed = docs.select("doc_id", "text", F.lit(None).cast("array<struct<kind: string, start: int, end: int>>").alias("spans"))
-    for block in range(blocks):
-        some = suspects.where(F.pmod(F.xxhash64("term"), F.lit(blocks)) == block)  # about BLOCK_TERMS rows
-        everywhere = _count_texts(docs, _collect_terms(some)).withColumnRenamed("term", "counted")
-        final = some.join(everywhere, F.col("term") == F.col("counted")).withColumn("of_term", F.greatest("of_term", "texts"))
-        keyed = _mark_terms(keyed, _collect_terms(final.where(_disclosure("of_term") >= limit)), first=block == 0)
-    return keyed.select("doc_id", "spans")
 
+    @F.pandas_udf(_SPAN)
+    def entities(texts: pd.Series) -> pd.Series:
+        return pd.Series([[(kind, *span) for kind, spans in find_entities(text or "").items() for span in spans] for text in texts], dtype=object)
 
-def _collect_terms(rows: DataFrame) -> frozenset[str]:
-    return frozenset(row.term for row in rows.select("term").distinct().collect())
+    def occurrences(block: Broadcast) -> Column:
+        @F.pandas_udf(_SPAN)
+        def find(texts: pd.Series) -> pd.Series:
+            found = []
+            for text in texts:
+                some = block.value and text and not block.value.isdisjoint(_words(text))
+                found.append([("term", *m.span()) for m in _TERM.finditer(_without_entities(text)) if m[0].lower() in block.value] if some else [])
+            return pd.Series(found, dtype=object)
 
+        return find(text)
 
-def _count_texts(docs: DataFrame, terms: frozenset[str]) -> DataFrame:
-    """``term`` and in how many different ``texts`` of the whole corpus it stands."""
-    shared = docs.sparkSession.sparkContext.broadcast(terms)
+    return F.concat(entities(text), F.array_sort(F.concat(*map(occurrences, _sent_blocks(terms)))))
 
-    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [
-                (term, xxh64_intdigest(text) >> 1)
-                for text in batch.column("text").to_pylist()
-                if text
-                for term in shared.value.intersection(_TERM.findall(text.lower()))
-            ]
-            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int64())], ["term", "copy"])
 
-    return docs.select("text").mapInArrow(look, "term string, copy long").distinct().groupBy("term").agg(F.count("*").alias("texts"))
+def find_personal_data(docs: DataFrame, limit: float = DISCLOSURE_LIMIT, least: int = LEAST_TEXTS) -> DataFrame:
+    """``doc_id`` and ``spans`` (see ``personal_spans``) for every row of ``docs``.
+
+    Repeated rows get the same spans, very long texts are searched whole, and columns
+    other than ``doc_id`` and ``text`` are ignored.
+    """
+    return docs.select("doc_id", personal_spans(F.col("text"), revealing_terms(docs, limit, least)).alias("spans"))
 
 
-def _mark_terms(docs: DataFrame, terms: frozenset[str], first: bool) -> DataFrame:
-    """Add the occurrences of terms to each row's spans, after those of the entities."""
-    shared = docs.sparkSession.sparkContext.broadcast(terms)
+def sanitise(docs: DataFrame, limit: float = DISCLOSURE_LIMIT, least: int = LEAST_TEXTS) -> DataFrame:
+    """``docs`` with personal data and revealing terms in ``text`` replaced by their kind.
+    Null texts stay null; all other columns stay as they are."""
 
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spans = []
-            for text, known in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
-                text = text or ""
-                if first:
-                    known = [{"kind": kind, "start": s, "end": e} for kind, each in find_entities(text).items() for s, e in each]
-                entities = [span for span in known if span["kind"] != "term"]
-                found = [span for span in known if span["kind"] == "term"]
-                found += [{"kind": "term", "start": m.start(), "end": m.end()} for m in _TERM.finditer(text) if m[0].lower() in shared.value]
-                spans.append(entities + sorted(found, key=lambda span: span["start"]))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text"), pa.array(spans, _SPANS)], ["doc_id", "text", "spans"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(mark, f"doc_id {kind}, text string, spans array<struct<kind: string, start: int, end: int>>")
+    @F.pandas_udf("string")
+    def replace(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([None if text is None else redact(text, [tuple(span.values()) for span in each]) for text, each in zip(texts, spans)], dtype=object)
+
+    text = replace(F.col("text"), personal_spans(F.col("text"), revealing_terms(docs, limit, least)))
+    return docs.withColumn("text", text)
 
 
 def redact(text: str, spans: list[tuple[str, int, int]]) -> str:

@@ -3,11 +3,12 @@ that only ever stands near one address is found. All addresses and numbers are m
 
 from __future__ import annotations
 
+import math
 import random
 import re
 import time
 
-from kandela.llm.pii import find_entities, find_personal_data, redact
+from kandela.llm.pii import find_entities, find_personal_data, redact, revealing_terms, sanitise
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -81,3 +82,41 @@ def test_copies_reveal_nothing_more(spark):
     docs = spark.createDataFrame([(i, "the zorbo mailed zorbo.k@example.com about stones") for i in range(50)], "doc_id long, text string")
     assert all([span.kind for span in row.spans] == ["email"] for row in find_personal_data(docs).collect())
     assert find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_a_name_in_a_fixed_signature_is_marked(spark):
+    """The words around the address are always the same; the texts above it differ."""
+    rng = random.Random(5)
+    body = lambda i: " ".join(f"w{rng.randrange(500)}" for _ in range(40))
+    rows = [f"{body(i)} Best regards, Jana Dorn jdorn@corp.example Sales Manager" for i in range(30)]
+    rows += [f"{body(i)} best regards, the sales manager" for i in range(200)] + ["I met Jana yesterday", None]
+    docs = spark.createDataFrame([(i, text, "x") for i, text in enumerate(rows)], "doc_id long, text string, term string")
+    clean = {row.doc_id: row.text for row in sanitise(docs).collect()}
+    assert clean[0].endswith("Best regards, <term> <term> <email> Sales Manager")
+    assert clean[230] == "I met <term> yesterday" and clean[231] is None and clean[100] == rows[100]
+
+
+def test_disclosure_equals_a_count_of_all_texts(spark):
+    rng = random.Random(6)
+    people = [f"p{i}@example.com" for i in range(6)]
+    rows = []
+    for i in range(300):
+        words = [f"w{rng.randrange(3000)}" for _ in range(30)]
+        for k in rng.sample(range(6), rng.choice([0, 0, 1, 2])):
+            words += [people[k]] + [f"nick{k}"] * (rng.random() < 0.9) + [f"team{k % 3}"]
+        words += [f"nick{rng.randrange(6)}"] * (rng.random() < 0.02)
+        rng.shuffle(words)
+        rows.append(" ".join(words))
+    texts = [(set(find) & set(people), {w for w in find if "@" not in w}) for find in map(str.split, rows)]
+    want = {}
+    for person in people:
+        information = -math.log(sum(person in held for held, _ in texts) / len(texts))
+        for term in set().union(*(words for _, words in texts)):
+            together = sum(person in held and term in words for held, words in texts)
+            if together >= 5:
+                disclosure = 1 + math.log(together / sum(term in words for _, words in texts)) / information
+                if disclosure >= 0.7:
+                    want[term] = max(want.get(term, 0), disclosure)
+    got = {row.term: row.disclosure for row in revealing_terms(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"), limit=0.7).collect()}
+    assert got.keys() == want.keys() and len(want) >= 3
+    assert all(abs(got[term] - want[term]) < 1e-9 for term in want)
