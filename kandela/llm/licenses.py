@@ -1,12 +1,16 @@
 """Find the licence of every file, from its own text or from the directories above it.
 
-Lines are compared with licence notices by the cosine of their TF-IDF vectors. Document
-frequencies come from the whole corpus, so words that every text has count for little. A
-line can only reach the threshold if it has one of the heaviest words of a notice: the
-other words together are too light. Those anchor words sort out nearly all lines before
-anything is compared.
+Passages of files are compared with licence texts by the cosine of their TF-IDF vectors.
+A passage is a line, a paragraph, a run of paragraphs (such as the header of a source
+file) or the whole text, so line breaks and comment marks don't matter. The licence texts
+are cut in the same way. Document frequencies of all words come from the whole corpus, so
+words that every text has count for little.
 
-A file without a notice takes the licence of the nearest directory above it that holds a
+A passage can only reach the threshold if it has one of the heaviest words of a licence
+text: the other words together are too light. Those anchor words sort out most files
+before anything is compared.
+
+A file without a licence takes that of the nearest directory above it that holds a
 licence file. All of it is built from DataFrame functions.
 """
 
@@ -16,50 +20,67 @@ import math
 import re
 from collections import Counter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kandela.llm.license_texts import TEMPLATES
 from kandela.operators.joins import checked_broadcast
 from kandela.session import checkpoint_dir
 
-#: Usual notices of common licences, by SPDX identifier.
-NOTICES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC0-1.0", "Dedicated to the public domain under CC0 1.0"),
-)
 SIMILAR_FROM = 0.75
 #: Names of files whose licence holds for their directory and those below it.
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|copyright)\b[^/]*$"
 _WORD = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
+#: A line without letters and digits ends a paragraph, even if it has comment marks.
+_BLANK_LINE = r"\n[^A-Za-z0-9\n]*\n"
 
 
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0))
 
 
-def _notice_words(notices: tuple[tuple[str, str], ...]) -> list[tuple[str, Counter]]:
-    return [(license_id, Counter(re.findall(_WORD, text.lower()))) for license_id, text in notices]
-
-
-def match_notices(files: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, similar_from: float = SIMILAR_FROM) -> DataFrame:
-    """``path``, ``license`` and ``similarity`` of the best notice in each file that has one."""
-    known = _notice_words(notices)
+def _cut_templates(templates: tuple[tuple[str, str], ...]) -> list[tuple[str, Counter]]:
+    """Word counts of each licence text and of each of its paragraphs."""
+    return [
+        (license_id, Counter(re.findall(_WORD, part.lower())))
+        for license_id, text in templates
+        for part in dict.fromkeys([text.strip(), *re.split(_BLANK_LINE, text.strip())])
+    ]
+
+
+def _passages(files: DataFrame, anchors: Column) -> DataFrame:
+    """``path``, ``passage`` (unique) and ``words`` of all passages with an anchor word."""
+    texts = files.where(F.arrays_overlap(_words(F.col("text")), anchors)).select("path", F.xxhash64("text").alias("copy"), "text")
+    texts = texts.dropDuplicates(["path", "copy"]).checkpoint()
+
+    def cut(pattern: str) -> DataFrame:
+        parts = texts.select("path", "copy", F.posexplode(F.split("text", pattern, -1)).alias("at", "part"))
+        return parts.withColumn("words", _words(F.col("part"))).where(F.arrays_overlap("words", anchors))
+
+    paragraphs = cut(_BLANK_LINE)
+    in_order = Window.partitionBy("path", "copy").orderBy("at")
+    # Neighbouring paragraphs have the same distance between position and row number.
+    runs = paragraphs.withColumn("run", F.col("at") - F.row_number().over(in_order)).groupBy("path", "copy", "run")
+    runs = runs.agg(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("at", "words"))), lambda part: part.words)).alias("words"))
+    kinds = [
+        cut("\n").select("path", "copy", "at", "words"),
+        paragraphs.select("path", "copy", "at", "words"),
+        runs.select("path", "copy", F.col("run").alias("at"), "words"),
+        texts.select("path", "copy", F.lit(0).alias("at"), _words(F.col("text")).alias("words")),
+    ]
+    named = [kind.select("path", F.struct(F.lit(i).alias("kind"), "path", "copy", "at").alias("passage"), "words") for i, kind in enumerate(kinds)]
+    return named[0].unionByName(named[1]).unionByName(named[2]).unionByName(named[3])
+
+
+def match_licenses(files: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, similar_from: float = SIMILAR_FROM) -> DataFrame:
+    """``path``, ``license`` and ``similarity`` of each file that has a passage like a
+    licence text. The longest such passage decides, then the most similar text."""
+    known = _cut_templates(templates)
     vocabulary = sorted({word for _, words in known for word in words})
-    counted = files.select(F.explode(F.array_intersect(_words(F.col("text")), F.lit(vocabulary))).alias("term")).groupBy("term").count()
+    documents = files.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("known")).groupBy("known").agg(F.count("*").alias("files")).checkpoint()
     total = files.count()
-    documents = {row.term: row["count"] for row in counted.collect()}  # one row for each word of the notices
-    weight = {word: math.log((total + 1) / (documents.get(word, 0) + 1)) + 0.01 for word in vocabulary}
-    rarest = math.log(total + 1) + 0.01
+    counts = {row.known: row.files for row in documents.where(F.col("known").isin(vocabulary)).collect()}  # words of the licence texts
+    weight = {word: math.log((total + 1) / (counts.get(word, 0) + 1)) + 0.01 for word in vocabulary}
 
     anchors, rows = set(), []
     for number, (license_id, words) in enumerate(known):
@@ -72,33 +93,29 @@ def match_notices(files: DataFrame, notices: tuple[tuple[str, str], ...] = NOTIC
             anchors.add(word)
             rest -= (vector[word] / length) ** 2
         rows += [(number, license_id, word, x / length) for word, x in vector.items()]
-    spark = files.sparkSession
-    notice_terms = F.broadcast(spark.createDataFrame(rows, "notice int, license string, term string, share double"))
-    term_weights = F.broadcast(spark.createDataFrame(list(weight.items()), "known string, weight double"))
-
-    lines = files.select("path", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line")).withColumn("words", _words(F.col("line")))
-    terms = lines.where(F.arrays_overlap("words", F.lit(sorted(anchors)))).select("path", "line_no", F.explode("words").alias("term"))
-    terms = terms.groupBy("path", "line_no", "term").count()
-    # A word that no notice has counts as the rarest possible.
-    terms = terms.join(term_weights, F.col("term") == F.col("known"), "left").withColumn("x", F.col("count") * F.coalesce("weight", F.lit(rarest)))
-    lengths = terms.groupBy("path", "line_no").agg(F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("length"))
-    products = terms.select("path", "line_no", "term", "x").join(notice_terms, "term").groupBy("path", "line_no", "notice", "license").agg(F.sum(F.col("x") * F.col("share")).alias("product"))
-    similar = products.join(lengths, ["path", "line_no"]).withColumn("similarity", F.col("product") / F.col("length")).where(F.col("similarity") >= similar_from)
-    best = F.max_by(F.struct("license", "similarity"), F.struct("similarity", -F.col("notice"), -F.col("line_no")))
-    return similar.groupBy("path").agg(best.alias("best")).select("path", "best.*")
-
-
-def scan_licenses(files: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, similar_from: float = SIMILAR_FROM) -> DataFrame:
+    template_terms = F.broadcast(files.sparkSession.createDataFrame(rows, "template int, license string, term string, share double"))
+
+    terms = _passages(files, F.lit(sorted(anchors))).select("passage", F.explode("words").alias("term")).groupBy("passage", "term").count()
+    terms = terms.join(documents, F.col("term") == F.col("known")).withColumn("x", F.col("count") * (F.log((total + 1) / (F.col("files") + 1)) + 0.01)).checkpoint()
+    lengths = terms.groupBy("passage").agg(F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("length"), F.sum("count").alias("n_words"))
+    products = terms.join(template_terms, "term").groupBy("passage", "template", "license").agg(F.sum(F.col("x") * F.col("share")).alias("product"))
+    similar = products.join(lengths, "passage").withColumn("similarity", F.round(F.col("product") / F.col("length"), 9)).where(F.col("similarity") >= similar_from)
+    best = F.max_by(F.struct("license", "similarity"), F.struct("n_words", "similarity", -F.col("template")))
+    return similar.groupBy(F.col("passage.path").alias("path")).agg(best.alias("best")).select("path", "best.*")
+
+
+def scan_licenses(files: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, similar_from: float = SIMILAR_FROM) -> DataFrame:
     """Licence of every row of ``files``.
 
     ``files`` has ``doc_id``, ``path`` (with / between directories) and ``text``; other
     columns are ignored. Returns ``doc_id``, ``path``, ``license``, ``similarity`` and
-    ``origin``: ``own`` for a notice in the file, ``directory`` for one inherited, null
-    for neither. A null text has no notice; a null path neither has nor inherits one.
+    ``origin``: ``own`` for a licence text or notice in the file, ``directory`` for one inherited, null
+    for neither. A null or empty text has no licence of its own, and very long
+    ones are compared whole; a null path neither has nor inherits one.
     Rows that share a path count as one file and each get its licence.
     """
     checkpoint_dir(files.sparkSession)
-    own = match_notices(files.where("path is not null"), notices, similar_from).checkpoint()
+    own = match_licenses(files.where("path is not null"), templates, similar_from).checkpoint()
     directory = F.regexp_replace("path", r"/?[^/]*$", "")
     licensed = own.where(F.regexp_extract("path", r"[^/]*$", 0).rlike(LICENSE_FILE)).select(directory.alias("above"), "license", "similarity")
     licensed = licensed.groupBy("above").agg(F.max_by(F.struct("license", "similarity"), F.struct("similarity", "license")).alias("inherited"))

@@ -1,8 +1,14 @@
-"""Licence notices in made-up files, and inheritance from the nearest directory."""
+"""Licences of made-up files, and inheritance from the nearest directory."""
 
 from __future__ import annotations
 
-from kandela.llm.licenses import scan_licenses
+import math
+import random
+import re
+from collections import Counter
+
+from kandela.llm.license_texts import TEMPLATES
+from kandela.llm.licenses import match_licenses, scan_licenses
 
 
 def scan(spark, rows):
@@ -40,3 +46,46 @@ def test_license_at_the_root_and_empty_table(spark):
     got = scan(spark, [("LICENSE", "Released under the MIT License"), ("x/y.txt", "text"), ("z.txt", ""), ("q", "w")])
     assert got[1] == got[2] == ("MIT", "directory")
     assert scan_licenses(spark.createDataFrame([], "doc_id long, path string, text string")).count() == 0
+
+
+def test_usual_headers_and_license_files(spark):
+    texts = dict(reversed(TEMPLATES[:16]))  # the first, longest text of each licence
+    wrapped = lambda text, mark: "\n".join(mark + line for line in re.sub(r"(.{50,70}) ", r"\1\n", text.strip()).split("\n"))
+    code = "\n\nclass River:\n    def flow(self):\n        return 'stone'\n\n" * 20
+    rows = [
+        ("a/one.py", wrapped(texts["Apache-2.0"], "# ") + code, "Apache-2.0"),
+        ("b/one.c", "/*\n" + wrapped(texts["GPL-3.0"], " * ") + "\n */" + code, "GPL-3.0"),
+        ("c/one.c", "/*\n" + wrapped(texts["LGPL-3.0"], " * ") + "\n */" + code, "LGPL-3.0"),
+        ("d/LICENSE", "The MIT License\n\nCopyright (c) 2020 The authors\n\n" + wrapped(texts["MIT"], ""), "MIT"),
+        ("e/LICENSE", wrapped(texts["BSD-2-Clause"], ""), "BSD-2-Clause"),
+        ("f/LICENSE", wrapped(texts["BSD-3-Clause"], ""), "BSD-3-Clause"),
+        ("g/one.py", "# " + " ".join(texts["Apache-2.0"].split()) + code, "Apache-2.0"),
+        ("h/one.txt", texts["MIT"].strip().split("\n\n")[0], "MIT"),
+    ]
+    rows += [(f"x/{i}.py", f"# reads the source of river {i} and any copy of it" + code, None) for i in range(40)]
+    got = scan(spark, [row[:2] for row in rows])
+    assert [got[i][0] for i in range(len(rows))] == [want for *_, want in rows]
+
+
+def test_similarity_equals_a_plain_cosine(spark):
+    """One-line files, so that each is a single passage."""
+    rng = random.Random(3)
+    templates = (("A", "red green blue stone river"), ("B", "red red cloud paper moon sun"))
+    words = "red green blue stone river cloud paper moon sun the of and".split()
+    texts = [" ".join(rng.choices(words, k=rng.randrange(1, 9))) for _ in range(150)]
+    find = {word: sum(word in text.split() for text in texts) for word in words}
+
+    def vector(text):
+        return {word: n * (math.log((len(texts) + 1) / (find[word] + 1)) + 0.01) for word, n in Counter(text.split()).items()}
+
+    def cosine(a, b):
+        return sum(a[word] * b.get(word, 0) for word in a) / math.hypot(*a.values()) / math.hypot(*b.values())
+
+    want = {}
+    for i, text in enumerate(texts):
+        similarity, license_id = max((round(cosine(vector(text), vector(template)), 6), name) for name, template in templates)
+        if similarity >= 0.75:
+            want[str(i)] = (license_id, similarity)
+    files = spark.createDataFrame([(str(i), text) for i, text in enumerate(texts)], "path string, text string")
+    assert {row.path: (row.license, round(row.similarity, 6)) for row in match_licenses(files, templates).collect()} == want
+    assert len(want) > 5
