@@ -7,7 +7,7 @@ information needed to name the entity, its disclosure is near 1:
 
     disclosure = 1 - log p(entity | term) / log p(entity)
 
-Both probabilities are shares of texts. A text and its near copies count as one, so a
+Both probabilities are shares of texts. One text stands for all its near copies, so a
 document that was copied a thousand times reveals no more than a single one. A term may
 stand anywhere in a text, except within an entity. Terms at or above the limit are marked
 wherever they occur, and ``sanitise`` replaces them by their kind like the entities.
@@ -16,6 +16,7 @@ wherever they occur, and ``sanitise`` replaces them by their kind like the entit
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
@@ -131,21 +132,33 @@ def _entities_in(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(find, "copy long, entity long")
 
 
-def _terms_in(texts: DataFrame, wanted: Broadcast | None = None) -> DataFrame:
-    """``copy`` and ``term`` for every word, or every wanted one, outside entities."""
+def _terms_in(texts: DataFrame) -> DataFrame:
+    """``copy`` and ``term`` for every word outside entities."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for copy, text in zip(batch.column("copy").to_pylist(), batch.column("text").to_pylist()):
-                if wanted is not None and wanted.value.isdisjoint(_words(text)):
-                    continue
-                found = _words(_without_entities(text))
-                found = list(found if wanted is None else found & wanted.value)
+                found = list(_words(_without_entities(text)))
                 yield pa.RecordBatch.from_arrays([pa.array([copy] * len(found), pa.int64()), pa.array(found, pa.string())], ["copy", "term"])
 
     return texts.mapInArrow(find, "copy long, term string")
 
 
+def _count_texts(texts: DataFrame, wanted: Broadcast) -> DataFrame:
+    """``term`` and the ``weight`` of all texts that hold it, one row for each task."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = defaultdict(float)
+        for batch in batches:
+            for text, weight in zip(batch.column("text").to_pylist(), batch.column("weight").to_pylist()):
+                if not wanted.value.isdisjoint(_words(text)):
+                    for term in wanted.value & _words(_without_entities(text)):
+                        totals[term] += weight
+        yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.string()), pa.array(list(totals.values()), pa.float64())], ["term", "weight"])
+
+    return texts.select("text", "weight").mapInArrow(count, "term string, weight double")
+
+
 def revealing_terms(docs: DataFrame, limit: float = DISCLOSURE_LIMIT, least: int = LEAST_TEXTS) -> DataFrame:
     """``term`` and ``disclosure``, its highest for any entity, of all terms that reach the limit.
 
@@ -156,33 +169,32 @@ def revealing_terms(docs: DataFrame, limit: float = DISCLOSURE_LIMIT, least: int
     """
     checkpoint_dir(docs.sparkSession)
     texts = docs.where("text is not null").select(F.xxhash64("text").alias("copy"), "text")
-    groups = near_duplicates(texts.withColumnRenamed("copy", "doc_id")).select(F.col("doc_id").alias("copy"), F.col("component_id").alias("group")).distinct().checkpoint()
-    total = max(groups.agg(F.count_distinct("group")).first()[0], 1)
-    moved = checked_broadcast(groups.where("copy <> group"), SENT_KEYS)[0]
-
-    def by_group(found: DataFrame, what: str) -> DataFrame:
-        return found.join(moved, "copy", "left").select(F.coalesce("group", "copy").alias("group"), what).distinct()
-
-    mentions = _entities_in(texts).distinct().checkpoint()
+    groups = near_duplicates(texts.withColumnRenamed("copy", "doc_id")).groupBy(F.col("doc_id").alias("of"), "component_id").count().checkpoint()
+    total = max(groups.where("of = component_id").count(), 1)
+    # Only one text of each group is read; its exact copies share its weight.
+    share = F.when(F.col("of") == F.col("component_id"), 1 / F.col("count")).otherwise(0.0)
+    copied = checked_broadcast(groups.where("count > 1 or of <> component_id").select("of", share.alias("share")), SENT_KEYS)[0]
+    texts = texts.join(copied, F.col("copy") == F.col("of"), "left").select("copy", "text", F.coalesce("share", F.lit(1.0)).alias("weight")).where("weight > 0")
+
+    mentions = _entities_in(texts.select("copy", "text")).distinct().checkpoint()
     information = F.greatest(-F.log(F.col("texts") / total), F.lit(1e-9))
-    entities = by_group(mentions, "entity").groupBy("entity").agg(F.count("*").alias("texts")).where(F.col("texts") >= least)
+    entities = mentions.groupBy("entity").agg(F.count("*").alias("texts")).where(F.col("texts") >= least)
     # A term in more texts than this can't reach the limit, even if it is in all of the entity's.
     reach = F.col("texts") * F.exp((1 - limit) * F.col("information")) + 1e-6
     entities = entities.withColumn("information", information).select("entity", "information", reach.alias("reach")).checkpoint()
     known = mentions.join(checked_broadcast(entities, SENT_KEYS)[0], "entity").checkpoint()
 
-    nearby = texts.join(checked_broadcast(known.select("copy").distinct(), SENT_KEYS)[0], "copy", "left_semi")
-    words = by_group(_terms_in(nearby), "term").checkpoint()
+    nearby = texts.select("copy", "text").join(checked_broadcast(known.select("copy").distinct(), SENT_KEYS)[0], "copy", "left_semi")
+    words = _terms_in(nearby).distinct().checkpoint()
     counts = words.groupBy("term").agg(F.count("*").alias("of_term")).where(F.col("of_term") >= least)
     counts = counts.where(F.col("of_term") <= (entities.agg(F.max("reach")).first()[0] or 0))
-    held = by_group(known, "entity").join(entities, "entity")
-    pairs = words.join(counts, "term").join(held, "group").where("of_term <= reach")
+    pairs = words.join(counts, "term").join(known, "copy").where("of_term <= reach")
     pairs = pairs.groupBy("entity", "term").agg(F.count("*").alias("together"), F.first("information").alias("information"), F.first("of_term").alias("of_term"))
     suspects = pairs.where((F.col("together") >= least) & (_disclosure("of_term") >= limit)).checkpoint()
 
     # So far only texts with entities were counted; other texts can lower a term's disclosure.
-    everywhere = [by_group(_terms_in(texts, block), "term") for block in _sent_blocks(suspects)]
-    everywhere = reduce(DataFrame.unionByName, everywhere).groupBy("term").agg(F.count("*").alias("everywhere"))
+    everywhere = reduce(DataFrame.unionByName, [_count_texts(texts, block) for block in _sent_blocks(suspects)])
+    everywhere = everywhere.groupBy("term").agg(F.round(F.sum("weight")).alias("everywhere"))
     final = suspects.join(everywhere, "term").withColumn("disclosure", _disclosure("everywhere")).where(F.col("disclosure") >= limit)
     return final.groupBy("term").agg(F.max("disclosure").alias("disclosure")).checkpoint()
 
