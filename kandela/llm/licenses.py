@@ -61,12 +61,13 @@ def _passages(files: DataFrame, anchors: Column) -> DataFrame:
     in_order = Window.partitionBy("path", "copy").orderBy("at")
     # Neighbouring paragraphs have the same distance between position and row number.
     runs = paragraphs.withColumn("run", F.col("at") - F.row_number().over(in_order)).groupBy("path", "copy", "run")
-    runs = runs.agg(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("at", "words"))), lambda part: part.words)).alias("words"))
+    # Of passages that are the same words, only the smallest kind is kept.
+    runs = runs.agg(F.count("*").alias("n"), F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("at", "words"))), lambda part: part.words)).alias("words")).where("n > 1")
     kinds = [
         cut("\n").select("path", "copy", "at", "words"),
-        paragraphs.select("path", "copy", "at", "words"),
+        paragraphs.where(F.contains("part", F.lit("\n"))).select("path", "copy", "at", "words"),
         runs.select("path", "copy", F.col("run").alias("at"), "words"),
-        texts.select("path", "copy", F.lit(0).alias("at"), _words(F.col("text")).alias("words")),
+        texts.where(F.col("text").rlike(_BLANK_LINE)).select("path", "copy", F.lit(0).alias("at"), _words(F.col("text")).alias("words")),
     ]
     named = [kind.select("path", F.struct(F.lit(i).alias("kind"), "path", "copy", "at").alias("passage"), "words") for i, kind in enumerate(kinds)]
     return named[0].unionByName(named[1]).unionByName(named[2]).unionByName(named[3])
