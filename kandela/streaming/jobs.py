@@ -27,11 +27,12 @@ def _workdir(spark: SparkSession) -> str:
 
 
 def run_minute_bars(spark: SparkSession, data_dir: str, work: str) -> str:
+    """Read the whole stored feed as a stream, whether it is one file or a folder of files."""
     out = os.path.join(work, "minute")
-    q = start_minute_bars(
-        prepare(spark), data_dir, out, os.path.join(work, "ckpt-minute"), file_glob=os.path.basename(table_path(data_dir, "ticks"))
-    )
-    q.awaitTermination()
+    folder, name = os.path.split(table_path(data_dir, "ticks"))
+    # A stream takes a single file only by a pattern; this one matches the table's exact name.
+    feed = os.path.join(folder, f"{{{name}}}")
+    start_minute_bars(prepare(spark), feed, out, os.path.join(work, "ckpt-minute")).awaitTermination()
     return out
 
 

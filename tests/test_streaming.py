@@ -9,6 +9,7 @@ import pandas as pd
 
 from kandela.operators.ticks import resample
 from kandela.plans.inputs import table
+from kandela.streaming import jobs
 from kandela.streaming.batch_sink import append_batch, read_batches
 from kandela.streaming.latest_quote import read_latest_quotes, start_latest_quote
 from kandela.streaming.minute_bars import corrections, read_minute_bars, read_partials, start_minute_bars, write_corrected_bars
@@ -111,6 +112,13 @@ def test_stream_quotes_equal_last_two_minutes(spark, small_dir):
         assert pd.Timestamp(quotes[symbol].as_of) == last["minute_start"]
 
 
+def test_a_feed_of_several_files_is_read_whole(spark, small_dir, tmp_path):
+    table(spark, small_dir, "ticks").repartition(3).write.parquet(str(tmp_path / "ticks.parquet"))
+    for job in (jobs.stream_minute_bars_job, jobs.stream_latest_quote_job):
+        one, several = (sorted(map(tuple, job(spark, folder).collect())) for folder in (small_dir, str(tmp_path)))
+        assert one == several and one
+
+
 def test_a_print_resent_after_days_counts_once(spark, tmp_path):
     """Made-up prints: the same trade arrives again three days later, in another batch."""
     feed = tmp_path / "feed"
