@@ -114,7 +114,9 @@ def test_stream_quotes_equal_last_two_minutes(spark, small_dir):
 
 def test_a_feed_of_several_files_is_read_whole(spark, small_dir, tmp_path):
     table(spark, small_dir, "ticks").repartition(3).write.parquet(str(tmp_path / "ticks.parquet"))
-    for job in (jobs.stream_minute_bars_job, jobs.stream_latest_quote_job):
+    for name in ("portfolio_lots.parquet", "result_store.parquet"):
+        (tmp_path / name).symlink_to(os.path.join(small_dir, name))
+    for job in (jobs.stream_minute_bars_job, jobs.stream_latest_quote_job, jobs.stream_portfolio_value_job):
         one, several = (sorted(map(tuple, job(spark, folder).collect())) for folder in (small_dir, str(tmp_path)))
         assert one == several and one
 
