@@ -19,6 +19,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,7 +50,7 @@ def _cut_templates(templates: tuple[tuple[str, str], ...]) -> list[tuple[str, Co
 
 
 def _passages(files: DataFrame, anchors: Column) -> DataFrame:
-    """``path``, ``passage`` (unique) and ``words`` of all passages with an anchor word."""
+    """``path``, ``words`` and ``passage`` (a hash of the words) of all passages with an anchor word."""
     texts = files.where(F.arrays_overlap(_words(F.col("text")), anchors)).select("path", F.xxhash64("text").alias("copy"), "text")
     texts = texts.dropDuplicates(["path", "copy"]).checkpoint()
 
@@ -64,13 +65,20 @@ def _passages(files: DataFrame, anchors: Column) -> DataFrame:
     # Of passages that are the same words, only the smallest kind is kept.
     runs = runs.agg(F.count("*").alias("n"), F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("at", "words"))), lambda part: part.words)).alias("words")).where("n > 1")
     kinds = [
-        cut("\n").select("path", "copy", "at", "words"),
-        paragraphs.where(F.contains("part", F.lit("\n"))).select("path", "copy", "at", "words"),
-        runs.select("path", "copy", F.col("run").alias("at"), "words"),
-        texts.where(F.col("text").rlike(_BLANK_LINE)).select("path", "copy", F.lit(0).alias("at"), _words(F.col("text")).alias("words")),
+        cut("\n"),
+        paragraphs.where(F.contains("part", F.lit("\n"))),
+        runs,
+        texts.where(F.col("text").rlike(_BLANK_LINE)).select("path", _words(F.col("text")).alias("words")),
     ]
-    named = [kind.select("path", F.struct(F.lit(i).alias("kind"), "path", "copy", "at").alias("passage"), "words") for i, kind in enumerate(kinds)]
-    return named[0].unionByName(named[1]).unionByName(named[2]).unionByName(named[3])
+    found = reduce(DataFrame.unionByName, [kind.select("path", "words") for kind in kinds])
+    return found.withColumn("passage", F.unhex(F.md5(F.concat_ws(" ", "words"))))
+
+
+def _word_counts(passages: DataFrame) -> DataFrame:
+    """``passage``, ``term`` and ``count``. Many files can share a passage, such as a
+    notice; its words are counted, and later compared, once."""
+    different = passages.groupBy("passage").agg(F.first("words").alias("words"))
+    return different.select("passage", F.explode("words").alias("term")).groupBy("passage", "term").count()
 
 
 def match_licenses(files: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, similar_from: float = SIMILAR_FROM) -> DataFrame:
@@ -96,13 +104,15 @@ def match_licenses(files: DataFrame, templates: tuple[tuple[str, str], ...] = TE
         rows += [(number, license_id, word, x / length) for word, x in vector.items()]
     template_terms = F.broadcast(files.sparkSession.createDataFrame(rows, "template int, license string, term string, share double"))
 
-    terms = _passages(files, F.lit(sorted(anchors))).select("passage", F.explode("words").alias("term")).groupBy("passage", "term").count()
-    terms = terms.join(documents, F.col("term") == F.col("known")).withColumn("x", F.col("count") * (F.log((total + 1) / (F.col("files") + 1)) + 0.01)).checkpoint()
+    passages = _passages(files, F.lit(sorted(anchors)))
+    terms = _word_counts(passages).join(documents, F.col("term") == F.col("known")).withColumn("x", F.col("count") * (F.log((total + 1) / (F.col("files") + 1)) + 0.01)).checkpoint()
     lengths = terms.groupBy("passage").agg(F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("length"), F.sum("count").alias("n_words"))
     products = terms.join(template_terms, "term").groupBy("passage", "template", "license").agg(F.sum(F.col("x") * F.col("share")).alias("product"))
     similar = products.join(lengths, "passage").withColumn("similarity", F.round(F.col("product") / F.col("length"), 9)).where(F.col("similarity") >= similar_from)
-    best = F.max_by(F.struct("license", "similarity"), F.struct("n_words", "similarity", -F.col("template")))
-    return similar.groupBy(F.col("passage.path").alias("path")).agg(best.alias("best")).select("path", "best.*")
+    rank = F.struct("n_words", "similarity", -F.col("template"))
+    like = similar.groupBy("passage").agg(F.max(F.struct(rank.alias("rank"), "license", "similarity")).alias("like")).checkpoint()
+    found = passages.select("path", "passage").join(checked_broadcast(like)[0], "passage")
+    return found.groupBy("path").agg(F.max("like").alias("best")).select("path", "best.license", "best.similarity")
 
 
 def scan_licenses(files: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, similar_from: float = SIMILAR_FROM) -> DataFrame:

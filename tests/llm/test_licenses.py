@@ -7,8 +7,11 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from kandela.llm.license_texts import TEMPLATES
-from kandela.llm.licenses import match_licenses, scan_licenses
+from kandela.llm.licenses import _passages, _word_counts, match_licenses, scan_licenses
+from kandela.session import checkpoint_dir
 
 
 def scan(spark, rows):
@@ -89,3 +92,14 @@ def test_similarity_equals_a_plain_cosine(spark):
     files = spark.createDataFrame([(str(i), text) for i, text in enumerate(texts)], "path string, text string")
     assert {row.path: (row.license, round(row.similarity, 6)) for row in match_licenses(files, templates).collect()} == want
     assert len(want) > 5
+
+
+def test_a_notice_that_many_files_share_is_compared_once(spark):
+    """Made-up files that hold nothing but one notice."""
+    rows = [(f"{i}/one.txt", "Released under the MIT License") for i in range(60)]
+    files = spark.createDataFrame(rows, "path string, text string")
+    checkpoint_dir(spark)
+    counts = _word_counts(_passages(files, F.array(F.lit("mit")))).collect()
+    assert sorted((row.term, row["count"]) for row in counts) == [(word, 1) for word in ("license", "mit", "released", "the", "under")]
+    found = match_licenses(files).collect()
+    assert len(found) == 60 and {row.license for row in found} == {"MIT"}
