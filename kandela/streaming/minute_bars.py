stream_latest_quote: group each batch of prints by id once

Symptom: the minute-bar stream behind the quotes cached every raw batch, then grouped it by id and compared it with the id log twice, once for the bars and once for the log.
Evidence: on 4.0 million prints, 379 MB were shuffled. Grouping by id scattered the prints of a minute over all tasks, so 2.6 million partial rows were shuffled to make 0.6 million bars.
Fix: one grouping of the batch together with the id log gives the new prints; bars and log are both written from them. Neighbouring ids stay in one task, which sums up most of each minute before the shuffle. If there is a log, finding its ranges reads the batch's files once more.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 809 -> 836 s, shuffle 4.08 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 3.12 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 470 -> 151 MB; at 6 GB of input CPU 3614 -> 2235 s, shuffle 27.17 -> 13.71 GB, spill 10.23 -> 0.00 GB, read 24.86 -> 18.76 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 1845 -> 168 MB; with hot keys, at 1 GB of input CPU 805 -> 662 s, shuffle 4.08 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 3.12 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 470 -> 151 MB.

@@ -27,11 +27,14 @@ from pyspark.sql import types as T
 
 from kandela.operators.ticks import utc_date, utc_minute
 from kandela.schemas import TICKS
+from kandela.sources.tables import path_exists
 from kandela.streaming.batch_sink import append_batch, read_batches
 
 LATENESS = dt.timedelta(minutes=10)
 # Ids in one range of the log. Ids grow with time, so a batch touches few ranges.
 IDS_PER_RANGE = 10_000_000
+# Ids that stay together in a shuffle: few, so that the blocks spread evenly over tasks.
+IDS_PER_BLOCK = 1_000
 
 PARTIAL_BARS = T.StructType(
     [
@@ -109,19 +112,40 @@ def id_range() -> F.Column:
     return F.floor(F.col("tick_id") / IDS_PER_RANGE).alias("id_range")
 
 
-def counted_prints(batch: DataFrame, seen: DataFrame, lateness: dt.timedelta = LATENESS) -> tuple[DataFrame, DataFrame]:
-    """``(counted, new_ids)`` for one batch: priced prints, each marked as late or not, and
-    every id seen first now."""
+def seen_ids(batch: DataFrame, seen_dir: str) -> DataFrame:
+    """The log of counted ids, of only the ranges that the batch touches."""
+    spark = batch.sparkSession
+    seen = read_batches(spark, seen_dir, SEEN_IDS)
+    if not path_exists(spark, seen_dir):
+        return seen
+    ranges = [row.id_range for row in batch.select(id_range()).distinct().collect()]
+    return seen.filter(F.col("id_range").isin(ranges))
+
+
+def new_prints(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """The row received first of every id that is not in the log (a NULL id never is).
+
+    Batch and log are grouped together, so one shuffle finds both the copies within the
+    batch and the ids counted earlier. It keeps blocks of neighbouring ids in one task:
+    they were mostly traded in the same minutes, whose bars that task can then sum up
+    before they are shuffled."""
     payload = F.struct("symbol", "ts", "price", "volume", "received_at")
-    first = batch.groupBy("tick_id").agg(F.min_by(payload, "received_at").alias("_p")).select("tick_id", "_p.*")
-    new = first.join(seen.select("tick_id"), "tick_id", "left_anti")
+    logged = seen.filter(F.col("tick_id").isNotNull()).select("tick_id", F.lit(True).alias("logged"))
+    rows = batch.unionByName(logged, allowMissingColumns=True)
+    blocks = rows.withColumn("id_block", F.floor(F.col("tick_id") / IDS_PER_BLOCK)).repartition("id_block")
+    ids = blocks.groupBy("id_block", "tick_id").agg(
+        F.min_by(payload, "received_at").alias("_p"), F.max("logged").alias("logged")
+    )
+    return ids.filter(F.col("logged").isNull()).select("tick_id", "_p.*")
+
+
+def counted_prints(new: DataFrame, lateness: dt.timedelta = LATENESS) -> DataFrame:
+    """The priced prints among new ones, each marked as late or not."""
     minute = utc_minute(F.col("ts"))
     deadline = F.timestamp_micros(
         F.unix_micros(minute) + F.lit(int((dt.timedelta(minutes=1) + lateness).total_seconds() * 1_000_000))
     )
-    counted = new.filter(F.col("price").isNotNull()).withColumns({"minute_start": minute, "late": F.col("received_at") > deadline})
-    ids = new.select("tick_id", id_range())
-    return counted, ids
+    return new.filter(F.col("price").isNotNull()).withColumns({"minute_start": minute, "late": F.col("received_at") > deadline})
 
 
 def minute_bar_writer(out_dir: str, lateness: dt.timedelta = LATENESS):
@@ -129,16 +153,12 @@ def minute_bar_writer(out_dir: str, lateness: dt.timedelta = LATENESS):
     bars_dir, seen_dir = os.path.join(out_dir, "bars"), os.path.join(out_dir, "seen")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        ranges = [row.id_range for row in batch.select(id_range()).distinct().collect()]
-        seen = read_batches(spark, seen_dir, SEEN_IDS).filter(F.col("id_range").isin(ranges))
-        counted, ids = counted_prints(batch, seen, lateness)
+        new = new_prints(batch, seen_ids(batch, seen_dir)).persist()
         # Bars first: a replay after a failure between the two writes recomputes the same
         # bars (still absent from the id log) and skips them, then records the ids.
-        append_batch(partial_bars(counted), bars_dir, batch_id)
-        append_batch(ids, seen_dir, batch_id, partition_by="id_range")
-        batch.unpersist()
+        append_batch(partial_bars(counted_prints(new, lateness)), bars_dir, batch_id)
+        append_batch(new.select("tick_id", id_range()), seen_dir, batch_id, partition_by="id_range")
+        new.unpersist()
 
     return write
 

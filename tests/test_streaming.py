@@ -9,7 +9,7 @@ import pandas as pd
 
 from kandela.operators.ticks import resample
 from kandela.plans.inputs import table
-from kandela.streaming import jobs
+from kandela.streaming import jobs, minute_bars
 from kandela.streaming.batch_sink import append_batch, read_batches
 from kandela.streaming.latest_quote import read_latest_quotes, start_latest_quote
 from kandela.streaming.minute_bars import corrections, read_minute_bars, read_partials, start_minute_bars, write_corrected_bars
@@ -134,6 +134,43 @@ def test_a_print_resent_after_days_counts_once(spark, tmp_path):
     assert [row.n_ticks for row in read_minute_bars(spark, out).collect()] == [1]
 
 
+def _feed(folder, *batches):
+    """Store made-up prints, a file for each batch: id, symbol, second, price, volume, second of receipt."""
+    folder.mkdir()
+    for part, prints in enumerate(batches):
+        rows = pd.DataFrame(prints, columns=["tick_id", "symbol", "ts", "price", "volume", "received_at"]).astype({"price": "float64"})
+        for c in ("ts", "received_at"):
+            rows[c] = pd.Timestamp("2024-12-02 04:00:00", tz="UTC") + pd.to_timedelta(rows[c], unit="s")
+        rows.to_parquet(folder / f"part{part}.parquet", index=False, coerce_timestamps="us")
+    return str(folder)
+
+
+def test_copies_nulls_and_empty_batches(spark, tmp_path):
+    """Made-up prints: copies within and across batches, in other blocks of ids, without price or symbol."""
+    first = [(1, "A", 1, 10.0, 5, 2), (1, "A", 1, 10.0, 5, 2), (1, "B", 1, 99.0, 5, 3), (2, "A", 5, None, 5, 6), (2, "A", 5, 11.0, 5, 7), (5000, None, 9, 12.0, 5, 9)]
+    again = [(1, "A", 70, 10.0, 5, 70), (2, "A", 71, 13.0, 5, 71), (5000, "A", 72, 12.0, 5, 72), (5001, "A", 8, 14.0, 5, 73)]
+    feed = _feed(tmp_path / "feed", first, [], again)
+    out = str(tmp_path / "out")
+    start_minute_bars(spark, feed, out, str(tmp_path / "ckpt"), max_files_per_trigger=1).awaitTermination()
+    bars = {row.symbol: (row.open, row.high, row.low, row.close, row.volume, row.n_ticks) for row in read_minute_bars(spark, out).collect()}
+    assert bars == {"A": (10.0, 14.0, 10.0, 14.0, 10, 2), None: (12.0, 12.0, 12.0, 12.0, 5, 1)}
+
+
+def test_bars_and_id_log_share_one_grouping_by_id(spark, tmp_path, monkeypatch):
+    """Copies are dropped once for a batch; the log is then written without grouping again."""
+    feed = _feed(tmp_path / "feed", [(1, "A", 1, 10.0, 5, 2)], [(2, "A", 3, 11.0, 5, 4)])
+    plans = {}
+
+    def append(df, root, batch_id, **options):
+        plans[os.path.basename(root), batch_id] = df._jdf.queryExecution().withCachedData().toString()
+        return append_batch(df, root, batch_id, **options)
+
+    monkeypatch.setattr(minute_bars, "append_batch", append)
+    start_minute_bars(spark, feed, str(tmp_path / "out"), str(tmp_path / "ckpt"), max_files_per_trigger=1).awaitTermination()
+    assert {key: plan.count("Aggregate [") for key, plan in plans.items()} == {("bars", 0): 1, ("seen", 0): 0, ("bars", 1): 1, ("seen", 1): 0}
+    assert all("Join" not in plan for plan in plans.values())
+
+
 def test_uncommitted_attempts_are_not_read(spark, tmp_path):
     root = str(tmp_path / "log")
     rows = spark.createDataFrame([(1,)], "x long")
