correct_minute_bars: combine the minutes once for both outputs

Symptom: the stored corrected bars and the report of changed bars each read all partial bars and combined them again.
Evidence: the partial bars were read twice and shuffled three times: once to combine them, once more to store them by date, and once for the report.
Fix: partial bars are shuffled once by date and symbol, as they are stored. The combined minutes are kept while the bars and then the changes are written. The changes are now stored beside the bars.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 801 -> 718 s, shuffle 5.06 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 4.07 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 470 -> 151 MB; at 6 GB of input CPU 3503 -> 2351 s, shuffle 33.20 -> 15.70 GB, spill 10.31 -> 0.00 GB, read 28.00 -> 24.30 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 1107 -> 168 MB; with hot keys, at 1 GB of input CPU 700 -> 713 s, shuffle 5.06 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 4.07 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 470 -> 151 MB.

@@ -18,7 +18,7 @@ from kandela.plans.inputs import table
 from kandela.session import checkpoint_dir, prepare
 from kandela.sources.tables import table_path
 from kandela.streaming.latest_quote import read_latest_quotes, start_latest_quote
-from kandela.streaming.minute_bars import corrections, read_minute_bars, read_partials, start_minute_bars, write_corrected_bars
+from kandela.streaming.minute_bars import read_minute_bars, start_minute_bars, write_corrected_bars
 from kandela.streaming.portfolio import read_valuations, start_portfolio
 
 
@@ -52,11 +52,12 @@ def stream_minute_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correct_minute_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every published minute bar that late prints changed, before and after. The corrected
-    bars are stored beside the stream's output, by date."""
+    bars are stored beside the stream's output, by date, and so are the changes."""
     work = _workdir(spark)
     bars = run_minute_bars(spark, data_dir, work)
-    write_corrected_bars(spark, bars, os.path.join(work, "corrected"))
-    return corrections(read_partials(spark, bars))
+    changes = os.path.join(work, "changes")
+    write_corrected_bars(spark, bars, os.path.join(work, "corrected"), changes)
+    return spark.read.parquet(changes)
 
 
 def stream_latest_quote_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,18 +94,26 @@ def combine_partials(partials: DataFrame) -> DataFrame:
     return partials.groupBy("symbol", "minute_start").agg(*_bar_columns())
 
 
-def corrections(partials: DataFrame) -> DataFrame:
-    """Minutes with late prints: the corrected bar, the close and volume published before
-    (NULL if there was no bar), how many prints came late and when the last one did."""
+def corrected_minutes(partials: DataFrame) -> DataFrame:
+    """Every minute's bar with late prints, by UTC date, and the close and volume published
+    before (NULL if there was no bar), how many prints came late and when the last one did.
+
+    Rows are shuffled by date and symbol as they are: a minute has few partial bars, and
+    the stored table needs them that way."""
     published = ~F.col("late")
-    changed = partials.groupBy("symbol", "minute_start").agg(
+    dated = partials.withColumn("date", utc_date(F.col("minute_start"))).repartition("date", "symbol")
+    return dated.groupBy("date", "symbol", "minute_start").agg(
         *_bar_columns(),
         F.max_by(F.when(published, F.col("close")), F.when(published, F.col("last_key"))).alias("old_close"),
         F.sum(F.when(published, F.col("volume"))).alias("old_volume"),
         F.sum(F.when(F.col("late"), F.col("n_ticks"))).alias("late_prints"),
         F.max(F.when(F.col("late"), F.col("received_at"))).alias("corrected_at"),
     )
-    return changed.filter(F.col("late_prints") > 0).drop("n_ticks")
+
+
+def corrections(partials: DataFrame) -> DataFrame:
+    """Minutes with late prints: the corrected bar and what was published before."""
+    return corrected_minutes(partials).filter(F.col("late_prints") > 0).drop("date", "n_ticks")
 
 
 def id_range() -> F.Column:
@@ -194,8 +202,17 @@ def read_minute_bars(spark: SparkSession, out_dir: str) -> DataFrame:
     return combine_partials(read_partials(spark, out_dir).filter(~F.col("late")))
 
 
-def write_corrected_bars(spark: SparkSession, out_dir: str, table_dir: str) -> None:
+def write_corrected_bars(spark: SparkSession, out_dir: str, table_dir: str, changes_dir: str | None = None) -> None:
     """Store all minute bars, late prints included, in one folder for each UTC date, so
-    that a reader of recent bars opens only their files."""
-    bars = combine_partials(read_partials(spark, out_dir)).withColumn("date", utc_date(F.col("minute_start")))
-    bars.repartition("date", "symbol").write.mode("errorifexists").partitionBy("date").parquet(table_dir)
+    that a reader of recent bars opens only their files. With ``changes_dir``, store the
+    corrections there too."""
+    partials = read_partials(spark, out_dir)
+    minutes = corrected_minutes(partials)
+    if changes_dir:
+        minutes = minutes.persist()
+    bars = minutes.drop("old_close", "old_volume", "late_prints", "corrected_at")
+    bars.write.mode("errorifexists").partitionBy("date").parquet(table_dir)
+    if changes_dir:
+        # The same minutes of the same partial bars: Spark takes them from the cache.
+        corrections(partials).write.mode("errorifexists").parquet(changes_dir)
+        minutes.unpersist()

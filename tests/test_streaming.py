@@ -171,6 +171,29 @@ def test_bars_and_id_log_share_one_grouping_by_id(spark, tmp_path, monkeypatch):
     assert all("Join" not in plan for plan in plans.values())
 
 
+def test_changes_come_from_the_minutes_stored(spark, tmp_path, monkeypatch):
+    """Made-up prints: late ones with and without a published bar, a symbol or a price, and a late copy."""
+    prints = [(1, "A", 1, 10.0, 5, 2), (2, "A", 5, 12.0, 5, 4000), (3, None, 6, 7.0, 5, 4001), (4, "A", 7, None, 5, 4002), (1, "A", 1, 10.0, 5, 4003), (5, "B", 1, 8.0, 5, 2)]
+    feed, out, plans = _feed(tmp_path / "feed", prints), str(tmp_path / "out"), []
+    start_minute_bars(spark, feed, out, str(tmp_path / "ckpt")).awaitTermination()
+
+    def planned(partials):
+        changed = corrections(partials)
+        plans.append(changed._jdf.queryExecution().withCachedData().toString())
+        return changed
+
+    monkeypatch.setattr(minute_bars, "corrections", planned)
+    write_corrected_bars(spark, out, str(tmp_path / "bars"), str(tmp_path / "changes"))
+    changes = spark.read.parquet(str(tmp_path / "changes")).collect()
+    assert {row.symbol: (row.open, row.close, row.volume, row.old_close, row.old_volume, row.late_prints) for row in changes} == {
+        "A": (10.0, 12.0, 10, 10.0, 5, 1),
+        None: (7.0, 7.0, 5, None, None, 1),
+    }
+    bars = spark.read.parquet(str(tmp_path / "bars"))
+    assert {(row.symbol, row.close, row.n_ticks) for row in bars.collect()} == {("A", 12.0, 2), ("B", 8.0, 1), (None, 7.0, 1)}
+    assert [plan.count("Aggregate [") for plan in plans] == [0]  # the grouped minutes are not computed again
+
+
 def test_uncommitted_attempts_are_not_read(spark, tmp_path):
     root = str(tmp_path / "log")
     rows = spark.createDataFrame([(1,)], "x long")
