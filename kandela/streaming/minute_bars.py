stream_portfolio_value: find the first and last print of a bar once

Symptom: the minute-bar stream behind the valuations looked for the first and last print of every minute twice, once for the ordering key and once for the price.
Evidence: each partial row carried the ordering key four times through the sort and the shuffle; summing up 4.0 million prints shuffled 63 MB and took 13 CPU seconds in two stages.
Fix: the price travels with the key, so one smallest and one largest value give all four columns.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 784 -> 616 s, shuffle 4.09 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 3.14 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 470 -> 151 MB; at 6 GB of input CPU 2948 -> 2376 s, shuffle 27.23 -> 13.77 GB, spill 10.34 -> 0.00 GB, read 24.95 -> 18.84 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 1845 -> 168 MB; with hot keys, at 1 GB of input CPU 638 -> 650 s, shuffle 4.09 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 3.14 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 470 -> 151 MB.

@@ -64,18 +64,24 @@ SEEN_IDS = T.StructType(
 def partial_bars(prints: DataFrame) -> DataFrame:
     """Per (symbol, minute), late prints apart: when the last print was received, first and
     last price with their ordering keys, extremes, volume and count."""
-    key = F.struct("ts", "tick_id")
-    return prints.groupBy("symbol", "minute_start", "late").agg(
+    # Ordered by trade time, then id, which is unique: the price never decides.
+    in_order = F.struct("ts", "tick_id", "price")
+    bars = prints.groupBy("symbol", "minute_start", "late").agg(
         F.max("received_at").alias("received_at"),
-        F.min(key).alias("first_key"),
-        F.min_by("price", key).alias("open"),
-        F.max(key).alias("last_key"),
-        F.max_by("price", key).alias("close"),
+        F.min(in_order).alias("first"),
+        F.max(in_order).alias("last"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
         F.sum("volume").alias("volume"),
         F.count("*").alias("n_ticks"),
     )
+    keys = {
+        "first_key": F.struct("first.ts", "first.tick_id"),
+        "open": F.col("first.price"),
+        "last_key": F.struct("last.ts", "last.tick_id"),
+        "close": F.col("last.price"),
+    }
+    return bars.withColumns(keys).select(*PARTIAL_BARS.names)
 
 
 def _bar_columns() -> list[F.Column]:

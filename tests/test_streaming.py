@@ -171,6 +171,24 @@ def test_bars_and_id_log_share_one_grouping_by_id(spark, tmp_path, monkeypatch):
     assert all("Join" not in plan for plan in plans.values())
 
 
+def test_prints_without_a_time_of_receipt(spark):
+    """Made-up prints: copies, some or all of them without a time of receipt, and an id of the log."""
+    schema = "tick_id long, symbol string, ts timestamp, price double, volume long, received_at timestamp"
+    at = pd.date_range("2024-12-02 04:00:00", periods=4, freq="s").to_pydatetime()
+    rows = [(1, at[3], 3.0), (1, at[2], 2.0), (2, None, 4.0), (2, at[1], 5.0), (3, None, 6.0), (4, at[1], 7.0), (None, at[1], 8.0)]
+    batch = spark.createDataFrame([(i, "A", at[0], price, 1, received) for i, received, price in rows], schema)
+    new = minute_bars.new_prints(batch, spark.createDataFrame([(4, 0), (4, 0), (None, 0)], minute_bars.SEEN_IDS))
+    assert {row.tick_id for row in new.collect()} == {1, 2, 3, None}
+    counted = minute_bars.counted_prints(new)
+    assert {(row.tick_id, row.price) for row in counted.collect()} == {(1, 2.0), (2, 5.0), (None, 8.0)}
+
+    # The first and last print of a bar are each looked for once, price included.
+    bars = minute_bars.partial_bars(counted)
+    assert [(row.open, row.first_key.tick_id, row.close, row.last_key.tick_id) for row in bars.collect()] == [(8.0, None, 5.0, 2)]
+    plan = bars._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("struct(ts, ts#") == 2
+
+
 def test_changes_come_from_the_minutes_stored(spark, tmp_path, monkeypatch):
     """Made-up prints: late ones with and without a published bar, a symbol or a price, and a late copy."""
     prints = [(1, "A", 1, 10.0, 5, 2), (2, "A", 5, 12.0, 5, 4000), (3, None, 6, 7.0, 5, 4001), (4, "A", 7, None, 5, 4002), (1, "A", 1, 10.0, 5, 4003), (5, "B", 1, 8.0, 5, 2)]
